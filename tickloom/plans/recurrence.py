@@ -11,11 +11,12 @@ from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickloom.plans.series import BLOCK, Origin, Series
+from tickloom.plans.series import BLOCK, IS_CUT, Origin, Series
 
 State = tuple[int, ...]
 
@@ -42,57 +43,45 @@ def apply_rule(
 ) -> DataFrame:
     """Add the rule's `result` to rows that have an `amount` and a `position` unique per key."""
     states = list(islice(rule.states(), _MAX_STATES + 1))
-    initial = F.lit(list(states[0])).cast("array<bigint>")
-    rows, groups = frame.withColumn("_entry", initial), list(keys)
-    if len(states) <= _MAX_STATES:
-        series = Series(frame, keys, ["position"], origin)
-        if series.is_split:
-            rows = series.join_blocks(series.rows, _entry_states(series, rule, states))
-            rows, groups = rows.withColumn("_entry", F.coalesce("_entry", initial)), [*keys, BLOCK]
-
-    # The window leaves each group's rows together and in order; only the first keeps its entry.
-    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy("position")) == 1
-    rows = rows.select(*frame.columns, F.when(is_first, F.col("_entry")).alias("_entry"))
+    entry = F.lit(list(states[0])).cast("array<bigint>")
+    series = Series(frame, keys, ["position"], origin) if len(states) <= _MAX_STATES else None
+    rows, groups = frame, list(keys)
+    if series and series.is_split:
+        rows = series.join_blocks(series.rows, _entry_states(series, rule, states))
+        entry, groups = F.coalesce("_entry", entry), [*keys, BLOCK]
     schema = StructType([*frame.schema, StructField("result", LongType())])
-    return rows.mapInArrow(partial(_run, rule), schema)
+    ordered = _in_order(rows, groups, entry).select(*frame.columns, "_header")
+    return ordered.mapInArrow(partial(_run, rule), schema)
+
+
+def _in_order(rows: DataFrame, groups: Sequence[str], header: Column) -> DataFrame:
+    """Lay each group's rows out together and by position; only its first row has a `_header`."""
+    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy("position")) == 1
+    marked = rows.withColumn("_header", F.when(is_first, header))
+    return marked.sortWithinPartitions(*groups, "position")
 
 
 def _run(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the rule to groups whose header is the state that their first row meets."""
     consume, advance = map(lru_cache(_CACHED_STEPS), (rule.consume, rule.advance))
     state, previous = (), 0
     for batch in batches:
         results = []
-        for entry, position, amount in _rows(batch, "_entry", "position", "amount"):
+        for entry, position, amount in _rows(batch, "_header", "position", "amount"):
             state = advance(state, position - previous) if entry is None else tuple(entry)
             state, result = consume(state, amount)
             previous = position
             results.append(result)
-        yield batch.drop_columns("_entry").append_column("result", pa.array(results, pa.int64()))
+        yield batch.drop_columns("_header").append_column("result", pa.array(results, pa.int64()))
 
 
 def _entry_states(series: Series, rule: Rule, states: list[State]) -> DataFrame:
     """Per block of the cut keys, the state `_entry` that its first row meets."""
     groups = [*series.keys, BLOCK]
-    blocks = series.rows.where(F.col(BLOCK).isNotNull()).select(*groups, "position", "amount")
-    group_columns = blocks.select(*groups).schema.toNullable().toDDL()
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        consume, advance = map(lru_cache(_CACHED_STEPS), (rule.consume, rule.advance))
-
-        @lru_cache(_CACHED_STEPS)
-        def step(current: tuple[State, ...], distance: int, amount: int) -> tuple[State, ...]:
-            return tuple(consume(advance(state, distance), amount)[0] for state in current)
-
-        exits, summary = tuple(states), None
-        for batch in batches:
-            if summary is None:
-                summary = batch.select(groups).slice(0, 1).to_pylist()[0]
-                summary["first"] = summary["last"] = batch["position"][0].as_py()
-            for position, amount in _rows(batch, "position", "amount"):
-                exits = step(exits, position - summary["last"], amount)
-                summary["last"] = position
-        summary["exits"] = exits
-        yield pa.RecordBatch.from_pylist([summary], schema=_summary_schema(batch, groups))
+    group_columns = series.rows.select(*groups).schema.toNullable().toDDL()
+    summary_schema = StructType.fromDDL(
+        f"{group_columns}, first bigint, last bigint, exits array<array<bigint>>"
+    )
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(BLOCK)
@@ -103,17 +92,35 @@ def _entry_states(series: Series, rule: Rule, states: list[State]) -> DataFrame:
         entry_type = pa.list_(pa.int64())
         return summaries.select(groups).append_column("_entry", pa.array(entries, entry_type))
 
-    summaries = blocks.groupBy(*groups).applyInArrow(
-        summarise, f"{group_columns}, first bigint, last bigint, exits array<array<bigint>>"
-    )
-    return summaries.groupBy(*series.keys).applyInArrow(
-        chain, f"{group_columns}, _entry array<bigint>"
+    summarise = partial(_summarise, rule, states, to_arrow_schema(summary_schema))
+    return (
+        _in_order(series.rows.where(IS_CUT), groups, F.struct(*groups))
+        .select("_header", "position", "amount")
+        .mapInArrow(summarise, summary_schema)
+        .groupBy(*series.keys)
+        .applyInArrow(chain, f"{group_columns}, _entry array<bigint>")
     )
 
 
-def _summary_schema(batch: pa.RecordBatch, groups: list[str]) -> pa.Schema:
-    ends = [("first", pa.int64()), ("last", pa.int64())]
-    return pa.schema([*batch.select(groups).schema, *ends, ("exits", pa.list_(pa.list_(pa.int64())))])
+def _summarise(
+    rule: Rule, states: list[State], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block, named by its header: its first and last position, and where each state leads."""
+
+    @lru_cache(_CACHED_STEPS // len(states))
+    def step(current: tuple[State, ...], distance: int, amount: int) -> tuple[State, ...]:
+        after = {state: rule.consume(rule.advance(state, distance), amount) for state in set(current)}
+        return tuple(after[state][0] for state in current)
+
+    blocks = []
+    for batch in batches:
+        for header, position, amount in _rows(batch, "_header", "position", "amount"):
+            if header is not None:
+                blocks.append(header | {"first": position, "last": position, "exits": (*states,)})
+            block = blocks[-1]
+            block["exits"] = step(block["exits"], position - block["last"], amount)
+            block["last"] = position
+    yield pa.RecordBatch.from_pylist(blocks, schema=schema)
 
 
 def _rows(data: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:

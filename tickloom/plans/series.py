@@ -14,7 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, any_of, as_column, join_null_safe
+from tickloom.functions.columns import (
+    ColumnOrName,
+    any_of,
+    as_column,
+    evaluate_once,
+    join_null_safe,
+)
 from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
@@ -27,7 +33,8 @@ MAX_CUTS = 65_536
 _BLOCKS_PER_TASK = 4
 _PROBES_PER_BLOCK = 32
 
-BLOCK = "_block"
+# Working columns: a row's block, whether its key has more than one, and a tie-break.
+BLOCK, IS_CUT, _TIE = "_block", "_is_cut", "_tie"
 
 
 class Span(Enum):
@@ -105,8 +112,8 @@ class Series:
         if not (origin or Origin(frame, keys=keys)).has_long_key:
             return
         if ties:
-            self.rows = frame.withColumn("_tie", F.spark_partition_id())
-            self.order.append("_tie")
+            self.rows = frame.withColumn(_TIE, F.spark_partition_id())
+            self.order.append(_TIE)
         if ties or origin is not None:
             self.rows = materialize(self.rows)
         self._cut_into_blocks()
@@ -123,12 +130,11 @@ class Series:
         too close to a cut are computed again from the few rows on either side of it.
         """
         if not self.is_split:
-            return compute(self.rows, self._by_key()).drop("_tie")
+            return compute(self.rows, self._by_key()).drop(_TIE)
         in_block = self._by_key(BLOCK)
-        is_cut = F.col(BLOCK).isNotNull()
 
         def near_an_end(head: int, tail: int) -> Column:
-            return is_cut & (
+            return F.col(IS_CUT) & (
                 F.lag(BLOCK, head).over(in_block).isNull()
                 | F.lead(BLOCK, tail).over(in_block).isNull()
             )
@@ -138,8 +144,8 @@ class Series:
             {"_at_seam": near_an_end(before, after), "_near_seam": near_an_end(reach, reach)}
         )
         inner = compute(marked, in_block).where(~F.col("_at_seam"))
-        seams = compute(marked.where(is_cut).where("_near_seam"), self._by_key()).where("_at_seam")
-        return inner.unionByName(seams).drop(BLOCK, "_tie", "_at_seam", "_near_seam")
+        seams = compute(marked.where(IS_CUT).where("_near_seam"), self._by_key()).where("_at_seam")
+        return inner.unionByName(seams).drop(BLOCK, IS_CUT, _TIE, "_at_seam", "_near_seam")
 
     def running(self, **folds: Fold) -> DataFrame:
         """Add one column per fold. Each block takes over the totals of the blocks in its span."""
@@ -151,7 +157,7 @@ class Series:
             }
         )
         if not self.is_split:
-            return rows.drop("_tie")
+            return rows.drop(_TIE)
 
         def whole(name: str, fold: Fold) -> Column:
             merge = F.coalesce if fold.span is Span.ALL else fold.combine
@@ -159,7 +165,7 @@ class Series:
 
         rows = self.join_blocks(rows, self._carried(folds))
         rows = rows.withColumns({name: whole(name, fold) for name, fold in folds.items()})
-        return rows.drop(BLOCK, "_tie", "_carried")
+        return rows.drop(BLOCK, IS_CUT, _TIE, "_carried")
 
     def at_places(self, places: Callable[[Column], Sequence[Column]]) -> DataFrame:
         """Keep the rows at some places of each series, and add their `place` and its `length`.
@@ -184,7 +190,7 @@ class Series:
             {"place": offset + position - 1, "length": F.coalesce(known_length, counted_length)}
         )
         wanted = F.col("place").isin(*places(F.col("length")))
-        return rows.where(wanted).drop(BLOCK, "_tie", "_carried")
+        return rows.where(wanted).drop(BLOCK, IS_CUT, _TIE, "_carried")
 
     def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Attach the columns of a frame that has one row per block of the cut keys."""
@@ -196,7 +202,7 @@ class Series:
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """Per block, the struct `_carried`: each fold over the whole blocks in its span."""
         totals = (
-            self.rows.where(F.col(BLOCK).isNotNull())
+            self.rows.where(IS_CUT)
             .groupBy(*self.keys, BLOCK)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
@@ -209,20 +215,21 @@ class Series:
         return totals.select(*self.keys, BLOCK, carried.alias("_carried"))
 
     def _cut_into_blocks(self) -> None:
-        """Number each row's block by a binary search in its key's cuts; null for uncut keys."""
+        """Number each row's block by a binary search in its key's cuts."""
         cuts = self._choose_cuts()
         # The cuts are random, so they are fixed here before several branches of a plan use them.
         fixed = cuts.toArrow()
         if fixed.num_rows == 0:
             return
-        block, position = F.col(BLOCK), F.struct(*self.order)
         per_key = self.rows.sparkSession.createDataFrame(fixed, cuts.schema)
+        passed, position = F.col("_passed"), F.struct(*self.order)
         rows = _attach(self.rows, per_key, self.keys)
-        rows = rows.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.withColumns({IS_CUT: F.isnotnull("_cuts"), "_passed": F.lit(0)})
         for bit in reversed(range(max(map(len, fixed["_cuts"])).bit_length())):
-            passed = F.get("_cuts", block + (2**bit - 1)) <= position
-            rows = rows.withColumn(BLOCK, F.when(passed, block + 2**bit).otherwise(block))
-        self.rows, self.is_split = rows.drop("_cuts"), True
+            is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= position
+            rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+        self.rows = evaluate_once(rows.drop("_cuts"), **{BLOCK: passed}).drop("_passed")
+        self.is_split = True
 
     def _choose_cuts(self) -> DataFrame:
         """Per long key, the sorted `_cuts`, found from random probes like a range partitioning."""
