@@ -1,0 +1,282 @@
+"""The command line: one command per job. It prints the job's report and exits 1 if that failed."""
+
+import argparse
+import time
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import schemas
+from tickloom.jobs import Report, backfill, features, history_files, ingest, signals, training
+from tickloom.operators.attempts import first_answers
+from tickloom.operators.backfill import Backfill, Paging, plan_pages
+from tickloom.operators.polls import POLL_KEY
+from tickloom.queries.catalog import all_queries
+from tickloom.session import build_session
+from tickloom.sources.formats import JSON_LINES, PARQUET
+from tickloom.sources.http import HttpSource, Pacing
+from tickloom.sources.tables import local_frame
+from tickloom.streaming.admission import Admissions
+from tickloom.streaming.candles import CandleFeatures, CandleScores
+from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
+from tickloom.streaming.polls import FetchHealth, LatestPrices, TickIngest
+
+Command = Callable[[SparkSession, Namespace], Report]
+
+_STREAM_JOBS = {
+    "ticks": TickIngest,
+    "fetch-health": FetchHealth,
+    "latest-prices": LatestPrices,
+    "trades": TradeLanding,
+    "candles": ClosedCandles,
+    "sessions": EndedSessions,
+    "gaps": OpenGaps,
+    "features": CandleFeatures,
+    "admissions": Admissions,
+}
+
+# An option is required unless it has a default.
+_OPTIONS = {
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": ", ".join(all_queries())},
+    "job": {"choices": _STREAM_JOBS},
+    "--data": {"help": "folder with the input tables"},
+    "--save": {"default": None, "help": "new folder for the whole result as Parquet"},
+    "--symbols": {"nargs": "+", "help": "markets such as ABC-USD"},
+    "--url": {"help": "address of the endpoint, with {symbol} where the market goes"},
+    "--pause": {"type": float, "default": Pacing.request_pause, "help": "seconds between requests"},
+    "--retry-pause": {"type": float, "default": None, "help": "seconds before another attempt"},
+    "--landing": {"help": "folder in which responses or stream input land"},
+    "--responses": {"help": "landed responses (Parquet)"},
+    "--resumed": {"nargs": "*", "default": [], "help": "responses of later restarts, in order"},
+    "--resume-from": {"nargs": "*", "default": [], "help": "responses landed so far, in order"},
+    "--runs": {"help": "backfill runs (Parquet)"},
+    "--days-back": {"type": int, "default": Paging.days_back, "help": "for runs that name none"},
+    "--history": {"help": "folder of the stored history"},
+    "--lost": {"help": "folder for the polls that gave no reading"},
+    "--tag": {"default": None, "help": "name of this input; running it again then adds nothing"},
+    "--files": {"help": "JSON-lines file or folder"},
+    "--quarantine": {"help": "folder for what could not be used"},
+    "--candles": {"help": "candles, unique by symbol and time"},
+    "--format": {"choices": ("parquet", "json", "history"), "default": "parquet"},
+    "--models": {"help": "folder of saved models"},
+    "--output": {"help": "folder for the job's results"},
+    "--files-per-batch": {"type": int, "default": None, "help": "limit on a micro-batch"},
+}
+_BACKFILL = ("--runs", "--responses", "--resumed", "--days-back")
+_CANDLES = ("--candles", "--format")
+_ENDPOINT = ("--url", "--landing", "--pause", "--retry-pause")
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            is_required = option.startswith("--") and "default" not in _OPTIONS[option]
+            extra = {"required": True} if is_required else {}
+            command.add_argument(option, **_OPTIONS[option], **extra)
+    args = parser.parse_args(argv)
+    outcome = args.run(SparkSession.getActiveSession() or build_session(), args)
+    print(outcome)
+    return 1 if outcome.failure else 0
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
+
+
+@_command("query", "name", "--data", "--save")
+def _query(spark: SparkSession, args: Namespace) -> Report:
+    """Run a ready-made query; show its first rows or save all of them."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.save:
+        PARQUET.write(result, args.save)
+    else:
+        result.show()
+    return Report(args.name, {"folder": args.save})
+
+
+@_command("poll", "--symbols", *_ENDPOINT)
+def _poll(spark: SparkSession, args: Namespace) -> Report:
+    """Poll each symbol's ticker once and land the responses."""
+    requests = ingest.poll_requests(_symbols(spark, args), request_id=_now_in_micros())
+    pacing = _pacing(args, ingest.POLL_PACING)
+    landed = ingest.poll_prices(requests, HttpSource(args.url), args.landing, pacing)
+    polls, answered = first_answers(landed, POLL_KEY).agg(F.count("*"), F.count("answered_at")).first()
+    failure = None if answered else "no poll was answered"
+    return Report("poll", {"polls": polls, "answered": answered}, failure)
+
+
+@_command("ingest-ticks", "--responses", "--history", "--lost", "--tag")
+def _ingest_ticks(spark: SparkSession, args: Namespace) -> Report:
+    """Append the valid ticks of landed ticker responses to a JSON-lines history."""
+    responses = PARQUET.read(spark, args.responses, schemas.POLL_RESPONSES)
+    return ingest.ingest_ticks(responses, args.history, args.lost, args.tag)
+
+
+@_command("ingest-spot", "--responses", "--history", "--lost", "--tag")
+def _ingest_spot(spark: SparkSession, args: Namespace) -> Report:
+    """Append the valid prices of landed spot responses to a JSON-lines history."""
+    responses = PARQUET.read(spark, args.responses, schemas.POLL_RESPONSES)
+    return ingest.ingest_spot_prices(responses, args.history, args.lost, args.tag)
+
+
+@_command("compact-ticks", "--history", "--output")
+def _compact_ticks(spark: SparkSession, args: Namespace) -> Report:
+    """Rewrite a tick history as a table of distinct readings by day."""
+    return ingest.compact_ticks(JSON_LINES.read(spark, args.history, schemas.TICKS), args.output)
+
+
+@_command("load-ticks", "--files", "--output", "--quarantine")
+def _load_ticks(spark: SparkSession, args: Namespace) -> Report:
+    """Load tick files of either format into a Parquet table, setting damaged lines aside."""
+    return history_files.load_tick_files(spark, args.files, args.output, args.quarantine)
+
+
+@_command("load-candles", "--files", "--output", "--quarantine")
+def _load_candles(spark: SparkSession, args: Namespace) -> Report:
+    """Load candle files into a Parquet table, setting damaged lines aside."""
+    return history_files.load_candle_files(spark, args.files, args.output, args.quarantine)
+
+
+@_command("start-runs", "--symbols", "--days-back", "--runs")
+def _start_runs(spark: SparkSession, args: Namespace) -> Report:
+    """Record a backfill run for each symbol, reaching back from now."""
+    return backfill.start_runs(_symbols(spark, args), _now_in_micros(), args.days_back, args.runs)
+
+
+@_command("fetch", "--runs", "--days-back", "--resume-from", *_ENDPOINT)
+def _fetch(spark: SparkSession, args: Namespace) -> Report:
+    """Fetch the runs' candle pages, or only those still missing, and land the responses."""
+    if args.resume_from:
+        pages = _backfill(spark, args, args.resume_from).pages_to_resume()
+    else:
+        runs = PARQUET.read(spark, args.runs, schemas.BACKFILL_RUNS)
+        pages = plan_pages(runs, Paging(days_back=args.days_back))
+    source = HttpSource(args.url, backfill.PAGE_PARAMETERS)
+    outcomes = backfill.fetch_pages(pages, source, args.landing, _pacing(args, Pacing()))
+    asked, fetched = outcomes.agg(F.count("*"), F.count_if("fetched")).first()
+    failure = "no page was fetched" if asked and not fetched else None
+    return Report("fetch", {"pages": asked, "fetched": fetched}, failure)
+
+
+@_command("backfill", *_BACKFILL, "--output")
+def _write_runs(spark: SparkSession, args: Namespace) -> Report:
+    """Write each run's candles as sorted JSON lines, with a report per run."""
+    return backfill.write_runs(_backfill(spark, args), args.output)
+
+
+@_command("quarantine", *_BACKFILL, "--quarantine")
+def _quarantine(spark: SparkSession, args: Namespace) -> Report:
+    """Set the malformed elements of candle pages aside."""
+    return backfill.quarantine_elements(_backfill(spark, args), args.quarantine)
+
+
+@_command("store-history", *_CANDLES, "--history")
+def _store_history(spark: SparkSession, args: Namespace) -> Report:
+    """Start a stored candle history from existing candles."""
+    return backfill.store_history(_candles(spark, args), args.history)
+
+
+@_command("upsert-history", *_BACKFILL, "--history")
+def _upsert_history(spark: SparkSession, args: Namespace) -> Report:
+    """Merge the runs' closed candles into the stored history."""
+    return backfill.upsert_history(_backfill(spark, args), args.history)
+
+
+@_command("rewrite-history", *_BACKFILL, "--history", "--output")
+def _rewrite_history(spark: SparkSession, args: Namespace) -> Report:
+    """Replace each symbol's stored history with its newest run."""
+    return backfill.rewrite_history(_backfill(spark, args), args.history, args.output)
+
+
+@_command("export", *_CANDLES, "--output")
+def _export(spark: SparkSession, args: Namespace) -> Report:
+    """Write candles as JSON lines, oldest first."""
+    return history_files.export_candles(_candles(spark, args), args.output)
+
+
+@_command("build-features", *_CANDLES, "--output")
+def _build_features(spark: SparkSession, args: Namespace) -> Report:
+    """Build the feature table from a whole candle history."""
+    return features.build_features(_candles(spark, args), args.output)
+
+
+@_command("update-features", *_CANDLES, "--output")
+def _update_features(spark: SparkSession, args: Namespace) -> Report:
+    """Bring the feature table up to date with newly arrived candles."""
+    return features.update_features(_candles(spark, args), args.output)
+
+
+@_command("train", *_CANDLES, "--output")
+def _train(spark: SparkSession, args: Namespace) -> Report:
+    """Label and split a candle history, fit the direction forest and store its test scores."""
+    return training.run_direction_study(_candles(spark, args), args.output)
+
+
+@_command("retrain", *_CANDLES, "--models")
+def _retrain(spark: SparkSession, args: Namespace) -> Report:
+    """Fit a new version of the feature forest, and serve it if it beats the current one."""
+    return training.retrain(_candles(spark, args), args.models)
+
+
+@_command("refresh-signals", *_BACKFILL, "--history", "--output")
+def _refresh_signals(spark: SparkSession, args: Namespace) -> Report:
+    """Merge the runs into the history, retrain, and publish the current signals."""
+    return signals.refresh_signals(_backfill(spark, args), args.history, args.output)
+
+
+@_command("stream", "job", "--landing", "--output", "--files-per-batch")
+def _stream(spark: SparkSession, args: Namespace) -> Report:
+    """Let a streaming job handle all that has landed since its last run."""
+    _STREAM_JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch)
+    return Report(f"stream {args.job}", {"folder": args.output})
+
+
+@_command("stream-scores", "--models", "--landing", "--output", "--files-per-batch")
+def _stream_scores(spark: SparkSession, args: Namespace) -> Report:
+    """Score the newly landed candles with the newest saved model."""
+    CandleScores(spark, args.output, args.models).run(args.landing, args.files_per_batch)
+    return Report("stream scores", {"folder": args.output})
+
+
+def _now_in_micros() -> int:
+    return time.time_ns() // 1000
+
+
+def _symbols(spark: SparkSession, args: Namespace) -> DataFrame:
+    return local_frame(spark, [(symbol,) for symbol in args.symbols], "symbol string")
+
+
+def _pacing(args: Namespace, default: Pacing) -> Pacing:
+    retry_pause = default.retry_pause if args.retry_pause is None else args.retry_pause
+    return replace(default, request_pause=args.pause, retry_pause=retry_pause)
+
+
+def _backfill(spark: SparkSession, args: Namespace, landings: Sequence[str] = ()) -> Backfill:
+    runs = PARQUET.read(spark, args.runs, schemas.BACKFILL_RUNS)
+    first, *later = (
+        PARQUET.read(spark, path, schemas.PAGE_RESPONSES)
+        for path in landings or (args.responses, *args.resumed)
+    )
+    return reduce(Backfill.resumed, later, Backfill(runs, first, Paging(days_back=args.days_back)))
+
+
+def _candles(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "history":
+        return backfill.candle_history(spark, args.candles).read().drop("run_id")
+    file_format = JSON_LINES if args.format == "json" else PARQUET
+    return file_format.read(spark, args.candles, schemas.CANDLES)

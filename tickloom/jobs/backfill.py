@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import iso_text
+from tickloom.functions.times import instant, iso_text
 from tickloom.jobs import Report, report
 from tickloom.operators.attempts import may_answer
-from tickloom.operators.backfill import PAGE_KEY, Backfill, newest_sightings, rejected_elements
-from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, PAGE_RESPONSES, RUN_CANDLES, STORED_CANDLES
+from tickloom.operators.backfill import PAGE_KEY, Backfill, newest_sightings
+from tickloom.schemas import (
+    BACKFILL_RUNS,
+    CANDLE_KEY,
+    CANDLE_VALUES,
+    PAGE_RESPONSES,
+    RUN_CANDLES,
+    STORED_CANDLES,
+)
 from tickloom.sources.formats import JSON_LINES
 from tickloom.sources.http import Pacing, Source, fetch
 from tickloom.sources.scratch import materialize
@@ -45,6 +52,19 @@ def element_quarantine(spark: SparkSession, path: str) -> Snapshots:
     return Snapshots(spark, path, REJECTED_ELEMENTS, JSON_LINES)
 
 
+def start_runs(symbols: DataFrame, as_of_micros: int, days_back: int, runs_path: str) -> Report:
+    """Record one new backfill run for each distinct `symbol`."""
+    as_of = instant(as_of_micros)
+    runs = symbols.select(
+        F.xxhash64("symbol", as_of).alias("run_id"),
+        "symbol",
+        as_of.alias("as_of"),
+        F.lit(days_back).alias("days_back"),
+    )
+    tag = AppendLog(symbols.sparkSession, runs_path, BACKFILL_RUNS).append(runs.distinct())
+    return report("start runs", folder=f"{runs_path}/batch={tag}")
+
+
 def fetch_pages(
     pages: DataFrame, source: Source, landing_path: str, pacing: Pacing = Pacing()
 ) -> DataFrame:
@@ -84,7 +104,7 @@ def write_runs(backfill: Backfill, output: str) -> Report:
 def quarantine_elements(backfill: Backfill, path: str) -> Report:
     """Replace the quarantine with the malformed elements of the used pages, as JSON text."""
     quarantine = element_quarantine(backfill.runs.sparkSession, path)
-    version = quarantine.replace(rejected_elements(backfill.elements()))
+    version = quarantine.replace(backfill.rejects())
     return report("quarantine elements", folder=version.folder)
 
 

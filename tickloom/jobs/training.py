@@ -10,13 +10,13 @@ from tickloom.models.evaluation import brier
 from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, training_set
 from tickloom.models.samples import ROLLING_FEATURES, candle_samples
 from tickloom.models.splits import past_and_future, shuffled_split, time_cutoff
-from tickloom.schemas import CANDLE_KEY
+from tickloom.operators.labels import DIRECTION
+from tickloom.schemas import CANDLE_KEY, STUDY_RESULTS
 from tickloom.sources.formats import PARQUET
 from tickloom.sources.stores import Snapshots, Version, Versions
 from tickloom.sources.tables import local_frame
 
 SCORES = "symbol string, time timestamp, prob_up double"
-STUDY_RESULTS = "symbol string, time timestamp, actual_direction int, split string, prob_up double"
 MODEL_RECORDS = (
     "version int, cutoff timestamp, train_rows bigint, validation_rows bigint, brier double, "
     "incumbent_brier double, promoted boolean, serving_version int"
@@ -111,6 +111,20 @@ def direction_study(candles: DataFrame, settings: ForestSettings = ForestSetting
     return studies.score_held_out(samples, settings)
 
 
+def run_direction_study(candles: DataFrame, results_path: str) -> Report:
+    """Store the `direction_study` of a history. It fails if no test row could be scored."""
+    results = Snapshots(candles.sparkSession, results_path, STUDY_RESULTS)
+    version = results.replace(direction_study(candles))
+    scored = results.read().withColumnRenamed("actual_direction", DIRECTION)
+    figures = scored.agg(
+        F.count("*").alias("examples"),
+        F.count("prob_up").alias("scored"),
+        brier(F.col("prob_up")).alias("brier"),
+    ).first()
+    failure = None if figures["scored"] else "too few examples to train and test a model"
+    return report("train", failure, folder=version.folder, **figures.asDict())
+
+
 def train_feature_model(
     samples: DataFrame, models_path: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -136,3 +150,8 @@ def tune_model(samples: DataFrame, output: str) -> DataFrame:
     trials = Snapshots(spark, f"{output}/trials", studies.TRIALS)
     trials.replace(tuning.trials)
     return trials.read()
+
+
+def retrain(candles: DataFrame, registry_path: str) -> Report:
+    """Add a model of the candles' rolling features to the registry; see `ModelRegistry.retrain`."""
+    return ModelRegistry(candles.sparkSession, registry_path).retrain(feature_samples(candles))

@@ -18,12 +18,11 @@ from tickloom.models.splits import shuffled_split_by_symbol
 from tickloom.models.studies import score_held_out
 from tickloom.operators.labels import DIRECTION, classification_dataset, examples
 from tickloom.plans.series import Origin
-from tickloom.schemas import CANDLE_VALUES
+from tickloom.schemas import CANDLE_VALUES, STUDY_RESULTS
 from tickloom.sources.scratch import materialize
 
 MAX_TASK_CANDLES = 250_000
 
-_RESULT = "symbol string, time timestamp, actual_direction int, split string, prob_up double"
 # Trees are grown together until their rows add up to this many.
 _ROWS_IN_MEMORY = 500_000
 
@@ -51,7 +50,7 @@ def symbol_studies(
     return reduce(
         DataFrame.unionByName,
         concurrently(candles.sparkSession, across_cluster, long_symbols),
-        short.groupBy("symbol").applyInArrow(in_task, _RESULT),
+        short.groupBy("symbol").applyInArrow(in_task, STUDY_RESULTS),
     )
 
 

@@ -5,14 +5,14 @@ failed or came back empty, and anything older is ignored, so a history never has
 due to the fetch. Pages are fetched in parallel, and these rules are applied afterwards.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import any_of, evaluate_once, explode_range
-from tickloom.functions.documents import array_elements, is_empty_array, opens_array
-from tickloom.functions.numbers import floor_div, parse_number
+from tickloom.functions.columns import explode_range
+from tickloom.functions.documents import array_elements, is_empty_array, number_rows, opens_array
+from tickloom.functions.numbers import all_finite, floor_div
 from tickloom.functions.times import DAY, HOUR, add_seconds, utc_date
 from tickloom.operators.attempts import answering_attempt, may_answer
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES
@@ -90,28 +90,33 @@ def page_answers(responses: DataFrame) -> DataFrame:
     return answers.select(*PAGE_KEY, "attempt", state.alias("state"))
 
 
-def decode_elements(pages: DataFrame) -> DataFrame:
-    """One row per `element` of each page's `body`: its `pos`, and a candle or a `reason` for none.
+def decode_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
+    """One row per element of each page's `body`: its `pos`, and a candle or a `reason` for none.
 
     A good element has six numbers, quoted or not, of which the first is a whole epoch second.
-    The values are copied as they are; `candles.broken_rules` judges them later.
+    The values are copied as they are; `candles.broken_rules` judges them later. `with_text` adds
+    the element's JSON `text`, which takes a second parse.
     """
-    elements = pages.select("*", F.posexplode(array_elements("body")).alias("pos", "element"))
-    cells, epoch = F.col("cells"), F.col("epoch")
-    split = evaluate_once(
-        elements.drop("body"), cells=F.try_variant_get("element", "$", "array<string>")
-    )
-    decoded = evaluate_once(
-        split, **{name: parse_number(F.get(cells, at)) for at, name in enumerate(WIRE_CELLS)}
-    )
+    parts = [number_rows("body").alias("cells")]
+    if with_text:
+        parts.append(array_elements("body").alias("text"))
+    elements = pages.select("*", F.posexplode(F.arrays_zip(*parts)).alias("pos", "element"))
+    if with_text:
+        elements = elements.withColumn("text", F.to_json("element.text"))
+
+    cells, epoch = F.col("element.cells"), F.col("epoch")
     is_epoch = epoch.between(0, _LAST_EPOCH_OF_9999) & (epoch == F.rint(epoch))
     reason = (
         F.when(~F.array_size(cells).eqNullSafe(len(WIRE_CELLS)), "bad_shape")
         .when(~is_epoch.eqNullSafe(True), "bad_time")
-        .when(any_of(F.isnull(name) for name in CANDLE_VALUES), "bad_value")
+        .when(~all_finite(CANDLE_VALUES).eqNullSafe(True), "bad_value")
+    )
+    return (
+        elements.withColumns({name: F.get(cells, at) for at, name in enumerate(WIRE_CELLS)})
+        .withColumn("reason", reason)
+        .withColumn("time", F.when(F.isnull("reason"), F.timestamp_seconds(epoch.cast("bigint"))))
+        .drop("body", "element", "epoch")
     )
-    time = F.when(F.isnull("reason"), F.timestamp_seconds(epoch.cast("bigint")))
-    return decoded.withColumn("reason", reason).withColumn("time", time).drop("cells", "epoch")
 
 
 @dataclass(frozen=True)
@@ -134,12 +139,18 @@ class Backfill:
             .select(*PAGE_KEY, "attempt", "symbol", "as_of")
         )
 
-    def elements(self) -> DataFrame:
+    def elements(self, with_text: bool = False) -> DataFrame:
         """The decoded elements of all used pages."""
         attempt_key = [*PAGE_KEY, "attempt"]
         bodies = self.responses.where(may_answer()).select(*attempt_key, "body")
         used = self.used_pages().hint("shuffle_hash")
-        return decode_elements(bodies.dropDuplicates(attempt_key).join(used, attempt_key))
+        pages = bodies.dropDuplicates(attempt_key).join(used, attempt_key)
+        return decode_elements(pages, with_text)
+
+    def rejects(self) -> DataFrame:
+        """The malformed elements of the used pages, with their place, `reason` and JSON `text`."""
+        malformed = self.elements(with_text=True).where(F.isnotnull("reason"))
+        return malformed.select(*PAGE_KEY, "pos", "symbol", "reason", "text")
 
     def tallies(self) -> DataFrame:
         """The elements gathered per run and `time`; the malformed ones fall under a null time.
@@ -239,6 +250,12 @@ class Backfill:
             .select(*planned.columns, state.alias("reason"))
         )
 
+    def resumed(self, later_responses: DataFrame) -> "Backfill":
+        """This backfill after a restart, whose attempts at a page replace the earlier ones."""
+        refetched = later_responses.select(*PAGE_KEY).distinct()
+        kept = self.responses.join(refetched, PAGE_KEY, "left_anti")
+        return replace(self, responses=kept.unionByName(later_responses))
+
     def _planned_answers(self) -> DataFrame:
         is_planned = (F.col("page") >= 0) & (F.col("page") < self.paging.planned_pages())
         return page_answers(self.responses).join(self.runs, "run_id").where(is_planned)
@@ -252,13 +269,6 @@ class Backfill:
         )
 
 
-def rejected_elements(elements: DataFrame) -> DataFrame:
-    """The malformed elements with their place, `reason` and JSON `text`."""
-    return elements.where(F.isnotnull("reason")).select(
-        *PAGE_KEY, "pos", "symbol", "reason", F.to_json("element").alias("text")
-    )
-
-
 def newest_sightings(candles: DataFrame) -> DataFrame:
     """One candle per symbol and time: that of the run with the latest `as_of`, then highest id."""
     newest = F.max(F.struct("as_of", "run_id", *CANDLE_VALUES)).alias("newest")

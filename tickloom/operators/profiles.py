@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import null_non_finite
 from tickloom.plans.selection import exact_quantiles
-from tickloom.plans.series import Origin
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _STATISTICS = ("n", "mean", "std", "min", *QUARTILES, "max")
@@ -25,7 +24,7 @@ def profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     values = null_non_finite(frame.select(*by, *columns), columns)
     keys = [*by, "column_name"]
     stacked = values.unpivot(list(by), list(columns), "column_name", "value")
-    quartiles = exact_quantiles(stacked, keys, "value", QUARTILES, Origin(frame, keys=by))
+    quartiles = exact_quantiles(stacked, keys, "value", QUARTILES)
     return _summarise(values, columns, by).join(quartiles, keys, "left").select(*keys, *_STATISTICS)
 
 

@@ -30,11 +30,13 @@ def join_as_of(
         F.lit(False).alias("_asks"),
         F.struct(quote_time, *values).alias("_offer"),
     )
+    # Ordering by input partition as well lets a mass of rows with one time be cut into blocks.
+    # Having an origin, the series stores that column before cutting, so a retry sees the same one.
+    events = asking.unionByName(offered, allowMissingColumns=True)
     timeline = Series(
-        asking.unionByName(offered, allowMissingColumns=True),
+        events.withColumn("_spread", F.spark_partition_id()),
         keys,
-        ["_time", "_asks"],
-        origin,
-        ties=True,
+        ["_time", "_asks", "_spread"],
+        origin or Origin(rows, quotes, keys=keys),
     )
     return timeline.running(quote=highest("_offer")).where("_asks").select(*rows.columns, "quote")

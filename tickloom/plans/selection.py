@@ -6,18 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.series import Origin, Series
+from tickloom.plans.series import Series
 
 # Each pass of `values_at_ranks` narrows a range to one of about 2 ** 11 buckets.
 _BUCKET_BITS = 11
 
 
 def exact_quantiles(
-    frame: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Mapping[str, float],
-    origin: Origin | None = None,
+    frame: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
     """Per key with a non-null value, one column for each named level `p`.
 
@@ -30,13 +26,13 @@ def exact_quantiles(
 
     def quantile(level: float) -> Column:
         below, above = (
-            F.max(F.when(F.col("place") == place, F.col(value)))
+            F.max(F.when(place.between(F.col("first_place"), F.col("last_place")), F.col(value)))
             for place in bracket(level, F.col("length"))
         )
         return below + (above - below) * ((F.max("length") - 1) * level % 1)
 
     values = frame.select(*keys, value).where(F.col(value).isNotNull())
-    picked = Series(values, keys, [value], origin, ties=True).at_places(
+    picked = Series(values, keys, [value]).at_places(
         lambda length: [place for level in levels.values() for place in bracket(level, length)]
     )
     return picked.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in levels.items()))

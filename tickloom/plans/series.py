@@ -24,17 +24,17 @@ from tickloom.functions.columns import (
 from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
-# Rows of one key that a task may be given. Unset, it is a shuffle partition's share of the input.
+# Rows of one key that a task may be given. Unset: half a shuffle partition's share of the input.
 TASK_ROWS_SETTING = "spark.tickloom.series.taskRows"
 MIN_TASK_ROWS = 100_000
 
 # Bounds everything that is collected or broadcast here: one entry per cut or per block.
 MAX_CUTS = 65_536
-_BLOCKS_PER_TASK = 4
-_PROBES_PER_BLOCK = 32
+_BLOCKS_PER_TASK = 8
+_PROBES_PER_BLOCK = 16
 
-# Working columns: a row's block, whether its key has more than one, and a tie-break.
-BLOCK, IS_CUT, _TIE = "_block", "_is_cut", "_tie"
+# Working columns: a row's block, and whether its key has more than one.
+BLOCK, IS_CUT = "_block", "_is_cut"
 
 
 class Span(Enum):
@@ -96,7 +96,7 @@ class Series:
 
     Building a series runs a count per key. Where `frame` is costly to compute, pass its `origin`:
     that is counted instead, and the frame is written once to the shared folder if it may need
-    cutting. Set `ties` if very many rows may be equal in `order` and may come in any order.
+    cutting. Rows that are equal in `order` stay in one block.
     """
 
     def __init__(
@@ -105,16 +105,12 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         origin: Origin | None = None,
-        ties: bool = False,
     ):
         self.keys, self.order, self.rows = list(keys), list(order), frame
         self.is_split = False
         if not (origin or Origin(frame, keys=keys)).has_long_key:
             return
-        if ties:
-            self.rows = frame.withColumn(_TIE, F.spark_partition_id())
-            self.order.append(_TIE)
-        if ties or origin is not None:
+        if origin is not None:
             self.rows = materialize(self.rows)
         self._cut_into_blocks()
 
@@ -130,22 +126,19 @@ class Series:
         too close to a cut are computed again from the few rows on either side of it.
         """
         if not self.is_split:
-            return compute(self.rows, self._by_key()).drop(_TIE)
+            return compute(self.rows, self._by_key())
         in_block = self._by_key(BLOCK)
 
         def near_an_end(head: int, tail: int) -> Column:
-            return F.col(IS_CUT) & (
-                F.lag(BLOCK, head).over(in_block).isNull()
-                | F.lead(BLOCK, tail).over(in_block).isNull()
-            )
+            has_room = F.lag(BLOCK, head).over(in_block) == F.lead(BLOCK, tail).over(in_block)
+            return F.col(IS_CUT) & has_room.isNull()
 
         reach = before + after
-        marked = self.rows.withColumns(
-            {"_at_seam": near_an_end(before, after), "_near_seam": near_an_end(reach, reach)}
-        )
-        inner = compute(marked, in_block).where(~F.col("_at_seam"))
-        seams = compute(marked.where(IS_CUT).where("_near_seam"), self._by_key()).where("_at_seam")
-        return inner.unionByName(seams).drop(BLOCK, IS_CUT, _TIE, "_at_seam", "_near_seam")
+        at_seam = {"_at_seam": near_an_end(before, after)}
+        inner = compute(self.rows.withColumns(at_seam), in_block).where(~F.col("_at_seam"))
+        edges = self.rows.where(IS_CUT).withColumns(at_seam | {"_edge": near_an_end(reach, reach)})
+        seams = compute(edges.where("_edge").drop("_edge"), self._by_key()).where("_at_seam")
+        return inner.unionByName(seams).drop(BLOCK, IS_CUT, "_at_seam")
 
     def running(self, **folds: Fold) -> DataFrame:
         """Add one column per fold. Each block takes over the totals of the blocks in its span."""
@@ -157,7 +150,7 @@ class Series:
             }
         )
         if not self.is_split:
-            return rows.drop(_TIE)
+            return rows
 
         def whole(name: str, fold: Fold) -> Column:
             merge = F.coalesce if fold.span is Span.ALL else fold.combine
@@ -165,32 +158,45 @@ class Series:
 
         rows = self.join_blocks(rows, self._carried(folds))
         rows = rows.withColumns({name: whole(name, fold) for name, fold in folds.items()})
-        return rows.drop(BLOCK, IS_CUT, _TIE, "_carried")
+        return rows.drop(BLOCK, IS_CUT, "_carried")
 
     def at_places(self, places: Callable[[Column], Sequence[Column]]) -> DataFrame:
-        """Keep the rows at some places of each series, and add their `place` and its `length`.
+        """The `order` values at some places of each series, counted from 0.
 
-        `places` maps a series' length to the wanted places, counted from 0. Blocks that hold none
-        of them are only counted, never shuffled or sorted.
+        `places` maps a series' `length` to the wanted places. Each row of the result holds the
+        places `first_place` to `last_place`. Blocks without a wanted place are only counted, and
+        in the others equal values are merged before the shuffle.
         """
-        rows, groups = self.rows, self.keys
-        offset, known_length = F.lit(0), F.lit(None)
-        if self.is_split:
-            folds = {span.name: row_count(span) for span in (Span.BEFORE, Span.AFTER, Span.ALL)}
-            carried = F.col("_carried")
-            offset, known_length = F.coalesce(carried["BEFORE"], F.lit(0)), carried["ALL"]
-            end = known_length - F.coalesce(carried["AFTER"], F.lit(0))
-            needed = any_of((offset <= place) & (place < end) for place in places(known_length))
-            rows = self.join_blocks(rows, self._carried(folds)).where(carried.isNull() | needed)
-            groups = [*self.keys, BLOCK]
-
-        counted_length = F.count("*").over(_spanning(groups, self.order, Span.ALL))
-        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*self.order))
-        rows = rows.withColumns(
-            {"place": offset + position - 1, "length": F.coalesce(known_length, counted_length)}
+        first, last, length = F.col("first_place"), F.col("last_place"), F.col("length")
+        is_wanted = any_of(place.between(first, last) for place in places(length))
+        columns = [*self.keys, *self.order, "first_place", "last_place", "length"]
+
+        uncut = self.rows.where(~F.col(IS_CUT)) if self.is_split else self.rows
+        picked = uncut.withColumns(
+            {
+                "last_place": F.row_number().over(self._by_key()).cast("bigint") - 1,
+                "length": F.count("*").over(_spanning(self.keys, self.order, Span.ALL)),
+            }
+        ).withColumn("first_place", last)
+        if not self.is_split:
+            return picked.where(is_wanted).select(*columns)
+
+        sizes = {span.name: row_count(span) for span in (Span.BEFORE, Span.AFTER, Span.ALL)}
+        before, after, whole = (F.coalesce(f"_carried.{name}", F.lit(0)) for name in sizes)
+        blocks = self._carried(sizes).withColumns(
+            {"first_place": before, "last_place": whole - after - 1, "length": whole}
+        )
+        so_far = F.sum("count").over(_spanning([*self.keys, BLOCK], self.order, Span.SO_FAR))
+        merged = (
+            self.join_blocks(self.rows.where(IS_CUT), blocks.where(is_wanted))
+            .where(length.isNotNull())
+            .groupBy(BLOCK, *columns)
+            .count()
+            .withColumns(
+                {"first_place": first + so_far - F.col("count"), "last_place": first + so_far - 1}
+            )
         )
-        wanted = F.col("place").isin(*places(F.col("length")))
-        return rows.where(wanted).drop(BLOCK, IS_CUT, _TIE, "_carried")
+        return picked.select(*columns).union(merged.select(*columns)).where(is_wanted)
 
     def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Attach the columns of a frame that has one row per block of the cut keys."""
@@ -255,7 +261,7 @@ class Series:
 def _task_rows(spark: SparkSession, rows: int) -> float:
     """How many of an input's `rows` one key may have before it is cut."""
     setting = spark.conf.get(TASK_ROWS_SETTING, None)
-    return int(setting) if setting else max(MIN_TASK_ROWS, rows / shuffle_partitions(spark))
+    return int(setting) if setting else max(MIN_TASK_ROWS, rows / shuffle_partitions(spark) / 2)
 
 
 def _spanning(groups: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:

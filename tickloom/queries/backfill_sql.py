@@ -6,12 +6,12 @@ from tickloom.queries.shared_sql import (
     VALUES,
     document,
     from_micros,
-    number,
+    number_at,
     utc_date,
 )
 
 _CELLS = ", ".join(
-    f"{number(f"element->>'$[{at}]'")} AS {name}"
+    f"{number_at('element', f'[{at}]')} AS {name}"
     for at, name in enumerate(("seconds", "low", "high", "open", "close", "volume"))
 )
 

@@ -1,10 +1,10 @@
 """The history file queries in DuckDB SQL."""
 
-from tickloom.queries.shared_sql import FINITE_OHLCV, VALUES, document, instant, number
+from tickloom.queries.shared_sql import FINITE_OHLCV, VALUES, document, instant, number_at
 
 
 def _numbers(*names: str) -> str:
-    return ", ".join(f"{number(f"doc->>'$.{name}'")} AS {name}" for name in names)
+    return ", ".join(f"{number_at('doc', f'.{name}')} AS {name}" for name in names)
 
 
 _TICK_LINES = rf"""

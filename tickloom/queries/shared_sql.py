@@ -40,6 +40,11 @@ def document(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN {text}::JSON END"
 
 
+def number_at(json: str, path: str) -> str:
+    """The number at a path of a JSON value, else null."""
+    return number(f"{json}->>'${path}'")
+
+
 def from_micros(micros: str) -> str:
     """The instant of a number of epoch microseconds."""
     return f"make_timestamptz(({micros})::BIGINT)"

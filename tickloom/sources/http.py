@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -107,7 +106,8 @@ def fetch(requests: DataFrame, keys: Sequence[str], source: Source, pacing: Paci
         turns = lane_turns(TaskContext.get().partitionId(), pacing)
         for batch in batches:
             schema = pa.schema([*batch.select(keys).schema, *_ATTEMPT_FIELDS])
-            for group in batched(batch.to_pylist(), _REQUESTS_PER_BATCH):
+            for start in range(0, len(batch), _REQUESTS_PER_BATCH):
+                group = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
                 rows = [row for one in group for row in _attempts(one, source, pacing, turns)]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
