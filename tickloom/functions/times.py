@@ -73,11 +73,15 @@ def parse_instant(text: Column) -> Column:
 def iso_text(time: ColumnOrName) -> Column:
     """Text such as 2025-01-31T09:00:00+00:00, with six fraction digits unless they are all 0."""
     micros = F.unix_micros(time)
-    wall_clock = F.timestamp_add("MICROSECOND", micros, F.expr("timestamp_ntz '1970-01-01'"))
-    text = F.when(
-        micros % MICROS_PER_SECOND == 0, F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-    return F.concat(text, F.lit("+00:00"))
+    fraction = F.pmod(micros, F.lit(MICROS_PER_SECOND))
+    # A plain cast is used because `date_format` would pass through the session's time zone.
+    second = F.timestamp_add("MICROSECOND", micros - fraction, F.expr("timestamp_ntz '1970-01-01'"))
+    digits = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
+    return F.concat(
+        F.replace(second.cast("string"), F.lit(" "), F.lit("T")),
+        F.when(fraction > 0, digits).otherwise(""),
+        F.lit("+00:00"),
+    )
 
 
 def _in_micros(seconds: int | Column) -> Column:

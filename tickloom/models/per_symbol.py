@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.models.forest import ForestSettings, concurrently
 from tickloom.models.splits import shuffled_split_by_symbol
 from tickloom.models.studies import score_held_out
 from tickloom.operators.labels import DIRECTION, classification_dataset, examples
 from tickloom.plans.series import Origin
-from tickloom.schemas import CANDLE_VALUES, STUDY_RESULTS
+from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, STUDY_RESULTS
 from tickloom.sources.scratch import materialize
 
 MAX_TASK_CANDLES = 250_000
@@ -39,9 +41,13 @@ def symbol_studies(
     long_symbols = [row["symbol"] for row in too_long.collect()]
     if long_symbols:
         samples = materialize(samples)
+    result_schema = to_arrow_schema(StructType.fromDDL(STUDY_RESULTS))
 
     def in_task(rows: pa.Table) -> pa.Table:
-        return _study(rows.sort_by("time"), settings)
+        rows = rows.sort_by("time")
+        prob_up = pa.array(_test_probabilities(rows, settings), from_pandas=True)
+        known = rows.select([*CANDLE_KEY, DIRECTION, "split"])
+        return pa.Table.from_arrays([*known.columns, prob_up], schema=result_schema)
 
     def across_cluster(symbol: str) -> DataFrame:
         return score_held_out(samples.where(F.col("symbol") == symbol), settings)
@@ -54,7 +60,8 @@ def symbol_studies(
     )
 
 
-def _study(rows: pa.Table, settings: ForestSettings) -> pa.Table:
+def _test_probabilities(rows: pa.Table, settings: ForestSettings) -> np.ndarray:
+    """One symbol's forest: the mean vote of its trees on the test rows, NaN on the others."""
     values = np.column_stack([rows[name].to_numpy() for name in CANDLE_VALUES])
     is_train = rows["split"].to_numpy() == "train"
     prob_up = np.full(len(rows), np.nan)
@@ -70,9 +77,7 @@ def _study(rows: pa.Table, settings: ForestSettings) -> pa.Table:
             for trees in np.array_split(np.arange(settings.trees), batches)
         )
         prob_up[~is_train] = votes / settings.trees
-    result = rows.select(["symbol", "time", DIRECTION, "split"])
-    result = result.rename_columns({DIRECTION: "actual_direction"})
-    return result.append_column("prob_up", pa.array(prob_up, from_pandas=True))
+    return prob_up
 
 
 def _tree_votes(

@@ -62,23 +62,44 @@ def trades(deliveries: DataFrame) -> DataFrame:
     return as_trades(messages(deliveries))
 
 
-def candle_aggregates() -> list[Column]:
-    """Aggregates that turn a group of trades into a candle, in order of `ts` and then `seq`."""
-    in_order = F.struct("ts", "seq")
-    return [
-        F.min_by("price", in_order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", in_order).alias("close"),
-        F.sum("size").alias("volume"),
-        F.count("*").alias("trades"),
-    ]
+def candle_parts(priced: DataFrame, granularity: int = HOUR) -> DataFrame:
+    """Each trade as a candle in the making, in a form that `merge_candle_parts` can add to."""
+    trade = F.struct("ts", "seq", "price")
+    return priced.select(
+        "symbol",
+        floor_time("ts", granularity).alias("time"),
+        trade.alias("first"),
+        trade.alias("last"),
+        F.col("price").alias("high"),
+        F.col("price").alias("low"),
+        F.col("size").alias("volume"),
+        F.lit(1).cast("bigint").alias("trades"),
+        "received_at",
+    )
+
+
+def merge_candle_parts(parts: DataFrame) -> DataFrame:
+    """One part per symbol and time. First and last are by `ts`, then `seq`."""
+    return parts.groupBy(*CANDLE_KEY).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"),
+        F.max("received_at").alias("received_at"),
+    )
+
+
+def finish_candles(parts: DataFrame) -> DataFrame:
+    """Merged parts as candles with their number of `trades`."""
+    opening, closing = F.col("first.price").alias("open"), F.col("last.price").alias("close")
+    return parts.select(*CANDLE_KEY, opening, "high", "low", closing, "volume", "trades")
 
 
 def trade_candles(deliveries: DataFrame, granularity: int = HOUR) -> DataFrame:
     """One candle per symbol and period that has trades, however late they came."""
-    period = floor_time("ts", granularity).alias("time")
-    return trades(deliveries).groupBy("symbol", period).agg(*candle_aggregates())
+    return finish_candles(merge_candle_parts(candle_parts(trades(deliveries), granularity)))
 
 
 def rolling_volume(deliveries: DataFrame) -> DataFrame:
@@ -102,12 +123,22 @@ def sequence_gaps(deliveries: DataFrame) -> DataFrame:
     return gaps_before(with_reach(runs, ["symbol"], Origin(deliveries)), ["symbol"])
 
 
+def session_parts(first_deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
+    """Messages shrunk to stretches of microseconds that each lie within one session."""
+    totals = {"messages": F.count("*"), "received_at": F.max("received_at")}
+    return _heartbeats(first_deliveries, "symbol", heartbeat, **totals)
+
+
+def merge_session_parts(parts: DataFrame, origin: Origin, heartbeat: int = HEARTBEAT) -> DataFrame:
+    """Join each symbol's parts that lie at most `heartbeat` seconds apart."""
+    totals = {"messages": F.sum("messages"), "received_at": F.max("received_at")}
+    return merge_runs(parts, ["symbol"], origin, heartbeat * MICROS_PER_SECOND, **totals)
+
+
 def sessions(deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
     """Each symbol's live periods, split where it was silent for more than `heartbeat` seconds."""
-    beats = _heartbeats(messages(deliveries), "symbol", heartbeat, messages=F.count("*"))
-    step = heartbeat * MICROS_PER_SECOND
-    merged = merge_runs(beats, ["symbol"], Origin(deliveries), step, messages=F.sum("messages"))
-    return merged.select(
+    parts = session_parts(messages(deliveries), heartbeat)
+    return merge_session_parts(parts, Origin(deliveries), heartbeat).select(
         "symbol",
         F.timestamp_micros("first").alias("first_ts"),
         F.timestamp_micros("last").alias("last_ts"),

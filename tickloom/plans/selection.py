@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.series import Series
 
-# Each pass of `values_at_ranks` narrows a range to one of about 2 ** 11 buckets.
-_BUCKET_BITS = 11
+# Each pass of `values_at_ranks` narrows a range to one of about 2 ** 14 buckets.
+_BUCKET_BITS = 14
 
 
 def exact_quantiles(
@@ -54,8 +54,8 @@ def values_at_ranks(
 
     `ranks` maps the row count to ranks, 1 being the smallest value. Each comes back with a range
     whose `low` and `high` are both the value there; an empty frame gives none. A pass counts rows
-    into a few thousand buckets and keeps the bucket that holds the rank, so it takes two or three
-    passes as a rule and never more than seven.
+    into some thousands of buckets and keeps the bucket that holds the rank, so it takes two
+    passes as a rule and never more than five.
     """
     whole = Ranked(-(2**63), 2**63 - 1, 0, 0)
     buckets = _histogram(frame, value, {whole})

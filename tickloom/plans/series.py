@@ -27,6 +27,7 @@ from tickloom.sources.scratch import materialize
 # Rows of one key that a task may be given. Unset: half a shuffle partition's share of the input.
 TASK_ROWS_SETTING = "spark.tickloom.series.taskRows"
 MIN_TASK_ROWS = 100_000
+_MIN_WINDOW_ROWS = 10_000
 
 # Bounds everything that is collected or broadcast here: one entry per cut or per block.
 MAX_CUTS = 65_536
@@ -82,13 +83,12 @@ class Origin:
         self._keys = reduce(DataFrame.union, (table.select(*keys) for table in tables))
 
     @cached_property
-    def has_long_key(self) -> bool:
-        """Whether some key has more rows than one task should get."""
-        spark = self._keys.sparkSession
-        longest = self._keys.groupBy(*self._keys.columns).count().orderBy(F.desc("count")).first()
-        if longest is None or longest["count"] <= _task_rows(spark, 0):
-            return False
-        return longest["count"] > _task_rows(spark, self._keys.count())
+    def sizes(self) -> tuple[int, int]:
+        """The number of rows in all, and of the key that has the most."""
+        names = self._keys.columns
+        counts = self._keys.groupingSets([[], names], *names).count()
+        largest = [row["count"] for row in counts.orderBy(F.desc("count")).take(2)] or [0]
+        return largest[0], largest[-1]
 
 
 class Series:
@@ -108,11 +108,18 @@ class Series:
     ):
         self.keys, self.order, self.rows = list(keys), list(order), frame
         self.is_split = False
-        if not (origin or Origin(frame, keys=keys)).has_long_key:
-            return
-        if origin is not None:
-            self.rows = materialize(self.rows)
-        self._cut_into_blocks()
+        spark = frame.sparkSession
+        rows, longest = (origin or Origin(frame, keys=keys)).sizes
+        if origin and longest > _task_rows(spark, rows):
+            self.rows = materialize(frame)
+            rows, longest = Origin(self.rows, keys=keys).sizes
+
+        cores = spark.sparkContext.defaultParallelism
+        if longest > _task_rows(spark, rows):
+            self._cut_into_blocks(rows)
+        elif _MIN_WINDOW_ROWS < rows < cores * MIN_TASK_ROWS:
+            # Adaptive execution merges partitions by bytes, which leaves cores idle under a window.
+            self.rows = self.rows.repartition(min(cores, rows // _MIN_WINDOW_ROWS + 1), *keys)
 
     def neighbours(
         self,
@@ -220,9 +227,9 @@ class Series:
         carried = F.struct(*(across_blocks(name, fold) for name, fold in folds.items()))
         return totals.select(*self.keys, BLOCK, carried.alias("_carried"))
 
-    def _cut_into_blocks(self) -> None:
+    def _cut_into_blocks(self, size: int) -> None:
         """Number each row's block by a binary search in its key's cuts."""
-        cuts = self._choose_cuts()
+        cuts = self._choose_cuts(size)
         # The cuts are random, so they are fixed here before several branches of a plan use them.
         fixed = cuts.toArrow()
         if fixed.num_rows == 0:
@@ -237,9 +244,8 @@ class Series:
         self.rows = evaluate_once(rows.drop("_cuts"), **{BLOCK: passed}).drop("_passed")
         self.is_split = True
 
-    def _choose_cuts(self) -> DataFrame:
+    def _choose_cuts(self, rows: int) -> DataFrame:
         """Per long key, the sorted `_cuts`, found from random probes like a range partitioning."""
-        rows = self.rows.count()
         block_rows = max(
             _task_rows(self.rows.sparkSession, rows) / _BLOCKS_PER_TASK, 2 * rows / MAX_CUTS, 1
         )

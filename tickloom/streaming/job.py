@@ -1,11 +1,10 @@
 """What all streaming jobs share: reading a landing folder, checkpoints and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tickloom.session import using_settings
 from tickloom.sources.formats import PARQUET
@@ -17,8 +16,6 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so a hot symbol arrives as a few rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -32,6 +29,7 @@ class StreamJob(ABC):
     input_schema: str
     # The column in whose order rows must land, or None if the job takes any order.
     arrival_order: str | None = None
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
@@ -59,10 +57,6 @@ class StreamJob(ABC):
     def _from_files(self, table: str, schema: str) -> DataFrame:
         return PARQUET.read(self.spark, f"{self.output}/{table}", schema)
 
-    def _stream_from_files(self, table: str, schema: str) -> DataFrame:
-        stream = self.spark.readStream.schema(schema).parquet(f"{self.output}/{table}")
-        return stream.select(*StructType.fromDDL(schema).names)
-
     def _by_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> None:
@@ -72,7 +66,7 @@ class StreamJob(ABC):
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        with using_settings(self.spark, _SETTINGS):
+        with using_settings(self.spark, {**_SETTINGS, **self.settings}):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()

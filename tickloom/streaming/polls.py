@@ -54,6 +54,8 @@ class FetchHealth(StreamJob):
 
     input_schema = POLL_RESPONSES
     arrival_order = "fetched_at"
+    # A batch without input cannot change a count, so expired state may wait for the next one.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def process(self, stream: DataFrame) -> None:
         counts = (
