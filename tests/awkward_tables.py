@@ -27,11 +27,24 @@ NUMBER_TEXTS = [
     *("true", "null", "[1]", "{}", "12345678901234567890123456789012345678901234567890"),
 ]
 TIME_TEXTS = [
-    *('"2024-03-09T01:02:03Z"', '"2024-03-09t01:02:03.123456789z"', '"1969-12-31T23:59:59.9999999Z"'),
-    *('"2024-03-10T02:30:00.5-08:00"', '"2024-02-29T23:59:59+05:30"', '"2024-03-09T01:02:03-00:30"'),
-    *('"2023-02-29T00:00:00Z"', '"2024-03-09T24:00:00Z"', '"2024-03-09T01:02:03"', '"2024-03-09"'),
-    *('"2024-03-09 01:02:03Z"', '"2024-03-09T01:02:03Z\\n"', '"2024"', '""', "1709942400", "null"),
-    *('"9999-12-31T23:59:59Z"', '"1500-01-01T00:00:00Z"'),
+    '"2024-03-09T01:02:03Z"',
+    '"2024-03-09t01:02:03.123456789z"',
+    '"1969-12-31T23:59:59.9999999Z"',
+    '"2024-03-10T02:30:00.5-08:00"',
+    '"2024-02-29T23:59:59+05:30"',
+    '"2024-03-09T01:02:03-00:30"',
+    '"2023-02-29T00:00:00Z"',
+    '"2024-03-09T24:00:00Z"',
+    '"2024-03-09T01:02:03"',
+    '"2024-03-09"',
+    '"2024-03-09 01:02:03Z"',
+    '"2024-03-09T01:02:03Z\\n"',
+    '"2024"',
+    '""',
+    "1709942400",
+    "null",
+    '"9999-12-31T23:59:59Z"',
+    '"1500-01-01T00:00:00Z"',
 ]
 OTHER_BODIES = [None, "", " ", "<html>", '{"price":"1', "{'price':1}", '{"price":1}{"price":2}']
 OTHER_BODIES += ["[]", " [ ] ", "null", "false", "0", '"text"', '[{"price":"1"}]', '{"Price":"1"}']
@@ -236,7 +249,8 @@ def _deliveries(random: Random) -> list[tuple]:
             rows.append((symbol, seq, stamped, price, size, received_at))
             if random.random() < 0.15:
                 again = received_at + random.choice([1, 100 * HOUR])
-                resent = random.choice([(stamped, price), (again, price), (stamped, _value(random))])
+                versions = [(stamped, price), (again, price), (stamped, _value(random))]
+                resent = random.choice(versions)
                 rows.append((symbol, seq, *resent, random.choice([size, size, None]), again))
     return _with_copies(random, rows)
 

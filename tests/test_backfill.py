@@ -135,7 +135,8 @@ def test_a_stopped_fetch_is_resumed_without_fetching_any_page_twice(spark, tmp_p
         calls.add(1)
         start, end = (int(datetime.fromisoformat(request[k]).timestamp()) for k in ("start", "end"))
         epochs = range(end, start - 1, -request["granularity"])
-        return Reply(200, json.dumps([[epoch, 1, 1, 1, 1, len(request["symbol"])] for epoch in epochs]))
+        volume = len(request["symbol"])
+        return Reply(200, json.dumps([[epoch, 1, 1, 1, 1, volume] for epoch in epochs]))
 
     def flaky_exchange(request, attempt):
         reply = exchange(request, attempt)

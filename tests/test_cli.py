@@ -26,7 +26,7 @@ def test_from_polling_to_a_compacted_history(run, tmp_path):
     assert (code, outcome["polls"], outcome["answered"]) == (0, 2, 1)
 
     for _ in range(2):
-        code, outcome = run("ingest-ticks --responses ~/landed --history ~/h --lost ~/l --tag first")
+        code, outcome = run("ingest-ticks --responses ~/landed --history ~/h --lost ~/l --tag one")
         assert (code, outcome["accepted"], outcome["lost"]) == (0, 1, {"fetch_failed": 1})
     assert [line["price"] for line in json_lines(tmp_path / "h")] == [12.5]
     assert run("stream ticks --landing ~/landed --output ~/live")[0] == 0

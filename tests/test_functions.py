@@ -78,14 +78,17 @@ def test_json_is_one_value_of_any_kind(spark):
 
 def test_a_bad_cell_or_element_does_not_spoil_its_array(spark):
     texts = ["[[1, 2.5], null]", '[[1, "2.5"], {"a": 1}, [true, "x"], "[1]"]', "[[1e999]]"]
+    texts.append('[{"a": 1, "a": 2}, [3]]')
     assert apply(spark, number_rows, texts) == [
         [[1, 2.5], None],
         [[1, 2.5], None, [None, None], None],
         [[math.inf]],
+        [None, [3]],
     ]
 
 
 def test_ranges_of_any_length_are_exploded_whole(spark):
     counts = local_frame(spark, [(n,) for n in (-1, 0, 1, 4096, 4097, 10_000)], "n int")
-    made = explode_range(counts, F.col("n"), "i").groupBy("n").agg(F.count_distinct("i"), F.max("i"))
+    exploded = explode_range(counts, F.col("n"), "i")
+    made = exploded.groupBy("n").agg(F.count_distinct("i"), F.max("i"))
     assert sorted(map(tuple, made.collect())) == [(n, n, n - 1) for n in (1, 4096, 4097, 10_000)]

@@ -61,7 +61,8 @@ def samples(sample_dir):
 
 def test_a_saved_forest_keeps_its_features_and_scores(spark, tmp_path):
     zigzag = candle_samples(flat_candles(spark, {"A": ZIGZAG}))
-    model, saved = fit_forest(zigzag, CANDLE_VALUES, SMALL), training.SavedModels(spark, str(tmp_path))
+    model = fit_forest(zigzag, CANDLE_VALUES, SMALL)
+    saved = training.SavedModels(spark, str(tmp_path))
     saved.add(model)
     loaded = saved.newest()
 
@@ -108,7 +109,8 @@ def test_symbols_get_their_own_forests_whether_short_or_long(spark):
 def test_held_out_accuracy_on_candle_values(spark, sample_dir, examples, query):
     result = as_pandas(query(spark, sample_dir)).merge(examples, on=KEY, validate="1:1")
     assert len(result) == len(examples) and (result.actual_direction == result.target_up).all()
-    assert (result.prob_up.isna() == (result.split == "train"))[result.duplicated("symbol", False)].all()
+    trainable = result[result.duplicated("symbol", keep=False)]
+    assert (trainable.prob_up.isna() == (trainable.split == "train")).all()
     assert_rivals_the_best_single_feature(result.dropna(), CANDLE_VALUES)
 
 
@@ -166,7 +168,8 @@ def test_tuning_records_every_trial_and_saves_the_best(spark, sample_dir, sample
 def test_quality_figures_agree_with_counting_pairs(spark, hot_keys):
     random = np.random.default_rng(6)
     probs, ups = random.integers(0, 101, 300) / 100, random.integers(0, 2, 300)
-    scores = [("A", at(i), p) for i, p in enumerate(probs)] + [("B", at(0), 0.5), ("C", at(0), None)]
+    scores = [("A", at(i), p) for i, p in enumerate(probs)]
+    scores += [("B", at(0), 0.5), ("C", at(0), None)]
     labels = [("A", at(i), up) for i, up in enumerate(ups)] + [("B", at(0), 1), ("C", at(0), 1)]
     scores = local_frame(spark, scores, training.SCORES)
     labels = local_frame(spark, labels[::-1], "symbol string, time timestamp, target_up int")

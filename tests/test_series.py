@@ -70,9 +70,17 @@ def test_running_values_cover_every_span(series, values):
         whole=total("v", Span.ALL),
     )
     assert rows(result) == [
-        (key, i, v[i], sum(v[: i + 1]), max(v[:i], default=None), min(v[i + 1 :], default=None), sum(v))
-        for key, v in values.items()
-        for i in range(len(v))
+        (
+            key,
+            i,
+            v,
+            sum(numbers[: i + 1]),
+            max(numbers[:i], default=None),
+            min(numbers[i + 1 :], default=None),
+            sum(numbers),
+        )
+        for key, numbers in values.items()
+        for i, v in enumerate(numbers)
     ]
 
 
@@ -80,7 +88,8 @@ def test_quantiles_are_exact_when_most_values_are_equal(spark, hot_keys, values)
     groups = {"tied": values["hot"] + [3] * 400, "four": [1, 2, 3, 4], "one": [9]}
     table = [(key, v) for key, numbers in groups.items() for v in [*numbers, None]]
     levels = {f"q{i}": level for i, level in enumerate((0.0, 0.1, 0.25, 0.5, 0.95, 1.0))}
-    result = exact_quantiles(local_frame(spark, table, "key string, v double"), ["key"], "v", levels)
+    frame = local_frame(spark, table, "key string, v double")
+    result = exact_quantiles(frame, ["key"], "v", levels)
     assert {key: found for key, *found in rows(result)} == {
         key: pytest.approx(np.quantile(numbers, list(levels.values())))
         for key, numbers in groups.items()
@@ -131,10 +140,8 @@ def test_overlapping_runs_merge_into_exactly_the_gaps_of_their_numbers(spark, ho
     numbers = list(accumulate(random.choices([1, 1, 1, 2, 70], k=600), initial=-500))
     numbers += range(numbers[-1], numbers[-1] + 300)
     halves = [numbers[::2] + numbers[100:200], numbers[1::2] + numbers[-200:]]
-    early, late = (
-        number_runs(local_frame(spark, [("a", n) for n in half], "k string, n bigint"), ["k"], F.col("n"))
-        for half in halves
-    )
+    frames = (local_frame(spark, [("a", n) for n in half], "k string, n bigint") for half in halves)
+    early, late = (number_runs(frame, ["k"], F.col("n")) for frame in frames)
     merged = merge_runs(early.union(late), ["k"], Origin(early, late, keys=["k"]))
     assert rows(gaps_before(merged, ["k"])) == [
         ("a", low + 1, high - 1, high - low - 1)

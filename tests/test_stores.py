@@ -92,7 +92,7 @@ def test_deltas_are_folded_into_a_full_version(table, frame, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_DELTAS", 2)
     for value in (10.0, 11.0, 12.0):
         table.put(frame(("a", 1, value)))
-    assert [version.is_full for version in table.versions.all()] == [True, False, False, True, False]
+    assert [version.number for version in table.versions.all() if version.is_full] == [1, 4]
     assert rows(table.read()) == [(None, 1, 3.0), ("a", 1, 12.0), ("a", 2, None)]
 
 

@@ -60,7 +60,8 @@ def trade(seq, ts, price=1.0, received_at=None):
 def test_a_poll_gives_one_tick_whatever_lands_later(harness):
     stream = harness(TickIngest)
     answer = (1, "A", 2, 200, '{"price": 5, "time": "2001-01-01T00:00:00Z"}', at(0))
-    first = stream.land((1, "A", 3, 200, '{"price": 6}', at(0)), answer, (2, "A", 1, 200, "0", at(1)))
+    needless_retry = (1, "A", 3, 200, '{"price": 6}', at(0))
+    first = stream.land(needless_retry, answer, (2, "A", 1, 200, "0", at(1)))
     assert [tick[3] for tick in first] == [5]
     assert stream.run_after_a_crash() == first
     files = part_files(stream.output / "ticks")
@@ -95,6 +96,14 @@ def test_a_message_is_landed_once_and_a_bad_price_is_never_mended(harness):
     assert part_files(stream.output / "messages/status=quarantine/day=2024-01-01")
 
 
+def test_a_large_sequence_number_survives_a_batch_of_mostly_repeats(harness):
+    stream = harness(TradeLanding)
+    repeats = [trade(step * 10**6, at(0)) for step in range(12)]
+    stream.land(*repeats)
+    landed = stream.land(*repeats, trade(2**62 + 1, at(1)))
+    assert len(landed) == 13 and landed[-1][1] == 2**62 + 1
+
+
 def test_a_closed_candle_never_changes(harness):
     stream = harness(ClosedCandles)
     assert stream.land(trade(1, at(0, 10), 10.0), trade(3, at(0, 50), 12.0)) == []

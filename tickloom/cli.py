@@ -115,7 +115,8 @@ def _poll(spark: SparkSession, args: Namespace) -> Report:
     requests = ingest.poll_requests(_symbols(spark, args), request_id=_now_in_micros())
     pacing = _pacing(args, ingest.POLL_PACING)
     landed = ingest.poll_prices(requests, HttpSource(args.url), args.landing, pacing)
-    polls, answered = first_answers(landed, POLL_KEY).agg(F.count("*"), F.count("answered_at")).first()
+    answers = first_answers(landed, POLL_KEY)
+    polls, answered = answers.agg(F.count("*"), F.count("answered_at")).first()
     failure = None if answered else "no poll was answered"
     return Report("poll", {"polls": polls, "answered": answered}, failure)
 

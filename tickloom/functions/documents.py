@@ -50,7 +50,9 @@ def string_value(value: Column) -> Column:
 
 def array_elements(text: ColumnOrName) -> Column:
     """The elements of a JSON array as variants, so that they may differ in kind."""
-    return F.from_json(text, "array<variant>", _OPTIONS)
+    # A variant cannot hold an object with a repeated key; one by one, only that element is null.
+    one_by_one = F.transform(F.from_json(text, "array<string>", _OPTIONS), F.try_parse_json)
+    return F.coalesce(F.from_json(text, "array<variant>", _OPTIONS), one_by_one)
 
 
 def number_rows(text: ColumnOrName) -> Column:

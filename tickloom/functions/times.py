@@ -1,6 +1,6 @@
 """UTC time arithmetic on epoch microseconds, independent of the session time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
@@ -23,6 +23,11 @@ def instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+def evaluate_time(frame: DataFrame, aggregate: Column) -> Column:
+    """Run a timestamp aggregate and return it as a literal, which a scan can use to skip data."""
+    return instant(frame.agg(F.unix_micros(aggregate)).first()[0])
+
+
 def period_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of the period of that length that holds `time`, counted from the epoch."""
     return floor_div(F.unix_micros(time), seconds * MICROS_PER_SECOND)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import instant, iso_text
+from tickloom.functions.times import evaluate_time, instant, iso_text
 from tickloom.jobs import Report, report
 from tickloom.operators.attempts import may_answer
 from tickloom.operators.backfill import PAGE_KEY, Backfill, newest_sightings
@@ -97,7 +97,7 @@ def write_runs(backfill: Backfill, output: str) -> Report:
     if not figures["candles"]:
         return report("backfill", "no run fetched a candle", **figures)
     in_order = backfill.candles(tallies).orderBy("run_id", "time")
-    records = in_order.select("run_id", iso_text("time").alias("time"), "symbol", *CANDLE_VALUES)
+    records = in_order.withColumn("time", iso_text("time"))
     return report("backfill", folder=run_candles(spark, output).replace(records).folder, **figures)
 
 
@@ -121,7 +121,9 @@ def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Rep
     Only new and changed candles are written, so merging the same runs again changes nothing.
     """
     history = candle_history(backfill.runs.sparkSession, path)
-    version = history.upsert(newest_sightings(backfill.closed_candles()), CANDLE_VALUES, tag)
+    incoming = materialize(newest_sightings(backfill.closed_candles()))
+    overlap = history.read().where(F.col("time") >= evaluate_time(incoming, F.min("time")))
+    version = history.upsert(incoming, CANDLE_VALUES, tag, within=overlap)
     return report("upsert history", folder=version.folder)
 
 

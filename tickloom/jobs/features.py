@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
+from tickloom.functions.times import evaluate_time
 from tickloom.jobs import Report, report
-from tickloom.operators.features import feature_table, recent_history
+from tickloom.operators.features import feature_table, recompute_tail, table_tail
 from tickloom.schemas import CANDLE_KEY, FEATURE_TABLE
 from tickloom.sources.scratch import materialize
 from tickloom.sources.stores import KeyedTable
@@ -30,8 +30,7 @@ def update_features(arrivals: DataFrame, path: str) -> Report:
     """
     table = stored_features(arrivals.sparkSession, path)
     stored = table.read()
-    since = instant(arrivals.agg(F.unix_micros(F.min("time"))).first()[0])
-    recent = materialize(recent_history(stored, arrivals, since))
-    rows = feature_table(recent, keep=["is_context"]).where(~F.col("is_context"))
-    version = table.upsert(rows, [name for name in stored.columns if name not in CANDLE_KEY])
+    tail = materialize(table_tail(stored, since=evaluate_time(arrivals, F.min("time"))))
+    values = [name for name in stored.columns if name not in CANDLE_KEY]
+    version = table.upsert(recompute_tail(tail, arrivals), values, within=tail)
     return report("update features", folder=version.folder)

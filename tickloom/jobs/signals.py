@@ -63,7 +63,7 @@ def refresh_signals(
         .agg(*(F.count_if(F.col("action") == name).alias(name) for name in _COUNTS))
     )
     rows = latest_signals(candles, model).join(counts, "symbol", "left").fillna(0, _COUNTS)
-    version = signals.replace(rows.select("symbol", "time", "close", *_COUNTS, "prob_up"), tag=tag)
+    version = signals.replace(rows, tag=tag)
     return report("refresh signals", folder=version.folder, skipped=skipped)
 
 

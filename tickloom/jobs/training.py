@@ -11,7 +11,7 @@ from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, t
 from tickloom.models.samples import ROLLING_FEATURES, candle_samples
 from tickloom.models.splits import past_and_future, shuffled_split, time_cutoff
 from tickloom.operators.labels import DIRECTION
-from tickloom.schemas import CANDLE_KEY, STUDY_RESULTS
+from tickloom.schemas import STUDY_RESULTS
 from tickloom.sources.formats import PARQUET
 from tickloom.sources.stores import Snapshots, Version, Versions
 from tickloom.sources.tables import local_frame
@@ -138,7 +138,7 @@ def train_feature_model(
 def store_scores(scored: DataFrame, path: str) -> DataFrame:
     """Replace the stored scores, which hold no labels, and return them as stored."""
     scores = Snapshots(scored.sparkSession, path, SCORES)
-    scores.replace(scored.select(*CANDLE_KEY, "prob_up"))
+    scores.replace(scored)
     return scores.read()
 
 

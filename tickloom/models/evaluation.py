@@ -50,7 +50,7 @@ def quality_by_symbol(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
-    """Per band of `prob_up`: how often a rise was predicted, how often it came, and the Brier score."""
+    """Per band of `prob_up`: the predicted and the actual share of rises, and the Brier score."""
     prob_up = F.col("prob_up")
     return (
         scored.where(prob_up.isNotNull())

@@ -50,19 +50,23 @@ class Paging:
         pages = floor_div(self.seconds_back() + (self.page_seconds - 1), self.page_seconds)
         return F.greatest(pages, F.lit(0)).cast("int")
 
+    def request(self) -> list[Column | str]:
+        """The columns of the request for a run's `page`."""
+        newer_end = F.col("page").cast("bigint") * self.page_seconds
+        older_end = F.least(newer_end + self.page_seconds, self.seconds_back())
+        return [
+            "run_id",
+            "symbol",
+            F.col("page").cast("int").alias("page"),
+            add_seconds("as_of", -older_end).alias("page_start"),
+            add_seconds("as_of", -newer_end).alias("page_end"),
+            F.lit(self.granularity).alias("granularity"),
+        ]
+
 
 def plan_pages(runs: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """The request windows of each run. Neighbours share a boundary; the oldest may be shorter."""
-    newer_end = F.col("page") * paging.page_seconds
-    older_end = F.least(newer_end + paging.page_seconds, paging.seconds_back())
-    return explode_range(runs, paging.planned_pages(), "page").select(
-        "run_id",
-        "symbol",
-        F.col("page").cast("int").alias("page"),
-        add_seconds("as_of", -older_end).alias("page_start"),
-        add_seconds("as_of", -newer_end).alias("page_end"),
-        F.lit(paging.granularity).alias("granularity"),
-    )
+    return explode_range(runs, paging.planned_pages(), "page").select(*paging.request())
 
 
 def page_answers(responses: DataFrame) -> DataFrame:
@@ -180,9 +184,9 @@ class Backfill:
 
     def progress(self) -> DataFrame:
         """Per used page: its dates, its element count and the run's distinct candles so far."""
-        per_page = _page_counts(self.elements())
+        pages = _page_counts(self.elements()).join(self.runs, "run_id")
         so_far = Window.partitionBy("run_id").orderBy("page")
-        return per_page.join(plan_pages(self.runs, self.paging), PAGE_KEY).select(
+        return pages.select(*self.paging.request(), "page_rows", "new_candles").select(
             "run_id",
             "symbol",
             "page",
@@ -238,16 +242,12 @@ class Backfill:
         Pages that already hold an array are kept, and nothing is asked beyond an empty one.
         """
         state = F.coalesce("state", F.lit("not_requested"))
-        first_empty = F.min(F.when(state == "empty", F.col("page"))).over(
-            Window.partitionBy("run_id")
-        )
-        planned = plan_pages(self.runs, self.paging)
+        runs = self.runs.join(self._first_empty_pages(), "run_id", "left")
         return (
-            planned.join(page_answers(self.responses), PAGE_KEY, "left")
+            explode_range(runs, F.least(self.paging.planned_pages(), "first_empty"), "page")
+            .join(page_answers(self.responses), PAGE_KEY, "left")
             .where(state != "filled")
-            .withColumn("first_empty", first_empty)
-            .where(F.isnull("first_empty") | (F.col("page") < F.col("first_empty")))
-            .select(*planned.columns, state.alias("reason"))
+            .select(*self.paging.request(), state.alias("reason"))
         )
 
     def resumed(self, later_responses: DataFrame) -> "Backfill":

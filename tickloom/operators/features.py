@@ -117,19 +117,25 @@ def newest_rows(candles: DataFrame, count: int) -> DataFrame:
     return candles.withColumn("age", age).where(F.col("age") <= count)
 
 
-def recent_history(stored: DataFrame, arrivals: DataFrame, since: Column) -> DataFrame:
-    """The candles needed to compute every feature row that `arrivals` can add or change.
+def table_tail(stored: DataFrame, since: Column) -> DataFrame:
+    """The rows of a feature table that candles from `since` on can change, or need to look back on.
 
-    `stored` is a feature table and `since` the earliest time among the arrivals. Rows that only
-    serve as look-back are marked `is_context`; the last one before `since` is not, as it gains a
-    label. An arrival replaces a stored row of the same time.
+    Those that only serve as look-back are marked `is_context`. A symbol's last row before `since`
+    is not, as it gains a label.
     """
-    columns = [*CANDLE_KEY, "close", "volume"]
-    arrivals = arrivals.where(is_price("close")).select(*columns)
-    before = newest_rows(stored.where(F.col("time") < since).select(*columns), LOOKBACK + 1)
-    after = stored.where(F.col("time") >= since).join(arrivals, [*CANDLE_KEY], "left_anti")
-    changing = after.select(*columns).unionByName(arrivals).withColumn("is_context", F.lit(False))
-    return changing.unionByName(before.select(*columns, (F.col("age") > 1).alias("is_context")))
+    before = newest_rows(stored.where(F.col("time") < since), LOOKBACK + 1)
+    after = stored.where(F.col("time") >= since).withColumn("is_context", F.lit(False))
+    return after.unionByName(before.withColumn("is_context", F.col("age") > 1).drop("age"))
+
+
+def recompute_tail(tail: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The feature rows of a `table_tail` with the arrivals, which replace rows of the same time."""
+    columns = [*CANDLE_KEY, "close", "volume", "is_context"]
+    arrivals = arrivals.where(is_price("close")).withColumn("is_context", F.lit(False))
+    kept = tail.join(arrivals, [*CANDLE_KEY], "left_anti")
+    candles = kept.select(*columns).unionByName(arrivals.select(*columns))
+    rows = feature_table(candles, keep=["is_context"], origin=Origin(tail, arrivals))
+    return rows.where(~F.col("is_context"))
 
 
 def _closes(candles: DataFrame, *extra: Column | str, origin: Origin | None = None) -> Series:

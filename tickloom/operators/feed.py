@@ -262,7 +262,7 @@ def tracking_error(deliveries: DataFrame, ticks: DataFrame) -> DataFrame:
 def latency(
     deliveries: DataFrame, levels: Mapping[str, float] = _DELAY_LEVELS, accuracy: int = 5000
 ) -> DataFrame:
-    """Delivery delay per hour of arrival: quantiles within `1 / accuracy` in rank, exact maximum."""
+    """Delay per hour of arrival: quantiles within `1 / accuracy` in rank, exact maximum."""
     delay = micros_between("ts", "received_at")
     hourly = deliveries.groupBy(floor_time("received_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("deliveries"),

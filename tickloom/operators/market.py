@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_price, relative_change
 from tickloom.functions.times import HOUR, add_seconds, utc_date
+from tickloom.plans.series import Origin, Series, Span, row_count, total
 from tickloom.schemas import CANDLE_KEY
 
 
@@ -21,7 +22,7 @@ def market_beta(candles: DataFrame) -> DataFrame:
     returns = closes.join(earlier, [*CANDLE_KEY]).select(
         *CANDLE_KEY, relative_change("close", "previous").alias("own")
     )
-    market = returns.groupBy("time").agg(F.avg("own").alias("market"))
+    by_time = Series(returns, ["time"], ["symbol"], Origin(candles, keys=["time"]))
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
@@ -30,7 +31,8 @@ def market_beta(candles: DataFrame) -> DataFrame:
     beta = F.try_divide(F.coalesce(covariance, F.lit(0.0)), F.var_pop("market"))
     correlation = F.try_divide(covariance, F.stddev_pop("own") * F.stddev_pop("market"))
     return (
-        returns.join(market, "time")
+        by_time.running(all_returns=total("own", Span.ALL), symbols=row_count(Span.ALL))
+        .withColumn("market", F.col("all_returns") / F.col("symbols"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("hours"),
@@ -42,12 +44,13 @@ def market_beta(candles: DataFrame) -> DataFrame:
 
 def top_movers(candles: DataFrame, count: int = 10) -> DataFrame:
     """Per UTC day, the `count` largest gains and losses from first open to last close."""
+    open_to_close = relative_change(F.max_by("close", "time"), F.min_by("open", "time"))
     day_return = F.col("day_return")
     ranking = Window.partitionBy("day", "side").orderBy(F.abs(day_return).desc(), "symbol")
     return (
         candles.where(is_price("open") & is_price("close"))
         .groupBy("symbol", utc_date("time").alias("day"))
-        .agg(relative_change(F.max_by("close", "time"), F.min_by("open", "time")).alias("day_return"))
+        .agg(open_to_close.alias("day_return"))
         .where(day_return != 0)
         .withColumn("side", F.when(day_return > 0, "gain").otherwise("loss"))
         .select("day", "side", F.row_number().over(ranking).alias("place"), "symbol", day_return)

@@ -109,8 +109,9 @@ def _summarise(
 
     @lru_cache(_CACHED_STEPS // len(states))
     def step(current: tuple[State, ...], distance: int, amount: int) -> tuple[State, ...]:
-        after = {state: rule.consume(rule.advance(state, distance), amount) for state in set(current)}
-        return tuple(after[state][0] for state in current)
+        met = {state: rule.advance(state, distance) for state in set(current)}
+        after = {state: rule.consume(met[state], amount)[0] for state in met}
+        return tuple(after[state] for state in current)
 
     blocks = []
     for batch in batches:

@@ -13,14 +13,14 @@ from tickloom.sources.tables import read_table
 def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived tick files, old format and new, and set their damaged lines aside."""
     folder = _unpack(read_table(spark, data_dir, "tick_lines"))
-    history_files.load_tick_files(spark, f"{folder}/files", f"{folder}/table", f"{folder}/damaged")
+    history_files.load_tick_files(spark, f"{folder}/files", f"{folder}/table", f"{folder}/bad")
     return AppendLog(spark, f"{folder}/table", TICKS).read()
 
 
 def load_candle_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived candle files, and set their damaged lines aside."""
     folder = _unpack(read_table(spark, data_dir, "candle_lines"))
-    history_files.load_candle_files(spark, f"{folder}/files", f"{folder}/table", f"{folder}/damaged")
+    history_files.load_candle_files(spark, f"{folder}/files", f"{folder}/table", f"{folder}/bad")
     return AppendLog(spark, f"{folder}/table", CANDLES).read()
 
 

@@ -16,7 +16,8 @@ SELECT *, count(*) OVER reading AS copies, {utc_date("timestamp")} AS day
 FROM (SELECT timestamp, fetched_at, symbol, price, {FINITE_QUOTES} FROM {_PRICED})
 WINDOW reading AS (PARTITION BY symbol, timestamp)
 QUALIFY row_number() OVER (
-    reading ORDER BY fetched_at, price, bid NULLS LAST, ask NULLS LAST, volume_24h NULLS LAST) = 1"""
+    reading ORDER BY fetched_at, price, bid NULLS LAST, ask NULLS LAST, volume_24h NULLS LAST
+) = 1"""
 
 TICK_BARS = f"""
 SELECT symbol, {floor_time("timestamp")} AS time,
@@ -52,7 +53,8 @@ SELECT symbol, {utc_date("timestamp")} AS day, count(*) FILTER (usable AND bid <
        count(*) FILTER (usable AND bid > ask) AS crossed, count(*) FILTER (NOT usable) AS unquoted,
        avg(spread) AS mean_spread_bps, max(spread) AS max_spread_bps
 FROM (SELECT *, {is_price("bid")} AND {is_price("ask")} AS usable,
-             CASE WHEN usable AND bid <= ask THEN 1e4 * (ask - bid) / ((ask + bid) / 2) END AS spread
+             CASE WHEN usable AND bid <= ask
+                  THEN 1e4 * (ask - bid) / ((ask + bid) / 2) END AS spread
       FROM tick_history)
 GROUP BY 1, 2"""
 

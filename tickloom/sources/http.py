@@ -57,7 +57,7 @@ UNPACED = Pacing(request_pause=0, retry_pause=0)
 
 @dataclass(frozen=True)
 class HttpSource:
-    """GETs `url` with `{symbol}` filled in, and the request columns in `parameters` as the query."""
+    """GETs `url` with `{symbol}` filled in, and the `parameters` columns as the query."""
 
     url: str
     parameters: Sequence[str] = ()

@@ -107,6 +107,7 @@ class Snapshots:
         self, rows: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None
     ) -> Version:
         """Make `rows` the table. The earlier rows stay readable until the new ones are complete."""
+        rows = rows.select(*StructType.fromDDL(self._schema).names)
         return self.versions.add(lambda folder: self._format.write(rows, folder, partition_by), tag)
 
     def read(self) -> DataFrame:
@@ -177,9 +178,20 @@ class KeyedTable:
             return self.replace(rows, tag)
         return self._add_delta(rows.withColumn("action", F.lit("updated")), tag)
 
-    def upsert(self, rows: DataFrame, compare: Sequence[str], tag: str | None = None) -> Version:
-        """Store those of `rows` that are new or differ from the table in a `compare` column."""
-        stored = self.read().select(*self._keys, F.struct(*compare).alias("_stored"))
+    def upsert(
+        self,
+        rows: DataFrame,
+        compare: Sequence[str],
+        tag: str | None = None,
+        within: DataFrame | None = None,
+    ) -> Version:
+        """Store those of `rows` that are new or differ from the table in a `compare` column.
+
+        To spare a join with the whole table, pass as `within` a part of it that has every stored
+        key of `rows`.
+        """
+        stored = self.read() if within is None else within
+        stored = stored.select(*self._keys, F.struct(*compare).alias("_stored"))
         same = all_of(F.col(name).eqNullSafe(F.col("_stored")[name]) for name in compare)
         action = F.when(F.col("_stored").isNull(), "inserted").when(~same, "updated")
         changes = join_null_safe(rows, stored, self._keys, "left").withColumn("action", action)

@@ -11,6 +11,7 @@ from tickloom.sources.scratch import cached
 from tickloom.sources.stores import AppendLog, KeyedTable
 from tickloom.streaming.job import StreamJob
 
+_DECISIONS = f"{API_REQUESTS}, decision string"
 _MEMORY = "user_id string, recent array<struct<request_id bigint, timestamp bigint>>"
 
 
@@ -28,7 +29,7 @@ class Admissions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, limit: RateLimit = RateLimit()):
         super().__init__(spark, output)
         self._limit = limit
-        self._decisions = AppendLog(spark, f"{output}/decisions", f"{API_REQUESTS}, decision string")
+        self._decisions = AppendLog(spark, f"{output}/decisions", _DECISIONS)
         self._memory = KeyedTable(spark, f"{output}/recent", _MEMORY, ["user_id"])
 
     def process(self, stream: DataFrame) -> None:
@@ -57,7 +58,7 @@ class Admissions(StreamJob):
                 self._memory.put(self._worth_remembering(decided), tag)
 
     def _worth_remembering(self, decided: DataFrame) -> DataFrame:
-        """Per user, the last allowed requests, and the last timely one to recognise late ones by."""
+        """Per user, the last allowed requests, and the last timely one to tell late ones by."""
         newest_first = Window.partitionBy("user_id", "decision").orderBy(F.desc("request_id"))
         request = F.struct("request_id", "timestamp")
         allowed = F.collect_list(F.when(F.col("decision") == "allowed", request))

@@ -29,6 +29,7 @@ class StreamJob(ABC):
     input_schema: str
     # The column in whose order rows must land, or None if the job takes any order.
     arrival_order: str | None = None
+    # Spark settings that hold for this job's streaming query alone.
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str):

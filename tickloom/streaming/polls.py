@@ -91,5 +91,7 @@ class LatestPrices(StreamJob):
         return self._table().read()
 
     def _table(self) -> KeyedTable:
-        schema = "symbol string, timestamp timestamp, fetched_at timestamp, price double, ticks bigint"
+        schema = (
+            "symbol string, timestamp timestamp, fetched_at timestamp, price double, ticks bigint"
+        )
         return KeyedTable(self.spark, f"{self.output}/prices", schema, ["symbol"])
