@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tickloom.plans.series import TASK_ROWS_SETTING
+from tickloom.plans.cuts import TASK_ROWS_SETTING
 from tickloom.session import build_session, using_settings
 from tickloom.sources.scratch import SHARED_FOLDER_SETTING
 

@@ -1,0 +1,71 @@
+"""Fitting on counted bins: nothing is lost, and the forest equals one fitted on every row."""
+
+import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+
+from tests.builders import rows
+from tickloom.models.binning import WEIGHT, merge_equal_rows, quantile_bins
+from tickloom.models.evaluation import brier
+from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, training_set
+
+FEATURES = ["level", "volume"]
+SMALL = ForestSettings(trees=20, max_depth=4)
+
+
+def made_up_samples(spark, size):
+    """A rise is likelier the higher the level, which spans many orders of magnitude."""
+
+    def uniform(name):
+        return F.xxhash64("id", F.lit(name)) / 2.0**64 + 0.5
+
+    return spark.range(size).select(
+        F.lit("A").alias("symbol"),
+        F.timestamp_seconds("id").alias("time"),
+        F.exp(uniform("level") * 20).alias("level"),
+        F.greatest(uniform("volume") - 0.99, F.lit(0)).alias("volume"),
+        (uniform("luck") < uniform("level")).cast("int").alias("target_up"),
+    )
+
+
+def test_bins_are_evenly_filled_and_a_mass_of_zeros_has_its_own(spark):
+    samples = made_up_samples(spark, 100_000)
+    binned = quantile_bins(samples, FEATURES, 100_000, bins=8).transform(samples)
+    sizes = [size for _, size in rows(binned.groupBy("level_bin").count())]
+    assert sizes == pytest.approx([12_500] * 8, rel=0.1)
+    traded = binned.select("volume_bin", (F.col("volume") > 0).alias("traded")).distinct()
+    assert rows(traded) == [(0, False), (1, True)]
+
+
+def test_weights_add_up_to_every_row_and_rare_rows_stay(spark):
+    values = spark.range(1000).select(F.least("id", F.lit(3)).alias("value"))
+    merged = merge_equal_rows(values, size=1000, keep_rows=10)
+    totals = rows(merged.groupBy("value").agg(F.count("*").alias("n"), F.sum(WEIGHT).alias("sum")))
+    assert totals == [(0, 1, 1), (1, 1, 1), (2, 1, 1), (3, 10, pytest.approx(997))]
+    assert rows(merge_equal_rows(values, size=1000, keep_rows=1000), WEIGHT) == [(1,)] * 1000
+
+
+def test_a_forest_on_counts_is_as_good_as_one_on_every_row(spark):
+    samples = made_up_samples(spark, 400_000)
+    with training_set(samples, FEATURES, SMALL.bins) as training:
+        assert training.rows.count() < 50_000
+        counted = training.fit(SMALL)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    forest = RandomForestClassifier(labelCol="target_up", numTrees=20, maxDepth=4, seed=42)
+    plain = DirectionModel(Pipeline(stages=[assembler, forest]).fit(samples))
+
+    both = counted.score(plain.score(samples).withColumnRenamed("prob_up", "plain"))
+    ours, theirs = F.col("prob_up"), F.col("plain")
+    distance, excess = both.agg(F.avg(F.abs(ours - theirs)), brier(ours) - brier(theirs)).first()
+    assert distance < 0.02 and excess < 0.001
+
+
+def test_the_same_samples_give_the_same_forest_in_any_layout(spark):
+    samples = made_up_samples(spark, 60_000)
+    first, second = (
+        rows(fit_forest(layout, FEATURES, SMALL).score(samples).select("prob_up").distinct())
+        for layout in (samples, samples.repartition(3, "level"))
+    )
+    assert first == second

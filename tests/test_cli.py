@@ -4,8 +4,11 @@ import json
 
 import pytest
 
-from tests.builders import at, json_lines
+from tests.builders import at, flat_candles, json_lines, rows
 from tickloom.cli import main
+from tickloom.jobs.backfill import candle_history
+from tickloom.jobs.features import stored_features
+from tickloom.jobs.signals import served_signals
 
 
 @pytest.fixture
@@ -55,6 +58,43 @@ def test_from_a_backfill_to_a_trained_model(run, tmp_path):
     assert outcome["brier"] < 0.25
 
 
+def test_a_gap_is_repaired_and_the_features_follow(run, spark, tmp_path):
+    stored = flat_candles(spark, {"AAA": {0: 1.0, 1: 1.0, 3: 1.0}})
+    stored.write.parquet(str(tmp_path / "stored"))
+    (tmp_path / "AAA.json").write_text(json.dumps([[at(2).timestamp(), 2, 2, 2, 2, 5], None]))
+    history = "--candles ~/history --format history"
+    assert run("store-history --candles ~/stored --history ~/history")[0] == 0
+    assert run(f"build-features {history} --output ~/features")[0] == 0
+
+    assert run(f"start-repair {history} --runs ~/runs")[1]["runs"] == 1
+    assert run("fetch --runs ~/runs --url file://~/{symbol}.json# --pause 0 --landing ~/p")[0] == 0
+    landed = "--runs ~/runs --responses ~/p"
+    assert run(f"quarantine {landed} --quarantine ~/bad")[0] == 0
+    assert [line["reason"] for line in json_lines(tmp_path / "bad")] == ["bad_shape"]
+    assert run(f"upsert-history {landed} --history ~/history")[0] == 0
+    assert run(f"start-repair {history} --runs ~/again")[1]["runs"] == 0
+
+    assert run(f"update-features {history} --output ~/features")[0] == 0
+    features = stored_features(spark, str(tmp_path / "features")).read()
+    assert [label for _, label in rows(features, "time", "target_up")] == [0, 1, 0, None]
+    assert run(f"rewrite-history {landed} --history ~/history --output ~/report")[1]["runs"] == 1
+    assert rows(candle_history(spark, str(tmp_path / "history")).read(), "time") == [(at(2),)]
+
+
+def test_signals_are_served_once_a_model_is_promoted(run, spark, tmp_path):
+    zigzag = flat_candles(spark, {"AAA": {hour: 100.0 + 10 * (hour % 2) for hour in range(101)}})
+    zigzag.write.parquet(str(tmp_path / "candles"))
+    serve = "serve-signals --candles ~/candles --models ~/registry --output ~/signals"
+    assert run(serve)[0] == 1
+    assert run("retrain --candles ~/candles --models ~/registry")[1]["promoted"]
+    assert run(serve)[1]["model_version"] == 1
+    signals = served_signals(spark, str(tmp_path / "signals")).read()
+    ((time, prob_up),) = rows(signals, "time", "prob_up")
+    assert time == at(100) and prob_up > 0.5
+    _, best = run("tune --candles ~/candles --output ~/tuning")
+    assert best["brier"] < best["baseline_brier"]
+
+
 def test_a_query_result_is_saved_whole(run, spark, sample_dir, tmp_path):
     assert run(f"query rate_limit --data {sample_dir} --save ~/result")[0] == 0
     requests = spark.read.parquet(f"{sample_dir}/api_requests.parquet")

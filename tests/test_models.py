@@ -216,14 +216,14 @@ def test_the_feature_that_decides_ranks_first(spark):
 
 def test_only_a_better_model_is_promoted(spark, tmp_path):
     registry = training.ModelRegistry(spark, str(tmp_path))
-    assert registry.serving().is_blank
+    assert registry.serving().model.is_blank
 
     def reversing(hour, volume):
         return (volume > 0.5) == (hour < 400)
 
     registry.retrain(made_up_samples(spark, 300, reversing), SMALL)
     registry.retrain(made_up_samples(spark, 400, reversing), ForestSettings(trees=1, max_depth=0))
-    assert registry.serving().stages.stages[1].getNumTrees == SMALL.trees
+    assert registry.serving().model.stages.stages[-1].getNumTrees == SMALL.trees
     registry.retrain(made_up_samples(spark, 2000, reversing), SMALL)
     assert rows(registry.records(), "version", "cutoff", "promoted", "serving_version") == [
         (1, at(240), True, 1),

@@ -59,3 +59,14 @@ def test_top_rows_are_picked_before_the_shuffle(plan, name):
 def test_the_search_for_a_hot_keys_block_is_not_pasted_into_filters(plan, hot_keys):
     filters = operators(plan("moving_average"), "Filter")
     assert max(map(len, filters)) < 2000
+
+
+@pytest.mark.parametrize("name", ["moving_average", "feed_delivery_audit", "rolling_volume_24h"])
+def test_mending_the_blocks_of_a_hot_key_reads_the_table_no_second_time(
+    spark, sample_dir, hot_keys, capsys, name
+):
+    result = all_queries()[name](spark, sample_dir)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("FileScan") == 1

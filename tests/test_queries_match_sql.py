@@ -10,6 +10,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
 
 # The queries that order a key's rows, and so have a second path for hot keys.
 ORDERED = [
+    "backfill_progress",
     "baseline_accuracy",
     "build_training_set",
     "exponential_average",
@@ -24,6 +25,7 @@ ORDERED = [
     "poll_tracking_error",
     "price_spikes",
     "profile_candles",
+    "profile_training_set",
     "rolling_returns",
     "rolling_volatility",
     "rolling_volume_24h",

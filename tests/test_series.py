@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, rows
 from tickloom.plans.asof import join_as_of
+from tickloom.plans.cuts import BLOCK, IS_CUT, find_cuts
 from tickloom.plans.ranges import gaps_before, merge_runs, number_runs
 from tickloom.plans.selection import exact_quantiles, values_at_ranks
-from tickloom.plans.series import BLOCK, IS_CUT, Origin, Series, Span, highest, lowest, total
+from tickloom.plans.series import Series, Span, highest, lowest, total
 from tickloom.plans.trailing import trailing
 from tickloom.sources.tables import local_frame
 
@@ -41,6 +42,13 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_blocks(spark):
     assert sum(block["count"] for block in blocks) == 1_200_000
 
 
+def test_cuts_from_another_table_change_no_result(spark, hot_keys):
+    probed = spark.range(400).select(F.lit("a").alias("key"), "id")
+    sparse = probed.where(F.col("id").isin(0, 1, 399))
+    series = Series(sparse, ["key"], ["id"], find_cuts(probed, ["key"], ["id"]))
+    assert rows(series.running(so_far=total("id")), "so_far") == [(0,), (1,), (400,)]
+
+
 def test_even_keys_are_not_cut(spark):
     frame = spark.range(300_000).withColumn("key", (F.col("id") / 1000).cast("int"))
     assert not Series(frame, ["key"], ["id"]).is_split
@@ -142,7 +150,7 @@ def test_overlapping_runs_merge_into_exactly_the_gaps_of_their_numbers(spark, ho
     halves = [numbers[::2] + numbers[100:200], numbers[1::2] + numbers[-200:]]
     frames = (local_frame(spark, [("a", n) for n in half], "k string, n bigint") for half in halves)
     early, late = (number_runs(frame, ["k"], F.col("n")) for frame in frames)
-    merged = merge_runs(early.union(late), ["k"], Origin(early, late, keys=["k"]))
+    merged = merge_runs(early.union(late), ["k"], find_cuts(early, ["k"], ["first"]))
     assert rows(gaps_before(merged, ["k"])) == [
         ("a", low + 1, high - 1, high - low - 1)
         for low, high in zip(numbers, numbers[1:])

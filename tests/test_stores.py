@@ -82,7 +82,8 @@ def test_an_upsert_writes_only_what_changed(tmp_path, table, frame, failing):
 
 
 def test_replacing_a_group_removes_its_other_rows_only(table, frame):
-    table.replace_groups(frame(("a", 2, 7.0), ("a", 3, 8.0)), by=["symbol"])
+    incoming = frame(("a", 2, 7.0), ("a", 3, 8.0))
+    table.replace_groups(incoming.select("symbol"), incoming)
     assert rows(table.read()) == [(None, 1, 3.0), ("a", 2, 7.0), ("a", 3, 8.0)]
     table.put(frame(("a", 1, 9.0)))
     assert ("a", 1, 9.0) in rows(table.read())

@@ -29,10 +29,15 @@ class Harness:
         self.landing.mkdir()
 
     def land(self, *table):
-        frame = local_frame(self.spark, table, self.new_job().input_schema)
-        pq.write_table(frame.toArrow(), self.landing / f"{next(self.numbers)}.parquet")
+        self.add_file(*table)
         return self.run()
 
+    def add_file(self, *table):
+        frame = local_frame(self.spark, table, self.new_job().input_schema)
+        unfinished = self.landing / "_unfinished"
+        pq.write_table(frame.toArrow(), unfinished)
+        unfinished.rename(self.landing / f"{next(self.numbers)}.parquet")
+
     def run(self):
         job = self.new_job()
         job.run(str(self.landing))
@@ -40,10 +45,10 @@ class Harness:
 
     def run_after_a_crash(self):
         """Withdraw the last commit, as if the job had stopped right after writing its output."""
-        for commits in self.output.glob("checkpoints/*/commits"):
-            last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-            last.unlink()
-            (commits / f".{last.name}.crc").unlink(missing_ok=True)
+        commits = self.output / "checkpoint/commits"
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
         return self.run()
 
 
@@ -86,6 +91,20 @@ def test_a_stale_reading_does_not_replace_the_latest_price(harness):
     assert prices == stream.run_after_a_crash() == [("A", at(2), at(2), 5.0, 2)]
 
 
+def test_a_running_job_picks_up_files_and_a_scheduled_run_goes_on_from_there(harness):
+    stream = harness(LatestPrices)
+    job = stream.new_job()
+    query = job.start(job.read(str(stream.landing)), every="100 milliseconds")
+    try:
+        stream.add_file((at(1), at(1), "A", 5.0, None, None, None))
+        while not any(progress.numInputRows for progress in query.recentProgress):
+            query.processAllAvailable()
+        assert query.isActive and rows(job.result(), "price", "ticks") == [(5.0, 1)]
+    finally:
+        query.stop()
+    assert stream.land((at(2), at(2), "A", 6.0, None, None, None)) == [("A", at(2), at(2), 6.0, 2)]
+
+
 def test_a_message_is_landed_once_and_a_bad_price_is_never_mended(harness):
     stream = harness(TradeLanding)
     landed = stream.land(trade(1, at(0), 9.0, at(1)), trade(1, at(0), 5.0), trade(2, at(1), -1.0))
@@ -104,6 +123,11 @@ def test_a_large_sequence_number_survives_a_batch_of_mostly_repeats(harness):
     assert len(landed) == 13 and landed[-1][1] == 2**62 + 1
 
 
+def test_the_first_of_a_flood_of_repeats_is_landed(harness):
+    flood = [trade(1, at(0), float(late), at(0, seconds=late)) for late in range(25_000, 0, -1)]
+    assert [row[3] for row in harness(TradeLanding).land(*flood)] == [1.0]
+
+
 def test_a_closed_candle_never_changes(harness):
     stream = harness(ClosedCandles)
     assert stream.land(trade(1, at(0, 10), 10.0), trade(3, at(0, 50), 12.0)) == []

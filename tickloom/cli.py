@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.jobs import Report, backfill, features, history_files, ingest, signals, training
+from tickloom.functions.times import instant
+from tickloom.jobs import backfill, features, history_files, ingest, signals, training
+from tickloom.jobs.reports import Report
+from tickloom.models.samples import feature_samples
 from tickloom.operators.attempts import first_answers
-from tickloom.operators.backfill import Backfill, Paging, plan_pages
+from tickloom.operators.backfill import Backfill, Paging, new_runs, plan_pages
+from tickloom.operators.candles import repair_runs
 from tickloom.operators.polls import POLL_KEY
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
@@ -65,10 +69,12 @@ _OPTIONS = {
     "--models": {"help": "folder of saved models"},
     "--output": {"help": "folder for the job's results"},
     "--files-per-batch": {"type": int, "default": None, "help": "limit on a micro-batch"},
+    "--every": {"default": None, "help": "keep running at an interval such as '30 seconds'"},
 }
 _BACKFILL = ("--runs", "--responses", "--resumed", "--days-back")
 _CANDLES = ("--candles", "--format")
 _ENDPOINT = ("--url", "--landing", "--pause", "--retry-pause")
+_STREAM = ("--landing", "--output", "--files-per-batch", "--every")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -156,7 +162,14 @@ def _load_candles(spark: SparkSession, args: Namespace) -> Report:
 @_command("start-runs", "--symbols", "--days-back", "--runs")
 def _start_runs(spark: SparkSession, args: Namespace) -> Report:
     """Record a backfill run for each symbol, reaching back from now."""
-    return backfill.start_runs(_symbols(spark, args), _now_in_micros(), args.days_back, args.runs)
+    runs = new_runs(_symbols(spark, args), instant(_now_in_micros()), F.lit(args.days_back))
+    return backfill.record_runs(runs, args.runs)
+
+
+@_command("start-repair", *_CANDLES, "--runs")
+def _start_repair(spark: SparkSession, args: Namespace) -> Report:
+    """Record the backfill runs that fetch a history's missing hours."""
+    return backfill.record_runs(repair_runs(_candles(spark, args)), args.runs)
 
 
 @_command("fetch", "--runs", "--days-back", "--resume-from", *_ENDPOINT)
@@ -228,29 +241,45 @@ def _train(spark: SparkSession, args: Namespace) -> Report:
     return training.run_direction_study(_candles(spark, args), args.output)
 
 
+@_command("tune", *_CANDLES, "--output")
+def _tune(spark: SparkSession, args: Namespace) -> Report:
+    """Try depths and leaf sizes for the feature forest; store every trial and the best model."""
+    trials = training.tune_model(feature_samples(_candles(spark, args)), args.output)
+    best = trials.where("best").first()
+    return Report("tune", best.asDict()) if best else Report("tune", failure="too few samples")
+
+
 @_command("retrain", *_CANDLES, "--models")
 def _retrain(spark: SparkSession, args: Namespace) -> Report:
     """Fit a new version of the feature forest, and serve it if it beats the current one."""
     return training.retrain(_candles(spark, args), args.models)
 
 
+@_command("serve-signals", *_CANDLES, "--models", "--output")
+def _serve_signals(spark: SparkSession, args: Namespace) -> Report:
+    """Publish the current signals of the model that `retrain` promoted last."""
+    registry = training.ModelRegistry(spark, args.models)
+    return signals.serve_signals(_candles(spark, args), registry, args.output)
+
+
 @_command("refresh-signals", *_BACKFILL, "--history", "--output")
 def _refresh_signals(spark: SparkSession, args: Namespace) -> Report:
     """Merge the runs into the history, retrain, and publish the current signals."""
     return signals.refresh_signals(_backfill(spark, args), args.history, args.output)
 
 
-@_command("stream", "job", "--landing", "--output", "--files-per-batch")
+@_command("stream", "job", *_STREAM)
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Let a streaming job handle all that has landed since its last run."""
-    _STREAM_JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch)
+    _STREAM_JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch, args.every)
     return Report(f"stream {args.job}", {"folder": args.output})
 
 
-@_command("stream-scores", "--models", "--landing", "--output", "--files-per-batch")
+@_command("stream-scores", "--models", *_STREAM)
 def _stream_scores(spark: SparkSession, args: Namespace) -> Report:
-    """Score the newly landed candles with the newest saved model."""
-    CandleScores(spark, args.output, args.models).run(args.landing, args.files_per_batch)
+    """Score the newly landed candles with the newest model that `refresh-signals` saved."""
+    job = CandleScores(spark, args.output, args.models)
+    job.run(args.landing, args.files_per_batch, args.every)
     return Report("stream scores", {"folder": args.output})
 
 
@@ -259,7 +288,7 @@ def _now_in_micros() -> int:
 
 
 def _symbols(spark: SparkSession, args: Namespace) -> DataFrame:
-    return local_frame(spark, [(symbol,) for symbol in args.symbols], "symbol string")
+    return local_frame(spark, [(symbol,) for symbol in set(args.symbols)], "symbol string")
 
 
 def _pacing(args: Namespace, default: Pacing) -> Pacing:

@@ -44,6 +44,16 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
+def shuffle_once(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` so that several branches of one plan read the same shuffle.
+
+    Spark reuses a shuffle only if everything below it is identical. The other columns therefore
+    pass through a generator, below which no branch can push its own filters and column choices.
+    """
+    others = F.struct(*(name for name in frame.columns if name not in keys))
+    return frame.repartition(*keys).select(*keys, F.inline(F.array(others))).select(*frame.columns)
+
+
 def explode_range(frame: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row `count` times, numbered from 0 in `name`; not at all for 0 or less.
 

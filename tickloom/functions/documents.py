@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column, evaluate_once
-from tickloom.functions.numbers import parse_number
+from tickloom.functions.numbers import parse_decimal
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _SPACE = r"[ \t\r\n]*+"
@@ -61,12 +61,11 @@ def number_rows(text: ColumnOrName) -> Column:
     An element that is no array is null; a cell that is no number is null or not finite. Text with
     nothing but bare numbers is parsed directly, about five times as fast as the rest.
     """
-
-    def numbers(element: Column) -> Column:
-        return F.transform(F.try_variant_get(element, "$", "array<string>"), parse_number)
-
     bare = F.from_json(text, "array<array<double>>", _OPTIONS)
-    return F.coalesce(bare, F.transform(array_elements(text), numbers))
+    all_arrays = F.from_json(text, "array<array<string>>", _OPTIONS)
+    mixed = F.transform(array_elements(text), lambda e: F.try_variant_get(e, "$", "array<string>"))
+    texts = F.coalesce(all_arrays, mixed)
+    return F.coalesce(bare, F.transform(texts, lambda cells: F.transform(cells, parse_decimal)))
 
 
 def _envelope(text: ColumnOrName) -> Column:

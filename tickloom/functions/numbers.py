@@ -39,12 +39,16 @@ def is_price(value: ColumnOrName) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def parse_decimal(text: Column) -> Column:
+    """The value of a decimal, infinite if it overflows as 1e999 does; null for any other text."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal, or null for any other text."""
-    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    # Only an overflow such as 1e999 is left to remove. Dropping it from a one-element array
-    # mentions the value once, so the text is matched and converted once.
-    return F.get(F.array_remove(F.array_remove(F.array(value), math.inf), -math.inf), 0)
+    # Unlike `finite`, this mentions the value once, so the text is matched and converted once.
+    value = F.array(parse_decimal(text))
+    return F.get(F.array_remove(F.array_remove(value, math.inf), -math.inf), 0)
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -1,24 +1 @@
 """Batch jobs that take DataFrames, write to the paths they are given and return a `Report`."""
-
-import json
-import logging
-from dataclasses import dataclass, field
-
-
-@dataclass(frozen=True)
-class Report:
-    """What a job did, as a few named figures, and why it failed if it did."""
-
-    job: str
-    figures: dict[str, object] = field(default_factory=dict)
-    failure: str | None = None
-
-    def __str__(self) -> str:
-        return json.dumps({"job": self.job, **self.figures, "failure": self.failure}, default=str)
-
-
-def report(job: str, failure: str | None = None, **figures: object) -> Report:
-    """Log a job's outcome and return it."""
-    outcome = Report(job, figures, failure)
-    logging.getLogger(__name__).log(logging.ERROR if failure else logging.INFO, "%s", outcome)
-    return outcome

@@ -1,14 +1,14 @@
 """Fetching candle pages, writing each run's candles, and keeping the candle history up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import evaluate_time, instant, iso_text
-from tickloom.jobs import Report, report
+from tickloom.functions.times import evaluate_time, iso_text
+from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
-from tickloom.operators.backfill import PAGE_KEY, Backfill, newest_sightings
+from tickloom.operators.backfill import PAGE_KEY, Backfill
 from tickloom.schemas import (
     BACKFILL_RUNS,
     CANDLE_KEY,
@@ -52,17 +52,10 @@ def element_quarantine(spark: SparkSession, path: str) -> Snapshots:
     return Snapshots(spark, path, REJECTED_ELEMENTS, JSON_LINES)
 
 
-def start_runs(symbols: DataFrame, as_of_micros: int, days_back: int, runs_path: str) -> Report:
-    """Record one new backfill run for each distinct `symbol`."""
-    as_of = instant(as_of_micros)
-    runs = symbols.select(
-        F.xxhash64("symbol", as_of).alias("run_id"),
-        "symbol",
-        as_of.alias("as_of"),
-        F.lit(days_back).alias("days_back"),
-    )
-    tag = AppendLog(symbols.sparkSession, runs_path, BACKFILL_RUNS).append(runs.distinct())
-    return report("start runs", folder=f"{runs_path}/batch={tag}")
+def record_runs(runs: DataFrame, runs_path: str) -> Report:
+    """Add runs to the list that `fetch_pages` and the jobs after it work from."""
+    recorded = AppendLog(runs.sparkSession, runs_path, BACKFILL_RUNS)
+    return report("record runs", runs=recorded.read(recorded.append(runs)).count())
 
 
 def fetch_pages(
@@ -121,7 +114,7 @@ def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Rep
     Only new and changed candles are written, so merging the same runs again changes nothing.
     """
     history = candle_history(backfill.runs.sparkSession, path)
-    incoming = materialize(newest_sightings(backfill.closed_candles()))
+    incoming = materialize(backfill.newest_candles())
     overlap = history.read().where(F.col("time") >= evaluate_time(incoming, F.min("time")))
     version = history.upsert(incoming, CANDLE_VALUES, tag, within=overlap)
     return report("upsert history", folder=version.folder)
@@ -134,14 +127,17 @@ def rewrite_history(backfill: Backfill, path: str, report_path: str) -> Report:
     history, so the runs that were applied are listed with their outcome under `report_path`.
     """
     tallies = materialize(backfill.tallies())
-    candles = backfill.candles(tallies)
-    winners = candles.groupBy("symbol").agg(
-        F.max(F.struct("as_of", "run_id"))["run_id"].alias("run_id")
+    yielding = backfill.summary(tallies).where(F.col("candles") > 0)
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("as_of"), F.desc("run_id"))
+    winners = materialize(
+        yielding.join(backfill.runs.select("run_id", "as_of"), "run_id")
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") == 1)
     )
+    candles = backfill.candles(tallies).join(winners, "run_id", "left_semi")
     history = candle_history(backfill.runs.sparkSession, path)
-    history.replace_groups(candles.join(winners, "run_id", "left_semi"), by=["symbol"])
-    applied = backfill.summary(tallies).join(winners, "run_id", "left_semi")
-    return report("rewrite history", **_report_runs(applied, report_path))
+    history.replace_groups(winners.select("symbol"), candles)
+    return report("rewrite history", **_report_runs(winners, report_path))
 
 
 def _report_runs(summary: DataFrame, output: str) -> dict[str, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import evaluate_time
-from tickloom.jobs import Report, report
+from tickloom.jobs.reports import Report, report
 from tickloom.operators.features import feature_table, recompute_tail, table_tail
 from tickloom.schemas import CANDLE_KEY, FEATURE_TABLE
 from tickloom.sources.scratch import materialize

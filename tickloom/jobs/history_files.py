@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import iso_text
-from tickloom.jobs import Report, report
+from tickloom.jobs.reports import Report, report
 from tickloom.operators import lines
 from tickloom.plans.series import Series, row_count
 from tickloom.schemas import CANDLE_VALUES, CANDLES, TICKS

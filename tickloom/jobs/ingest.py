@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs import Report, report
+from tickloom.jobs.reports import Report, report
 from tickloom.operators import polls, ticks
 from tickloom.schemas import COMPACT_TICKS, LOST_POLLS, POLL_RESPONSES, SPOT_PRICES, TICKS
 from tickloom.sources.formats import JSON_LINES

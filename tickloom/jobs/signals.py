@@ -1,25 +1,25 @@
-"""The whole chain in one job: merge backfills, retrain, and publish the current signals."""
+"""Publishing each symbol's current signal: the probability that its next close is higher."""
 
-import uuid
+import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs import Report, report
 from tickloom.jobs.backfill import candle_history, upsert_history
-from tickloom.jobs.training import SavedModels
-from tickloom.models.forest import ForestSettings, fit_forest
-from tickloom.models.samples import candle_samples
+from tickloom.jobs.reports import Report, report
+from tickloom.jobs.training import ModelRegistry, SavedModels
+from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest
+from tickloom.models.samples import candle_samples, newest_features
 from tickloom.models.studies import latest_signals
 from tickloom.operators.backfill import Backfill
 from tickloom.schemas import CANDLE_VALUES
-from tickloom.sources.files import Folder
-from tickloom.sources.stores import Snapshots, Versions
+from tickloom.sources.stores import Snapshots
 
 SIGNALS = (
     "symbol string, time timestamp, close double, "
     "inserted bigint, updated bigint, examples bigint, prob_up double"
 )
+SERVED_SIGNALS = "symbol string, time timestamp, close double, model_version int, prob_up double"
 _COUNTS = ("inserted", "updated", "examples")
 
 
@@ -28,49 +28,71 @@ def published_signals(spark: SparkSession, output: str) -> Snapshots:
     return Snapshots(spark, f"{output}/signals", SIGNALS)
 
 
+def served_signals(spark: SparkSession, path: str) -> Snapshots:
+    """The signal table that `serve_signals` keeps at `path`."""
+    return Snapshots(spark, path, SERVED_SIGNALS)
+
+
 def refresh_signals(
     backfill: Backfill, history_path: str, output: str, settings: ForestSettings = ForestSettings()
 ) -> Report:
     """Merge the runs into the history, fit a forest on all of it, and score each newest candle.
 
-    Each stage stores its result under the tag of this refresh. A restart finds the finished stages
-    by that tag and skips them. The earlier signals stay readable until the new ones are complete.
+    A stage stores its result under a digest of its input. A restart therefore skips the finished
+    stages, unless more has landed or the history has changed meanwhile. The earlier signals stay
+    readable until the new ones are complete.
     """
     spark = backfill.runs.sparkSession
-    history = candle_history(spark, history_path)
-    models, signals = SavedModels(spark, f"{output}/models"), published_signals(spark, output)
-    tag = _open_refresh(spark, output)
+    history, models = candle_history(spark, history_path), SavedModels(spark, f"{output}/models")
     skipped = []
 
-    if history.versions.tagged(tag):
+    merge_tag = _digest(_checksum(backfill.runs), _checksum(backfill.responses), backfill.paging)
+    if history.versions.tagged(merge_tag):
         skipped.append("merge")
     else:
-        upsert_history(backfill, history_path, tag)
+        upsert_history(backfill, history_path, merge_tag)
     candles = history.read()
     samples = candle_samples(candles)
 
-    if models.versions.tagged(tag):
+    model_tag = _digest(history.versions.latest(), settings)
+    if saved := models.versions.tagged(model_tag):
         skipped.append("training")
-        model = models.newest()
+        model = DirectionModel.load(spark, saved.folder)
     else:
         model = fit_forest(samples, CANDLE_VALUES, settings)
-        models.add(model, tag)
-
-    merged = history.changes(history.versions.tagged(tag)).select("symbol", "action")
-    counts = (
-        merged.union(samples.select("symbol", F.lit("examples")))
-        .groupBy("symbol")
-        .agg(*(F.count_if(F.col("action") == name).alias(name) for name in _COUNTS))
-    )
-    rows = latest_signals(candles, model).join(counts, "symbol", "left").fillna(0, _COUNTS)
-    version = signals.replace(rows, tag=tag)
+        models.add(model, model_tag)
+
+    counts = _counts_by_symbol(history.changes(history.versions.tagged(merge_tag)), samples)
+    signals = latest_signals(candles, model).join(counts, "symbol", "left").fillna(0, _COUNTS)
+    version = published_signals(spark, output).replace(signals)
     return report("refresh signals", folder=version.folder, skipped=skipped)
 
 
-def _open_refresh(spark: SparkSession, output: str) -> str:
-    """The tag of the refresh that was begun and not finished, or else of a new one."""
-    refreshes = Versions(spark, f"{output}/refreshes")
-    last = refreshes.latest()
-    if last is None or published_signals(spark, output).versions.tagged(last.tag):
-        last = refreshes.add(lambda folder: Folder(spark, folder).create(), uuid.uuid4().hex)
-    return last.tag
+def serve_signals(candles: DataFrame, registry: ModelRegistry, path: str) -> Report:
+    """Score each symbol's newest candle with the registry's serving model, without any fitting.
+
+    The job fails, and leaves the earlier signals alone, if no model has been promoted yet.
+    """
+    model, number, _ = registry.serving()
+    if model.is_blank:
+        return report("serve signals", "no model has been promoted")
+    signals = model.score(newest_features(candles)).withColumn("model_version", F.lit(number))
+    version = served_signals(candles.sparkSession, path).replace(signals)
+    return report("serve signals", folder=version.folder, model_version=number)
+
+
+def _counts_by_symbol(changes: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per symbol, the candles that a merge inserted and updated, and its training examples."""
+    rows = changes.select("symbol", "action").union(samples.select("symbol", F.lit("examples")))
+    counts = (F.count_if(F.col("action") == name).alias(name) for name in _COUNTS)
+    return rows.groupBy("symbol").agg(*counts)
+
+
+def _checksum(table: DataFrame) -> str:
+    """A text that changes with any row of the table, but not with the order of the rows."""
+    row_hash = F.xxhash64(*table.columns).cast("decimal(38, 0)")
+    return str(table.agg(F.sum(row_hash)).first()[0])
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]

@@ -1,14 +1,16 @@
 """Training direction models and storing them with their scores."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
-from tickloom.jobs import Report, report
+from tickloom.jobs.reports import Report, report
 from tickloom.models import studies
 from tickloom.models.evaluation import brier
 from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, training_set
-from tickloom.models.samples import ROLLING_FEATURES, candle_samples
+from tickloom.models.samples import ROLLING_FEATURES, candle_samples, feature_samples
 from tickloom.models.splits import past_and_future, shuffled_split, time_cutoff
 from tickloom.operators.labels import DIRECTION
 from tickloom.schemas import STUDY_RESULTS
@@ -42,6 +44,14 @@ class SavedModels:
         return DirectionModel.load(self._spark, version.folder)
 
 
+class Serving(NamedTuple):
+    """A promoted model, its version, and the end of its training period in epoch microseconds."""
+
+    model: DirectionModel
+    version: int | None
+    trained_until: int | None
+
+
 class ModelRegistry:
     """Every retrained model with its scores, and which of them is serving.
 
@@ -51,6 +61,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._versions = spark, Versions(spark, path)
+        self._in_memory: dict[int, DirectionModel] = {}
 
     def records(self) -> DataFrame:
         """One row per version."""
@@ -59,9 +70,17 @@ class ModelRegistry:
             return local_frame(self._spark, [], MODEL_RECORDS)
         return self._spark.read.schema(MODEL_RECORDS).parquet(*folders)
 
-    def serving(self) -> DirectionModel:
+    def serving(self) -> Serving:
         """The model that was promoted last; a blank one before the first."""
-        return self._incumbent()[0]
+        promoted = self.records().where("promoted").select("version", F.unix_micros("cutoff"))
+        newest = promoted.orderBy(F.desc("version")).first()
+        if newest is None:
+            return Serving(DirectionModel(None), None, None)
+        number, trained_until = newest
+        if number not in self._in_memory:
+            folder = next(saved.folder for saved in self._versions.all() if saved.number == number)
+            self._in_memory = {number: DirectionModel.load(self._spark, f"{folder}/model")}
+        return Serving(self._in_memory[number], number, trained_until)
 
     def retrain(self, samples: DataFrame, settings: ForestSettings = ForestSettings()) -> Report:
         """Fit a new version, and promote it if its Brier score beats the serving model's.
@@ -69,10 +88,10 @@ class ModelRegistry:
         Both are scored on the latest fifth of the samples, or on less if the serving model was
         trained on part of that fifth, so neither is judged on rows that it has seen.
         """
-        incumbent, serving_version, trained_until = self._incumbent()
+        incumbent, serving_version, trained_until = self.serving()
         cutoff = F.greatest(time_cutoff(samples), instant(trained_until))
         past, future = past_and_future(samples, cutoff)
-        with training_set(past, ROLLING_FEATURES) as training:
+        with training_set(past, ROLLING_FEATURES, settings.bins) as training:
             challenger = training.fit(settings)
 
         both = challenger.score(incumbent.score(future).withColumnRenamed("prob_up", "earlier"))
@@ -93,17 +112,10 @@ class ModelRegistry:
             PARQUET.write(record, f"{folder}/record")
 
         self._versions.add(write)
+        if promoted:
+            self._in_memory = {number: challenger}
         return report("retrain", version=number, brier=score, to_beat=to_beat, promoted=promoted)
 
-    def _incumbent(self) -> tuple[DirectionModel, int | None, int | None]:
-        """The serving model, its version, and its cutoff in epoch microseconds."""
-        promoted = self.records().where("promoted").select("version", F.unix_micros("cutoff"))
-        newest = promoted.orderBy(F.desc("version")).first()
-        if newest is None:
-            return DirectionModel(None), None, None
-        folders = {version.number: version.folder for version in self._versions.all()}
-        return DirectionModel.load(self._spark, f"{folders[newest[0]]}/model"), *newest
-
 
 def direction_study(candles: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Label the candles, split them 80/20 at random, fit one forest and score the test rows."""

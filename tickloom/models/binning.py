@@ -1,0 +1,52 @@
+"""Reducing any number of samples to a table that a forest can be fitted on cheaply.
+
+A tree only asks on which side of a bin edge a value lies, so samples with the same bins and the
+same label are interchangeable. They are counted, map-side first, and the forest learns from the
+counts. Every sample takes part, but the work per tree no longer grows with their number.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.columns import explode_range
+from tickloom.schemas import CANDLE_KEY
+
+WEIGHT = "weight"
+
+_EDGE_PROBES = 20_000
+# A bootstrap draws whole rows, so the counts are spread over at least about this many.
+_BOOTSTRAP_ROWS = 40_000
+
+
+def quantile_bins(samples: DataFrame, features: Sequence[str], size: int, bins: int) -> Bucketizer:
+    """Up to `bins` equally filled bins per feature, numbered in the columns `<feature>_bin`.
+
+    As in MLlib's own trees, the edges are quantiles of random probes among the `size` samples.
+    Here a hash of the key picks the probes, so the edges do not depend on the partitioning.
+    """
+    draw = F.xxhash64(*CANDLE_KEY) / 2.0**64 + 0.5
+    levels = [number / bins for number in range(1, bins)]
+    probes = samples.where(draw <= _EDGE_PROBES / size)
+    quantiles = probes.agg(*(F.percentile(name, levels) for name in features)).first()
+    # A bin includes its upper edge, which sets a mass of zeros apart from the values above it.
+    edges = [
+        sorted({-math.inf, *(math.nextafter(value, math.inf) for value in values), math.inf})
+        for values in quantiles
+    ]
+    numbers = [f"{name}_bin" for name in features]
+    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=numbers)
+
+
+def merge_equal_rows(rows: DataFrame, size: int, keep_rows: int = _BOOTSTRAP_ROWS) -> DataFrame:
+    """Replace `size` rows by fewer, whose `WEIGHT`s add up to the count of each distinct row.
+
+    A frequent row keeps proportionally more copies, numbered in `copy`. The result has at most
+    `keep_rows` rows plus one per distinct row; up to `keep_rows` rows, all weights are 1.
+    """
+    copies = F.ceil(F.col("count") / max(size / keep_rows, 1))
+    counted = rows.groupBy(*rows.columns).count().withColumn(WEIGHT, F.col("count") / copies)
+    return explode_range(counted, copies, "copy").drop("count")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.labels import DIRECTION
-from tickloom.plans.series import Origin, Series, total
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.series import Series, total
 from tickloom.schemas import CANDLE_KEY
 
 
@@ -34,7 +35,7 @@ def quality_by_symbol(scores: DataFrame, labels: DataFrame) -> DataFrame:
     rows, says_up = F.sum(ups + downs), prob_up > 0.5
     ordered_pairs = F.sum(ups * (F.col("downs_so_far") - downs / 2))
     return (
-        Series(by_score, ["symbol"], ["prob_up"], Origin(scores))
+        Series(by_score, ["symbol"], ["prob_up"], find_cuts(scores, ["symbol"], ["prob_up"]))
         .running(downs_so_far=total(downs))
         .groupBy("symbol")
         .agg(

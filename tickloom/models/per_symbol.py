@@ -19,7 +19,6 @@ from tickloom.models.forest import ForestSettings, concurrently
 from tickloom.models.splits import shuffled_split_by_symbol
 from tickloom.models.studies import score_held_out
 from tickloom.operators.labels import DIRECTION, classification_dataset, examples
-from tickloom.plans.series import Origin
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, STUDY_RESULTS
 from tickloom.sources.scratch import materialize
 
@@ -36,7 +35,7 @@ def symbol_studies(
 ) -> DataFrame:
     """Split each symbol's examples 80/20, fit its own forest and score its test rows."""
     samples = classification_dataset(examples(candles))
-    samples = shuffled_split_by_symbol(samples, seed=settings.seed, origin=Origin(candles))
+    samples = shuffled_split_by_symbol(samples, seed=settings.seed, stored=candles)
     too_long = candles.groupBy("symbol").count().where(F.col("count") > max_task_candles)
     long_symbols = [row["symbol"] for row in too_long.collect()]
     if long_symbols:

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import all_finite, relative_change
-from tickloom.operators.features import feature_table
+from tickloom.functions.numbers import all_finite, is_price, relative_change
+from tickloom.operators.features import LOOKBACK, feature_table, newest_rows
 from tickloom.operators.labels import DIRECTION, NEXT_CLOSE, examples
+from tickloom.plans.cuts import Cuts
 from tickloom.schemas import CANDLE_KEY
 from tickloom.sources.scratch import materialize
 
@@ -21,13 +23,22 @@ def candle_samples(candles: DataFrame) -> DataFrame:
 def feature_samples(candles: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The complete, labelled rows of the feature table, stored once for the passes of a fit.
 
-    `average_gap` is the close relative to its moving average, so that, unlike a price, it means
-    the same for every symbol. `also` names candle values to include.
+    `also` names candle values to include beside the rolling features.
     """
-    inputs = [*ROLLING_FEATURES, *also]
-    return materialize(
-        feature_table(candles, keep=[name for name in also if name != "close"])
-        .withColumn("average_gap", relative_change("close", "average_24"))
-        .where(all_finite([*inputs, DIRECTION]))
-        .select(*CANDLE_KEY, "label_time", *inputs, DIRECTION)
-    )
+    table = _with_average_gap(feature_table(candles, [name for name in also if name != "close"]))
+    values = [*ROLLING_FEATURES, *also, DIRECTION]
+    return materialize(table.where(all_finite(values)).select(*CANDLE_KEY, "label_time", *values))
+
+
+def newest_features(candles: DataFrame) -> DataFrame:
+    """The rolling features of each symbol's newest candle, if it has the past to compute them."""
+    recent = newest_rows(candles.where(is_price("close")), LOOKBACK + 1)
+    # With so few rows left per symbol, none can be hot.
+    table = _with_average_gap(feature_table(recent, ["age"], Cuts(["symbol"])))
+    is_usable = (F.col("age") == 1) & all_finite(ROLLING_FEATURES)
+    return table.where(is_usable).select(*CANDLE_KEY, "close", *ROLLING_FEATURES)
+
+
+def _with_average_gap(features: DataFrame) -> DataFrame:
+    """The close relative to its average, which unlike a price means the same for every symbol."""
+    return features.withColumn("average_gap", relative_change("close", "average_24"))

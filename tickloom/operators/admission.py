@@ -12,8 +12,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.plans.cuts import Cuts, find_cuts
 from tickloom.plans.recurrence import State, apply_rule
-from tickloom.plans.series import Origin, Series, highest
+from tickloom.plans.series import Series, highest
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class RateLimit:
 
 
 def allowed_requests(
-    requests: DataFrame, limit: RateLimit = RateLimit(), origin: Origin | None = None
+    requests: DataFrame, limit: RateLimit = RateLimit(), cuts: Cuts | None = None
 ) -> DataFrame:
     """The requests that are allowed when each user's are taken by `timestamp`, then `request_id`.
 
@@ -60,8 +61,8 @@ def allowed_requests(
         .agg(F.sort_array(F.collect_list("request_id")).alias("ids"), F.count("*").alias("amount"))
         .withColumnRenamed("timestamp", "position")
     )
-    origin = origin or Origin(requests, keys=["user_id"])
-    return apply_rule(seconds, ["user_id"], limit, origin).select(
+    cuts = cuts or find_cuts(requests, ["user_id"], ["timestamp"])
+    return apply_rule(seconds, ["user_id"], limit, cuts).select(
         F.explode(F.slice("ids", 1, F.col("result").cast("int"))).alias("request_id"),
         "user_id",
         F.col("position").alias("timestamp"),
@@ -74,10 +75,10 @@ def rate_limit(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame
     return requests.join(allowed, "request_id", "left").fillna({"allowed": False})
 
 
-def mark_late(requests: DataFrame, origin: Origin | None = None) -> DataFrame:
+def mark_late(requests: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Add `late`: whether a request of the same user with a lower id has a greater timestamp."""
     return (
-        Series(requests, ["user_id"], ["request_id"], origin)
+        Series(requests, ["user_id"], ["request_id"], cuts)
         .running(newest=highest("timestamp"))
         .withColumn("late", F.col("timestamp") < F.col("newest"))
         .drop("newest")

@@ -6,8 +6,9 @@ due to the fetch. Pages are fetched in parallel, and these rules are applied aft
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import explode_range
@@ -15,6 +16,8 @@ from tickloom.functions.documents import array_elements, is_empty_array, number_
 from tickloom.functions.numbers import all_finite, floor_div
 from tickloom.functions.times import DAY, HOUR, add_seconds, utc_date
 from tickloom.operators.attempts import answering_attempt, may_answer
+from tickloom.plans.cuts import Cuts, find_cuts
+from tickloom.plans.series import Series, row_count, total
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES
 
 PAGE_KEY = ["run_id", "page"]
@@ -64,6 +67,12 @@ class Paging:
         ]
 
 
+def new_runs(symbols: DataFrame, as_of: Column, days_back: Column) -> DataFrame:
+    """A run for each row's `symbol`. Its id follows from what it asks for, so needs no counter."""
+    runs = symbols.select("symbol", as_of.alias("as_of"), days_back.cast("int").alias("days_back"))
+    return runs.select(F.xxhash64(*runs.columns).alias("run_id"), "*")
+
+
 def plan_pages(runs: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """The request windows of each run. Neighbours share a boundary; the oldest may be shorter."""
     return explode_range(runs, paging.planned_pages(), "page").select(*paging.request())
@@ -133,12 +142,9 @@ class Backfill:
 
     def used_pages(self) -> DataFrame:
         """The filled pages of each run from page 0 up to the first one that is not."""
-        # Only planned pages enter the window: 30 short rows for each year that a run asks for.
-        place = F.row_number().over(Window.partitionBy("run_id").orderBy("page"))
         return (
-            self._planned_answers()
-            .where(F.col("state") == "filled")
-            .withColumn("place", place)
+            self._in_page_order(self._planned_answers().where(F.col("state") == "filled"))
+            .running(place=row_count())
             .where(F.col("place") - 1 == F.col("page"))
             .select(*PAGE_KEY, "attempt", "symbol", "as_of")
         )
@@ -180,20 +186,32 @@ class Backfill:
 
     def closed_candles(self) -> DataFrame:
         """The candles that had ended by their run's `as_of` and can no longer change."""
-        return self.candles().where(add_seconds("time", self.paging.granularity) <= F.col("as_of"))
+        return self.candles().where(self._is_closed())
+
+    def newest_candles(self) -> DataFrame:
+        """Per symbol and time, the closed candle of the latest run, by `as_of` and then id."""
+        precedence = ["as_of", "run_id", "page", "pos"]
+        return (
+            self.elements()
+            .where(self._is_closed())
+            .groupBy(*CANDLE_KEY)
+            .agg(F.max(F.struct(*precedence, *CANDLE_VALUES)).alias("newest"))
+            .select(*CANDLE_KEY, "newest.*")
+            .select(*CANDLE_KEY, *CANDLE_VALUES, "run_id")
+        )
 
     def progress(self) -> DataFrame:
         """Per used page: its dates, its element count and the run's distinct candles so far."""
-        pages = _page_counts(self.elements()).join(self.runs, "run_id")
-        so_far = Window.partitionBy("run_id").orderBy("page")
-        return pages.select(*self.paging.request(), "page_rows", "new_candles").select(
+        counts = self._in_page_order(_page_counts(self.elements()))
+        pages = counts.running(total_candles=total("new_candles")).join(self.runs, "run_id")
+        return pages.select(*self.paging.request(), "page_rows", "total_candles").select(
             "run_id",
             "symbol",
             "page",
             utc_date("page_start").alias("start_date"),
             utc_date("page_end").alias("end_date"),
             "page_rows",
-            F.sum("new_candles").over(so_far).alias("total_candles"),
+            "total_candles",
         )
 
     def summary(self, tallies: DataFrame | None = None) -> DataFrame:
@@ -256,6 +274,16 @@ class Backfill:
         kept = self.responses.join(refetched, PAGE_KEY, "left_anti")
         return replace(self, responses=kept.unionByName(later_responses))
 
+    @cached_property
+    def _cuts(self) -> Cuts:
+        return find_cuts(self.responses, ["run_id"], ["page"])
+
+    def _in_page_order(self, pages: DataFrame) -> Series:
+        return Series(pages, ["run_id"], ["page"], self._cuts)
+
+    def _is_closed(self) -> Column:
+        return add_seconds("time", self.paging.granularity) <= F.col("as_of")
+
     def _planned_answers(self) -> DataFrame:
         is_planned = (F.col("page") >= 0) & (F.col("page") < self.paging.planned_pages())
         return page_answers(self.responses).join(self.runs, "run_id").where(is_planned)
@@ -269,12 +297,6 @@ class Backfill:
         )
 
 
-def newest_sightings(candles: DataFrame) -> DataFrame:
-    """One candle per symbol and time: that of the run with the latest `as_of`, then highest id."""
-    newest = F.max(F.struct("as_of", "run_id", *CANDLE_VALUES)).alias("newest")
-    return candles.groupBy(*CANDLE_KEY).agg(newest).select(*CANDLE_KEY, "newest.*").drop("as_of")
-
-
 def revisions(candles: DataFrame) -> DataFrame:
     """The candles that different runs saw with different values, and how far those ranged."""
     versions = candles.groupBy(*CANDLE_KEY, *CANDLE_VALUES).agg(

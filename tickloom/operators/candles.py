@@ -15,11 +15,13 @@ from tickloom.functions.times import (
     floor_time,
     period_number,
     period_start,
+    seconds_between,
 )
-from tickloom.operators.backfill import Paging
-from tickloom.plans.ranges import gaps_before, number_runs, with_reach
+from tickloom.operators.backfill import Paging, new_runs
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.ranges import number_gaps
 from tickloom.plans.recurrence import State, apply_rule
-from tickloom.plans.series import Origin, Series, Span, row_count
+from tickloom.plans.series import Series, row_count
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, PRICE_COLUMNS
 
 
@@ -82,7 +84,7 @@ def broken_rules(candles: DataFrame) -> DataFrame:
 
 def missing_hours(candles: DataFrame) -> DataFrame:
     """The runs of UTC hours without a candle between each symbol's first and last one."""
-    return _missing_hour_numbers(candles, Origin(candles)).select(
+    return number_gaps(candles, ["symbol"], period_number("time", HOUR)).select(
         "symbol",
         period_start(F.col("first_missing"), HOUR).alias("first_missing"),
         period_start(F.col("last_missing"), HOUR).alias("last_missing"),
@@ -113,29 +115,48 @@ def plan_gap_repair(candles: DataFrame, page_candles: int = Paging.page_candles)
     A page ends at the newest hour that is still uncovered, and is trimmed to its oldest missing
     hour. It may span several gaps, and a long gap takes several pages.
     """
-    origin = Origin(candles)
-    gaps = _missing_hour_numbers(candles, origin).select(
-        "symbol", (-F.col("last_missing")).alias("position"), F.col("missing").alias("amount")
+    # Positions count hours into the past, so that the newest gap comes first.
+    hours_back = -period_number("time", HOUR)
+    cuts = find_cuts(candles, ["symbol"], [hours_back])
+    gaps = number_gaps(candles, ["symbol"], hours_back, cuts).select(
+        "symbol", F.col("first_missing").alias("position"), F.col("missing").alias("amount")
     )
-    covered = apply_rule(gaps, ["symbol"], _PageCover(page_candles), origin)
+    covered = apply_rule(gaps, ["symbol"], _PageCover(page_candles), cuts)
 
-    # Positions count hours into the past. The rule's result is how far an open page reaches into
-    # a gap, which fixes where that page began; the gap's further pages follow back to back.
+    # The rule's result is how far an open page reaches into a gap, which fixes the position at
+    # which that page began. The gap's further pages follow back to back.
     start, end = F.col("position"), F.col("position") + F.col("amount")
     first_page = start - F.pmod(-F.col("result"), F.lit(page_candles))
-    page = first_page + F.col("step") * page_candles
-    piece_end = F.least(end, page + page_candles)
+    begins = first_page + F.col("step") * page_candles
+    piece_end = F.least(end, begins + page_candles)
     pages = (
         explode_range(covered, floor_div(end - 1 - first_page, page_candles) + 1, "step")
-        .groupBy("symbol", period_start(-page, HOUR).alias("page_end"))
+        .groupBy("symbol", begins.alias("begins"))
         .agg(
-            period_start(1 - F.max(piece_end), HOUR).alias("page_start"),
-            F.sum(piece_end - F.greatest(start, page)).alias("missing_hours"),
+            F.max(piece_end).alias("ends"),
+            F.sum(piece_end - F.greatest(start, begins)).alias("missing_hours"),
         )
     )
-    numbered = Series(pages, ["symbol"], ["page_end"], origin).running(newer=row_count(Span.AFTER))
-    number = F.coalesce("newer", F.lit(0)).cast("int").alias("page")
-    return numbered.select("symbol", number, "page_start", "page_end", "missing_hours")
+    numbered = Series(pages, ["symbol"], ["begins"], cuts).running(place=row_count())
+    return numbered.select(
+        "symbol",
+        (F.col("place") - 1).cast("int").alias("page"),
+        period_start(1 - F.col("ends"), HOUR).alias("page_start"),
+        period_start(-F.col("begins"), HOUR).alias("page_end"),
+        "missing_hours",
+    )
+
+
+def repair_runs(candles: DataFrame) -> DataFrame:
+    """Backfill runs of one request each that together fetch every missing hour again.
+
+    They are fetched and merged like any others. A run reaches back whole days, so its page holds
+    the most whole days that fit in a request, and its clock is the end of its last missing hour.
+    """
+    whole_days = Paging().page_seconds // DAY
+    pages = plan_gap_repair(candles, page_candles=whole_days * DAY // HOUR)
+    as_of = add_seconds("page_end", HOUR)
+    return new_runs(pages, as_of, days_back=F.ceil(seconds_between("page_start", as_of) / DAY))
 
 
 def fill_gaps(candles: DataFrame, granularity: int = HOUR) -> DataFrame:
@@ -177,8 +198,3 @@ def roll_up(candles: DataFrame, granularities: Sequence[int] = (6 * HOUR, DAY))
         )
         .withColumnRenamed("bucket", "time")
     )
-
-
-def _missing_hour_numbers(candles: DataFrame, origin: Origin) -> DataFrame:
-    runs = number_runs(candles, ["symbol"], period_number("time", HOUR))
-    return gaps_before(with_reach(runs, ["symbol"], origin), ["symbol"])

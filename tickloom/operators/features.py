@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite, floor_div, is_price, relative_change
-from tickloom.plans.series import Origin, Series, row_count
+from tickloom.plans.cuts import Cuts, find_cuts
+from tickloom.plans.series import Series, row_count
 from tickloom.schemas import CANDLE_KEY
 
 # Rows in the moving average and the volatility of the feature table: a day of hourly candles.
@@ -91,7 +92,7 @@ def exponential_average(candles: DataFrame, span: int = LOOKBACK) -> DataFrame:
 
 
 def feature_table(
-    candles: DataFrame, keep: Sequence[str] = (), origin: Origin | None = None
+    candles: DataFrame, keep: Sequence[str] = (), cuts: Cuts | None = None
 ) -> DataFrame:
     """Return, moving average and volatility per candle, with the label and its `label_time`.
 
@@ -107,7 +108,7 @@ def feature_table(
             }
         )
 
-    series = _closes(candles, finite("volume").alias("volume"), *keep, origin=origin)
+    series = _closes(candles, finite("volume").alias("volume"), *keep, cuts=cuts)
     return series.neighbours(with_features, before=LOOKBACK, after=1)
 
 
@@ -134,13 +135,14 @@ def recompute_tail(tail: DataFrame, arrivals: DataFrame) -> DataFrame:
     arrivals = arrivals.where(is_price("close")).withColumn("is_context", F.lit(False))
     kept = tail.join(arrivals, [*CANDLE_KEY], "left_anti")
     candles = kept.select(*columns).unionByName(arrivals.select(*columns))
-    rows = feature_table(candles, keep=["is_context"], origin=Origin(tail, arrivals))
+    times = tail.select(*CANDLE_KEY).union(arrivals.select(*CANDLE_KEY))
+    rows = feature_table(candles, keep=["is_context"], cuts=find_cuts(times, ["symbol"], ["time"]))
     return rows.where(~F.col("is_context"))
 
 
-def _closes(candles: DataFrame, *extra: Column | str, origin: Origin | None = None) -> Series:
+def _closes(candles: DataFrame, *extra: Column | str, cuts: Cuts | None = None) -> Series:
     rows = candles.where(is_price("close")).select(*CANDLE_KEY, "close", *extra)
-    return Series(rows, ["symbol"], ["time"], origin)
+    return Series(rows, ["symbol"], ["time"], cuts or find_cuts(candles, ["symbol"], ["time"]))
 
 
 def _with_return(rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -6,10 +6,10 @@ later ones are ignored even if they differ. A *trade* is a message with a usable
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import any_of
+from tickloom.functions.columns import all_of, any_of
 from tickloom.functions.numbers import all_finite, is_price
 from tickloom.functions.times import (
     DAY,
@@ -25,14 +25,13 @@ from tickloom.functions.times import (
     utc_date,
 )
 from tickloom.plans.asof import join_as_of
-from tickloom.plans.ranges import gaps_before, merge_runs, number_runs, with_reach
-from tickloom.plans.series import Origin, Series, Span, highest, lowest, row_count, total
+from tickloom.plans.cuts import Cuts, find_cuts
+from tickloom.plans.ranges import merge_runs, number_gaps
+from tickloom.plans.series import Series, Span, highest, lowest, row_count, total
 from tickloom.plans.trailing import trailing
-from tickloom.schemas import CANDLE_KEY
+from tickloom.schemas import CANDLE_KEY, MESSAGE_KEY
 from tickloom.sources.scratch import materialize
 
-MESSAGE_KEY = ("symbol", "seq")
-
 # Seconds of silence that end a session, and seconds after which a message counts as late.
 HEARTBEAT = MINUTE
 LATENESS = 10 * MINUTE
@@ -111,7 +110,7 @@ def rolling_volume(deliveries: DataFrame) -> DataFrame:
     }
     rows = trades(deliveries).drop("received_at")
     return (
-        trailing(rows, ["symbol"], ["ts", "seq"], DAY, folds, Origin(deliveries))
+        trailing(rows, ["symbol"], ["ts", "seq"], DAY, folds, stored=deliveries)
         .withColumn("vwap_24h", F.try_divide("turnover", "volume_24h"))
         .drop("size", "turnover")
     )
@@ -119,8 +118,7 @@ def rolling_volume(deliveries: DataFrame) -> DataFrame:
 
 def sequence_gaps(deliveries: DataFrame) -> DataFrame:
     """The ranges of sequence numbers that were never delivered, per symbol."""
-    runs = number_runs(deliveries, ["symbol"], F.col("seq"))
-    return gaps_before(with_reach(runs, ["symbol"], Origin(deliveries)), ["symbol"])
+    return number_gaps(deliveries, ["symbol"], F.col("seq"))
 
 
 def session_parts(first_deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
@@ -129,16 +127,17 @@ def session_parts(first_deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> Da
     return _heartbeats(first_deliveries, "symbol", heartbeat, **totals)
 
 
-def merge_session_parts(parts: DataFrame, origin: Origin, heartbeat: int = HEARTBEAT) -> DataFrame:
+def merge_session_parts(parts: DataFrame, cuts: Cuts, heartbeat: int = HEARTBEAT) -> DataFrame:
     """Join each symbol's parts that lie at most `heartbeat` seconds apart."""
     totals = {"messages": F.sum("messages"), "received_at": F.max("received_at")}
-    return merge_runs(parts, ["symbol"], origin, heartbeat * MICROS_PER_SECOND, **totals)
+    return merge_runs(parts, ["symbol"], cuts, heartbeat * MICROS_PER_SECOND, **totals)
 
 
 def sessions(deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
     """Each symbol's live periods, split where it was silent for more than `heartbeat` seconds."""
     parts = session_parts(messages(deliveries), heartbeat)
-    return merge_session_parts(parts, Origin(deliveries), heartbeat).select(
+    cuts = find_cuts(deliveries, ["symbol"], [F.unix_micros("ts")])
+    return merge_session_parts(parts, cuts, heartbeat).select(
         "symbol",
         F.timestamp_micros("first").alias("first_ts"),
         F.timestamp_micros("last").alias("last_ts"),
@@ -153,25 +152,13 @@ def outages(deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
     A jump is open from the time of the message before it to that of the message after it, so a
     running sum of openings and closings tells how many span any moment, with no range join.
     """
-
-    def with_losses(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        seq, ts = F.col("seq"), F.col("ts")
-        opening = F.when(F.lead(ts).over(window) > ts, F.lead(seq).over(window) - seq - 1)
-        closing = F.when(F.lag(ts).over(window) < ts, seq - F.lag(seq).over(window) - 1)
-        return rows.withColumns({"opening": opening.otherwise(0), "closing": closing.otherwise(0)})
-
-    numbered = messages(deliveries).select(*MESSAGE_KEY, "ts")
-    losses = Series(numbered, ["symbol"], ["seq"], Origin(deliveries)).neighbours(
-        with_losses, before=1, after=1
-    )
-    opening, closing = F.col("opening"), F.col("closing")
-    beats = _heartbeats(
-        losses.withColumn("feed", F.lit("all symbols")),
-        "feed",
-        heartbeat,
-        new_jumps=F.count_if(opening > 0) - F.count_if(closing > 0),
-        new_losses=F.sum(opening - closing),
+    # The join below would add this filter to its own branch only, which then shares no shuffle.
+    stamps = messages(deliveries.where(all_of(map(F.isnotnull, MESSAGE_KEY))))
+    events = stamps.select("ts").unionByName(
+        _jump_events(stamps, sequence_gaps(deliveries)), allowMissingColumns=True
     )
+    changes = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("new_jumps", "new_losses")}
+    beats = _heartbeats(events.withColumn("feed", F.lit("all")), "feed", heartbeat, **changes)
     return (
         Series(materialize(beats), ["feed"], ["first"])
         .running(
@@ -195,23 +182,23 @@ def delivery_audit(deliveries: DataFrame, lateness: int = LATENESS) -> DataFrame
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
+    first_arrival, first_ts = F.min("received_at"), F.min_by("ts", "received_at")
     per_message = deliveries.groupBy(*MESSAGE_KEY).agg(
-        F.min("received_at").alias("received_at"),
-        F.min_by("ts", "received_at").alias("ts"),
+        first_arrival.alias("received_at"),
         (F.count("*") - 1).alias("repeats"),
         any_of(map(varies, _CONTENT)).alias("amended"),
+        (first_arrival > add_seconds(first_ts, lateness)).alias("late"),
     )
-    received_at = F.col("received_at")
     return (
-        Series(per_message, ["symbol"], ["seq"], Origin(deliveries))
-        .running(successor_at=lowest(received_at, Span.AFTER))
+        Series(per_message, ["symbol"], ["seq"], find_cuts(deliveries, ["symbol"], ["seq"]))
+        .running(successor_at=lowest("received_at", Span.AFTER))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("messages"),
             F.sum("repeats").alias("repeats"),
             F.count_if("amended").alias("amended"),
-            F.count_if(F.col("successor_at") < received_at).alias("out_of_order"),
-            F.count_if(received_at > add_seconds("ts", lateness)).alias("late"),
+            F.count_if(F.col("successor_at") < F.col("received_at")).alias("out_of_order"),
+            F.count_if("late").alias("late"),
         )
     )
 
@@ -246,9 +233,13 @@ def reconcile_candles(deliveries: DataFrame, candles: DataFrame) -> DataFrame:
 
 def tracking_error(deliveries: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per symbol and day, how far off and how old the last polled price was at each trade."""
-    polled = ticks.where(is_price("price")).select("symbol", "fetched_at", "timestamp", "price")
+    polled = (
+        ticks.where(is_price("price"))
+        .groupBy("symbol", "fetched_at")
+        .agg(F.max(F.struct("timestamp", "price"))["price"].alias("price"))
+    )
     traded = trades(deliveries).select("symbol", "ts", "price")
-    matched = join_as_of(traded, polled, ["symbol"], "ts", "fetched_at", Origin(deliveries, ticks))
+    matched = join_as_of(traded, polled, ["symbol"], "ts", "fetched_at", stored=(deliveries, ticks))
     error = F.abs(F.col("quote.price") - F.col("price")) / F.col("price")
     return matched.groupBy("symbol", utc_date("ts").alias("day")).agg(
         F.count("*").alias("trades"),
@@ -293,6 +284,24 @@ def activity(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _jump_events(stamps: DataFrame, gaps: DataFrame) -> DataFrame:
+    """For each gap in the sequence, a row at the `ts` that opens it and one that takes it back."""
+    seq, ts, first_missing = F.col("seq"), F.col("ts"), F.col("first_missing")
+    sides = gaps.withColumn("seq", F.explode(F.array(first_missing - 1, F.col("last_missing") + 1)))
+
+    def event(time: str, sign: int) -> Column:
+        losses = (F.col("missing") * sign).alias("new_losses")
+        return F.struct(F.col(time).alias("ts"), F.lit(sign).alias("new_jumps"), losses)
+
+    return (
+        stamps.join(sides.hint("shuffle_hash"), [*MESSAGE_KEY])
+        .groupBy("symbol", "first_missing", "missing")
+        .agg(F.min_by(ts, seq).alias("opens"), F.max_by(ts, seq).alias("closes"))
+        .where(F.col("opens") < F.col("closes"))
+        .select(F.inline(F.array(event("opens", 1), event("closes", -1))))
+    )
+
+
 def _heartbeats(rows: DataFrame, key: str, heartbeat: int, **aggregates: Column) -> DataFrame:
     """One run of microseconds per heartbeat period, inside which no longer silence can hide."""
     return (

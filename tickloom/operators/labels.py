@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import all_finite, finite
 from tickloom.functions.times import HOUR, period_number
 from tickloom.operators.feed import trade_candles
-from tickloom.plans.series import Origin, Series
+from tickloom.plans.cuts import Cuts, find_cuts
+from tickloom.plans.series import Series
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES
 
 NEXT_CLOSE = "target_next_close"
 DIRECTION = "target_up"
 
 
-def label_candles(candles: DataFrame, origin: Origin | None = None) -> DataFrame:
+def label_candles(candles: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Add the close and `label_time` of the symbol's next row, even across missing hours.
 
     `target_up` is 1 if that close is strictly higher, so a tie is 0.
     """
-    return Series(candles, ["symbol"], ["time"], origin).neighbours(_with_labels, after=1)
+    return Series(candles, ["symbol"], ["time"], cuts).neighbours(_with_labels, after=1)
 
 
 def examples(candles: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def classification_dataset(labelled: DataFrame) -> DataFrame:
 
 def trade_examples(deliveries: DataFrame) -> DataFrame:
     """Labelled hourly candles straight from the feed, with the `hours_ahead` of each label."""
-    labelled = label_candles(trade_candles(deliveries), Origin(deliveries))
+    labelled = label_candles(trade_candles(deliveries), find_cuts(deliveries, ["symbol"], ["ts"]))
     hours_ahead = period_number("label_time", HOUR) - period_number("time", HOUR)
     return labelled.where(F.isnotnull("label_time")).select(
         *CANDLE_KEY, *CANDLE_VALUES, NEXT_CLOSE, hours_ahead.alias("hours_ahead"), DIRECTION

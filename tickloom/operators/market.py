@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_price, relative_change
 from tickloom.functions.times import HOUR, add_seconds, utc_date
-from tickloom.plans.series import Origin, Series, Span, row_count, total
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.series import Series, Span, row_count, total
 from tickloom.schemas import CANDLE_KEY
 
 
@@ -22,7 +23,7 @@ def market_beta(candles: DataFrame) -> DataFrame:
     returns = closes.join(earlier, [*CANDLE_KEY]).select(
         *CANDLE_KEY, relative_change("close", "previous").alias("own")
     )
-    by_time = Series(returns, ["time"], ["symbol"], Origin(candles, keys=["time"]))
+    by_time = Series(returns, ["time"], ["symbol"], find_cuts(candles, ["time"], ["symbol"]))
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)

@@ -12,7 +12,8 @@ from tickloom.functions.documents import is_json, string_value, with_object
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.times import parse_instant, utc_date
 from tickloom.operators.attempts import may_answer
-from tickloom.plans.series import Origin, Series, Span, lowest
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.series import Series, Span, lowest
 from tickloom.schemas import TICK_COLUMNS
 
 POLL_KEY = ("symbol", "request_id")
@@ -122,8 +123,9 @@ def failure_streaks(responses: DataFrame, min_polls: int = 2) -> DataFrame:
     )
     order = ["started_at", "request_id"]
     recovery = lowest(F.when(~F.col("lost"), F.struct(*order)), Span.AFTER)
+    cuts = find_cuts(responses, ["symbol"], ["fetched_at", "request_id"])
     return (
-        Series(polls, ["symbol"], order, Origin(responses))
+        Series(polls, ["symbol"], order, cuts)
         .running(recovery=recovery)
         .where("lost")
         .groupBy("symbol", "recovery")

@@ -14,9 +14,10 @@ from tickloom.functions.times import (
     utc_date,
 )
 from tickloom.plans.asof import join_as_of
-from tickloom.plans.ranges import number_runs
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.ranges import number_runs, with_reach
 from tickloom.plans.selection import exact_quantiles
-from tickloom.plans.series import Origin, Series, Span, highest, lowest, row_count, total
+from tickloom.plans.series import Series, lowest, row_count, total
 from tickloom.plans.trailing import trailing
 from tickloom.schemas import QUOTE_COLUMNS, TICK_COLUMNS
 
@@ -77,14 +78,14 @@ def coverage(ticks: DataFrame) -> DataFrame:
     """In how many hours of the whole table's period each symbol was read, and its longest gap."""
     hour = period_number("fetched_at", HOUR)
     period = ticks.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
-    runs = Series(number_runs(ticks, ["symbol"], hour), ["symbol"], ["first"], Origin(ticks))
+    runs = number_runs(ticks, ["symbol"], hour)
     first, last = F.col("first"), F.col("last")
     per_symbol = (
-        runs.running(previous=highest("last", Span.BEFORE))
+        with_reach(runs, ["symbol"], find_cuts(ticks, ["symbol"], [hour]))
         .groupBy("symbol")
         .agg(
             F.sum(last - first + 1).alias("covered_hours"),
-            F.max(first - F.col("previous") - 1).alias("inner_gap"),
+            F.max(first - F.col("reached") - 1).alias("inner_gap"),
             F.min(first).alias("first"),
             F.max(last).alias("last"),
         )
@@ -144,8 +145,9 @@ def price_spikes(ticks: DataFrame, reach: int = 5, factor: float = 2.0) -> DataF
 
     readings = priced(ticks).select("symbol", "timestamp", "price").distinct()
     price, median = F.col("price"), F.col("local_median")
+    order = ["timestamp", "price"]
     return (
-        Series(readings, ["symbol"], ["timestamp", "price"], Origin(ticks))
+        Series(readings, ["symbol"], order, find_cuts(ticks, ["symbol"], order))
         .neighbours(with_median, before=reach, after=reach)
         .where((price > median * factor) | (price < median / factor))
         .withColumn("ratio", price / median)
@@ -170,13 +172,13 @@ def outside_candles(ticks: DataFrame, candles: DataFrame) -> DataFrame:
 
 def rolling_features(ticks: DataFrame) -> DataFrame:
     """Count, mean, volatility and return over the 24 hours up to each distinct reading."""
-    origin = Origin(ticks)
+    cuts = find_cuts(ticks, ["symbol"], ["timestamp"])
     readings = (
         priced(ticks)
         .groupBy("symbol", "timestamp")
         .agg(F.min(F.struct("fetched_at", "price"))["price"].alias("price"))
     )
-    stepped = Series(readings, ["symbol"], ["timestamp"], origin).neighbours(
+    stepped = Series(readings, ["symbol"], ["timestamp"], cuts).neighbours(
         lambda rows, window: rows.withColumn("previous", F.lag("price").over(window)), before=1
     )
     step = relative_change("price", "previous")
@@ -191,7 +193,7 @@ def rolling_features(ticks: DataFrame) -> DataFrame:
     readings_24h, step_sum = F.col("readings_24h"), F.col("step_sum")
     steps = readings_24h - F.isnull("oldest.previous").cast("int")
     squared_deviations = F.greatest(F.col("step_squares") - step_sum * step_sum / steps, F.lit(0))
-    return trailing(stepped, ["symbol"], ["timestamp"], DAY, folds, origin).select(
+    return trailing(stepped, ["symbol"], ["timestamp"], DAY, folds, stored=ticks).select(
         "symbol",
         "timestamp",
         "price",

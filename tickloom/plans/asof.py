@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.series import Origin, Series, highest
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.series import Series, highest
+
+_ORDER = ["_time", "_turn"]
 
 
 def join_as_of(
@@ -14,29 +17,32 @@ def join_as_of(
     keys: Sequence[str],
     row_time: str,
     quote_time: str,
-    origin: Origin | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add the struct `quote` to every row: the latest one of its key, however old, or null.
 
     The struct holds `quote_time` and then the other non-key columns of `quotes`, which also break
     ties in that order, highest first. Both sides are sorted into one series and the quote is
-    carried forward, so no row is ever paired with more than one candidate.
+    carried forward, so no row is ever paired with more than one candidate. Quotes of one key and
+    time stay in one task, so merge them first if there may be masses of them.
+
+    `stored` names tables with the same key and time columns, to be probed in place of costly sides.
     """
-    values = [name for name in quotes.columns if name not in (*keys, quote_time)]
-    asking = rows.withColumns({"_time": F.col(row_time), "_asks": F.lit(True)})
-    offered = quotes.select(
-        *keys,
-        F.col(quote_time).alias("_time"),
-        F.lit(False).alias("_asks"),
-        F.struct(quote_time, *values).alias("_offer"),
-    )
-    # Ordering by input partition as well lets a mass of rows with one time be cut into blocks.
-    # Having an origin, the series stores that column before cutting, so a retry sees the same one.
-    events = asking.unionByName(offered, allowMissingColumns=True)
-    timeline = Series(
-        events.withColumn("_spread", F.spark_partition_id()),
-        keys,
-        ["_time", "_asks", "_spread"],
-        origin or Origin(rows, quotes, keys=keys),
-    )
-    return timeline.running(quote=highest("_offer")).where("_asks").select(*rows.columns, "quote")
+
+    def timeline(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        # At one time the quotes come first. The rows take turns by input partition, which changes
+        # no result and lets a mass of copies be cut into blocks.
+        asking = asking.withColumns({"_time": F.col(row_time), "_turn": F.spark_partition_id()})
+        values = [name for name in offered.columns if name not in (*keys, quote_time)]
+        offered = offered.select(
+            *keys,
+            F.col(quote_time).alias("_time"),
+            F.lit(-1).alias("_turn"),
+            F.struct(quote_time, *values).alias("_offer"),
+        )
+        return asking.unionByName(offered, allowMissingColumns=True)
+
+    cuts = find_cuts(timeline(*(stored or (rows, quotes))), keys, _ORDER)
+    series = Series(timeline(rows, quotes), keys, _ORDER, cuts)
+    quoted = series.running(quote=highest("_offer"))
+    return quoted.where(F.col("_turn") >= 0).select(*rows.columns, "quote")

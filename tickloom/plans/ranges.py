@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.series import Origin, Series, Span, highest
+from tickloom.plans.cuts import Cuts, find_cuts
+from tickloom.plans.series import Series, Span, highest
 
 
 def number_runs(frame: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
@@ -18,37 +19,32 @@ def number_runs(frame: DataFrame, keys: Sequence[str], number: Column) -> DataFr
     words = frame.groupBy(*keys, number.bitwiseAND(~63).alias("base")).agg(
         F.bit_or(bit).alias("bits")
     )
-    bits = F.col("bits")
-
-    def numbers_without(neighbours: Column) -> Column:
-        """The numbers of the word whose bit is not set in `neighbours`."""
-        edges = bits.bitwiseAND(F.bitwise_not(neighbours))
-        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit(edges, at) == 1)
-        return F.transform(places, lambda at: F.col("base") + at)
-
-    whole_word = F.array(F.struct(F.col("base").alias("first"), (F.col("base") + 63).alias("last")))
-    runs = F.arrays_zip(
-        numbers_without(F.shiftleft(bits, 1)).alias("first"),
-        numbers_without(F.shiftrightunsigned(bits, 1)).alias("last"),
+    bits, place = F.col("bits"), F.col("place")
+    starts_run = F.getbit(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), place) == 1
+    # Adding 1 clears exactly the lowest run of ones.
+    rest = F.call_function("shiftrightunsigned", bits, place)
+    length = F.bit_count(rest.bitwiseAND(F.bitwise_not(F.zeroifnull(F.try_add(rest, F.lit(1))))))
+    first = F.col("base") + place
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(starts_run)
+        .select(*keys, first.alias("first"), (first + (length - 1)).alias("last"))
     )
-    return words.select(*keys, F.inline(F.when(bits == -1, whole_word).otherwise(runs)))
 
 
-def with_reach(runs: DataFrame, keys: Sequence[str], origin: Origin) -> DataFrame:
+def with_reach(runs: DataFrame, keys: Sequence[str], cuts: Cuts) -> DataFrame:
     """Add `reached`: the highest `last` among the key's earlier runs, null for its first."""
-    return Series(runs, keys, ["first", "last"], origin).running(
-        reached=highest("last", Span.BEFORE)
-    )
+    return Series(runs, keys, ["first", "last"], cuts).running(reached=highest("last", Span.BEFORE))
 
 
 def merge_runs(
-    runs: DataFrame, keys: Sequence[str], origin: Origin, step: int = 1, **aggregates: Column
+    runs: DataFrame, keys: Sequence[str], cuts: Cuts, step: int = 1, **aggregates: Column
 ) -> DataFrame:
     """Join runs that overlap or lie at most `step` apart; the result has `reached` as well."""
     continues = (F.col("first") - step <= F.col("reached")).eqNullSafe(True)
-    starts = with_reach(runs, keys, origin).withColumn("continues", continues)
+    starts = with_reach(runs, keys, cuts).withColumn("continues", continues)
     return (
-        Series(starts, keys, ["first", "continues"], origin)
+        Series(starts, keys, ["first", "continues"], cuts)
         .running(start=highest(F.when(~F.col("continues"), F.col("first"))))
         .groupBy(*keys, "start")
         .agg(
@@ -69,3 +65,11 @@ def gaps_before(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         (first - 1).alias("last_missing"),
         (first - 1 - reached).alias("missing"),
     )
+
+
+def number_gaps(
+    frame: DataFrame, keys: Sequence[str], number: Column, cuts: Cuts | None = None
+) -> DataFrame:
+    """The gaps between each key's lowest and highest `number`, as `gaps_before` gives them."""
+    cuts = cuts or find_cuts(frame, keys, [number])
+    return gaps_before(with_reach(number_runs(frame, keys, number), keys, cuts), keys)

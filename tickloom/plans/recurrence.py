@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickloom.plans.series import BLOCK, IS_CUT, Origin, Series
+from tickloom.plans.cuts import BLOCK, IS_CUT, Cuts
+from tickloom.plans.series import Series
 
 State = tuple[int, ...]
 
@@ -39,16 +40,16 @@ class Rule(Protocol):
 
 
 def apply_rule(
-    frame: DataFrame, keys: Sequence[str], rule: Rule, origin: Origin | None = None
+    frame: DataFrame, keys: Sequence[str], rule: Rule, cuts: Cuts | None = None
 ) -> DataFrame:
     """Add the rule's `result` to rows that have an `amount` and a `position` unique per key."""
     states = list(islice(rule.states(), _MAX_STATES + 1))
     entry = F.lit(list(states[0])).cast("array<bigint>")
-    series = Series(frame, keys, ["position"], origin) if len(states) <= _MAX_STATES else None
+    series = Series(frame, keys, ["position"], cuts) if len(states) <= _MAX_STATES else None
     rows, groups = frame, list(keys)
     if series and series.is_split:
-        rows = series.join_blocks(series.rows, _entry_states(series, rule, states))
-        entry, groups = F.coalesce("_entry", entry), [*keys, BLOCK]
+        rows = series.cuts.attach(series.rows, _entry_states(series, rule, states))
+        entry, groups = F.coalesce("_entry", entry), series.groups
     schema = StructType([*frame.schema, StructField("result", LongType())])
     ordered = _in_order(rows, groups, entry).select(*frame.columns, "_header")
     return ordered.mapInArrow(partial(_run, rule), schema)
@@ -77,7 +78,7 @@ def _run(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _entry_states(series: Series, rule: Rule, states: list[State]) -> DataFrame:
     """Per block of the cut keys, the state `_entry` that its first row meets."""
-    groups = [*series.keys, BLOCK]
+    groups = series.groups
     group_columns = series.rows.select(*groups).schema.toNullable().toDDL()
     summary_schema = StructType.fromDDL(
         f"{group_columns}, first bigint, last bigint, exits array<array<bigint>>"

@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.series import Series
+from tickloom.functions.columns import any_of
+from tickloom.plans.cuts import BLOCK, IS_CUT, Cuts, find_cuts
+from tickloom.plans.series import Span, spanning
 
 # Each pass of `values_at_ranks` narrows a range to one of about 2 ** 14 buckets.
 _BUCKET_BITS = 14
@@ -17,25 +19,66 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per key with a non-null value, one column for each named level `p`.
 
-    A quantile is interpolated linearly at position `p * (n - 1)` of the `n` sorted values.
+    A quantile is interpolated linearly at position `p * (n - 1)` of the `n` sorted values. A hot
+    key is first counted in blocks, and only the few blocks that hold such a position are sorted.
     """
 
-    def bracket(level: float, length: Column) -> tuple[Column, Column]:
-        position = (length - 1) * level
-        return F.floor(position), F.ceil(position)
+    def holds_neighbours(level: float) -> list[Column]:
+        """Whether a range of places holds the one just below, and just above, the position."""
+        position = (F.col("length") - 1) * level
+        first, last = F.col("first_place"), F.col("last_place")
+        return [place.between(first, last) for place in (F.floor(position), F.ceil(position))]
 
     def quantile(level: float) -> Column:
-        below, above = (
-            F.max(F.when(place.between(F.col("first_place"), F.col("last_place")), F.col(value)))
-            for place in bracket(level, F.col("length"))
-        )
+        below, above = (F.max(F.when(holds, F.col(value))) for holds in holds_neighbours(level))
         return below + (above - below) * ((F.max("length") - 1) * level % 1)
 
-    values = frame.select(*keys, value).where(F.col(value).isNotNull())
-    picked = Series(values, keys, [value]).at_places(
-        lambda length: [place for level in levels.values() for place in bracket(level, length)]
+    is_wanted = any_of(holds for level in levels.values() for holds in holds_neighbours(level))
+    values = frame.select(*keys, value)
+    cuts = find_cuts(values, keys, [value])
+    values = values.where(F.col(value).isNotNull())
+    if cuts.has_hot_keys:
+        values = cuts.with_blocks(values, [value])
+        placed = _place_all(values.where(~F.col(IS_CUT)), keys, value).unionByName(
+            _place_in_blocks(values.where(IS_CUT), cuts, value, is_wanted)
+        )
+    else:
+        placed = _place_all(values, keys, value)
+    picked = placed.where(is_wanted).groupBy(*keys)
+    return picked.agg(*(quantile(level).alias(name) for name, level in levels.items()))
+
+
+def _place_all(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each value with its place in its key's order, from 0, and the key's `length`."""
+    place = F.row_number().over(spanning(keys, [value], Span.SO_FAR)).cast("bigint") - 1
+    length = F.count("*").over(spanning(keys, [value], Span.ALL))
+    placed = values.select(*keys, value, place.alias("first_place"), length.alias("length"))
+    return placed.withColumn("last_place", F.col("first_place"))
+
+
+def _place_in_blocks(values: DataFrame, cuts: Cuts, value: str, is_wanted: Column) -> DataFrame:
+    """The distinct values of the wanted blocks, each with the range of places that it takes."""
+
+    def places(groups: Sequence[str], order: str, start: Column | int) -> dict[str, Column]:
+        end = start + F.sum("count").over(spanning(groups, [order], Span.SO_FAR))
+        return {"first_place": end - F.col("count"), "last_place": end - 1}
+
+    keys, groups = cuts.keys, [*cuts.keys, BLOCK]
+    blocks = (
+        values.groupBy(*groups)
+        .count()
+        .withColumns(places(keys, BLOCK, 0))
+        .withColumn("length", F.sum("count").over(spanning(keys, [BLOCK], Span.ALL)))
+        .where(is_wanted)
+        .select(*groups, "length", F.col("first_place").alias("block_start"))
+    )
+    return (
+        cuts.attach(values, blocks, "inner")
+        .groupBy(*groups, "length", "block_start", value)
+        .count()
+        .withColumns(places(groups, value, F.col("block_start")))
+        .drop(BLOCK, "block_start", "count")
     )
-    return picked.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in levels.items()))
 
 
 class Ranked(NamedTuple):

@@ -1,41 +1,21 @@
 """Ordered computations per key that do not put a hot key into one task.
 
-A window partitioned by symbol sorts each symbol in a single task. `Series` first checks whether
-any key has more rows than one task's share. If none has, it uses that plain window. Otherwise it
-cuts the long keys into blocks of consecutive rows, computes within the blocks, and mends the
-places where blocks meet. The cuts only steer the work: any choice of them gives the same rows.
+Where no key is hot, a `Series` is a plain window. Otherwise the rows are shuffled by key and block
+(see `plans.cuts`), windows run within the blocks, and a small second branch, which reads the same
+shuffle again, mends the places where blocks meet.
 """
 
 from collections.abc import Callable, Sequence
 from enum import Enum
-from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import (
-    ColumnOrName,
-    any_of,
-    as_column,
-    evaluate_once,
-    join_null_safe,
-)
-from tickloom.session import shuffle_partitions
-from tickloom.sources.scratch import materialize
-
-# Rows of one key that a task may be given. Unset: half a shuffle partition's share of the input.
-TASK_ROWS_SETTING = "spark.tickloom.series.taskRows"
-MIN_TASK_ROWS = 100_000
-_MIN_WINDOW_ROWS = 10_000
-
-# Bounds everything that is collected or broadcast here: one entry per cut or per block.
-MAX_CUTS = 65_536
-_BLOCKS_PER_TASK = 8
-_PROBES_PER_BLOCK = 16
+from tickloom.functions.columns import ColumnOrName, any_of, as_column, shuffle_once
+from tickloom.plans.cuts import BLOCK, IS_CUT, MIN_TASK_ROWS, Cuts, find_cuts
 
-# Working columns: a row's block, and whether its key has more than one.
-BLOCK, IS_CUT = "_block", "_is_cut"
+_MIN_WINDOW_ROWS = 10_000
 
 
 class Span(Enum):
@@ -76,50 +56,33 @@ def lowest(value: ColumnOrName, span: Span = Span.SO_FAR) -> Fold:
     return Fold(as_column(value), span, F.min, F.least)
 
 
-class Origin:
-    """Stored tables whose rows per key are counted, once, in place of frames derived from them."""
-
-    def __init__(self, *tables: DataFrame, keys: Sequence[str] = ("symbol",)):
-        self._keys = reduce(DataFrame.union, (table.select(*keys) for table in tables))
-
-    @cached_property
-    def sizes(self) -> tuple[int, int]:
-        """The number of rows in all, and of the key that has the most."""
-        names = self._keys.columns
-        counts = self._keys.groupingSets([[], names], *names).count()
-        largest = [row["count"] for row in counts.orderBy(F.desc("count")).take(2)] or [0]
-        return largest[0], largest[-1]
+def spanning(groups: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
+    """A growing frame for each span; Spark would recompute a shrinking one for every row."""
+    direction = F.desc if span is Span.AFTER else F.asc
+    last = {Span.SO_FAR: Window.currentRow, Span.ALL: Window.unboundedFollowing}.get(span, -1)
+    window = Window.partitionBy(*groups).orderBy(*map(direction, order))
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 class Series:
     """The rows of `frame` as one series per value of `keys`, ascending by the `order` columns.
 
-    Building a series runs a count per key. Where `frame` is costly to compute, pass its `origin`:
-    that is counted instead, and the frame is written once to the shared folder if it may need
-    cutting. Rows that are equal in `order` stay in one block.
+    Building a series probes `frame` for hot keys. Where `frame` is costly to compute, pass `cuts`
+    that were found on the stored table behind it. Rows that are equal in `order` stay in one block.
     """
 
     def __init__(
-        self,
-        frame: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        origin: Origin | None = None,
+        self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts | None = None
     ):
-        self.keys, self.order, self.rows = list(keys), list(order), frame
-        self.is_split = False
-        spark = frame.sparkSession
-        rows, longest = (origin or Origin(frame, keys=keys)).sizes
-        if origin and longest > _task_rows(spark, rows):
-            self.rows = materialize(frame)
-            rows, longest = Origin(self.rows, keys=keys).sizes
-
-        cores = spark.sparkContext.defaultParallelism
-        if longest > _task_rows(spark, rows):
-            self._cut_into_blocks(rows)
-        elif _MIN_WINDOW_ROWS < rows < cores * MIN_TASK_ROWS:
-            # Adaptive execution merges partitions by bytes, which leaves cores idle under a window.
-            self.rows = self.rows.repartition(min(cores, rows // _MIN_WINDOW_ROWS + 1), *keys)
+        self.keys, self.order = list(keys), list(order)
+        self.cuts = cuts or find_cuts(frame, keys, order)
+        self.is_split = self.cuts.has_hot_keys
+        if self.is_split:
+            self.groups = [*keys, BLOCK]
+            self.rows = shuffle_once(self.cuts.with_blocks(frame, order), self.groups)
+        else:
+            self.groups = self.keys
+            self.rows = _on_all_cores(frame, keys, self.cuts.table_rows)
 
     def neighbours(
         self,
@@ -132,9 +95,10 @@ class Series:
         `compute` gets the rows and an ordered window, and must keep every row and column. Rows
         too close to a cut are computed again from the few rows on either side of it.
         """
+        whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
         if not self.is_split:
-            return compute(self.rows, self._by_key())
-        in_block = self._by_key(BLOCK)
+            return compute(self.rows, whole_key)
+        in_block = Window.partitionBy(*self.groups).orderBy(*self.order)
 
         def near_an_end(head: int, tail: int) -> Column:
             has_room = F.lag(BLOCK, head).over(in_block) == F.lead(BLOCK, tail).over(in_block)
@@ -144,140 +108,52 @@ class Series:
         at_seam = {"_at_seam": near_an_end(before, after)}
         inner = compute(self.rows.withColumns(at_seam), in_block).where(~F.col("_at_seam"))
         edges = self.rows.where(IS_CUT).withColumns(at_seam | {"_edge": near_an_end(reach, reach)})
-        seams = compute(edges.where("_edge").drop("_edge"), self._by_key()).where("_at_seam")
+        seams = compute(edges.where("_edge").drop("_edge"), whole_key).where("_at_seam")
         return inner.unionByName(seams).drop(BLOCK, IS_CUT, "_at_seam")
 
     def running(self, **folds: Fold) -> DataFrame:
         """Add one column per fold. Each block takes over the totals of the blocks in its span."""
-        groups = [*self.keys, BLOCK] if self.is_split else self.keys
-        rows = self.rows.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(_spanning(groups, self.order, fold.span))
-                for name, fold in folds.items()
-            }
-        )
-        if not self.is_split:
-            return rows
+
+        def in_block(fold: Fold) -> Column:
+            return fold.aggregate(fold.value).over(spanning(self.groups, self.order, fold.span))
 
         def whole(name: str, fold: Fold) -> Column:
             merge = F.coalesce if fold.span is Span.ALL else fold.combine
             return merge(F.col("_carried")[name], F.col(name))
 
-        rows = self.join_blocks(rows, self._carried(folds))
+        rows = self.rows.withColumns({name: in_block(fold) for name, fold in folds.items()})
+        if not self.is_split:
+            return rows
+        rows = self.cuts.attach(rows, self._carried(folds))
         rows = rows.withColumns({name: whole(name, fold) for name, fold in folds.items()})
         return rows.drop(BLOCK, IS_CUT, "_carried")
 
-    def at_places(self, places: Callable[[Column], Sequence[Column]]) -> DataFrame:
-        """The `order` values at some places of each series, counted from 0.
-
-        `places` maps a series' `length` to the wanted places. Each row of the result holds the
-        places `first_place` to `last_place`. Blocks without a wanted place are only counted, and
-        in the others equal values are merged before the shuffle.
-        """
-        first, last, length = F.col("first_place"), F.col("last_place"), F.col("length")
-        is_wanted = any_of(place.between(first, last) for place in places(length))
-        columns = [*self.keys, *self.order, "first_place", "last_place", "length"]
-
-        uncut = self.rows.where(~F.col(IS_CUT)) if self.is_split else self.rows
-        picked = uncut.withColumns(
-            {
-                "last_place": F.row_number().over(self._by_key()).cast("bigint") - 1,
-                "length": F.count("*").over(_spanning(self.keys, self.order, Span.ALL)),
-            }
-        ).withColumn("first_place", last)
-        if not self.is_split:
-            return picked.where(is_wanted).select(*columns)
-
-        sizes = {span.name: row_count(span) for span in (Span.BEFORE, Span.AFTER, Span.ALL)}
-        before, after, whole = (F.coalesce(f"_carried.{name}", F.lit(0)) for name in sizes)
-        blocks = self._carried(sizes).withColumns(
-            {"first_place": before, "last_place": whole - after - 1, "length": whole}
-        )
-        so_far = F.sum("count").over(_spanning([*self.keys, BLOCK], self.order, Span.SO_FAR))
-        merged = (
-            self.join_blocks(self.rows.where(IS_CUT), blocks.where(is_wanted))
-            .where(length.isNotNull())
-            .groupBy(BLOCK, *columns)
-            .count()
-            .withColumns(
-                {"first_place": first + so_far - F.col("count"), "last_place": first + so_far - 1}
-            )
-        )
-        return picked.select(*columns).union(merged.select(*columns)).where(is_wanted)
-
-    def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Attach the columns of a frame that has one row per block of the cut keys."""
-        return _attach(rows, per_block, [*self.keys, BLOCK])
-
-    def _by_key(self, *more: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more).orderBy(*self.order)
-
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
-        """Per block, the struct `_carried`: each fold over the whole blocks in its span."""
-        totals = (
-            self.rows.where(IS_CUT)
-            .groupBy(*self.keys, BLOCK)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        )
+        """For every block, the struct `_carried`: each fold over the whole blocks in its span."""
 
         def across_blocks(name: str, fold: Fold) -> Column:
             span = Span.BEFORE if fold.span is Span.SO_FAR else fold.span
-            return fold.aggregate(F.col(name)).over(_spanning(self.keys, [BLOCK], span)).alias(name)
+            return fold.aggregate(F.col(name)).over(spanning(self.keys, [BLOCK], span)).alias(name)
 
-        carried = F.struct(*(across_blocks(name, fold) for name, fold in folds.items()))
-        return totals.select(*self.keys, BLOCK, carried.alias("_carried"))
-
-    def _cut_into_blocks(self, size: int) -> None:
-        """Number each row's block by a binary search in its key's cuts."""
-        cuts = self._choose_cuts(size)
-        # The cuts are random, so they are fixed here before several branches of a plan use them.
-        fixed = cuts.toArrow()
-        if fixed.num_rows == 0:
-            return
-        per_key = self.rows.sparkSession.createDataFrame(fixed, cuts.schema)
-        passed, position = F.col("_passed"), F.struct(*self.order)
-        rows = _attach(self.rows, per_key, self.keys)
-        rows = rows.withColumns({IS_CUT: F.isnotnull("_cuts"), "_passed": F.lit(0)})
-        for bit in reversed(range(max(map(len, fixed["_cuts"])).bit_length())):
-            is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= position
-            rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-        self.rows = evaluate_once(rows.drop("_cuts"), **{BLOCK: passed}).drop("_passed")
-        self.is_split = True
-
-    def _choose_cuts(self, rows: int) -> DataFrame:
-        """Per long key, the sorted `_cuts`, found from random probes like a range partitioning."""
-        block_rows = max(
-            _task_rows(self.rows.sparkSession, rows) / _BLOCKS_PER_TASK, 2 * rows / MAX_CUTS, 1
+        contributes = any_of(fold.value.isNotNull() for fold in folds.values())
+        totals = (
+            self.rows.where(F.col(IS_CUT) & contributes)
+            .groupBy(*self.groups)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
-        probes_per_block = int(min(_PROBES_PER_BLOCK, block_rows))
-        by_key = Window.partitionBy(*self.keys)
-        return (
-            self.rows.select(*self.keys, F.struct(*self.order).alias("_cut"))
-            .sample(fraction=probes_per_block / block_rows, seed=0)
-            .withColumn("_probe", F.row_number().over(by_key.orderBy("_cut")))
-            .withColumn("_probes", F.count("*").over(by_key))
-            .where(F.col("_probes") > probes_per_block * _BLOCKS_PER_TASK)
-            .where(F.col("_probe") % probes_per_block == 0)
-            .limit(MAX_CUTS)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        with_empty_blocks = (
+            totals.unionByName(self.cuts.blocks(), allowMissingColumns=True)
+            .repartition(*self.keys)
+            .groupBy(*self.groups)
+            .agg(*(fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items()))
         )
+        carried = F.struct(*(across_blocks(name, fold) for name, fold in folds.items()))
+        return with_empty_blocks.select(*self.groups, carried.alias("_carried"))
 
 
-def _task_rows(spark: SparkSession, rows: int) -> float:
-    """How many of an input's `rows` one key may have before it is cut."""
-    setting = spark.conf.get(TASK_ROWS_SETTING, None)
-    return int(setting) if setting else max(MIN_TASK_ROWS, rows / shuffle_partitions(spark) / 2)
-
-
-def _spanning(groups: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
-    """A growing frame for each span; Spark would recompute a shrinking one for every row."""
-    direction = F.desc if span is Span.AFTER else F.asc
-    last = {Span.SO_FAR: Window.currentRow, Span.ALL: Window.unboundedFollowing}.get(span, -1)
-    window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, last)
-
-
-def _attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size `MAX_CUTS` bounds."""
-    return join_null_safe(rows, F.broadcast(lookup), keys, "left")
+def _on_all_cores(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Spread a small frame: adaptive execution merges partitions by bytes and would idle cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if _MIN_WINDOW_ROWS < rows < cores * MIN_TASK_ROWS:
+        return frame.repartition(min(cores, rows // _MIN_WINDOW_ROWS + 1), *keys)
+    return frame

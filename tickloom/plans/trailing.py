@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import add_seconds, period_number
-from tickloom.plans.series import Fold, Origin, Series, Span
+from tickloom.plans.cuts import find_cuts
+from tickloom.plans.series import Fold, Series, Span
 
 
 def trailing(
@@ -21,30 +22,31 @@ def trailing(
     order: Sequence[str],
     seconds: int,
     folds: dict[str, Fold],
-    origin: Origin | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add each fold over the row itself and the earlier rows less than `seconds` before it.
 
-    The first `order` column is the time; further ones break its ties.
+    The first `order` column is the time; further ones break its ties. `stored` names a table with
+    the same key and order columns, to be probed for hot keys in place of a costly `frame`.
     """
     time, *tie_breaks = order
     is_own = F.col("_is_own")
-    # Each row appears once at its own time and once at the moment that it leaves the window.
-    events = (
-        frame.withColumn("_is_own", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("_time", F.when(is_own, F.col(time)).otherwise(add_seconds(time, seconds)))
-        .withColumn("_period", period_number("_time", seconds))
-    )
+
+    def events(rows: DataFrame) -> DataFrame:
+        """Each row once at its own time, and once at the moment that it leaves the window."""
+        return (
+            rows.withColumn("_is_own", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("_time", F.when(is_own, F.col(time)).otherwise(add_seconds(time, seconds)))
+            .withColumn("_period", period_number("_time", seconds))
+        )
+
     parts = {}
     for name, fold in folds.items():
         parts[f"_head_{name}"] = fold._replace(value=F.when(is_own, fold.value), span=Span.SO_FAR)
         parts[f"_tail_{name}"] = fold._replace(value=F.when(~is_own, fold.value), span=Span.AFTER)
-    series = Series(
-        events,
-        [*keys, "_period"],
-        ["_time", "_is_own", *tie_breaks],
-        origin or Origin(frame, keys=keys),
-    )
+    periods, event_order = [*keys, "_period"], ["_time", "_is_own", *tie_breaks]
+    cuts = find_cuts(events(frame if stored is None else stored), periods, event_order)
+    series = Series(events(frame), periods, event_order, cuts)
     results = (
         fold.combine(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name)
         for name, fold in folds.items()

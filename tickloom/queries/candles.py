@@ -36,6 +36,11 @@ def plan_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.plan_gap_repair(read_table(spark, data_dir, "candle_history"))
 
 
+def gap_repair_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill runs of one request each that, once fetched and merged, close the history's gaps."""
+    return candles.repair_runs(read_table(spark, data_dir, "candle_history"))
+
+
 def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles on a gap-free hourly grid, the last close carried through the empty hours."""
     return candles.fill_gaps(read_table(spark, data_dir, "candle_history"))

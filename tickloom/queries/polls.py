@@ -5,20 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import ingest
 from tickloom.operators import attempts, polls
 from tickloom.operators.backfill import PAGE_KEY
-from tickloom.sources.http import UNPACED, replay_source, with_recordings
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import read_table
 
 
-def poll_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every recorded poll again, against its recording, and list the attempts that it took."""
-    responses = read_table(spark, data_dir, "ticker_responses")
-    requests = responses.select(*polls.POLL_KEY).distinct()
-    requests = with_recordings(requests, responses, polls.POLL_KEY)
-    landed = ingest.poll_prices(requests, replay_source, scratch_folder(spark, "polls"), UNPACED)
-    return attempts.attempt_outcomes(landed, polls.POLL_KEY)
-
-
 def poll_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, the attempt that answered it and how long the retries delayed the reading."""
     return attempts.first_answers(read_table(spark, data_dir, "ticker_responses"), polls.POLL_KEY)

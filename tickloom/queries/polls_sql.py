@@ -21,7 +21,7 @@ SELECT *, CASE WHEN attempt IS NULL THEN 'fetch_failed'
                WHEN price <= 0 THEN 'implausible_price' END AS reason
 FROM (SELECT *, {number("doc->>'$.price'")} AS price FROM ({_answered("ticker_responses")}))"""
 
-_OUTCOME = """
+ATTEMPT_OUTCOME = """
 CASE WHEN status IS NULL THEN 'transport_error' WHEN status <> 200 THEN 'http_' || status
      WHEN json_valid(body) THEN 'ok' ELSE 'not_json' END"""
 
@@ -30,12 +30,6 @@ SELECT symbol, request_id, started_at, attempt AS answer_attempt, fetched_at AS
        (epoch_us(fetched_at) - epoch_us(started_at)) / 1e6 AS wait_seconds
 FROM ({_answered("ticker_responses")})"""
 
-POLL_TICKERS = f"""
-SELECT symbol, request_id, attempt::INT AS attempt, {_OUTCOME} AS outcome
-FROM (SELECT symbol, request_id, unnest(generate_series(1, coalesce(answer_attempt, 3))) AS attempt
-      FROM ({POLL_ANSWERS}))
-LEFT JOIN (SELECT DISTINCT * FROM ticker_responses) USING (symbol, request_id, attempt)"""
-
 INGEST_TICKS = f"""
 SELECT coalesce({instant("doc->>'$.time'")}, fetched_at) AS timestamp, fetched_at, symbol, price,
        {number("doc->>'$.bid'")} AS bid, {number("doc->>'$.ask'")} AS ask,
@@ -82,5 +76,5 @@ WITH tried AS (
     UNION ALL BY NAME SELECT DISTINCT 'spot' AS endpoint, * FROM spot_responses
     UNION ALL BY NAME SELECT DISTINCT 'candles' AS endpoint, * FROM candle_responses),
 counted AS (
-    SELECT endpoint, attempt, {_OUTCOME} AS outcome, count(*) AS attempts FROM tried GROUP BY ALL)
+    SELECT endpoint, attempt, {ATTEMPT_OUTCOME} AS outcome, count(*) AS attempts FROM tried GROUP BY ALL)
 SELECT *, attempts / sum(attempts) OVER (PARTITION BY endpoint, attempt) AS share FROM counted"""

@@ -15,13 +15,14 @@ class Format:
     """A Spark file format with the options that make a write and a read an exact inverse."""
 
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
     stores_non_finite: bool = True
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """Read exactly the declared columns, leaving out those that only name folders."""
         declared = StructType.fromDDL(schema)
-        reader = spark.read.format(self.name).options(**self.options).schema(declared)
+        reader = spark.read.format(self.name).options(**self.read_options).schema(declared)
         return reader.load(path).select(*declared.names)
 
     def write(self, frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -29,7 +30,8 @@ class Format:
         if not self.stores_non_finite:
             doubles = [column.name for column in frame.schema if column.dataType == DoubleType()]
             frame = null_non_finite(frame, doubles)
-        frame.write.format(self.name).options(**self.options).partitionBy(*partition_by).save(path)
+        writer = frame.write.format(self.name).options(**self.write_options)
+        writer.partitionBy(*partition_by).save(path)
 
 
 PARQUET = Format("parquet")
@@ -38,11 +40,11 @@ PARQUET = Format("parquet")
 # JSON has no NaN or infinity, so these are written as null.
 JSON_LINES = Format(
     "json",
-    {
+    read_options={"mode": "FAILFAST", "timeZone": "UTC"},
+    write_options={
         "ignoreNullFields": "false",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]xxx",
-        "mode": "FAILFAST",
     },
     stores_non_finite=False,
 )

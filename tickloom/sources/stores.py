@@ -197,9 +197,9 @@ class KeyedTable:
         changes = join_null_safe(rows, stored, self._keys, "left").withColumn("action", action)
         return self._add_delta(changes.where(F.col("action").isNotNull()), tag)
 
-    def replace_groups(self, rows: DataFrame, by: Sequence[str], tag: str | None = None) -> Version:
-        """Make `rows` the whole content of each `by` group that occurs in them."""
-        touched = join_null_safe(self.read(), rows.select(*by).distinct(), by, "left_semi")
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, tag: str | None = None) -> Version:
+        """Make `rows` the whole content of the `groups`, which are named by some of the keys."""
+        touched = join_null_safe(self.read(), groups, groups.columns, "left_semi")
         removed = join_null_safe(touched.select(*self._keys), rows, self._keys, "left_anti")
         changes = rows.withColumn("action", F.lit("updated")).unionByName(
             removed.withColumn("action", F.lit("deleted")), allowMissingColumns=True

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.columns import join_null_safe
 from tickloom.operators.admission import RateLimit, allowed_requests, mark_late
-from tickloom.plans.series import Origin
+from tickloom.plans.cuts import find_cuts
 from tickloom.schemas import API_REQUESTS
 from tickloom.sources.scratch import cached
 from tickloom.sources.stores import AppendLog, KeyedTable
@@ -32,8 +33,8 @@ class Admissions(StreamJob):
         self._decisions = AppendLog(spark, f"{output}/decisions", _DECISIONS)
         self._memory = KeyedTable(spark, f"{output}/recent", _MEMORY, ["user_id"])
 
-    def process(self, stream: DataFrame) -> None:
-        self._by_batch(stream, self._decide)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._by_batch(stream, self._decide)
 
     def result(self) -> DataFrame:
         return self._decisions.read()
@@ -47,9 +48,10 @@ class Admissions(StreamJob):
         requests = batch.withColumn("is_new", F.lit(True)).unionByName(
             known.select("user_id", F.inline("recent")), allowMissingColumns=True
         )
-        origin = Origin(batch, keys=["user_id"])
-        with cached(mark_late(requests, origin)) as marked:
-            allowed = allowed_requests(marked.where(~F.col("late")), self._limit, origin)
+        by_arrival = find_cuts(batch, ["user_id"], ["request_id"])
+        by_time = find_cuts(batch, ["user_id"], ["timestamp"])
+        with cached(mark_late(requests, by_arrival)) as marked:
+            allowed = allowed_requests(marked.where(~F.col("late")), self._limit, by_time)
             verdicts = allowed.select("request_id", F.lit("allowed").alias("decision"))
             decision = F.coalesce("decision", F.when(F.col("late"), "late").otherwise("rejected"))
             decided = marked.join(verdicts, "request_id", "left").withColumn("decision", decision)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.numbers import all_finite, is_price
 from tickloom.jobs.training import SavedModels
@@ -22,9 +23,9 @@ class CandleFeatures(StreamJob):
     input_schema = CANDLES
     arrival_order = "time"
 
-    def process(self, stream: DataFrame) -> None:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         closes = stream.where(is_price("close")).select(*CANDLE_KEY, "close", "volume")
-        self._by_batch(closes, self._extend)
+        return self._by_batch(closes, self._extend)
 
     def result(self) -> DataFrame:
         return self._features().read()
@@ -62,12 +63,13 @@ class CandleScores(StreamJob):
         super().__init__(spark, output)
         self._models, self._since = SavedModels(spark, models_path), since
 
-    def process(self, stream: DataFrame) -> None:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         model = self._models.newest()
         candles = stream.where(all_finite(CANDLE_VALUES) & F.lit(not model.is_blank))
         if self._since is not None:
             candles = candles.where(F.col("time") >= self._since)
-        self._to_files(model.score(candles).select(*CANDLE_KEY, "close", "prob_up"), "scores")
+        scores = model.score(candles).select(*CANDLE_KEY, "close", "prob_up")
+        return self._to_files(scores, "scores")
 
     def result(self) -> DataFrame:
         return self._from_files(

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.session import using_settings
 from tickloom.sources.formats import PARQUET
@@ -22,8 +22,7 @@ _SETTINGS = {
 class StreamJob(ABC):
     """A job whose tables and checkpoints live together in the folder `output`.
 
-    `run` handles everything that has landed since the last run and returns, which suits a
-    scheduler. A job may be stopped at any moment: the next run neither loses nor doubles a row.
+    A job may be stopped at any moment: the next run neither loses nor doubles a row.
     """
 
     input_schema: str
@@ -35,41 +34,55 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
 
-    def run(self, landing: str, files_per_batch: int | None = None) -> None:
-        """Process the new files under `landing`, oldest first if their number is limited."""
+    def run(
+        self, landing: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> None:
+        """Handle all that has landed since the last run and return, or keep going; see `start`."""
+        query = self.start(self.read(landing, files_per_batch), every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def read(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files under `landing` as a stream, oldest first if batches are limited."""
         reader = self.spark.readStream.schema(self.input_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        self.process(reader.parquet(landing, recursiveFileLookup=True))
+        return reader.parquet(landing, recursiveFileLookup=True)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job on a stream of `input_schema` rows from any source.
+
+        The query ends once it has worked off what is available, which suits a scheduler. Given an
+        interval such as "30 seconds", it instead looks for new rows that often until it is stopped.
+        """
+        writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with using_settings(self.spark, {**_SETTINGS, **self.settings}):
+            return writer.trigger(**trigger).start()
 
     @abstractmethod
-    def process(self, stream: DataFrame) -> None:
-        """Work off what is available in a stream of `input_schema` rows from any source."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's transformation of the stream, with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def _to_files(self, stream: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    def _to_files(
+        self, stream: DataFrame, table: str, partition_by: Sequence[str] = ()
+    ) -> DataStreamWriter:
         """Append a stream to a Parquet table, whose commit log makes that exactly-once."""
         writer = stream.writeStream.format("parquet").option("path", f"{self.output}/{table}")
-        self._drain(writer.partitionBy(*partition_by), table)
+        return writer.partitionBy(*partition_by)
 
     def _from_files(self, table: str, schema: str) -> DataFrame:
         return PARQUET.read(self.spark, f"{self.output}/{table}", schema)
 
     def _by_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append"
-    ) -> None:
+    ) -> DataStreamWriter:
         """Hand each micro-batch to `write` with a tag that stays the same if it is replayed."""
         writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"{number:010d}"))
-        self._drain(writer.outputMode(mode), "batches")
-
-    def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        with using_settings(self.spark, {**_SETTINGS, **self.settings}):
-            query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.outputMode(mode)

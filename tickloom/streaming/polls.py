@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.jobs.ingest import tick_history
 from tickloom.operators import polls
@@ -21,7 +22,7 @@ class TickIngest(StreamJob):
     input_schema = POLL_RESPONSES
     arrival_order = "fetched_at"
 
-    def process(self, stream: DataFrame) -> None:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         # `dropDuplicates` would keep an arbitrary one of the answers within a batch. An aggregate
         # picks the first, and the batch's clock, which a replay repeats, tells if it is new.
         answer = F.struct("fetched_at", "attempt", "timestamp", "price", *QUOTE_COLUMNS)
@@ -36,7 +37,7 @@ class TickIngest(StreamJob):
             )
         )
         ticks = answered.where("is_new").select("symbol", "answer.*").where(F.col("price") > 0)
-        self._by_batch(ticks.select(*TICK_COLUMNS), self._history().append, mode="update")
+        return self._by_batch(ticks.select(*TICK_COLUMNS), self._history().append, mode="update")
 
     def result(self) -> DataFrame:
         return self._history().read()
@@ -57,7 +58,7 @@ class FetchHealth(StreamJob):
     # A batch without input cannot change a count, so expired state may wait for the next one.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def process(self, stream: DataFrame) -> None:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = (
             stream.select("request_id", "attempt", "fetched_at", "status")
             .withWatermark("fetched_at", "1 day")
@@ -66,7 +67,7 @@ class FetchHealth(StreamJob):
             .agg(*status_counts())
             .withColumn("hour_start", F.col("window.start"))
         )
-        self._by_batch(counts, self._table().put, mode="update")
+        return self._by_batch(counts, self._table().put, mode="update")
 
     def result(self) -> DataFrame:
         return self._table().read()
@@ -84,8 +85,8 @@ class LatestPrices(StreamJob):
 
     input_schema = TICKS
 
-    def process(self, stream: DataFrame) -> None:
-        self._by_batch(latest_prices(stream), self._table().put, mode="update")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._by_batch(latest_prices(stream), self._table().put, mode="update")
 
     def result(self) -> DataFrame:
         return self._table().read()
