@@ -70,7 +70,7 @@ def test_a_saved_forest_keeps_its_features_and_scores(spark, tmp_path):
     assert scores[0][1] > 0.5 > scores[1][1] and len(scores) == 2
     assert rows(loaded.score(zigzag).select("close", "prob_up").distinct()) == scores
     assert tuple(loaded.importances()) == CANDLE_VALUES
-    both = model.stages.transform(zigzag).select(vector_to_array("probability")).collect()
+    both = model.pipeline.transform(zigzag).select(vector_to_array("probability")).collect()
     assert [sum(pair) for (pair,) in both] == pytest.approx([1] * 399)
 
 
@@ -223,7 +223,7 @@ def test_only_a_better_model_is_promoted(spark, tmp_path):
 
     registry.retrain(made_up_samples(spark, 300, reversing), SMALL)
     registry.retrain(made_up_samples(spark, 400, reversing), ForestSettings(trees=1, max_depth=0))
-    assert registry.serving().model.stages.stages[-1].getNumTrees == SMALL.trees
+    assert registry.serving().model.pipeline.stages[-1].getNumTrees == SMALL.trees
     registry.retrain(made_up_samples(spark, 2000, reversing), SMALL)
     assert rows(registry.records(), "version", "cutoff", "promoted", "serving_version") == [
         (1, at(240), True, 1),

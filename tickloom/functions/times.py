@@ -23,9 +23,10 @@ def instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def evaluate_time(frame: DataFrame, aggregate: Column) -> Column:
-    """Run a timestamp aggregate and return it as a literal, which a scan can use to skip data."""
-    return instant(frame.agg(F.unix_micros(aggregate)).first()[0])
+def time_range(frame: DataFrame, time: ColumnOrName) -> tuple[Column, Column]:
+    """Run a job for the earliest and latest `time`. As literals, they let other scans skip data."""
+    earliest, latest = frame.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return instant(earliest), instant(latest)
 
 
 def period_number(time: ColumnOrName, seconds: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import evaluate_time, iso_text
+from tickloom.functions.times import iso_text, time_range
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
 from tickloom.operators.backfill import PAGE_KEY, Backfill
@@ -115,7 +115,7 @@ def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Rep
     """
     history = candle_history(backfill.runs.sparkSession, path)
     incoming = materialize(backfill.newest_candles())
-    overlap = history.read().where(F.col("time") >= evaluate_time(incoming, F.min("time")))
+    overlap = history.read().where(F.col("time").between(*time_range(incoming, "time")))
     version = history.upsert(incoming, CANDLE_VALUES, tag, within=overlap)
     return report("upsert history", folder=version.folder)
 

@@ -1,9 +1,8 @@
 """Building the stored feature table and keeping it up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.times import evaluate_time
+from tickloom.functions.times import time_range
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.features import feature_table, recompute_tail, table_tail
 from tickloom.schemas import CANDLE_KEY, FEATURE_TABLE
@@ -26,11 +25,13 @@ def update_features(arrivals: DataFrame, path: str) -> Report:
     """Make the table what a rebuild with the `arrivals` would give, writing only what changes.
 
     Features are computed for the rows from the earliest arrival on, with a short look-back, so the
-    arrivals may also be late or corrected candles. Applying them again changes nothing.
+    arrivals may also be late or corrected candles. One without a usable close is ignored, and so
+    removes no stored row. Applying the arrivals again changes nothing.
     """
     table = stored_features(arrivals.sparkSession, path)
     stored = table.read()
-    tail = materialize(table_tail(stored, since=evaluate_time(arrivals, F.min("time"))))
+    since, _ = time_range(arrivals, "time")
+    tail = materialize(table_tail(stored, since))
     values = [name for name in stored.columns if name not in CANDLE_KEY]
     version = table.upsert(recompute_tail(tail, arrivals), values, within=tail)
     return report("update features", folder=version.folder)

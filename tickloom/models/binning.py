@@ -48,5 +48,7 @@ def merge_equal_rows(rows: DataFrame, size: int, keep_rows: int = _BOOTSTRAP_ROW
     `keep_rows` rows plus one per distinct row; up to `keep_rows` rows, all weights are 1.
     """
     copies = F.ceil(F.col("count") / max(size / keep_rows, 1))
-    counted = rows.groupBy(*rows.columns).count().withColumn(WEIGHT, F.col("count") / copies)
-    return explode_range(counted, copies, "copy").drop("count")
+    # Whole weights add up exactly in any order, which keeps a fit repeatable.
+    weight = F.floor((F.col("count") + F.col("copy")) / copies)
+    counted = rows.groupBy(*rows.columns).count()
+    return explode_range(counted, copies, "copy").withColumn(WEIGHT, weight).drop("count")

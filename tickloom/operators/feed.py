@@ -1,7 +1,6 @@
-"""The live trade feed: its candles, volumes, gaps, sessions and delivery quality.
+"""How well the live feed delivers: its gaps, sessions, outages, delays and repeats.
 
-A *delivery* is a row as it was received. A *message* is the first delivery of a (symbol, seq);
-later ones are ignored even if they differ. A *trade* is a message with a usable price.
+Deliveries and messages are those of `operators.trades`. A message counts here whatever its price.
 """
 
 from collections.abc import Mapping
@@ -10,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_of, any_of
-from tickloom.functions.numbers import all_finite, is_price
 from tickloom.functions.times import (
     DAY,
     HOUR,
@@ -18,104 +16,25 @@ from tickloom.functions.times import (
     MINUTE,
     add_seconds,
     floor_time,
-    instant,
     micros_between,
     period_number,
-    seconds_between,
-    utc_date,
 )
-from tickloom.plans.asof import join_as_of
+from tickloom.operators.trades import messages
 from tickloom.plans.cuts import Cuts, find_cuts
 from tickloom.plans.ranges import merge_runs, number_gaps
-from tickloom.plans.series import Series, Span, highest, lowest, row_count, total
-from tickloom.plans.trailing import trailing
-from tickloom.schemas import CANDLE_KEY, MESSAGE_KEY
+from tickloom.plans.series import Series, Span, highest, lowest, total
+from tickloom.schemas import MESSAGE_CONTENT, MESSAGE_KEY
 from tickloom.sources.scratch import materialize
 
 # Seconds of silence that end a session, and seconds after which a message counts as late.
 HEARTBEAT = MINUTE
 LATENESS = 10 * MINUTE
 
-_CONTENT = ("ts", "price", "size")
 _DELAY_LEVELS = {"p50_delay_us": 0.5, "p95_delay_us": 0.95, "p99_delay_us": 0.99}
 # 2 ** 14 registers per distinct-count sketch give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
 
-def messages(deliveries: DataFrame) -> DataFrame:
-    """The earliest-received delivery of each (symbol, seq)."""
-    return deliveries.groupBy(*MESSAGE_KEY).agg(
-        *(F.min_by(name, "received_at").alias(name) for name in _CONTENT),
-        F.min("received_at").alias("received_at"),
-    )
-
-
-def as_trades(first_deliveries: DataFrame) -> DataFrame:
-    """The messages with a finite price above 0. A missing or impossible size counts as 0."""
-    size = F.when(is_price("size"), F.col("size")).otherwise(0.0)
-    return first_deliveries.where(is_price("price")).withColumn("size", size)
-
-
-def trades(deliveries: DataFrame) -> DataFrame:
-    """The trades among raw deliveries."""
-    return as_trades(messages(deliveries))
-
-
-def candle_parts(priced: DataFrame, granularity: int = HOUR) -> DataFrame:
-    """Each trade as a candle in the making, in a form that `merge_candle_parts` can add to."""
-    trade = F.struct("ts", "seq", "price")
-    return priced.select(
-        "symbol",
-        floor_time("ts", granularity).alias("time"),
-        trade.alias("first"),
-        trade.alias("last"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-        F.col("size").alias("volume"),
-        F.lit(1).cast("bigint").alias("trades"),
-        "received_at",
-    )
-
-
-def merge_candle_parts(parts: DataFrame) -> DataFrame:
-    """One part per symbol and time. First and last are by `ts`, then `seq`."""
-    return parts.groupBy(*CANDLE_KEY).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("trades").alias("trades"),
-        F.max("received_at").alias("received_at"),
-    )
-
-
-def finish_candles(parts: DataFrame) -> DataFrame:
-    """Merged parts as candles with their number of `trades`."""
-    opening, closing = F.col("first.price").alias("open"), F.col("last.price").alias("close")
-    return parts.select(*CANDLE_KEY, opening, "high", "low", closing, "volume", "trades")
-
-
-def trade_candles(deliveries: DataFrame, granularity: int = HOUR) -> DataFrame:
-    """One candle per symbol and period that has trades, however late they came."""
-    return finish_candles(merge_candle_parts(candle_parts(trades(deliveries), granularity)))
-
-
-def rolling_volume(deliveries: DataFrame) -> DataFrame:
-    """At every trade, the count, volume and volume-weighted price of the last 24 hours."""
-    folds = {
-        "trades_24h": row_count(),
-        "volume_24h": total("size"),
-        "turnover": total(F.col("price") * F.col("size")),
-    }
-    rows = trades(deliveries).drop("received_at")
-    return (
-        trailing(rows, ["symbol"], ["ts", "seq"], DAY, folds, stored=deliveries)
-        .withColumn("vwap_24h", F.try_divide("turnover", "volume_24h"))
-        .drop("size", "turnover")
-    )
-
-
 def sequence_gaps(deliveries: DataFrame) -> DataFrame:
     """The ranges of sequence numbers that were never delivered, per symbol."""
     return number_gaps(deliveries, ["symbol"], F.col("seq"))
@@ -152,11 +71,12 @@ def outages(deliveries: DataFrame, heartbeat: int = HEARTBEAT) -> DataFrame:
     A jump is open from the time of the message before it to that of the message after it, so a
     running sum of openings and closings tells how many span any moment, with no range join.
     """
-    # The join below would add this filter to its own branch only, which then shares no shuffle.
-    stamps = messages(deliveries.where(all_of(map(F.isnotnull, MESSAGE_KEY))))
-    events = stamps.select("ts").unionByName(
-        _jump_events(stamps, sequence_gaps(deliveries)), allowMissingColumns=True
-    )
+    # Keys are never null. Saying so here keeps the join from adding that filter to just one of the
+    # two uses of the messages, which would then no longer share a shuffle.
+    deliveries = deliveries.where(all_of(map(F.isnotnull, MESSAGE_KEY)))
+    stamps = messages(deliveries)
+    jumps = _jump_events(stamps, sequence_gaps(deliveries))
+    events = stamps.select("ts").unionByName(jumps, allowMissingColumns=True)
     changes = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("new_jumps", "new_losses")}
     beats = _heartbeats(events.withColumn("feed", F.lit("all")), "feed", heartbeat, **changes)
     return (
@@ -186,7 +106,7 @@ def delivery_audit(deliveries: DataFrame, lateness: int = LATENESS) -> DataFrame
     per_message = deliveries.groupBy(*MESSAGE_KEY).agg(
         first_arrival.alias("received_at"),
         (F.count("*") - 1).alias("repeats"),
-        any_of(map(varies, _CONTENT)).alias("amended"),
+        any_of(map(varies, MESSAGE_CONTENT)).alias("amended"),
         (first_arrival > add_seconds(first_ts, lateness)).alias("late"),
     )
     return (
@@ -203,53 +123,6 @@ def delivery_audit(deliveries: DataFrame, lateness: int = LATENESS) -> DataFrame
     )
 
 
-def reconcile_candles(deliveries: DataFrame, candles: DataFrame) -> DataFrame:
-    """A `verdict` per symbol and hour of the feed's period on its candle against the stored one."""
-    compared = ("low", "high", "volume")
-    built = materialize(trade_candles(deliveries).select(*CANDLE_KEY, *compared))
-    # As literals, the period's ends reach the scan of the much longer stored history.
-    ends = built.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
-    stored = candles.where(all_finite(compared) & F.col("time").between(*map(instant, ends)))
-
-    feed, exchange = F.col("feed"), F.col("exchange")
-    verdict = (
-        F.when(exchange.isNull(), "feed_only")
-        .when(feed.isNull(), "stored_only")
-        .when((feed["low"] < exchange["low"]) | (feed["high"] > exchange["high"]), "outside")
-        .otherwise("within")
-    )
-    return (
-        built.select(*CANDLE_KEY, F.struct(*compared).alias("feed"))
-        .join(stored.withColumn("exchange", F.struct(*compared)), [*CANDLE_KEY], "full")
-        .select(
-            *CANDLE_KEY,
-            verdict.alias("verdict"),
-            feed["volume"].alias("feed_volume"),
-            exchange["volume"].alias("stored_volume"),
-            F.when(exchange["volume"] > 0, feed["volume"] / exchange["volume"]).alias("captured"),
-        )
-    )
-
-
-def tracking_error(deliveries: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per symbol and day, how far off and how old the last polled price was at each trade."""
-    polled = (
-        ticks.where(is_price("price"))
-        .groupBy("symbol", "fetched_at")
-        .agg(F.max(F.struct("timestamp", "price"))["price"].alias("price"))
-    )
-    traded = trades(deliveries).select("symbol", "ts", "price")
-    matched = join_as_of(traded, polled, ["symbol"], "ts", "fetched_at", stored=(deliveries, ticks))
-    error = F.abs(F.col("quote.price") - F.col("price")) / F.col("price")
-    return matched.groupBy("symbol", utc_date("ts").alias("day")).agg(
-        F.count("*").alias("trades"),
-        F.count("quote").alias("matched"),
-        F.avg(error).alias("mean_error"),
-        F.max(error).alias("max_error"),
-        F.avg(seconds_between("quote.fetched_at", "ts")).alias("mean_age"),
-    )
-
-
 def latency(
     deliveries: DataFrame, levels: Mapping[str, float] = _DELAY_LEVELS, accuracy: int = 5000
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_finite, finite
 from tickloom.functions.times import HOUR, period_number
-from tickloom.operators.feed import trade_candles
+from tickloom.operators.trades import trade_candles
 from tickloom.plans.cuts import Cuts, find_cuts
 from tickloom.plans.series import Series
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES

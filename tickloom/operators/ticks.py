@@ -11,6 +11,7 @@ from tickloom.functions.times import (
     floor_time,
     period_number,
     seconds_between,
+    time_range,
     utc_date,
 )
 from tickloom.plans.asof import join_as_of
@@ -157,16 +158,19 @@ def price_spikes(ticks: DataFrame, reach: int = 5, factor: float = 2.0) -> DataF
 def outside_candles(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Distinct readings that lie below the low or above the high of their hour's candle."""
     price, low, high = F.col("price"), F.col("low"), F.col("high")
-    ranges = candles.where(is_finite(low) & is_finite(high) & (low <= high))
-    # Few readings are outside, so copies are counted after the join rather than before it.
+    hour = floor_time("timestamp", HOUR)
+    in_period = F.col("time").between(*time_range(ticks, hour))
+    ranges = candles.where(in_period & is_finite(low) & is_finite(high) & (low <= high))
+    side = F.when(price < low, "below").when(price > high, "above")
+    # Nothing after the join needs its partitioning, so adaptive execution can split a hot hour.
     return (
         priced(ticks)
-        .withColumn("time", floor_time("timestamp", HOUR))
-        .join(ranges, ["symbol", "time"])
-        .where((price < low) | (price > high))
         .groupBy("symbol", "timestamp", "price")
-        .agg(F.count("*").alias("copies"), F.min(low).alias("low"), F.min(high).alias("high"))
-        .withColumn("side", F.when(price < low, "below").otherwise("above"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("time", hour)
+        .join(ranges, ["symbol", "time"])
+        .select("symbol", "timestamp", price, "copies", low, high, side.alias("side"))
+        .where(F.isnotnull("side"))
     )
 
 

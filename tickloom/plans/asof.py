@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.cuts import find_cuts
 from tickloom.plans.series import Series, highest
+from tickloom.sources.scratch import materialize
 
 _ORDER = ["_time", "_turn"]
 
@@ -17,32 +18,33 @@ def join_as_of(
     keys: Sequence[str],
     row_time: str,
     quote_time: str,
-    stored: tuple[DataFrame, DataFrame] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct `quote` to every row: the latest one of its key, however old, or null.
 
     The struct holds `quote_time` and then the other non-key columns of `quotes`, which also break
     ties in that order, highest first. Both sides are sorted into one series and the quote is
-    carried forward, so no row is ever paired with more than one candidate. Quotes of one key and
-    time stay in one task, so merge them first if there may be masses of them.
+    carried forward, so no row is ever paired with more than one candidate.
 
-    `stored` names tables with the same key and time columns, to be probed in place of costly sides.
+    `stored` names a table with the key and time columns of costly `rows`, to be probed for their
+    period and hot keys in their place.
     """
-
-    def timeline(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        # At one time the quotes come first. The rows take turns by input partition, which changes
+    stored = rows if stored is None else stored
+    values = [name for name in quotes.columns if name not in (*keys, quote_time)]
+    # Only one quote per time can win, and only one of all those from before the first row.
+    first_row = stored.agg(F.min(row_time)).scalar()
+    offers = materialize(
+        quotes.withColumn("_time", F.greatest(quote_time, first_row))
+        .groupBy(*keys, "_time")
+        .agg(F.max(F.struct(quote_time, *values)).alias("_offer"))
+    ).withColumn("_turn", F.lit(-1))
+
+    def timeline(asking: DataFrame) -> DataFrame:
+        # At one time the quote comes first. The rows take turns by input partition, which changes
         # no result and lets a mass of copies be cut into blocks.
         asking = asking.withColumns({"_time": F.col(row_time), "_turn": F.spark_partition_id()})
-        values = [name for name in offered.columns if name not in (*keys, quote_time)]
-        offered = offered.select(
-            *keys,
-            F.col(quote_time).alias("_time"),
-            F.lit(-1).alias("_turn"),
-            F.struct(quote_time, *values).alias("_offer"),
-        )
-        return asking.unionByName(offered, allowMissingColumns=True)
-
-    cuts = find_cuts(timeline(*(stored or (rows, quotes))), keys, _ORDER)
-    series = Series(timeline(rows, quotes), keys, _ORDER, cuts)
+        return asking.unionByName(offers, allowMissingColumns=True)
+
+    series = Series(timeline(rows), keys, _ORDER, find_cuts(timeline(stored), keys, _ORDER))
     quoted = series.running(quote=highest("_offer"))
-    return quoted.where(F.col("_turn") >= 0).select(*rows.columns, "quote")
+    return quoted.where(F.isnull("_offer")).select(*rows.columns, "quote")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, evaluate_time, floor_time
+from tickloom.functions.times import DAY, floor_time, time_range
 from tickloom.jobs.features import build_features, stored_features, update_features
 from tickloom.operators import features
 from tickloom.sources.scratch import scratch_folder
@@ -40,7 +40,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table up to the last day, then add that day; each row has its `action`."""
     candles = read_table(spark, data_dir, "candle_history")
-    last_day = evaluate_time(candles, floor_time(F.max("time"), DAY))
+    _, last_day = time_range(candles, floor_time("time", DAY))
     path = scratch_folder(spark, "features")
     build_features(candles.where(F.col("time") < last_day), path)
     update_features(candles.where(F.col("time") >= last_day), path)

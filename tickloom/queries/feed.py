@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import feed, labels
+from tickloom.operators import feed, labels, trades
 from tickloom.sources.tables import read_table
 
 
 def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low, close and volume from the raw feed."""
-    return feed.trade_candles(read_table(spark, data_dir, "feed_trades"))
+    return trades.trade_candles(read_table(spark, data_dir, "feed_trades"))
 
 
 def trade_direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +39,18 @@ def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_feed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles built from the feed against the exchange's stored ones, hour by hour."""
     deliveries = read_table(spark, data_dir, "feed_trades")
-    return feed.reconcile_candles(deliveries, read_table(spark, data_dir, "candle_history"))
+    return trades.reconcile_candles(deliveries, read_table(spark, data_dir, "candle_history"))
 
 
 def poll_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the last polled price lags the real trades: is polling enough, or the feed needed?"""
     deliveries = read_table(spark, data_dir, "feed_trades")
-    return feed.tracking_error(deliveries, read_table(spark, data_dir, "tick_history"))
+    return trades.tracking_error(deliveries, read_table(spark, data_dir, "tick_history"))
 
 
 def rolling_volume_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running 24-hour volume and volume-weighted price at every trade."""
-    return feed.rolling_volume(read_table(spark, data_dir, "feed_trades"))
+    return trades.rolling_volume(read_table(spark, data_dir, "feed_trades"))
 
 
 def feed_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:

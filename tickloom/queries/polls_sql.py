@@ -76,5 +76,6 @@ WITH tried AS (
     UNION ALL BY NAME SELECT DISTINCT 'spot' AS endpoint, * FROM spot_responses
     UNION ALL BY NAME SELECT DISTINCT 'candles' AS endpoint, * FROM candle_responses),
 counted AS (
-    SELECT endpoint, attempt, {ATTEMPT_OUTCOME} AS outcome, count(*) AS attempts FROM tried GROUP BY ALL)
+    SELECT endpoint, attempt, {ATTEMPT_OUTCOME} AS outcome, count(*) AS attempts
+    FROM tried GROUP BY ALL)
 SELECT *, attempts / sum(attempts) OVER (PARTITION BY endpoint, attempt) AS share FROM counted"""

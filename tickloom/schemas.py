@@ -4,6 +4,7 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 CANDLE_VALUES = (*PRICE_COLUMNS, "volume")
 CANDLE_KEY = ("symbol", "time")
 MESSAGE_KEY = ("symbol", "seq")
+MESSAGE_CONTENT = ("ts", "price", "size")
 QUOTE_COLUMNS = ("bid", "ask", "volume_24h")
 TICK_COLUMNS = ("timestamp", "fetched_at", "symbol", "price", *QUOTE_COLUMNS)
 
