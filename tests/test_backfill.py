@@ -127,6 +127,15 @@ def test_a_rewrite_spares_symbols_without_candles_and_names_partial_runs(spark,
     assert [(r["symbol"], r["outcome"]) for r in json_lines(reports)] == [("A", "fetch_failed")]
 
 
+def test_a_rewrite_can_refuse_runs_that_lost_a_page(spark, backfill, tmp_path):
+    path = str(tmp_path / "history")
+    jobs.store_history(flat_candles(spark, {"A": {0: 5.0}, "B": {0: 6.0}}), path)
+    runs = backfill(A=[[element(23)], None], B=[[element(23)], []])
+    jobs.rewrite_history(runs, path, str(tmp_path / "report"), allow_partial=False)
+    stored = jobs.candle_history(spark, path).read()
+    assert rows(stored, "symbol", "time") == [("A", at(0)), ("B", at(23))]
+
+
 def test_a_stopped_fetch_is_resumed_without_fetching_any_page_twice(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
     broken_start = at(8).isoformat()

@@ -1,15 +1,17 @@
 """Fitting on counted bins: nothing is lost, and the forest equals one fitted on every row."""
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tickloom.models.binning import WEIGHT, merge_equal_rows, quantile_bins
 from tickloom.models.evaluation import brier
-from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, training_set
+from tickloom.models.forest import ForestSettings, fit_forest, training_set
+from tickloom.models.trees import fit_and_score
 
 FEATURES = ["level", "volume"]
 SMALL = ForestSettings(trees=20, max_depth=4)
@@ -53,15 +55,27 @@ def test_a_forest_on_counts_is_as_good_as_one_on_every_row(spark):
         assert training.rows.count() < 50_000
         counted = training.fit(SMALL)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="target_up", numTrees=20, maxDepth=4, seed=42)
-    plain = DirectionModel(Pipeline(stages=[assembler, forest]).fit(samples))
+    forest = RandomForestRegressor(
+        labelCol="target_up", numTrees=20, maxDepth=4, featureSubsetStrategy="sqrt", seed=42
+    )
+    plain = Pipeline(stages=[assembler, forest]).fit(samples)
 
-    both = counted.score(plain.score(samples).withColumnRenamed("prob_up", "plain"))
-    ours, theirs = F.col("prob_up"), F.col("plain")
+    both = counted.score(plain.transform(samples).drop("features"))
+    ours, theirs = F.col("prob_up"), F.col("prediction")
     distance, excess = both.agg(F.avg(F.abs(ours - theirs)), brier(ours) - brier(theirs)).first()
     assert distance < 0.02 and excess < 0.001
 
 
+def test_both_kinds_of_forest_find_the_true_chance_of_a_rise(spark):
+    samples = made_up_samples(spark, 100_000)
+    scored = fit_forest(samples, FEATURES, SMALL).score(samples).toArrow().to_pandas()
+    chance = np.log(scored.level) / 20
+    assert (scored.prob_up - chance).abs().mean() < 0.025
+    levels = scored[["level"]].to_numpy()
+    in_task = fit_and_score(levels, scored.target_up.to_numpy(), levels, SMALL)
+    assert (in_task - chance).abs().mean() < 0.025
+
+
 def test_the_same_samples_give_the_same_forest_in_any_layout(spark):
     samples = made_up_samples(spark, 60_000)
     first, second = (

@@ -41,7 +41,16 @@ def test_from_polling_to_a_compacted_history(run, tmp_path):
     assert run("ingest-ticks --responses ~/none --history ~/h --lost ~/l")[0] == 1
 
 
-def test_from_a_backfill_to_a_trained_model(run, tmp_path):
+def test_each_tracking_run_adds_one_line_or_fails(run, tmp_path):
+    track = "track --symbols AAA --url file://~/{symbol}.json --pause 0 --history ~/h --lost ~/l"
+    for price, code in (("12.5", 0), ("0", 1), ("13", 0)):
+        (tmp_path / "AAA.json").write_text(json.dumps({"price": price, "data": {"amount": price}}))
+        assert run(f"{track} --landing ~/landed")[0] == code
+    assert sorted(line["price"] for line in json_lines(tmp_path / "h")) == [12.5, 13]
+    assert run("ingest-spot --responses ~/landed --history ~/spot --lost ~/l")[1]["accepted"] == 2
+
+
+def test_from_a_backfill_to_a_trained_model(run, spark, tmp_path):
     page = [[at(hour).timestamp(), 1, 2, 1, 1 + hour % 2, 5] for hour in range(60)]
     (tmp_path / "AAA.json").write_text(json.dumps(page))
     assert run("start-runs --symbols AAA --days-back 20 --runs ~/runs")[0] == 0
@@ -57,6 +66,12 @@ def test_from_a_backfill_to_a_trained_model(run, tmp_path):
     assert (code, outcome["examples"], outcome["scored"]) == (0, 59, 12)
     assert outcome["brier"] < 0.25
 
+    load = f"load-candles --files {export['folder']} --output ~/loaded --quarantine ~/bad"
+    assert run(load)[1]["good"] == 60
+    assert run(f"refresh-signals {landed} --history ~/history --output ~/signals")[0] == 0
+    assert run("stream-scores --models ~/signals/models --landing ~/loaded --output ~/live")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "live/scores")).count() == 60
+
 
 def test_a_gap_is_repaired_and_the_features_follow(run, spark, tmp_path):
     stored = flat_candles(spark, {"AAA": {0: 1.0, 1: 1.0, 3: 1.0}})

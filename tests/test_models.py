@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import at, flat_candles, rows
@@ -70,7 +69,7 @@ def test_a_saved_forest_keeps_its_features_and_scores(spark, tmp_path):
     assert scores[0][1] > 0.5 > scores[1][1] and len(scores) == 2
     assert rows(loaded.score(zigzag).select("close", "prob_up").distinct()) == scores
     assert tuple(loaded.importances()) == CANDLE_VALUES
-    both = model.pipeline.transform(zigzag).select(vector_to_array("probability")).collect()
+    both = model.class_probabilities(zigzag).select("probabilities").collect()
     assert [sum(pair) for (pair,) in both] == pytest.approx([1] * 399)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import iso_text, time_range
+from tickloom.functions.times import DAY, iso_text, period_number, time_range
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
 from tickloom.operators.backfill import PAGE_KEY, Backfill
@@ -34,7 +34,8 @@ REJECTED_ELEMENTS = "run_id bigint, page int, pos int, symbol string, reason str
 
 def candle_history(spark: SparkSession, path: str) -> KeyedTable:
     """The stored candles at `path`, each with the run that last wrote it."""
-    return KeyedTable(spark, path, STORED_CANDLES, CANDLE_KEY)
+    week = period_number("time", 7 * DAY)
+    return KeyedTable(spark, path, STORED_CANDLES, CANDLE_KEY, cluster_by=week)
 
 
 def run_candles(spark: SparkSession, output: str) -> Snapshots:
@@ -120,14 +121,19 @@ def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Rep
     return report("upsert history", folder=version.folder)
 
 
-def rewrite_history(backfill: Backfill, path: str, report_path: str) -> Report:
+def rewrite_history(
+    backfill: Backfill, path: str, report_path: str, allow_partial: bool = True
+) -> Report:
     """Replace each symbol's whole history with its newest run that has any candle.
 
     Other symbols keep what they have. A run that stopped on a failed page still replaces a longer
-    history, so the runs that were applied are listed with their outcome under `report_path`.
+    history unless `allow_partial` is off, so the runs that were applied are listed with their
+    outcome under `report_path`.
     """
     tallies = materialize(backfill.tallies())
     yielding = backfill.summary(tallies).where(F.col("candles") > 0)
+    if not allow_partial:
+        yielding = yielding.where(F.col("outcome") != "fetch_failed")
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("as_of"), F.desc("run_id"))
     winners = materialize(
         yielding.join(backfill.runs.select("run_id", "as_of"), "run_id")

@@ -1,11 +1,10 @@
 """One direction forest per symbol.
 
 MLlib fits one model at a time, which for thousands of symbols would be thousands of jobs. So a
-symbol that fits in a task gets its forest grown there with NumPy, all such symbols in one stage.
-Only a symbol that is too long for that is fitted by MLlib, across the cluster.
+symbol that fits in a task gets its forest grown there, all such symbols in one stage. Only a symbol
+that is too long for that is fitted by MLlib, across the cluster.
 """
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -18,15 +17,14 @@ from pyspark.sql.types import StructType
 from tickloom.models.forest import ForestSettings, concurrently
 from tickloom.models.splits import shuffled_split_by_symbol
 from tickloom.models.studies import score_held_out
+from tickloom.models.trees import fit_and_score
 from tickloom.operators.labels import DIRECTION, classification_dataset, examples
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, STUDY_RESULTS
 from tickloom.sources.scratch import materialize
 
+# Over 28 years of hourly candles, so few symbols ever take the slower way.
 MAX_TASK_CANDLES = 250_000
 
-# Trees are grown together until their rows add up to this many.
-_ROWS_IN_MEMORY = 500_000
-
 
 def symbol_studies(
     candles: DataFrame,
@@ -43,10 +41,7 @@ def symbol_studies(
     result_schema = to_arrow_schema(StructType.fromDDL(STUDY_RESULTS))
 
     def in_task(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("time")
-        prob_up = pa.array(_test_probabilities(rows, settings), from_pandas=True)
-        known = rows.select([*CANDLE_KEY, DIRECTION, "split"])
-        return pa.Table.from_arrays([*known.columns, prob_up], schema=result_schema)
+        return _study(rows, settings, result_schema)
 
     def across_cluster(symbol: str) -> DataFrame:
         return score_held_out(samples.where(F.col("symbol") == symbol), settings)
@@ -59,77 +54,14 @@ def symbol_studies(
     )
 
 
-def _test_probabilities(rows: pa.Table, settings: ForestSettings) -> np.ndarray:
-    """One symbol's forest: the mean vote of its trees on the test rows, NaN on the others."""
+def _study(rows: pa.Table, settings: ForestSettings, result_schema: pa.Schema) -> pa.Table:
+    """The results of one symbol. Its rows are sorted first, so that the seed fixes the forest."""
+    rows = rows.sort_by("time")
     values = np.column_stack([rows[name].to_numpy() for name in CANDLE_VALUES])
     is_train = rows["split"].to_numpy() == "train"
     prob_up = np.full(len(rows), np.nan)
     if is_train.any():
-        levels = np.arange(1, settings.bins) / settings.bins
-        edges = np.quantile(values[is_train], levels, axis=0, method="lower")
-        binned = np.column_stack([np.searchsorted(e, v) for e, v in zip(edges.T, values.T)])
         ups = rows[DIRECTION].to_numpy()[is_train]
-        random = np.random.default_rng(settings.seed)
-        batches = min(settings.trees, math.ceil(settings.trees * len(rows) / _ROWS_IN_MEMORY))
-        votes = sum(
-            _tree_votes(binned[is_train], ups, binned[~is_train], len(trees), settings, random)
-            for trees in np.array_split(np.arange(settings.trees), batches)
-        )
-        prob_up[~is_train] = votes / settings.trees
-    return prob_up
-
-
-def _tree_votes(
-    train: np.ndarray,
-    ups: np.ndarray,
-    test: np.ndarray,
-    trees: int,
-    settings: ForestSettings,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow trees on bootstrap draws, a level at a time; sum each test row's leaf share of ups."""
-    size, features = train.shape
-    draws = random.multinomial(size, np.full(size, 1 / size), trees)
-    node, row = np.nonzero(draws)
-    weight = draws[node, row].astype(float)
-    up_weight = weight * ups[row]
-    test_node, test_row = np.divmod(np.arange(trees * len(test)), len(test))
-
-    for _ in range(settings.max_depth):
-        nodes = node.max() + 1
-        candidates = random.random((nodes, features)).argsort()[:, : math.isqrt(features)]
-        gains = [
-            _gini_gains(node, train[row, feature[node]], weight, up_weight, nodes, settings)
-            for feature in candidates.T
-        ]
-        gains = np.concatenate(gains, axis=1)
-        choice, threshold = np.divmod(gains.argmax(axis=1), settings.bins)
-        feature, splits = candidates[np.arange(nodes), choice], gains.max(axis=1) > 0
-        threshold[~splits] = settings.bins
-        left_child = np.arange(nodes) + np.cumsum(splits) - splits
-        node = left_child[node] + (train[row, feature[node]] > threshold[node])
-        goes_right = test[test_row, feature[test_node]] > threshold[test_node]
-        test_node = left_child[test_node] + goes_right
-
-    share = np.bincount(node, up_weight) / np.bincount(node, weight)
-    return np.bincount(test_row, share[test_node])
-
-
-def _gini_gains(
-    node: np.ndarray,
-    bins: np.ndarray,
-    weight: np.ndarray,
-    up_weight: np.ndarray,
-    nodes: int,
-    settings: ForestSettings,
-) -> np.ndarray:
-    """Per node and bin, the fall in impurity (up to a factor) of splitting after that bin."""
-    cells = node * settings.bins + bins
-    rows, mass, ups = (
-        np.bincount(cells, amounts, nodes * settings.bins).reshape(nodes, -1).cumsum(axis=1)
-        for amounts in (None, weight, up_weight)
-    )
-    allowed = np.minimum(rows, rows[:, -1:] - rows) >= settings.min_leaf
-    contrast = (ups * mass[:, -1:] - mass * ups[:, -1:]) ** 2
-    balance = mass * (mass[:, -1:] - mass)
-    return np.divide(contrast, balance, out=np.zeros_like(contrast), where=allowed)
+        prob_up[~is_train] = fit_and_score(values[is_train], ups, values[~is_train], settings)
+    known = rows.select([*CANDLE_KEY, DIRECTION, "split"]).columns
+    return pa.Table.from_arrays([*known, pa.array(prob_up, from_pandas=True)], schema=result_schema)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,14 +124,24 @@ class KeyedTable:
     Changes are stored as deltas with an `action` of inserted, updated or deleted. A read takes
     the last full version without the changed keys, plus the newest change of each key. Deltas are
     folded into a new full version once there are `MAX_DELTAS` of them.
+
+    Each file of a full version is sorted by `cluster_by`, such as the week of a time. That takes no
+    shuffle and lets Parquet's statistics skip most of the table for a read of a few weeks.
     """
 
     MAX_DELTAS = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        cluster_by: Column | None = None,
+    ):
         self.versions = Versions(spark, path)
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._columns = StructType.fromDDL(schema).names
+        self._columns, self._cluster_by = StructType.fromDDL(schema).names, cluster_by
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -170,6 +180,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Make `rows` the whole table."""
         rows = rows.select(*self._columns)
+        if self._cluster_by is not None:
+            rows = rows.sortWithinPartitions(self._cluster_by)
         return self.versions.add(lambda folder: PARQUET.write(rows, folder), tag)
 
     def put(self, rows: DataFrame, tag: str | None = None) -> Version:
