@@ -67,7 +67,8 @@ def test_from_a_backfill_to_a_trained_model(run, spark, tmp_path):
     assert outcome["brier"] < 0.25
 
     load = f"load-candles --files {export['folder']} --output ~/loaded --quarantine ~/bad"
-    assert run(load)[1]["good"] == 60
+    for _ in range(2):
+        assert run(f"{load} --tag export")[1]["good"] == 60
     assert run(f"refresh-signals {landed} --history ~/history --output ~/signals")[0] == 0
     assert run("stream-scores --models ~/signals/models --landing ~/loaded --output ~/live")[0] == 0
     assert spark.read.parquet(str(tmp_path / "live/scores")).count() == 60

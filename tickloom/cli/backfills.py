@@ -77,7 +77,9 @@ def refresh_signals(spark: SparkSession, args: Namespace) -> Report:
 
 def load_candles(spark: SparkSession, args: Namespace) -> Report:
     """Load candle files into a Parquet table, setting damaged lines aside."""
-    return history_files.load_candle_files(spark, args.files, args.output, args.quarantine)
+    return history_files.load_candle_files(
+        spark, args.files, args.output, args.quarantine, args.tag
+    )
 
 
 def export(spark: SparkSession, args: Namespace) -> Report:

@@ -46,6 +46,7 @@ OUTPUT = Option("--output", "folder for the job's results")
 QUARANTINE = Option("--quarantine", "folder for what could not be used")
 RESPONSES = Option("--responses", "landed responses (Parquet)")
 SYMBOLS = Option("--symbols", "markets such as ABC-USD", nargs="+")
+TAG = Option("--tag", "name of this input; running it again then adds nothing", default=None)
 
 CANDLES = (
     Option("--candles", "candles, unique by symbol and time"),
@@ -57,7 +58,7 @@ ENDPOINT = (
     Option("--pause", "seconds between requests", type=float, default=Pacing.request_pause),
     Option("--retry-pause", "seconds before another attempt", type=float, default=None),
 )
-LOADING = (Option("--files", "JSON-lines file or folder"), OUTPUT, QUARANTINE)
+LOADING = (Option("--files", "JSON-lines file or folder"), OUTPUT, QUARANTINE, TAG)
 
 
 def read_candles(spark: SparkSession, args: Namespace) -> DataFrame:

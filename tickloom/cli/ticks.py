@@ -48,7 +48,7 @@ def compact_ticks(spark: SparkSession, args: Namespace) -> Report:
 
 def load_ticks(spark: SparkSession, args: Namespace) -> Report:
     """Load tick files of either format into a Parquet table, setting damaged lines aside."""
-    return history_files.load_tick_files(spark, args.files, args.output, args.quarantine)
+    return history_files.load_tick_files(spark, args.files, args.output, args.quarantine, args.tag)
 
 
 def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -59,13 +59,12 @@ def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _POLLING = (options.SYMBOLS, *options.ENDPOINT)
 _STORING = (options.HISTORY, Option("--lost", "folder for the polls that gave no reading"))
-_TAG = Option("--tag", "name of this input; running it again then adds nothing", default=None)
 
 COMMANDS = (
     Command("track", track, [*_POLLING, *_STORING]),
     Command("poll", poll, _POLLING),
-    Command("ingest-ticks", ingest_ticks, [options.RESPONSES, *_STORING, _TAG]),
-    Command("ingest-spot", ingest_spot, [options.RESPONSES, *_STORING, _TAG]),
+    Command("ingest-ticks", ingest_ticks, [options.RESPONSES, *_STORING, options.TAG]),
+    Command("ingest-spot", ingest_spot, [options.RESPONSES, *_STORING, options.TAG]),
     Command("compact-ticks", compact_ticks, [options.HISTORY, options.OUTPUT]),
     Command("load-ticks", load_ticks, options.LOADING),
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import DAY, iso_text, period_number, time_range
+from tickloom.functions.times import iso_text, time_range
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
 from tickloom.operators.backfill import PAGE_KEY, Backfill
@@ -34,8 +34,7 @@ REJECTED_ELEMENTS = "run_id bigint, page int, pos int, symbol string, reason str
 
 def candle_history(spark: SparkSession, path: str) -> KeyedTable:
     """The stored candles at `path`, each with the run that last wrote it."""
-    week = period_number("time", 7 * DAY)
-    return KeyedTable(spark, path, STORED_CANDLES, CANDLE_KEY, cluster_by=week)
+    return KeyedTable(spark, path, STORED_CANDLES, CANDLE_KEY, time="time")
 
 
 def run_candles(spark: SparkSession, output: str) -> Snapshots:

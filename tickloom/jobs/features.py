@@ -12,7 +12,7 @@ from tickloom.sources.stores import KeyedTable
 
 def stored_features(spark: SparkSession, path: str) -> KeyedTable:
     """The feature table at `path`."""
-    return KeyedTable(spark, path, FEATURE_TABLE, CANDLE_KEY)
+    return KeyedTable(spark, path, FEATURE_TABLE, CANDLE_KEY, time="time")
 
 
 def build_features(candles: DataFrame, path: str) -> Report:

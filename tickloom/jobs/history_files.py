@@ -16,16 +16,23 @@ DAMAGED_LINES = "file string, verdict string, line string"
 _EXPORTED = CANDLES.replace("time timestamp", "time string")
 
 
-def load_tick_files(spark: SparkSession, files: str, table_path: str, quarantine: str) -> Report:
-    """Append the good lines of tick files to a Parquet table and the damaged ones to quarantine."""
+def load_tick_files(
+    spark: SparkSession, files: str, table_path: str, quarantine: str, tag: str | None = None
+) -> Report:
+    """Append the good lines of tick files to a Parquet table and the damaged ones to quarantine.
+
+    With a `tag` that names the files, running it again adds nothing.
+    """
     parsed = lines.parse_tick_lines(read_lines(spark, files))
-    return _load(parsed, AppendLog(spark, table_path, TICKS), quarantine)
+    return _load(parsed, AppendLog(spark, table_path, TICKS), quarantine, tag)
 
 
-def load_candle_files(spark: SparkSession, files: str, table_path: str, quarantine: str) -> Report:
+def load_candle_files(
+    spark: SparkSession, files: str, table_path: str, quarantine: str, tag: str | None = None
+) -> Report:
     """Like `load_tick_files`, for candle files. Repeated candles are not merged."""
     parsed = lines.parse_candle_lines(read_lines(spark, files))
-    return _load(parsed, AppendLog(spark, table_path, CANDLES), quarantine)
+    return _load(parsed, AppendLog(spark, table_path, CANDLES), quarantine, tag)
 
 
 def export_candles(candles: DataFrame, path: str) -> Report:
@@ -53,11 +60,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("symbol", "place", F.col("time").alias("time_text"), *CANDLE_VALUES)
 
 
-def _load(parsed: DataFrame, table: AppendLog, quarantine: str) -> Report:
+def _load(parsed: DataFrame, table: AppendLog, quarantine: str, tag: str | None) -> Report:
     damaged = AppendLog(parsed.sparkSession, quarantine, DAMAGED_LINES, JSON_LINES)
     parsed = parsed.withColumn("line", F.when(lines.is_damaged(), F.col("line")))
     with cached(parsed):
-        damaged.append(parsed.where(lines.is_damaged()))
-        table.append(parsed.where(lines.is_good()))
+        damaged.append(parsed.where(lines.is_damaged()), tag)
+        table.append(parsed.where(lines.is_good()), tag)
         counts = dict(parsed.groupBy("verdict").count().collect())
     return report("load files", **{verdict: counts.get(verdict, 0) for verdict in lines.VERDICTS})

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import all_of, join_null_safe
+from tickloom.functions.times import DAY, period_number, time_range
 from tickloom.sources.files import Folder, FolderWriter, publish
 from tickloom.sources.formats import PARQUET, Format
 from tickloom.sources.tables import local_frame
@@ -125,8 +126,9 @@ class KeyedTable:
     the last full version without the changed keys, plus the newest change of each key. Deltas are
     folded into a new full version once there are `MAX_DELTAS` of them.
 
-    Each file of a full version is sorted by `cluster_by`, such as the week of a time. That takes no
-    shuffle and lets Parquet's statistics skip most of the table for a read of a few weeks.
+    If a non-null key is named as the `time`, only the changed period is joined with the deltas.
+    Each file of a full version is then sorted by week, which takes no shuffle and lets Parquet's
+    statistics skip the other periods.
     """
 
     MAX_DELTAS = 16
@@ -137,11 +139,11 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        cluster_by: Column | None = None,
+        time: str | None = None,
     ):
         self.versions = Versions(spark, path)
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._columns, self._cluster_by = StructType.fromDDL(schema).names, cluster_by
+        self._columns, self._time = StructType.fromDDL(schema).names, time
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -171,7 +173,7 @@ class KeyedTable:
         changed = newest.where(F.col("action") != "deleted").select(
             *self._columns, F.when(in_last_write, F.col("action")).otherwise(unchanged)
         )
-        return join_null_safe(rows, changes, self._keys, "left_anti").union(changed)
+        return self._without_keys_of(rows, changes).union(changed)
 
     def changes(self, delta: Version) -> DataFrame:
         """The rows of one delta, with their `action`."""
@@ -180,8 +182,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Make `rows` the whole table."""
         rows = rows.select(*self._columns)
-        if self._cluster_by is not None:
-            rows = rows.sortWithinPartitions(self._cluster_by)
+        if self._time:
+            rows = rows.sortWithinPartitions(period_number(self._time, 7 * DAY))
         return self.versions.add(lambda folder: PARQUET.write(rows, folder), tag)
 
     def put(self, rows: DataFrame, tag: str | None = None) -> Version:
@@ -218,6 +220,13 @@ class KeyedTable:
         )
         return self._add_delta(changes, tag)
 
+    def _without_keys_of(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self._time:
+            return join_null_safe(rows, changes, self._keys, "left_anti")
+        in_period = F.col(self._time).between(*time_range(changes, self._time))
+        unchanged = join_null_safe(rows.where(in_period), changes, self._keys, "left_anti")
+        return rows.where(~in_period.eqNullSafe(True)).union(unchanged)
+
     def _add_delta(self, changes: DataFrame, tag: str | None) -> Version:
         base, deltas = self._live_versions()
         if base is None or len(deltas) >= self.MAX_DELTAS:
