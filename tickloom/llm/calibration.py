@@ -4,34 +4,36 @@ from typing import NamedTuple
 
 import numpy as np
 
+_PENALTY = 0.05
+
 
 class Calibration(NamedTuple):
-    """The log odds of a score are `slope * score + intercept`."""
+    """The log odds of a row of scores are their sum weighted by `slopes`, plus `intercept`."""
 
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
 
     def probability(self, scores: np.ndarray) -> np.ndarray:
-        """The chance of the positive class at each score."""
-        return 0.5 + 0.5 * np.tanh((self.slope * scores + self.intercept) / 2)
+        """The chance of the positive class for each row of scores."""
+        return 0.5 + 0.5 * np.tanh((scores @ self.slopes + self.intercept) / 2)
 
 
 def calibrate(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> Calibration:
-    """Fit a logistic curve to the numbers of positive and negative examples at each score.
+    """Fit a logistic curve to the numbers of positive and negative examples at each row of scores.
 
-    Targets are pulled away from 0 and 1 by one example, so separable classes give a finite slope.
-    Without examples every score has a probability of one half.
+    Targets are pulled away from 0 and 1 by one example, so separable classes give finite slopes.
+    Without examples every probability is one half.
     """
     counts = positives + negatives
     targets = positives * (1 - 1 / (positives.sum() + 2)) + negatives / (negatives.sum() + 2)
     design = np.column_stack([scores, np.ones(len(scores))])
-    line = np.zeros(2)
+    line, penalty = np.zeros(design.shape[1]), _PENALTY * np.eye(design.shape[1])
     for _ in range(100):
-        chances = Calibration(*line).probability(scores)
-        curvature = (design.T * (counts * chances * (1 - chances))) @ design + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - counts * chances))
+        chances = Calibration(line[:-1], line[-1]).probability(scores)
+        curvature = (design.T * (counts * chances * (1 - chances))) @ design + penalty
+        step = np.linalg.solve(curvature, design.T @ (targets - counts * chances) - penalty @ line)
         # A full Newton step can overshoot into the curve's flat tails.
         line += step / max(1, np.abs(design @ step).max(initial=0) / 8)
         if np.abs(step).max() < 1e-9:
             break
-    return Calibration(*line.tolist())
+    return Calibration(tuple(line[:-1].tolist()), float(line[-1]))

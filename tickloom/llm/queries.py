@@ -1,11 +1,21 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, line_dedup, token_counts, url_filter
+from tickloom.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from tickloom.llm.frames import read_corpus_table
 from tickloom.llm.transducers import TOKEN_ID, Vocabulary
 from tickloom.sources.scratch import scratch_folder
@@ -13,6 +23,9 @@ from tickloom.sources.scratch import scratch_folder
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -60,6 +73,48 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest integer inner product."""
+
+    def quantize(x: Column) -> Column:
+        return F.when(F.abs(x) < math.inf, F.floor(VECTOR_SCALE * x))
+
+    quantized = F.transform(F.col("embedding").cast("array<double>"), quantize).alias("embedding")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.top_k(vector_search.build_index(vectors), asked, NEIGHBOURS)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the third whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that never saw the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    held_out = F.coalesce(is_held_out(), F.lit(False)).alias("held_out")
+    scored = docs.select("doc_id", held_out, model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it leaks a benchmark item, and which."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the chunks of lines that occurred before."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

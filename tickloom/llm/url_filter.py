@@ -47,7 +47,7 @@ class UrlModel:
 
     counts: DataFrame
     settings: MarkovSettings
-    calibration: Calibration = Calibration(1.0, 0.0)
+    calibration: Calibration = Calibration((1.0,), 0.0)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add, or replace, `log_ratio` and `accept_probability` for the whole `url` of each row.
@@ -65,7 +65,7 @@ class UrlModel:
             ratios.groupBy("url_hash").agg(mean),
             ["url_hash"],
         )
-        log_odds = self.calibration.slope * F.col("log_ratio") + self.calibration.intercept
+        log_odds = self.calibration.slopes[0] * F.col("log_ratio") + self.calibration.intercept
         row = F.col("row").withField("log_ratio", F.col("log_ratio"))
         row = row.withField("accept_probability", 1 / (1 + F.exp(-log_odds)))
         return scored.select(F.inline(F.array(row)))
@@ -122,7 +122,8 @@ def fit_url_model(labelled: DataFrame, settings: MarkovSettings = MarkovSettings
     trial = UrlModel(_count_strings(grams.where(~F.col("held_out")), settings.order), settings)
     histogram = trial.score(labelled.where(held_out)).groupBy(F.round("log_ratio", 3)).agg(*tallies)
     bins = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3)
-    return UrlModel(_count_strings(grams, settings.order), settings, calibrate(*bins.T))
+    calibration = calibrate(bins[:, :1], bins[:, 1], bins[:, 2])
+    return UrlModel(_count_strings(grams, settings.order), settings, calibration)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
