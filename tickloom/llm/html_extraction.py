@@ -5,6 +5,7 @@ each node with its parent, so a one-word paragraph inside the article is kept an
 comment beside it is not. Sum-product message passing gives each block's chance of being content.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -128,11 +129,23 @@ def _marked_text(page: PageTree) -> str | None:
 
 def _states(page: PageTree, main_text: str) -> np.ndarray:
     """Content reaches from the labelled blocks up to the lowest element around them all."""
-    lines = set(main_text.split("\n")) - {""}
-    held = np.array([int(node.text in lines) for node in page.nodes])
+    texts = [node.text for node in page.nodes]
+    wanted = Counter(filter(None, main_text.split("\n")))
+    # An advert or a footer may repeat a line, so the label goes to the tightest run of blocks.
+    last = max(_first_matches(texts, range(len(texts)), wanted), default=0)
+    held = np.zeros(len(texts), int)
+    held[list(_first_matches(texts, range(last, 0, -1), wanted))] = 1
     for i in range(len(held) - 1, 0, -1):
         held[page.nodes[i].parent] += held[i]
     states = np.where(held > 0, CONTENT, BOILERPLATE)
     around_all = [i for i in np.flatnonzero(held == max(1, held[0])) if page.nodes[i].tag != TEXT]
     states[around_all[:-1] if around_all else 0] = WRAPPER
     return states
+
+
+def _first_matches(texts: list[str], order: range, wanted: Counter) -> Iterator[int]:
+    missing = wanted.copy()
+    for i in order:
+        if missing[texts[i]] > 0:
+            missing[texts[i]] -= 1
+            yield i

@@ -30,6 +30,7 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,8 +60,10 @@ class PageTree(HTMLParser):
         self._open, self._open_tags = [0], Counter()
         self._parts, self._link_chars, self._link_depth = [], 0, 0
         self._unseen, self._unseen_tags = "", Counter()
-        self.feed(html)
-        self.close()
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
+        # What is still unread is text, unless the page was cut off inside a tag or a comment.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,6 +107,10 @@ class PageTree(HTMLParser):
         elif self._unseen == "title" and not self.title:
             self.title = " ".join(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do, where the standard parser would raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def _open_element(self, tag: str, names: str) -> None:
         self._end_block()
         closed = HEADINGS if tag == "p" or tag in HEADINGS else _CLOSES.get(tag, ())
