@@ -25,6 +25,8 @@ TOXIC_FROM = 0.7
 
 _SLICE = 1 << 22
 _REMEMBERED_WORDS = 1 << 19
+# The margin of a sentence that resembles no landmark. It is not learned: the unknown is clean.
+_BIAS = -1.2
 _CLEAN_MARGIN = -1.0
 _DOUBTFUL_MARGIN = -0.5
 
@@ -51,11 +53,10 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus the `weights` times its kernel with the `landmarks`."""
+    """A sentence's margin is a bias plus the `weights` times its kernel with the `landmarks`."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float = _CLEAN_MARGIN
     calibration: Calibration = Calibration((4.0, 0.0), 0.0)
 
     def score(self, text: ColumnOrName) -> Column:
@@ -83,7 +84,7 @@ class ToxicityModel:
         def find_worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct({"margin": pa.float64(), "words": pa.list_(pa.string())}))
             for count, sentences, word_margins in self._weigh_words(batches):
-                margins, text_ids = self.bias + sentences.add_up(word_margins), sentences.text_ids
+                margins, text_ids = _BIAS + sentences.add_up(word_margins), sentences.text_ids
                 places = np.arange(len(text_ids)) - np.searchsorted(text_ids, text_ids)
                 found, sizes = [[] for _ in range(count)], sentences.sizes()
                 for i in np.lexsort((-margins, text_ids))[places < limit]:
@@ -96,7 +97,7 @@ class ToxicityModel:
 
     def _pool(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         for count, sentences, word_margins in self._weigh_words(batches):
-            margins, worst = self.bias + sentences.add_up(word_margins), np.full(count, _CLEAN_MARGIN)
+            margins, worst = _BIAS + sentences.add_up(word_margins), np.full(count, _CLEAN_MARGIN)
             np.maximum.at(worst, sentences.text_ids, margins.clip(max=2))
             excess = np.bincount(sentences.text_ids, (margins - _DOUBTFUL_MARGIN).clip(0, 3), count)
             words = np.bincount(sentences.text_ids, sentences.sizes(), count)
@@ -227,20 +228,20 @@ def _fit_machine(
 ) -> ToxicityModel:
     """A squared-hinge machine on Nyström features, by Newton's method in the primal."""
     whitening, sentences = landmarks.whitening(), toxic + clean
-    features = np.ones((len(sentences), len(whitening) + 1), np.float32)
+    features = np.empty((len(sentences), len(whitening)), np.float32)
     for start in range(0, len(sentences), 128):
         some = sentences[start : start + 128]
         kernels = landmarks.similarities([word for words in some for word in words])
         firsts = np.cumsum([0, *map(len, some[:-1])])
-        features[start : start + len(some), :-1] = np.add.reduceat(kernels, firsts) @ whitening
+        features[start : start + len(some)] = np.add.reduceat(kernels, firsts) @ whitening
     signs = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
 
-    penalty = np.diag([*[1.0] * len(whitening), 1e-6]) / (2 * cost)
+    penalty = np.eye(len(whitening)) / (2 * cost)
     inside = np.ones(len(signs), bool)
     for _ in range(30):
-        support = features[inside]
-        plane = np.linalg.solve(support.T @ support + penalty, support.T @ signs[inside])
-        before, inside = inside, signs * (features @ plane.astype(np.float32)) < 1
+        support, targets = features[inside], signs[inside] - _BIAS
+        plane = np.linalg.solve(support.T @ support + penalty, support.T @ targets)
+        before, inside = inside, signs * (features @ plane.astype(np.float32) + _BIAS) < 1
         if (before == inside).all():
             break
-    return ToxicityModel(landmarks, whitening @ plane[:-1], float(plane[-1]))
+    return ToxicityModel(landmarks, whitening @ plane)
