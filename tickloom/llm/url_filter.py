@@ -68,7 +68,7 @@ class UrlModel:
         log_odds = self.calibration.slopes[0] * F.col("log_ratio") + self.calibration.intercept
         row = F.col("row").withField("log_ratio", F.col("log_ratio"))
         row = row.withField("accept_probability", 1 / (1 + F.exp(-log_odds)))
-        return scored.select(F.inline(F.array(row)))
+        return scored.select(row.alias("row")).select("row.*")
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         """The log ratio of the chances of each gram's last character, given those before it."""
