@@ -95,15 +95,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that models may learn from."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted on the labelled documents that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return toxicity.fit_toxicity_model(docs, labels.where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, by a model that never saw the held-out labels."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    docs, model = read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
     held_out = F.coalesce(is_held_out(), F.lit(False)).alias("held_out")
     scored = docs.select("doc_id", held_out, model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
