@@ -14,9 +14,8 @@ from tickloom.llm.transducers import Vocabulary
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the toxicity model on the training labels, and drop the documents that it rejects."""
-    model = toxicity.fit_toxicity_model(docs, queries.training_labels(spark, sf_dir))
-    return toxicity.drop_toxic(docs, model)
+    """Drop the documents that a model fitted on the folder's labelled ones finds toxic."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
