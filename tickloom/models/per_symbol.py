@@ -1,12 +1,10 @@
 """One direction forest per symbol.
 
-MLlib fits one model at a time, which for thousands of symbols would be thousands of jobs. So a
-symbol that fits in a task gets its forest grown there, all such symbols in one stage. Only a symbol
-that is too long for that is fitted by MLlib, across the cluster.
+MLlib fits one model at a time, which for thousands of symbols would be thousands of jobs. So each
+symbol's forest is grown in a task, from at most `max_train_rows` of its training rows, and comes
+back as a row of data. The test rows are scored in blocks, so a long symbol takes many tasks.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,54 +12,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.models.forest import ForestSettings, concurrently
-from tickloom.models.splits import shuffled_split_by_symbol
-from tickloom.models.studies import score_held_out
-from tickloom.models.trees import fit_and_score
+from tickloom.models.forest import ForestSettings
+from tickloom.models.splits import TEST_SHARE, drawn_by_symbol
+from tickloom.models.trees import Trees, grow
 from tickloom.operators.labels import DIRECTION, classification_dataset, examples
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, STUDY_RESULTS
+from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
-# Over 28 years of hourly candles, so few symbols ever take the slower way.
-MAX_TASK_CANDLES = 250_000
+FORESTS = (
+    "symbol string, length bigint, features array<bigint>, thresholds array<double>, "
+    "up_shares array<double>"
+)
 
 
 def symbol_studies(
-    candles: DataFrame,
-    settings: ForestSettings = ForestSettings(),
-    max_task_candles: int = MAX_TASK_CANDLES,
+    candles: DataFrame, settings: ForestSettings = ForestSettings(), block_rows: int = 50_000
 ) -> DataFrame:
     """Split each symbol's examples 80/20, fit its own forest and score its test rows."""
     samples = classification_dataset(examples(candles))
-    samples = shuffled_split_by_symbol(samples, seed=settings.seed, stored=candles)
-    too_long = candles.groupBy("symbol").count().where(F.col("count") > max_task_candles)
-    long_symbols = [row["symbol"] for row in too_long.collect()]
-    if long_symbols:
-        samples = materialize(samples)
+    samples = drawn_by_symbol(samples, seed=settings.seed, stored=candles)
+    samples = materialize(samples.withColumnRenamed(DIRECTION, "actual_direction"))
+    train, test = (samples.where(F.col("split") == part) for part in ("train", "test"))
+    known = [*CANDLE_KEY, "actual_direction", "split"]
     result_schema = to_arrow_schema(StructType.fromDDL(STUDY_RESULTS))
 
-    def in_task(rows: pa.Table) -> pa.Table:
-        return _study(rows, settings, result_schema)
+    def fit(rows: pa.Table) -> pa.Table:
+        # Sorted rows let the seed fix the forest.
+        rows = rows.sort_by("time")
+        trees = grow(_values(rows), rows["actual_direction"].to_numpy(), settings)
+        arrays = {name: [array.ravel()] for name, array in trees._asdict().items()}
+        return pa.table({"symbol": rows["symbol"][:1], "length": rows["length"][:1], **arrays})
 
-    def across_cluster(symbol: str) -> DataFrame:
-        return score_held_out(samples.where(F.col("symbol") == symbol), settings)
+    def score(rows: pa.Table, forest: pa.Table) -> pa.Table:
+        prob_up = pa.nulls(len(rows), pa.float64())
+        if len(forest):
+            arrays = (forest[name][0].values.to_numpy() for name in Trees._fields)
+            trees = Trees(*(array.reshape(settings.trees, -1) for array in arrays))
+            prob_up = pa.array(trees.score(_values(rows)))
+        return rows.select(known).append_column("prob_up", prob_up).cast(result_schema)
 
-    short = samples.where(~F.col("symbol").isin(long_symbols))
-    return reduce(
-        DataFrame.unionByName,
-        concurrently(candles.sparkSession, across_cluster, long_symbols),
-        short.groupBy("symbol").applyInArrow(in_task, STUDY_RESULTS),
+    # Places are drawn at random. The test rows have the first ones, and the fit takes the last.
+    bounded = train.where(F.col("place") > F.col("length") - settings.max_train_rows)
+    last_block = F.floor(F.col("length") * float(TEST_SHARE) / block_rows)
+    forests = (
+        bounded.repartition(shuffle_partitions(candles.sparkSession), "symbol")
+        .groupBy("symbol")
+        .applyInArrow(fit, FORESTS)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    )
+    blocks = test.withColumn("block", F.floor((F.col("place") - 1) / block_rows))
+    scored = (
+        blocks.groupBy("symbol", "block")
+        .cogroup(forests.groupBy("symbol", "block"))
+        .applyInArrow(score, STUDY_RESULTS)
     )
+    return scored.unionByName(train.select(*known), allowMissingColumns=True)
 
 
-def _study(rows: pa.Table, settings: ForestSettings, result_schema: pa.Schema) -> pa.Table:
-    """The results of one symbol. Its rows are sorted first, so that the seed fixes the forest."""
-    rows = rows.sort_by("time")
-    values = np.column_stack([rows[name].to_numpy() for name in CANDLE_VALUES])
-    is_train = rows["split"].to_numpy() == "train"
-    prob_up = np.full(len(rows), np.nan)
-    if is_train.any():
-        ups = rows[DIRECTION].to_numpy()[is_train]
-        prob_up[~is_train] = fit_and_score(values[is_train], ups, values[~is_train], settings)
-    known = rows.select([*CANDLE_KEY, DIRECTION, "split"]).columns
-    return pa.Table.from_arrays([*known, pa.array(prob_up, from_pandas=True)], schema=result_schema)
+def _values(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in CANDLE_VALUES])

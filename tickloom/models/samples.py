@@ -12,7 +12,9 @@ from tickloom.plans.cuts import Cuts
 from tickloom.schemas import CANDLE_KEY
 from tickloom.sources.scratch import materialize
 
-ROLLING_FEATURES = ("return_1", "average_gap", "volatility_24", "volume")
+# The feed carries only some of the trades, so a model for its candles goes without the volume.
+CLOSE_FEATURES = ("return_1", "average_gap", "volatility_24")
+ROLLING_FEATURES = (*CLOSE_FEATURES, "volume")
 
 
 def candle_samples(candles: DataFrame) -> DataFrame:
@@ -20,25 +22,26 @@ def candle_samples(candles: DataFrame) -> DataFrame:
     return materialize(examples(candles).drop(NEXT_CLOSE))
 
 
-def feature_samples(candles: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The complete, labelled rows of the feature table, stored once for the passes of a fit.
+def feature_samples(candles: DataFrame, features: Sequence[str] = ROLLING_FEATURES) -> DataFrame:
+    """The labelled rows of the feature table with all `features`, stored for the passes of a fit.
 
-    `also` names candle values to include beside the rolling features.
+    Candle values may be among the features.
     """
-    table = _with_average_gap(feature_table(candles, [name for name in also if name != "close"]))
-    values = [*ROLLING_FEATURES, *also, DIRECTION]
-    return materialize(table.where(all_finite(values)).select(*CANDLE_KEY, "label_time", *values))
+    prices = [name for name in features if name in ("open", "high", "low")]
+    table, values = with_average_gap(feature_table(candles, prices)), [*features, DIRECTION]
+    complete = table.where(all_finite(values))
+    return materialize(complete.select(*CANDLE_KEY, "label_time", "next_return", *values))
 
 
 def newest_features(candles: DataFrame) -> DataFrame:
     """The rolling features of each symbol's newest candle, if it has the past to compute them."""
     recent = newest_rows(candles.where(is_price("close")), LOOKBACK + 1)
     # With so few rows left per symbol, none can be hot.
-    table = _with_average_gap(feature_table(recent, ["age"], Cuts(["symbol"])))
+    table = with_average_gap(feature_table(recent, ["age"], Cuts(["symbol"])))
     is_usable = (F.col("age") == 1) & all_finite(ROLLING_FEATURES)
     return table.where(is_usable).select(*CANDLE_KEY, "close", *ROLLING_FEATURES)
 
 
-def _with_average_gap(features: DataFrame) -> DataFrame:
+def with_average_gap(features: DataFrame) -> DataFrame:
     """The close relative to its average, which unlike a price means the same for every symbol."""
     return features.withColumn("average_gap", relative_change("close", "average_24"))

@@ -1,78 +1,99 @@
-"""The forest of one short symbol, grown inside its task.
+"""The forest of one symbol, grown inside a task and kept as three plain arrays.
 
 Like MLlib's, the trees split on quantile bins by Gini impurity and try the square root of the
-features at each node. All trees grow together, a level at a time, as flat NumPy arrays.
+features at each node. Several trees grow together, a level at a time.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 from tickloom.models.forest import ForestSettings
 
-# Trees are grown together until their rows add up to this many.
+# Trees are grown together until their rows add up to this many. No draw depends on it.
 _ROWS_IN_MEMORY = 500_000
 
 
-def fit_and_score(
-    train: np.ndarray, ups: np.ndarray, test: np.ndarray, settings: ForestSettings
-) -> np.ndarray:
-    """Learn the 0/1 labels `ups` of the `train` rows; give each `test` row its chance of a 1."""
-    levels = np.arange(1, settings.bins) / settings.bins
-    edges = np.quantile(train, levels, axis=0, method="lower")
-    train, test = (
-        np.column_stack([np.searchsorted(*feature) for feature in zip(edges.T, rows.T)])
-        for rows in (train, test)
-    )
-    random = np.random.default_rng(settings.seed)
-    groups = math.ceil(settings.trees * (len(train) + len(test)) / _ROWS_IN_MEMORY)
-    votes = sum(
-        _votes(train, ups, test, len(trees), settings, random)
-        for trees in np.array_split(np.arange(settings.trees), min(groups, settings.trees))
-    )
-    return votes / settings.trees
+class Trees(NamedTuple):
+    """Complete binary trees, one per row, in which node i has the children 2i + 1 and 2i + 2.
+
+    A row goes right if its value of the node's feature is above the threshold, which is infinite
+    where nothing was split. `up_shares` holds the share of rises in each leaf.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    up_shares: np.ndarray
 
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """For each row of values, the mean over the trees of the share of rises in its leaf."""
+        votes, every = np.zeros(len(rows)), np.arange(len(rows))
+        for features, thresholds, up_shares in zip(*self):
+            node = np.zeros(len(rows), int)
+            for _ in range(len(features).bit_length()):
+                node = 2 * node + 1 + (rows[every, features[node]] > thresholds[node])
+            votes += up_shares[node - len(features)]
+        return votes / len(self.features)
 
-def _votes(
-    train: np.ndarray,
+
+def grow(values: np.ndarray, ups: np.ndarray, settings: ForestSettings) -> Trees:
+    """Learn the 0/1 labels `ups` from rows of `values`, each tree from its own bootstrap draw."""
+    (size, width), inner_nodes = values.shape, 2**settings.max_depth - 1
+    edges = np.quantile(values, np.arange(1, settings.bins) / settings.bins, axis=0, method="lower")
+    binned = np.column_stack([np.searchsorted(*feature) for feature in zip(edges.T, values.T)])
+    edges = np.vstack([edges, np.full(width, np.inf)])
+
+    random = np.random.default_rng(settings.seed)
+    tried = random.random((settings.trees, inner_nodes, width)).argsort()[..., : math.isqrt(width)]
+    groups = min(settings.trees, math.ceil(settings.trees * size / _ROWS_IN_MEMORY))
+    parts = []
+    for some in np.array_split(tried, groups):
+        draws = random.multinomial(size, np.full(size, 1 / size), len(some))
+        parts.append(_grow_together(binned, ups, draws, some, settings))
+    features, last_left_bins, up_shares = map(np.concatenate, zip(*parts))
+    return Trees(features, edges[last_left_bins, features], up_shares)
+
+
+def _grow_together(
+    binned: np.ndarray,
     ups: np.ndarray,
-    test: np.ndarray,
-    trees: int,
+    draws: np.ndarray,
+    tried: np.ndarray,
     settings: ForestSettings,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow trees on bootstrap draws; for each test row, sum the share of ups in its leaves."""
-    size, features = train.shape
-    draws = random.multinomial(size, np.full(size, 1 / size), trees)
-    # One entry per tree and row, with the node that the row has reached. Nodes are numbered across
-    # all trees, so the roots have the numbers of their trees.
+) -> Trees:
+    """One tree per row of `draws`, with bin numbers as thresholds."""
+    trees, inner_nodes, _ = tried.shape
+    features = np.zeros((trees, inner_nodes), int)
+    last_left_bins = np.full((trees, inner_nodes), settings.bins - 1)
+    # One entry per tree and drawn row. `node` numbers the level's occupied nodes across all trees.
     node, row = np.nonzero(draws)
-    test_node, test_row = np.divmod(np.arange(trees * len(test)), len(test))
     weight = draws[node, row].astype(float)
     up_weight = weight * ups[row]
+    tree, place = np.arange(trees), np.zeros(trees, int)
 
     for _ in range(settings.max_depth):
-        nodes = node.max() + 1
-        candidates = random.random((nodes, features)).argsort()[:, : math.isqrt(features)]
+        candidates = tried[tree, place]
         gains = np.hstack(
             [
-                _gini_gains(node, train[row, feature[node]], weight, up_weight, settings)
+                _gini_gains(node, binned[row, feature[node]], weight, up_weight, settings)
                 for feature in candidates.T
             ]
         )
         choice, last_left_bin = np.divmod(gains.argmax(axis=1), settings.bins)
-        feature = candidates[np.arange(nodes), choice]
-
-        # A node without a useful split passes all its rows to a single, left child.
-        splits = gains.max(axis=1) > 0
-        last_left_bin[~splits] = settings.bins
-        left_child = np.arange(nodes) + np.cumsum(splits) - splits
-        node = left_child[node] + (train[row, feature[node]] > last_left_bin[node])
-        goes_right = test[test_row, feature[test_node]] > last_left_bin[test_node]
-        test_node = left_child[test_node] + goes_right
-
-    up_share = np.bincount(node, up_weight) / np.bincount(node, weight)
-    return np.bincount(test_row, up_share[test_node])
+        last_left_bin[gains.max(axis=1) <= 0] = settings.bins - 1
+        feature = candidates[np.arange(len(tree)), choice]
+        features[tree, place], last_left_bins[tree, place] = feature, last_left_bin
+
+        child = 2 * node + (binned[row, feature[node]] > last_left_bin[node])
+        is_occupied = np.bincount(child) > 0
+        parent, side = np.divmod(np.flatnonzero(is_occupied), 2)
+        node = np.cumsum(is_occupied)[child] - 1
+        tree, place = tree[parent], 2 * place[parent] + 1 + side
+
+    up_shares = np.zeros((trees, inner_nodes + 1))
+    up_shares[tree, place - inner_nodes] = np.bincount(node, up_weight) / np.bincount(node, weight)
+    return Trees(features, last_left_bins, up_shares)
 
 
 def _gini_gains(

@@ -46,6 +46,11 @@ def row_count(span: Span = Span.SO_FAR) -> Fold:
     return total(F.lit(1), span)
 
 
+def product(value: ColumnOrName, span: Span = Span.SO_FAR) -> Fold:
+    """The product of the non-null values, null if there is none."""
+    return Fold(as_column(value), span, F.product, lambda a, b: F.coalesce(a * b, a, b))
+
+
 def highest(value: ColumnOrName, span: Span = Span.SO_FAR) -> Fold:
     """The greatest non-null value."""
     return Fold(as_column(value), span, F.max, F.greatest)
