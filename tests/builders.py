@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import CANDLES
+from tickloom.sources.files import STAGING, SUPERSEDED
 from tickloom.sources.tables import local_frame
 
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
@@ -37,7 +38,8 @@ def flat_candles(spark: SparkSession, closes: dict[str, dict[int, float]]) -> Da
 
 def part_files(folder: Path | str) -> list[Path]:
     """The published data files below a folder, in name order."""
-    return sorted(path for path in Path(folder).rglob("part-*") if "_staging" not in path.parts)
+    hidden = {STAGING, SUPERSEDED}
+    return sorted(path for path in Path(folder).rglob("part-*") if hidden.isdisjoint(path.parts))
 
 
 def json_lines(folder: Path | str) -> list[dict]:

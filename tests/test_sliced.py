@@ -1,0 +1,73 @@
+"""The partitioned table: what a write changes, what it leaves alone, and what any reader sees."""
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tests.builders import at, part_files, rows
+from tickloom.session import using_settings
+from tickloom.sources.files import Folder
+from tickloom.sources.sliced import BUCKETS_SETTING, SlicedTable
+from tickloom.sources.tables import local_frame
+
+SCHEMA = "symbol string, time timestamp, value double"
+MONTH = 24 * 30
+STORED = [(symbol, at(MONTH * month), 1.0) for symbol in "abcd" for month in range(3)]
+
+
+@pytest.fixture
+def frame(spark):
+    return lambda *table: local_frame(spark, table, SCHEMA)
+
+
+@pytest.fixture
+def table(spark, tmp_path, frame):
+    sliced = SlicedTable(spark, str(tmp_path), SCHEMA)
+    with using_settings(spark, {BUCKETS_SETTING: "16"}):
+        sliced.replace(frame(*STORED))
+    return sliced
+
+
+@pytest.fixture
+def plain_read(spark, tmp_path):
+    return lambda: rows(spark.read.parquet(str(tmp_path)), "symbol", "time", "value")
+
+
+def test_an_upsert_rewrites_only_the_slices_that_it_touches(tmp_path, table, frame, plain_read):
+    incoming = [("a", at(0), None), ("a", at(1), 2.0), ("a", at(MONTH), 1.0)]
+    files = set(part_files(tmp_path))
+    write = table.upsert(frame(*incoming), ["value"])
+    assert rows(table.changes(write)) == [(*incoming[0], "updated"), (*incoming[1], "inserted")]
+    assert len(files) >= 9 and len(files - set(part_files(tmp_path))) == 2
+    assert plain_read() == rows(table.read()) == incoming + STORED[2:]
+    assert table.changes(table.upsert(frame(*incoming), ["value"])).isEmpty()
+
+
+def test_replacing_a_symbol_or_the_table_leaves_no_old_row(table, frame, plain_read):
+    incoming = frame(("a", at(9 * MONTH), 7.0))
+    table.replace_symbols(incoming.select("symbol"), incoming)
+    assert plain_read() == rows(incoming) + STORED[3:]
+    table.replace(incoming)
+    assert plain_read() == rows(table.read()) == rows(incoming)
+
+
+def test_a_failed_write_changes_nothing(table, frame, plain_read):
+    with pytest.raises(PySparkException):
+        table.replace(table.read().withColumn("value", F.raise_error("lost").cast("double")))
+    assert plain_read() == STORED
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_write_that_stops_among_its_swaps_is_completed(table, frame, monkeypatch, renames):
+    allowed, move_to = iter(range(renames)), Folder.move_to
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(folder, target)
+
+    incoming = [(symbol, time, 2.0) for symbol, time, _ in STORED[:3]]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        table.upsert(frame(*incoming), ["value"])
+    assert rows(table.read()) == incoming + STORED[3:]

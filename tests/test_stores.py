@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import part_files, rows
+from tests.builders import rows
 from tickloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tickloom.sources.stores import AppendLog, KeyedTable, Snapshots
+from tickloom.sources.stores import AppendLog, Snapshots
 from tickloom.sources.tables import local_frame
+from tickloom.streaming.state import StateTable
 
 SCHEMA = "symbol string, n int, value double"
 
@@ -29,13 +30,6 @@ def failing(spark):
     )
 
 
-@pytest.fixture
-def table(spark, tmp_path, frame):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["symbol", "n"])
-    keyed.replace(frame(("a", 1, 1.0), ("a", 2, None), (None, 1, 3.0)))
-    return keyed
-
-
 def test_an_append_is_whole_or_absent_and_a_tag_is_written_once(spark, tmp_path, frame, failing):
     log = AppendLog(spark, str(tmp_path / "log"), SCHEMA)
     assert rows(log.read()) == []
@@ -63,38 +57,42 @@ def test_a_failed_replacement_leaves_the_earlier_snapshot(spark, tmp_path, frame
     assert rows(snapshots.read()) == [("a", 1, 2.0)]
 
 
-def test_an_upsert_writes_only_what_changed(tmp_path, table, frame, failing):
-    incoming = frame(("a", 1, 1.0), ("a", 2, 2.0), (None, 1, 4.0), ("b", 1, 5.0))
-    files = part_files(tmp_path)
-    with pytest.raises(PySparkException):
-        table.upsert(failing, ["value"])
-    version = table.upsert(incoming, ["value"])
-    assert table.changes(version).count() == 3
-    assert set(files) < set(part_files(tmp_path))
-    assert rows(table.read_with_action()) == [
-        (None, 1, 4.0, "updated"),
-        ("a", 1, 1.0, "unchanged"),
-        ("a", 2, 2.0, "updated"),
-        ("b", 1, 5.0, "inserted"),
-    ]
-    assert table.changes(table.upsert(incoming, ["value"])).count() == 0
-    assert rows(table.read_with_action()) == [(*row, "unchanged") for row in rows(incoming)]
-
-
-def test_replacing_a_group_removes_its_other_rows_only(table, frame):
-    incoming = frame(("a", 2, 7.0), ("a", 3, 8.0))
-    table.replace_groups(incoming.select("symbol"), incoming)
-    assert rows(table.read()) == [(None, 1, 3.0), ("a", 2, 7.0), ("a", 3, 8.0)]
-    table.put(frame(("a", 1, 9.0)))
-    assert ("a", 1, 9.0) in rows(table.read())
-
-
-def test_deltas_are_folded_into_a_full_version(table, frame, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_DELTAS", 2)
-    for value in (10.0, 11.0, 12.0):
-        table.put(frame(("a", 1, value)))
-    assert [version.number for version in table.versions.all() if version.is_full] == [1, 4]
-    assert rows(table.read()) == [(None, 1, 3.0), ("a", 1, 12.0), ("a", 2, None)]
+def test_any_reader_finds_only_the_newest_snapshot(spark, tmp_path, frame):
+    snapshots = Snapshots(spark, str(tmp_path), SCHEMA)
+    assert snapshots.replace(frame(("a", 1, 1.0))) == snapshots.replace(frame(("b", 2, 2.0)))
+    for path in (str(tmp_path), snapshots.folder):
+        assert rows(spark.read.parquet(path), "symbol") == [("b",)]
+
+
+def test_a_stop_between_the_two_renames_of_a_swap_loses_nothing(spark, tmp_path, frame):
+    snapshots = Snapshots(spark, str(tmp_path), SCHEMA)
+    Path(snapshots.replace(frame(("a", 1, 1.0)))).rename(tmp_path / "_next")
+    snapshots.replace(snapshots.read().withColumn("value", F.lit(2.0)))
+    assert rows(spark.read.parquet(snapshots.folder)) == [("a", 1, 2.0)]
+
+
+@pytest.mark.parametrize("keys", [["symbol"], []])
+def test_state_keeps_few_folders_however_often_it_is_written(
+    spark, tmp_path, frame, monkeypatch, keys
+):
+    monkeypatch.setattr(StateTable, "FAN_IN", 2)
+    state, expected = StateTable(spark, str(tmp_path), SCHEMA, keys), {}
+    for number in range(1, 12):
+        symbol = (None, "a", "b")[number % 3]
+        written = {symbol: [(symbol, n, float(number)) for n in range(1 + number % 2)]}
+        expected = expected | written if keys else written
+        state.put(frame(*written[symbol]), str(number))
+        assert len(list(tmp_path.rglob("version=*"))) == (number.bit_count() if keys else 1)
+    state.put(frame(("replayed", 0, 0.0)), "11")
+    assert set(rows(state.read())) == {row for group in expected.values() for row in group}
+    assert not any(path for hidden in tmp_path.glob("_*") for path in hidden.iterdir())
+
+
+def test_state_that_an_earlier_run_wrote_is_set_aside_and_not_removed(spark, tmp_path, frame):
+    for tag in ("1", "2"):
+        StateTable(spark, str(tmp_path), SCHEMA).put(frame((tag, 1, 1.0)), tag)
+    (kept,) = (tmp_path / "_superseded").iterdir()
+    assert rows(spark.read.parquet(str(kept))) == [("1", 1, 1.0)]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -1,24 +1,25 @@
 """Building the stored feature table and keeping it up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import time_range
+from tickloom.functions.times import instant, period_number
 from tickloom.jobs.reports import Report, report
-from tickloom.operators.features import feature_table, recompute_tail, table_tail
+from tickloom.operators.features import feature_table, recompute_tail, table_tail, with_look_back
 from tickloom.schemas import CANDLE_KEY, FEATURE_TABLE
 from tickloom.sources.scratch import materialize
-from tickloom.sources.stores import KeyedTable
+from tickloom.sources.sliced import PERIOD, SlicedTable
 
 
-def stored_features(spark: SparkSession, path: str) -> KeyedTable:
+def stored_features(spark: SparkSession, path: str) -> SlicedTable:
     """The feature table at `path`."""
-    return KeyedTable(spark, path, FEATURE_TABLE, CANDLE_KEY, time="time")
+    return SlicedTable(spark, path, FEATURE_TABLE)
 
 
 def build_features(candles: DataFrame, path: str) -> Report:
     """Replace the feature table with that of a whole candle history."""
-    version = stored_features(candles.sparkSession, path).replace(feature_table(candles))
-    return report("build features", folder=version.folder)
+    stored_features(candles.sparkSession, path).replace(feature_table(candles))
+    return report("build features", folder=path)
 
 
 def update_features(arrivals: DataFrame, path: str) -> Report:
@@ -27,11 +28,15 @@ def update_features(arrivals: DataFrame, path: str) -> Report:
     Features are computed for the rows from the earliest arrival on, with a short look-back, so the
     arrivals may also be late or corrected candles. One without a usable close is ignored, and so
     removes no stored row. Applying the arrivals again changes nothing.
+
+    The table is read from the period before the arrivals on. Older periods are read only if a
+    symbol is new, or has traded too little since then.
     """
     table = stored_features(arrivals.sparkSession, path)
-    stored = table.read()
-    since, _ = time_range(arrivals, "time")
-    tail = materialize(table_tail(stored, since))
-    values = [name for name in stored.columns if name not in CANDLE_KEY]
-    version = table.upsert(recompute_tail(tail, arrivals), values, within=tail)
-    return report("update features", folder=version.folder)
+    earliest = F.min("time")
+    micros, period = arrivals.agg(F.unix_micros(earliest), period_number(earliest, PERIOD)).first()
+    since, (older, recent) = instant(micros), table.read_periods((period or 0) - 1)
+    tail = materialize(table_tail(with_look_back(recent, older, arrivals, since), since))
+    values = [name for name in recent.columns if name not in CANDLE_KEY]
+    table.upsert(materialize(recompute_tail(tail, arrivals)), values)
+    return report("update features", folder=path)

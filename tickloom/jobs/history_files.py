@@ -44,15 +44,15 @@ def export_candles(candles: DataFrame, path: str) -> Report:
         return report("export candles", "there are no candles to export")
     in_order = candles.orderBy("time", "symbol")
     records = in_order.select(iso_text("time").alias("time"), "symbol", *CANDLE_VALUES)
-    version = Snapshots(candles.sparkSession, path, _EXPORTED, JSON_LINES).replace(records)
-    return report("export candles", folder=version.folder)
+    folder = Snapshots(candles.sparkSession, path, _EXPORTED, JSON_LINES).replace(records)
+    return report("export candles", folder=folder)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an export as written, each with its `place` among those of its symbol."""
     export = Snapshots(spark, path, _EXPORTED, JSON_LINES)
     location = F.lit(0)
-    if export.versions.latest():
+    if export.exists():
         file_split = (F.col(f"_metadata.{name}") for name in ("file_name", "file_block_start"))
         location = F.struct(*file_split, F.monotonically_increasing_id().alias("row"))
     located = materialize(export.read().withColumn("location", location))

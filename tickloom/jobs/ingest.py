@@ -73,8 +73,8 @@ def compact_ticks(history: DataFrame, table_path: str) -> Report:
     """Replace the table with one row per distinct reading of the history, partitioned by day."""
     # Rebalancing gives each day few files, and still splits a day that is too large for one task.
     readings = ticks.compact(history).hint("rebalance", "day")
-    version = compacted_ticks(history.sparkSession, table_path).replace(readings, ["day"])
-    return report("compact ticks", folder=version.folder)
+    folder = compacted_ticks(history.sparkSession, table_path).replace(readings, ["day"])
+    return report("compact ticks", folder=folder)
 
 
 def _ingest(

@@ -13,7 +13,7 @@ from tickloom.models.samples import candle_samples, newest_features
 from tickloom.models.studies import latest_signals
 from tickloom.operators.backfill import Backfill
 from tickloom.schemas import CANDLE_VALUES
-from tickloom.sources.stores import Snapshots
+from tickloom.sources.stores import AppendLog, Snapshots
 
 SIGNALS = (
     "symbol string, time timestamp, close double, "
@@ -46,26 +46,31 @@ def refresh_signals(
     history, models = candle_history(spark, history_path), SavedModels(spark, f"{output}/models")
     skipped = []
 
-    merge_tag = _digest(_checksum(backfill.runs), _checksum(backfill.responses), backfill.paging)
+    # Rows of one attempt are copies of each other, so the bodies need not be read.
+    attempts = backfill.responses.drop("body")
+    merge_tag = _digest(_checksum(backfill.runs), _checksum(attempts), backfill.paging)
     if history.versions.tagged(merge_tag):
         skipped.append("merge")
     else:
         upsert_history(backfill, history_path, merge_tag)
     candles = history.read()
-    samples = candle_samples(candles)
 
     model_tag = _digest(history.versions.latest(), settings)
+    counts = AppendLog(spark, f"{output}/examples", "symbol string, examples bigint")
     if saved := models.versions.tagged(model_tag):
         skipped.append("training")
         model = DirectionModel.load(spark, saved.folder)
     else:
+        samples = candle_samples(candles)
+        counts.append(samples.groupBy("symbol").agg(F.count("*").alias("examples")), model_tag)
         model = fit_forest(samples, CANDLE_VALUES, settings)
         models.add(model, model_tag)
 
-    counts = _counts_by_symbol(history.changes(history.versions.tagged(merge_tag)), samples)
-    signals = latest_signals(candles, model).join(counts, "symbol", "left").fillna(0, _COUNTS)
-    version = published_signals(spark, output).replace(signals)
-    return report("refresh signals", folder=version.folder, skipped=skipped)
+    merged = _counts_by_action(history.changes(history.versions.tagged(merge_tag)))
+    totals = merged.join(counts.read(model_tag), "symbol", "full")
+    signals = latest_signals(candles, model).join(totals, "symbol", "left").fillna(0, _COUNTS)
+    folder = published_signals(spark, output).replace(signals)
+    return report("refresh signals", folder=folder, skipped=skipped)
 
 
 def serve_signals(candles: DataFrame, registry: ModelRegistry, path: str) -> Report:
@@ -77,15 +82,14 @@ def serve_signals(candles: DataFrame, registry: ModelRegistry, path: str) -> Rep
     if model.is_blank:
         return report("serve signals", "no model has been promoted")
     signals = model.score(newest_features(candles)).withColumn("model_version", F.lit(number))
-    version = served_signals(candles.sparkSession, path).replace(signals)
-    return report("serve signals", folder=version.folder, model_version=number)
+    folder = served_signals(candles.sparkSession, path).replace(signals)
+    return report("serve signals", folder=folder, model_version=number)
 
 
-def _counts_by_symbol(changes: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per symbol, the candles that a merge inserted and updated, and its training examples."""
-    rows = changes.select("symbol", "action").union(samples.select("symbol", F.lit("examples")))
-    counts = (F.count_if(F.col("action") == name).alias(name) for name in _COUNTS)
-    return rows.groupBy("symbol").agg(*counts)
+def _counts_by_action(changes: DataFrame) -> DataFrame:
+    """Per symbol, the candles that a merge inserted and updated."""
+    counts = (F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated"))
+    return changes.groupBy("symbol").agg(*counts)
 
 
 def _checksum(table: DataFrame) -> str:

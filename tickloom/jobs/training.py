@@ -10,7 +10,12 @@ from tickloom.jobs.reports import Report, report
 from tickloom.models import studies
 from tickloom.models.evaluation import brier
 from tickloom.models.forest import DirectionModel, ForestSettings, fit_forest, training_set
-from tickloom.models.samples import ROLLING_FEATURES, candle_samples
+from tickloom.models.samples import (
+    CLOSE_FEATURES,
+    ROLLING_FEATURES,
+    candle_samples,
+    feature_samples,
+)
 from tickloom.models.splits import past_and_future, shuffled_split, time_cutoff
 from tickloom.operators.labels import DIRECTION
 from tickloom.schemas import STUDY_RESULTS
@@ -91,7 +96,7 @@ class ModelRegistry:
         incumbent, serving_version, trained_until = self.serving()
         cutoff = F.greatest(time_cutoff(samples), instant(trained_until))
         past, future = past_and_future(samples, cutoff)
-        with training_set(past, ROLLING_FEATURES, settings.bins) as training:
+        with training_set(past, ROLLING_FEATURES, settings) as training:
             challenger = training.fit(settings)
 
         both = challenger.score(incumbent.score(future).withColumnRenamed("prob_up", "earlier"))
@@ -126,7 +131,7 @@ def direction_study(candles: DataFrame, settings: ForestSettings = ForestSetting
 def run_direction_study(candles: DataFrame, results_path: str) -> Report:
     """Store the `direction_study` of a history. It fails if no test row could be scored."""
     results = Snapshots(candles.sparkSession, results_path, STUDY_RESULTS)
-    version = results.replace(direction_study(candles))
+    folder = results.replace(direction_study(candles))
     scored = results.read().withColumnRenamed("actual_direction", DIRECTION)
     figures = scored.agg(
         F.count("*").alias("examples"),
@@ -134,7 +139,7 @@ def run_direction_study(candles: DataFrame, results_path: str) -> Report:
         brier(F.col("prob_up")).alias("brier"),
     ).first()
     failure = None if figures["scored"] else "too few examples to train and test a model"
-    return report("train", failure, folder=version.folder, **figures.asDict())
+    return report("train", failure, folder=folder, **figures.asDict())
 
 
 def train_feature_model(
@@ -147,6 +152,16 @@ def train_feature_model(
     return model.score(future)
 
 
+def train_feed_model(
+    candles: DataFrame, models_path: str, settings: ForestSettings = ForestSettings()
+) -> Report:
+    """Fit and save a forest on the features of the closes alone, to score the feed's candles."""
+    model = fit_forest(feature_samples(candles, CLOSE_FEATURES), CLOSE_FEATURES, settings)
+    version = SavedModels(candles.sparkSession, models_path).add(model)
+    failure = "no candle has all features and a label" if model.is_blank else None
+    return report("train feed model", failure, folder=version.folder)
+
+
 def store_scores(scored: DataFrame, path: str) -> DataFrame:
     """Replace the stored scores, which hold no labels, and return them as stored."""
     scores = Snapshots(scored.sparkSession, path, SCORES)

@@ -1,7 +1,7 @@
 """Returns, averages and volatility over each symbol's closes.
 
 Candles without a finite close above 0 are skipped entirely. Distances count rows, not hours, and
-a value is null until enough earlier rows exist. Only the label `target_up` looks ahead.
+a value is null until enough earlier rows exist. Only the label's columns look ahead.
 """
 
 import math
@@ -94,9 +94,10 @@ def exponential_average(candles: DataFrame, span: int = LOOKBACK) -> DataFrame:
 def feature_table(
     candles: DataFrame, keep: Sequence[str] = (), cuts: Cuts | None = None
 ) -> DataFrame:
-    """Return, moving average and volatility per candle, with the label and its `label_time`.
+    """Return, moving average and volatility per candle, with the label.
 
-    Columns named in `keep` are carried along.
+    `label_time` and `next_return` tell when and how far the close moved. Columns named in
+    `keep` are carried along.
     """
 
     def with_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -105,6 +106,7 @@ def feature_table(
             {
                 "target_up": (F.lead("close").over(window) > F.col("close")).cast("int"),
                 "label_time": F.lead("time").over(window),
+                "next_return": relative_change(F.lead("close").over(window), "close"),
             }
         )
 
@@ -129,6 +131,15 @@ def table_tail(stored: DataFrame, since: Column) -> DataFrame:
     return after.unionByName(before.withColumn("is_context", F.col("age") > 1).drop("age"))
 
 
+def with_look_back(recent: DataFrame, older: DataFrame, arrivals: DataFrame, since: Column) -> DataFrame:
+    """The `recent` rows of the arriving symbols, and the `older` ones of those that have too few."""
+    symbols = arrivals.select("symbol").distinct()
+    before = recent.where(F.col("time") < since).groupBy("symbol").count()
+    short = symbols.join(before.where(F.col("count") > LOOKBACK), "symbol", "left_anti")
+    own = recent.join(symbols, "symbol", "left_semi")
+    return own if short.isEmpty() else own.unionByName(older.join(short, "symbol", "left_semi"))
+
+
 def recompute_tail(tail: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The feature rows of a `table_tail` with the arrivals, which replace rows of the same time."""
     columns = [*CANDLE_KEY, "close", "volume", "is_context"]

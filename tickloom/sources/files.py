@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 FolderWriter = Callable[[str], object]
 
+# Readers skip folders whose names begin with an underscore.
+STAGING, SUPERSEDED = "_staging", "_superseded"
+
 
 class Folder:
     """A folder that may or may not exist yet."""
@@ -44,15 +47,33 @@ class Folder:
             raise OSError(f"cannot rename {self._path.toString()} to {target._path.toString()}")
 
 
-def publish(spark: SparkSession, target: str, write: FolderWriter) -> None:
-    """Make the folder `target` appear whole or not at all.
+class OwnFolder(Folder):
+    """A folder that this run has just written. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, write: FolderWriter):
+        path = f"{parent}/{STAGING}/{uuid.uuid4().hex}"
+        write(path)
+        super().__init__(spark, path)
+
+    def move_to(self, target: Folder) -> None:
+        super().move_to(target)
+        self._path = target._path
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._fs.delete(self._path, True)
+
+
+def publish(spark: SparkSession, target: str, write: FolderWriter) -> OwnFolder | None:
+    """Make the folder `target` appear whole or not at all, and return it if it is new.
 
-    `write` creates a folder under `_staging`, which readers ignore, and that folder is renamed. If
-    an earlier attempt has already published the target, that one stays. The write runs even so,
-    because a replayed micro-batch must be consumed for its state to advance.
+    `write` creates a folder under `_staging`, and that folder is renamed. If an earlier attempt
+    has already published the target, that one stays. The write runs even so, because a replayed
+    micro-batch must be consumed for its state to advance.
     """
-    staging = f"{posixpath.dirname(target)}/_staging/{uuid.uuid4().hex}"
-    write(staging)
-    destination = Folder(spark, target)
-    if not destination.exists():
-        Folder(spark, staging).move_to(destination)
+    written, destination = OwnFolder(spark, posixpath.dirname(target), write), Folder(spark, target)
+    if destination.exists():
+        written.remove()
+        return None
+    written.move_to(destination)
+    return written

@@ -1,0 +1,161 @@
+"""A table of one row per symbol and time, partitioned so that a change rewrites little of it."""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.functions.columns import all_of
+from tickloom.functions.times import DAY, period_number
+from tickloom.sources.files import SUPERSEDED, Folder
+from tickloom.sources.formats import PARQUET
+from tickloom.sources.stores import Version, Versions
+from tickloom.sources.tables import local_frame
+
+# Symbol buckets of a table that is written whole. A table keeps the number that it was given.
+BUCKETS_SETTING = "spark.tickloom.table.buckets"
+DEFAULT_BUCKETS = 2
+PERIOD = 30 * DAY
+
+_KEY = ["symbol", "time"]
+_SLICE_NAME = re.compile(r"slice=(-?\d+)_(\d+)of(\d+)")
+_BOOKKEEPING = "last_write int, last_action string"
+
+
+class Slice(NamedTuple):
+    """The rows of one numbered period whose symbols hash into one of so many buckets."""
+
+    period: int
+    bucket: int
+    buckets: int
+
+    def __str__(self) -> str:
+        return f"slice={self.period}_{self.bucket}of{self.buckets}"
+
+
+class SlicedTable:
+    """Plain Parquet under `path`, with one partition folder per `Slice`.
+
+    A write puts the new content of the slices that it touches into one of the `versions`, which is
+    atomic, and then swaps them in. If it stops among the swaps, the next use of the table ends
+    them. Replaced slices are kept under `_superseded`. It takes one user at a time while writing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.versions = Versions(spark, f"{path}/_writes")
+        self._spark, self._path, self._schema = spark, path, schema
+        self._columns = StructType.fromDDL(schema).names
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._stored(self._slices()).select(*self._columns)
+
+    def read_with_action(self, write: Version | None = None) -> DataFrame:
+        """The current rows and the `action` of a write, by default the last, on each of them.
+
+        It is inserted, updated or, also for a row that a later write has changed, unchanged.
+        """
+        rows, write = self._stored(self._slices()), write or self.versions.latest()
+        is_own = F.col("last_write") == (write.number if write else 0)
+        action = F.when(is_own, F.col("last_action")).otherwise("unchanged")
+        return rows.select(*self._columns, action.alias("action"))
+
+    def read_periods(self, first: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the periods before the numbered one, and those from it on."""
+        slices = self._slices()
+        parts = [s for s in slices if s.period < first], [s for s in slices if s.period >= first]
+        earlier, later = (self._stored(part).select(*self._columns) for part in parts)
+        return earlier, later
+
+    def changes(self, write: Version) -> DataFrame:
+        """The current rows that a write inserted or updated, with their `action`."""
+        return self.read_with_action(write).where(F.col("action") != "unchanged")
+
+    def replace(self, rows: DataFrame) -> Version:
+        """Make `rows` the whole table."""
+        return self._write(self._stamped(rows, "unchanged"), self._slices(), self._buckets([]))
+
+    def upsert(self, rows: DataFrame, compare: Sequence[str], tag: str | None = None) -> Version:
+        """Store those of `rows` that are new or differ from the table in a `compare` column.
+
+        Only the slices in which `rows` fall are read and written; `rows` is evaluated twice.
+        """
+        slices = self._slices()
+        buckets = self._buckets(slices)
+        places = rows.select(period_number("time", PERIOD), _bucket(buckets), F.lit(buckets))
+        touched = sorted({Slice(*place) for place in places.distinct().collect()} & set(slices))
+
+        old, new = F.col("old"), F.col("new")
+        stored = self._stored(touched).select(*_KEY, F.struct("*").alias("old"))
+        arriving = self._stamped(rows, "inserted").select(*_KEY, F.struct("*").alias("new"))
+        same = all_of(old[name].eqNullSafe(new[name]) for name in compare)
+        updated = new.withField("last_action", F.lit("updated"))
+        winner = F.when(old.isNull(), new).when(new.isNull() | same, old).otherwise(updated)
+        merged = stored.join(arriving, _KEY, "full").select(winner.alias("row")).select("row.*")
+        return self._write(merged, touched, buckets, tag)
+
+    def replace_symbols(self, symbols: DataFrame, rows: DataFrame) -> Version:
+        """Make `rows` the whole history of each `symbol` listed. Other buckets are left alone."""
+        slices = self._slices()
+        buckets = self._buckets(slices)
+        hit = {bucket for (bucket,) in symbols.select(_bucket(buckets)).distinct().collect()}
+        touched = [one for one in slices if one.bucket in hit]
+        others = self._stored(touched).join(symbols, "symbol", "left_anti")
+        return self._write(others.unionByName(self._stamped(rows, "updated")), touched, buckets)
+
+    def _buckets(self, slices: list[Slice]) -> int:
+        if slices:
+            return slices[0].buckets
+        return int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _stamped(self, rows: DataFrame, action: str) -> DataFrame:
+        stamps = {"last_write": F.lit(self.versions.next_number()), "last_action": F.lit(action)}
+        return rows.select(*self._columns).withColumns(stamps)
+
+    def _stored(self, slices: list[Slice]) -> DataFrame:
+        schema = f"{self._schema}, {_BOOKKEEPING}"
+        if not slices:
+            return local_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{one}" for one in slices))
+
+    def _write(
+        self, rows: DataFrame, replaced: list[Slice], buckets: int, tag: str | None = None
+    ) -> Version:
+        name = F.format_string(f"%d_%dof{buckets}", period_number("time", PERIOD), _bucket(buckets))
+        # Rebalancing gives a slice few files, and still splits one that is too large for a task.
+        sliced = rows.withColumn("slice", name).hint("rebalance", "slice")
+
+        def write(folder: str) -> None:
+            PARQUET.write(sliced, folder, partition_by=["slice"])
+            for emptied in set(replaced) - set(self._slices_in(folder)):
+                Folder(self._spark, f"{folder}/emptied/{emptied}").create()
+
+        version = self.versions.add(write, tag)
+        self._swap_in(version)
+        return version
+
+    def _slices(self) -> list[Slice]:
+        if latest := self.versions.latest():
+            self._swap_in(latest)
+        return self._slices_in(self._path)
+
+    def _slices_in(self, folder: str) -> list[Slice]:
+        matches = map(_SLICE_NAME.fullmatch, Folder(self._spark, folder).names())
+        return [Slice(*map(int, match.groups())) for match in matches if match]
+
+    def _swap_in(self, write: Version) -> None:
+        """Put in place whatever a write still holds. Doing so again changes nothing."""
+        kept = f"{self._path}/{SUPERSEDED}/{write.number:010d}"
+        for source, target in ((write.folder, self._path), (f"{write.folder}/emptied", f"{kept}/_")):
+            for one in self._slices_in(source):
+                current = Folder(self._spark, f"{self._path}/{one}")
+                if current.exists():
+                    current.move_to(Folder(self._spark, f"{kept}/{one}"))
+                Folder(self._spark, f"{source}/{one}").move_to(Folder(self._spark, f"{target}/{one}"))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets))

@@ -1,9 +1,8 @@
-"""Tables that are appended to, replaced or merged into without ever changing a written file.
+"""Tables that are appended to or replaced without ever changing a written file.
 
-Every write adds one folder by an atomic rename, so a job that stops halfway leaves the table as
-it was and readers never see partial output. A write may carry a `tag` that names its input, such
-as a micro-batch; writing the same tag again adds nothing. Superseded folders stay until their
-owner expires them. `Snapshots` and `KeyedTable` expect one writer at a time.
+Every write becomes visible by an atomic rename, so a job that stops halfway leaves the table as it
+was and readers never see partial output. A write may carry a `tag` that names its input, such as a
+micro-batch; writing the same tag again adds nothing. All but `AppendLog` take one writer at a time.
 """
 
 import re
@@ -13,17 +12,14 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import all_of, join_null_safe
-from tickloom.functions.times import DAY, period_number, time_range
-from tickloom.sources.files import Folder, FolderWriter, publish
+from tickloom.sources.files import SUPERSEDED, Folder, FolderWriter, OwnFolder, publish
 from tickloom.sources.formats import PARQUET, Format
 from tickloom.sources.tables import local_frame
 
 _TAG = r"[A-Za-z0-9_-]+"
-_VERSION_NAME = re.compile(rf"version=(\d+)\.(full|delta)(?:\.({_TAG}))?")
+_VERSION_NAME = re.compile(rf"version=(\d+)(?:\.({_TAG}))?")
 
 
 class AppendLog:
@@ -34,7 +30,7 @@ class AppendLog:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> str:
         """Add all of `rows` or, on failure, none of them. Returns the tag of the batch."""
-        tag = tag or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        tag = tag or _unique_tag()
         rows = rows.select(*StructType.fromDDL(self._schema).names)
         target = f"{self._path}/batch={_checked(tag)}"
         publish(self._spark, target, lambda folder: self._format.write(rows, folder))
@@ -48,11 +44,55 @@ class AppendLog:
         return self._format.read(self._spark, path, self._schema)
 
 
+class Snapshots:
+    """A table that every write replaces as a whole.
+
+    The rows always lie in `folder`, which is `<path>/snapshot=current`, so any reader finds them
+    there, and Spark also under `path` itself. Earlier ones are kept under `_superseded`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: Format = PARQUET):
+        self.folder = f"{path}/snapshot=current"
+        self._spark, self._path, self._schema, self._format = spark, path, schema, file_format
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Make `rows` the table and return `folder`. The earlier rows stay until these are whole."""
+        rows = rows.select(*StructType.fromDDL(self._schema).names)
+        written = OwnFolder(
+            self._spark, self._path, lambda folder: self._format.write(rows, folder, partition_by)
+        )
+        self._swap_in_next()
+        written.move_to(Folder(self._spark, f"{self._path}/_next"))
+        self._swap_in_next()
+        return self.folder
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._newest() is not None
+
+    def read(self) -> DataFrame:
+        """The rows of the newest complete write."""
+        if newest := self._newest():
+            return self._format.read(self._spark, newest, self._schema)
+        return local_frame(self._spark, [], self._schema)
+
+    def _newest(self) -> str | None:
+        folders = (f"{self._path}/_next", self.folder)
+        return next((path for path in folders if Folder(self._spark, path).exists()), None)
+
+    def _swap_in_next(self) -> None:
+        """A swap takes two renames. After a stop between them, `_next` still holds the table."""
+        waiting, current = Folder(self._spark, f"{self._path}/_next"), Folder(self._spark, self.folder)
+        if waiting.exists():
+            if current.exists():
+                current.move_to(Folder(self._spark, f"{self._path}/{SUPERSEDED}/{_unique_tag()}"))
+            waiting.move_to(current)
+
+
 class Version(NamedTuple):
-    """One published folder. A full version stands alone; a delta amends the ones before it."""
+    """One published folder."""
 
     number: int
-    is_full: bool
     tag: str | None
     folder: str
 
@@ -62,15 +102,12 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
+        self._own: dict[int, OwnFolder] = {}
 
     def all(self) -> list[Version]:
-        """The published versions, oldest first."""
+        """The published versions that have not been retired, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, Folder(self._spark, self._path).names())
-        return [
-            Version(int(match[1]), match[2] == "full", match[3], f"{self._path}/{match[0]}")
-            for match in matches
-            if match
-        ]
+        return [Version(int(m[1]), m[2], f"{self._path}/{m[0]}") for m in matches if m]
 
     def latest(self) -> Version | None:
         """The newest version, if there is any."""
@@ -85,160 +122,27 @@ class Versions:
         latest = self.latest()
         return latest.number + 1 if latest else 1
 
-    def add(self, write: FolderWriter, tag: str | None = None, is_full: bool = True) -> Version:
+    def add(self, write: FolderWriter, tag: str | None = None) -> Version:
         """Publish the next version, or keep the one that already has this tag."""
         version = self.tagged(tag) if tag else None
         if version is None:
-            number = self.next_number()
-            name = f"version={number:010d}.{'full' if is_full else 'delta'}"
-            suffix = f".{_checked(tag)}" if tag else ""
-            version = Version(number, is_full, tag, f"{self._path}/{name}{suffix}")
-        publish(self._spark, version.folder, write)
+            number, suffix = self.next_number(), f".{_checked(tag)}" if tag else ""
+            version = Version(number, tag, f"{self._path}/version={number:010d}{suffix}")
+        if folder := publish(self._spark, version.folder, write):
+            self._own[version.number] = folder
         return version
 
-
-class Snapshots:
-    """A table that every write replaces as a whole."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: Format = PARQUET):
-        self.versions = Versions(spark, path)
-        self._spark, self._schema, self._format = spark, schema, file_format
-
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None
-    ) -> Version:
-        """Make `rows` the table. The earlier rows stay readable until the new ones are complete."""
-        rows = rows.select(*StructType.fromDDL(self._schema).names)
-        return self.versions.add(lambda folder: self._format.write(rows, folder, partition_by), tag)
-
-    def read(self) -> DataFrame:
-        """The rows of the newest complete write."""
-        latest = self.versions.latest()
-        if latest is None:
-            return local_frame(self._spark, [], self._schema)
-        return self._format.read(self._spark, latest.folder, self._schema)
+    def retire(self, version: Version) -> None:
+        """Remove a version that this object wrote. An earlier run's is kept under `_superseded`."""
+        if version.number in self._own:
+            self._own.pop(version.number).remove()
+        else:
+            kept = f"{self._path}/{SUPERSEDED}/{version.number:010d}"
+            Folder(self._spark, version.folder).move_to(Folder(self._spark, kept))
 
 
-class KeyedTable:
-    """A Parquet table with one row per key, where a change costs only the rows that it touches.
-
-    Changes are stored as deltas with an `action` of inserted, updated or deleted. A read takes
-    the last full version without the changed keys, plus the newest change of each key. Deltas are
-    folded into a new full version once there are `MAX_DELTAS` of them.
-
-    If a non-null key is named as the `time`, only the changed period is joined with the deltas.
-    Each file of a full version is then sorted by week, which takes no shuffle and lets Parquet's
-    statistics skip the other periods.
-    """
-
-    MAX_DELTAS = 16
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        time: str | None = None,
-    ):
-        self.versions = Versions(spark, path)
-        self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._columns, self._time = StructType.fromDDL(schema).names, time
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_with_action().drop("action")
-
-    def read_with_action(self) -> DataFrame:
-        """The current rows and the last write's `action` on each: inserted, updated, unchanged."""
-        base, deltas = self._live_versions()
-        unchanged = F.lit("unchanged")
-        if base is None:
-            return local_frame(self._spark, [], f"{self._schema}, action string")
-        rows = PARQUET.read(self._spark, base.folder, self._schema).withColumn("action", unchanged)
-        if not deltas:
-            return rows
-
-        reader = self._spark.read.schema(f"{self._schema}, action string, version string")
-        changes = reader.option("basePath", self._path).parquet(*(d.folder for d in deltas))
-        in_last_write = F.col("version") == deltas[-1].folder.rpartition("version=")[2]
-        values = [name for name in changes.columns if name not in self._keys]
-        newest = changes
-        if len(deltas) > 1:
-            newest = (
-                changes.groupBy(*self._keys)
-                .agg(F.max_by(F.struct(*values), "version").alias("newest"))
-                .select(*self._keys, "newest.*")
-            )
-        changed = newest.where(F.col("action") != "deleted").select(
-            *self._columns, F.when(in_last_write, F.col("action")).otherwise(unchanged)
-        )
-        return self._without_keys_of(rows, changes).union(changed)
-
-    def changes(self, delta: Version) -> DataFrame:
-        """The rows of one delta, with their `action`."""
-        return PARQUET.read(self._spark, delta.folder, f"{self._schema}, action string")
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
-        """Make `rows` the whole table."""
-        rows = rows.select(*self._columns)
-        if self._time:
-            rows = rows.sortWithinPartitions(period_number(self._time, 7 * DAY))
-        return self.versions.add(lambda folder: PARQUET.write(rows, folder), tag)
-
-    def put(self, rows: DataFrame, tag: str | None = None) -> Version:
-        """Store `rows` over any with the same keys, without looking at the table."""
-        if self.versions.latest() is None:
-            return self.replace(rows, tag)
-        return self._add_delta(rows.withColumn("action", F.lit("updated")), tag)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        compare: Sequence[str],
-        tag: str | None = None,
-        within: DataFrame | None = None,
-    ) -> Version:
-        """Store those of `rows` that are new or differ from the table in a `compare` column.
-
-        To spare a join with the whole table, pass as `within` a part of it that has every stored
-        key of `rows`.
-        """
-        stored = self.read() if within is None else within
-        stored = stored.select(*self._keys, F.struct(*compare).alias("_stored"))
-        same = all_of(F.col(name).eqNullSafe(F.col("_stored")[name]) for name in compare)
-        action = F.when(F.col("_stored").isNull(), "inserted").when(~same, "updated")
-        changes = join_null_safe(rows, stored, self._keys, "left").withColumn("action", action)
-        return self._add_delta(changes.where(F.col("action").isNotNull()), tag)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, tag: str | None = None) -> Version:
-        """Make `rows` the whole content of the `groups`, which are named by some of the keys."""
-        touched = join_null_safe(self.read(), groups, groups.columns, "left_semi")
-        removed = join_null_safe(touched.select(*self._keys), rows, self._keys, "left_anti")
-        changes = rows.withColumn("action", F.lit("updated")).unionByName(
-            removed.withColumn("action", F.lit("deleted")), allowMissingColumns=True
-        )
-        return self._add_delta(changes, tag)
-
-    def _without_keys_of(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        if not self._time:
-            return join_null_safe(rows, changes, self._keys, "left_anti")
-        in_period = F.col(self._time).between(*time_range(changes, self._time))
-        unchanged = join_null_safe(rows.where(in_period), changes, self._keys, "left_anti")
-        return rows.where(~in_period.eqNullSafe(True)).union(unchanged)
-
-    def _add_delta(self, changes: DataFrame, tag: str | None) -> Version:
-        base, deltas = self._live_versions()
-        if base is None or len(deltas) >= self.MAX_DELTAS:
-            self.replace(self.read())
-        changes = changes.select(*self._columns, "action")
-        return self.versions.add(lambda folder: PARQUET.write(changes, folder), tag, is_full=False)
-
-    def _live_versions(self) -> tuple[Version | None, list[Version]]:
-        """The last full version and the deltas after it."""
-        versions = self.versions.all()
-        base = next((version for version in reversed(versions) if version.is_full), None)
-        return base, [version for version in versions if base and version.number > base.number]
+def _unique_tag() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 
 def _checked(tag: str) -> str:
