@@ -4,10 +4,12 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import rows
-from tickloom.operators.admission import RateLimit, rate_limit
+from tickloom.operators.admission import RateLimit, allowed_requests, rate_limit
 from tickloom.schemas import API_REQUESTS
+from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
 
 
@@ -39,6 +41,18 @@ def test_users_who_never_pause_are_decided_exactly(spark, hot_keys, limit):
     assert rows(decided) == decide_in_a_loop(requests, limit)
 
 
+def test_a_hot_user_is_split_at_pauses_under_a_limit_of_very_many_states(spark, hot_keys):
+    random, limit, seconds = Random(4), RateLimit(100, 60), [0]
+    for _ in range(3000):
+        seconds.append(seconds[-1] + random.choices([0, 1, 59, 60], [200, 100, 1, 2])[0])
+    requests = [(i, "hot", second) for i, second in enumerate(seconds)]
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        allowed = allowed_requests(local_frame(spark, requests, API_REQUESTS), limit)
+        task_of = dict(allowed.select("request_id", F.spark_partition_id()).collect())
+    assert sorted(task_of) == [i for i, *_, passes in decide_in_a_loop(requests, limit) if passes]
+    assert len(task_of) < len(requests) and len(set(task_of.values())) > 4
+
+
 def test_a_limit_must_allow_something():
     with pytest.raises(ValueError):
         RateLimit(max_requests=0)

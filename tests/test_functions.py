@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tickloom.functions.columns import explode_range
-from tickloom.functions.documents import is_json, number_rows
+from tickloom.functions.documents import is_json, number_rows, with_object
 from tickloom.functions.numbers import floor_div, parse_number
 from tickloom.functions.times import iso_text, parse_instant, utc_date
 from tickloom.sources.tables import local_frame
@@ -73,9 +73,15 @@ def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
 def test_json_is_one_value_of_any_kind(spark):
     valid = ["{}", " [1] \r", "null", "0", '"x"', '{"closed": 1, "error": "x"}', '{"a": NaN}']
     invalid = [None, "", " ", "<html>", "{'a': 1}", '{"a": 1', "{}{}", "{}}", "1 2", "01", "[1,]"]
+    invalid += ['1,"x":2', '[[1,2]],"a":[1]', '{},"closed":true}', "[1],[2]"]
     assert apply(spark, is_json, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 
+def test_an_object_with_more_keys_after_it_is_no_object(spark):
+    texts = local_frame(spark, [('{"b": {}, "a": 1}',), ('{"a": 1} ,"b": {}',)], "text string")
+    assert rows(with_object(texts, "text", "a int", "parsed"), "parsed.a") == [(None,), (1,)]
+
+
 def test_a_bad_cell_or_element_does_not_spoil_its_array(spark):
     texts = ["[[1, 2.5], null]", '[[1, "2.5"], {"a": 1}, [true, "x"], "[1]"]', "[[1e999]]"]
     texts.append('[{"a": 1, "a": 2}, [3]]')

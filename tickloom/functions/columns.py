@@ -27,6 +27,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the frames, matched by column name; a column that one lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null is a key like any other. The left side's keys are kept."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -2,7 +2,9 @@
 
 Spark's parser stops after the first value, so two records glued together would pass as one.
 Text is therefore parsed inside an envelope whose closing marker is only reached if nothing follows
-the value. As in Python's `json`, a bare NaN is tolerated and the last of two equal keys wins.
+the value. Text such as `1,"x":2` could still pass for further keys of that envelope, so if it might,
+it must also fit inside an array, as only a single value does both. As in Python's `json`, a bare
+NaN is tolerated and the last of two equal keys wins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ _SPACE = r"[ \t\r\n]*+"
 
 def is_json(text: ColumnOrName) -> Column:
     """True if the text is one JSON value of any kind; false otherwise, also for null."""
-    return F.from_json(_envelope(text), "closed boolean", _OPTIONS)["closed"].isNotNull()
+    return _closes_envelope(text) & (~as_column(text).contains('"') | _fits_in_array(text))
 
 
 def opens_array(text: ColumnOrName) -> Column:
@@ -38,9 +40,11 @@ def with_object(frame: DataFrame, text: ColumnOrName, fields: str, name: str) ->
     """
     schema = f"value struct<{fields}>, closed boolean, error string"
     parsed = F.col(name)
+    is_alone = ~as_column(text).rlike(rf"\}}{_SPACE},") | _fits_in_array(text)
+    is_object = parsed["closed"] & parsed["error"].isNull() & is_alone
     return evaluate_once(
         frame, **{name: F.from_json(_envelope(text), schema, _OPTIONS)}
-    ).withColumn(name, F.when(parsed["closed"] & parsed["error"].isNull(), parsed["value"]))
+    ).withColumn(name, F.when(is_object, parsed["value"]))
 
 
 def string_value(value: Column) -> Column:
@@ -68,5 +72,13 @@ def number_rows(text: ColumnOrName) -> Column:
     return F.coalesce(bare, F.transform(texts, lambda cells: F.transform(cells, parse_decimal)))
 
 
+def _closes_envelope(text: ColumnOrName) -> Column:
+    return F.from_json(_envelope(text), "closed boolean", _OPTIONS)["closed"].isNotNull()
+
+
+def _fits_in_array(text: ColumnOrName) -> Column:
+    return _closes_envelope(F.concat(F.lit("["), text, F.lit("]")))
+
+
 def _envelope(text: ColumnOrName) -> Column:
     return F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.plans.cuts import Cuts, find_cuts
@@ -44,6 +44,10 @@ class RateLimit:
         """Let `distance` seconds pass."""
         return tuple(max(wait - distance, 0) for wait in state)
 
+    def memory(self, amount: Column) -> Column:
+        """A window after any second, all slots are free."""
+        return F.lit(self.window_seconds)
+
 
 def allowed_requests(
     requests: DataFrame, limit: RateLimit = RateLimit(), cuts: Cuts | None = None

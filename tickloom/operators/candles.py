@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import any_of, explode_range
@@ -108,6 +108,9 @@ class _PageCover:
     def advance(self, state: State, distance: int) -> State:
         return (max(state[0] - distance, 0),)
 
+    def memory(self, amount: Column) -> Column:
+        return amount + self.size
+
 
 def plan_gap_repair(candles: DataFrame, page_candles: int = Paging.page_candles) -> DataFrame:
     """The fewest requests that cover each symbol's missing hours, numbered from the newest.
@@ -168,7 +171,8 @@ def fill_gaps(candles: DataFrame, granularity: int = HOUR) -> DataFrame:
         all_finite(CANDLE_VALUES) & (F.col("time") == floor_time("time", granularity))
     )
     period = period_number("time", granularity)
-    spans = Series(sound, ["symbol"], ["time"]).neighbours(
+    cuts = find_cuts(candles, ["symbol"], ["time"])
+    spans = Series(sound, ["symbol"], ["time"], cuts).neighbours(
         lambda rows, window: rows.withColumn("periods", F.lead(period).over(window) - period),
         after=1,
     )

@@ -167,7 +167,7 @@ def _jump_events(stamps: DataFrame, gaps: DataFrame) -> DataFrame:
         return F.struct(F.col(time).alias("ts"), F.lit(sign).alias("new_jumps"), losses)
 
     return (
-        stamps.join(sides.hint("shuffle_hash"), [*MESSAGE_KEY])
+        stamps.join(sides.hint("merge"), [*MESSAGE_KEY])
         .groupBy("symbol", "first_missing", "missing")
         .agg(F.min_by(ts, seq).alias("opens"), F.max_by(ts, seq).alias("closes"))
         .where(F.col("opens") < F.col("closes"))

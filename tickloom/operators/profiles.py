@@ -24,7 +24,7 @@ def profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     values = null_non_finite(frame.select(*by, *columns), columns)
     keys = [*by, "column_name"]
     stacked = values.unpivot(list(by), list(columns), "column_name", "value")
-    quartiles = exact_quantiles(stacked, keys, "value", QUARTILES)
+    quartiles = exact_quantiles(stacked, keys, "value", QUARTILES, frame.count() * len(columns))
     return _summarise(values, columns, by).join(quartiles, keys, "left").select(*keys, *_STATISTICS)
 
 

@@ -1,8 +1,11 @@
 """Cleaning, resampling and auditing the history of polled prices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import union_all
 from tickloom.functions.numbers import is_finite, is_price, null_non_finite, relative_change
 from tickloom.functions.times import (
     DAY,
@@ -30,27 +33,29 @@ def priced(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_price("price"))
 
 
-def compact(ticks: DataFrame) -> DataFrame:
+def compact(ticks: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per exchange reading, the first fetched, with its number of `copies` and `day`.
 
-    Ties go to the lowest price and then the lowest quotes, a missing quote coming last.
+    Ties go to the lowest price and then the lowest quotes, a missing value coming last. Columns
+    named in `also` are kept, and break the remaining ties.
     """
-    preference = [F.col("fetched_at"), F.col("price")]
-    for name in QUOTE_COLUMNS:
+    preference = []
+    for name in ("fetched_at", "price", *QUOTE_COLUMNS, *also):
         preference += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
     return (
         null_non_finite(priced(ticks), QUOTE_COLUMNS)
         .groupBy("symbol", "timestamp")
         .agg(F.min(F.struct(*preference)).alias("kept"), F.count("*").alias("copies"))
         .select("symbol", "timestamp", "kept.*", "copies")
-        .select(*TICK_COLUMNS, "copies", utc_date("timestamp").alias("day"))
+        .select(*TICK_COLUMNS, *also, "copies", utc_date("timestamp").alias("day"))
     )
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Each symbol's newest reading by exchange time, and its tick count. Also takes a stream."""
+def latest_prices(ticks: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each symbol's newest reading by exchange time, and its tick count, on top of `earlier` ones."""
+    counted = union_all([priced(ticks).withColumn("ticks", F.lit(1)), *earlier])
     newest = F.max(F.struct("timestamp", "fetched_at", "price")).alias("newest")
-    per_symbol = priced(ticks).groupBy("symbol").agg(newest, F.count("*").alias("ticks"))
+    per_symbol = counted.groupBy("symbol").agg(newest, F.sum("ticks").alias("ticks"))
     return per_symbol.select("symbol", "newest.*", "ticks")
 
 
@@ -185,7 +190,11 @@ def rolling_features(ticks: DataFrame) -> DataFrame:
     stepped = Series(readings, ["symbol"], ["timestamp"], cuts).neighbours(
         lambda rows, window: rows.withColumn("previous", F.lag("price").over(window)), before=1
     )
-    step = relative_change("price", "previous")
+    # Sums of squares lose a small variance beside a large mean, so the returns are centred first.
+    # The smallest one nearby serves for that, as no spike can pull it away.
+    change = relative_change("price", "previous")
+    shared = {"centre": lowest(F.when(change.isNotNull(), F.array(F.abs(change), change)))}
+    step = change - F.col("centre")[1]
     folds = {
         "readings_24h": row_count(),
         "price_sum": total("price"),
@@ -197,7 +206,7 @@ def rolling_features(ticks: DataFrame) -> DataFrame:
     readings_24h, step_sum = F.col("readings_24h"), F.col("step_sum")
     steps = readings_24h - F.isnull("oldest.previous").cast("int")
     squared_deviations = F.greatest(F.col("step_squares") - step_sum * step_sum / steps, F.lit(0))
-    return trailing(stepped, ["symbol"], ["timestamp"], DAY, folds, stored=ticks).select(
+    return trailing(stepped, ["symbol"], ["timestamp"], DAY, folds, ticks, shared).select(
         "symbol",
         "timestamp",
         "price",
@@ -215,7 +224,7 @@ def with_last_candle(ticks: DataFrame, candles: DataFrame, granularity: int = HO
         "symbol", add_seconds("time", granularity).alias("closed_at"), "close"
     )
     rows = priced(ticks).select(*tick_columns)
-    return join_as_of(rows, closes, ["symbol"], "timestamp", "closed_at").select(
+    return join_as_of(rows, closes, ["symbol"], "timestamp", "closed_at", stored=ticks).select(
         *tick_columns,
         add_seconds("quote.closed_at", -granularity).alias("candle_time"),
         F.col("quote.close").alias("candle_close"),

@@ -68,13 +68,15 @@ class Cuts:
         return join_null_safe(rows, F.broadcast(per_block), [*self.keys, BLOCK], how)
 
 
-def find_cuts(table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
+def find_cuts(
+    table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rows: int | None = None
+) -> Cuts:
     """Cuts along the `order` columns for the keys that have too many rows for one task.
 
-    This counts the table, which Parquet answers from its footers. Unless the table is small, it
-    then reads the key and order columns once.
+    This counts the table, which Parquet answers from its footers; for a derived frame, pass its
+    `rows`. Unless the table is small, it then reads the key and order columns once.
     """
-    spark, rows = table.sparkSession, table.count()
+    spark, rows = table.sparkSession, table.count() if rows is None else rows
     task_rows = _task_rows(spark, rows)
     if rows > task_rows:
         block_rows = max(task_rows / _BLOCKS_PER_TASK, 2 * rows / MAX_CUTS, 1)

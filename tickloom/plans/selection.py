@@ -15,12 +15,17 @@ _BUCKET_BITS = 14
 
 
 def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    rows: int | None = None,
 ) -> DataFrame:
     """Per key with a non-null value, one column for each named level `p`.
 
     A quantile is interpolated linearly at position `p * (n - 1)` of the `n` sorted values. A hot
     key is first counted in blocks, and only the few blocks that hold such a position are sorted.
+    `rows` spares a derived frame from being counted.
     """
 
     def holds_neighbours(level: float) -> list[Column]:
@@ -35,7 +40,7 @@ def exact_quantiles(
 
     is_wanted = any_of(holds for level in levels.values() for holds in holds_neighbours(level))
     values = frame.select(*keys, value)
-    cuts = find_cuts(values, keys, [value])
+    cuts = find_cuts(values, keys, [value], rows)
     values = values.where(F.col(value).isNotNull())
     if cuts.has_hot_keys:
         values = cuts.with_blocks(values, [value])

@@ -23,11 +23,14 @@ def trailing(
     seconds: int,
     folds: dict[str, Fold],
     stored: DataFrame | None = None,
+    shared: dict[str, Fold] | None = None,
 ) -> DataFrame:
     """Add each fold over the row itself and the earlier rows less than `seconds` before it.
 
     The first `order` column is the time; further ones break its ties. `stored` names a table with
     the same key and order columns, to be probed for hot keys in place of a costly `frame`.
+    The `shared` folds are taken first, over a superset of the window's rows that is the same for
+    all of them, and the other folds may use them by name.
     """
     time, *tie_breaks = order
     is_own = F.col("_is_own")
@@ -47,6 +50,9 @@ def trailing(
     periods, event_order = [*keys, "_period"], ["_time", "_is_own", *tie_breaks]
     cuts = find_cuts(events(frame if stored is None else stored), periods, event_order)
     series = Series(events(frame), periods, event_order, cuts)
+    if shared:
+        whole = {name: fold._replace(span=Span.ALL) for name, fold in shared.items()}
+        series = Series(series.running(**whole), periods, event_order, cuts)
     results = (
         fold.combine(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name)
         for name, fold in folds.items()
