@@ -1,6 +1,7 @@
 """Planning, fetching and merging candle pages. The exchange and its pages are made up."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from tickloom.operators.backfill import Backfill, Paging, plan_pages
 from tickloom.schemas import BACKFILL_RUNS, PAGE_RESPONSES
 from tickloom.sources.formats import PARQUET
 from tickloom.sources.http import UNPACED, Reply
+from tickloom.sources.stores import AppendLog
 from tickloom.sources.tables import local_frame
 
 # A one-day run up to hour 24 has the pages 16-24, 8-16 and 0-8.
@@ -171,3 +173,74 @@ def test_a_stopped_fetch_is_resumed_without_fetching_any_page_twice(spark, tmp_p
     resumed = stopped.resumed(PARQUET.read(spark, second, PAGE_RESPONSES))
     assert calls.value == 6
     assert resumed.candles().where(F.col("volume") == 3).count() == 25
+
+
+def test_text_after_a_json_value_answers_no_page(spark):
+    bodies = [f'{json.dumps([element(20, close=1)])},"a":1', json.dumps([element(20, close=2)])]
+    responses = [(0, 0, attempt, 200, body, at(24)) for attempt, body in enumerate(bodies, 1)]
+    runs = local_frame(spark, [(0, "A", at(24), 1)], BACKFILL_RUNS)
+    landed = Backfill(runs, local_frame(spark, responses, PAGE_RESPONSES))
+    assert rows(landed.candles(), "close") == [(2,)]
+
+
+@pytest.fixture
+def logged_exchange(tmp_path):
+    """A source whose page 1 is empty for YOUNG and fails for BROKEN, and the requests it got."""
+    log, bodies = tmp_path / "requests", [json.dumps(page(number)) for number in range(3)]
+
+    def exchange(request, attempt):
+        name = f"{request['symbol']}{request['page']}"
+        with log.open("a") as lines:
+            lines.write(f"{name}\n")
+        special = {"YOUNG1": Reply(200, "[]"), "BROKEN1": Reply(500, None)}
+        return special.get(name, Reply(200, bodies[request["page"]]))
+
+    return exchange, lambda: sorted(log.read_text().split())
+
+
+def stop_after_two_waves(monkeypatch, job):
+    allowed, append = iter(range(2)), AppendLog.append
+
+    def append_or_stop(log, attempts):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        append(log, attempts)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendLog, "append", append_or_stop)
+        job()
+
+
+def test_a_fetch_that_stops_midway_keeps_its_waves(spark, tmp_path, monkeypatch, logged_exchange):
+    exchange, requested = logged_exchange
+    runs = local_frame(spark, [(run, "AB"[run], at(24), 1) for run in range(2)], BACKFILL_RUNS)
+    pacing = replace(UNPACED, wave_requests=2)
+
+    def fetch():
+        return jobs.fetch_pages(plan_pages(runs, PAGING), exchange, str(tmp_path / "in"), pacing)
+
+    stop_after_two_waves(monkeypatch, fetch)
+    assert 0 < len(requested()) < 6
+    assert fetch().where("fetched").count() == 6
+    assert requested() == ["A0", "A1", "A2", "B0", "B1", "B2"]
+
+
+def test_a_run_asks_for_nothing_beyond_a_bad_page_nor_twice(
+    spark, tmp_path, monkeypatch, logged_exchange
+):
+    exchange, requested = logged_exchange
+    table = [(run, symbol, at(24), 1) for run, symbol in enumerate(["OLD", "YOUNG", "BROKEN"])]
+    runs, pacing = local_frame(spark, table, BACKFILL_RUNS), replace(UNPACED, wave_requests=4, lanes=2)
+
+    def run():
+        return jobs.run_backfills(runs, exchange, str(tmp_path / "out"), PAGING, pacing)
+
+    stop_after_two_waves(monkeypatch, run)
+    outcome, pages = run()
+    assert " ".join(requested()) == "BROKEN0 BROKEN1 BROKEN1 BROKEN1 OLD0 OLD1 OLD2 YOUNG0 YOUNG1"
+    assert rows(pages.where("page = 1"), "symbol", "attempts", "outcome", "candles") == [
+        ("BROKEN", 3, "no_answer", 0),
+        ("OLD", 1, "used", 8),
+        ("YOUNG", 1, "no_candles", 0),
+    ]
+    assert outcome.figures["candles"] == spark.read.json(str(tmp_path / "out/candles")).count() == 43

@@ -1,9 +1,10 @@
 """Requests, retries and pacing. No test touches the network; the addresses are made up."""
 
 import io
-import urllib.error
+import socket
 import urllib.request
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,20 +13,19 @@ from tickloom.sources import http
 from tickloom.sources.http import HttpSource, Pacing, Reply, fetch, lane_turns
 
 
-def test_a_request_carries_the_symbol_and_parameters_and_keeps_an_error_body(monkeypatch):
-    sent = []
+def test_a_request_carries_its_parameters_and_both_timeouts_and_keeps_an_error_body(monkeypatch):
+    connection = Mock(makefile=lambda mode: io.BytesIO(b"HTTP/1.1 429 slow down\r\n\r\n{}"))
+    connect = Mock(return_value=connection)
+    monkeypatch.setattr(socket, "create_connection", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
 
-    def refuse(call, timeout):
-        sent.append((call.full_url, timeout))
-        raise urllib.error.HTTPError(call.full_url, 429, "slow down", {}, io.BytesIO(b"{}"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    source = HttpSource("https://exchange.invalid/{symbol}/candles", ["granularity", "start"])
+    source = HttpSource("http://exchange.invalid/{symbol}/candles", ["granularity", "start"])
     reply = source({"symbol": "A/B", "granularity": 3600, "start": "00:00+00:00"}, 1)
     assert reply == Reply(429, "{}")
-    assert sent == [
-        ("https://exchange.invalid/A%2FB/candles?granularity=3600&start=00%3A00%2B00%3A00", 10)
-    ]
+    (sent,) = connection.sendall.call_args.args
+    assert sent.startswith(b"GET /A%2FB/candles?granularity=3600&start=00%3A00%2B00%3A00 ")
+    assert connect.call_args.args[:2] == (("exchange.invalid", 80), 5)
+    connection.settimeout.assert_called_once_with(10)
 
 
 def test_lanes_that_start_at_any_moment_keep_one_common_rate(monkeypatch):

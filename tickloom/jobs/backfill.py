@@ -1,17 +1,21 @@
 """Fetching candle pages, writing each run's candles, and keeping the candle history up to date."""
 
+import math
+from collections.abc import Callable
+from dataclasses import replace
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json
 from tickloom.functions.numbers import null_non_finite
-from tickloom.functions.times import iso_text, time_range
+from tickloom.functions.times import iso_text
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
-from tickloom.operators.backfill import PAGE_KEY, Backfill
+from tickloom.operators.backfill import PAGE_KEY, Backfill, Paging
 from tickloom.schemas import (
     BACKFILL_RUNS,
-    CANDLE_KEY,
     CANDLE_VALUES,
     PAGE_RESPONSES,
     RUN_CANDLES,
@@ -20,7 +24,8 @@ from tickloom.schemas import (
 from tickloom.sources.formats import JSON_LINES
 from tickloom.sources.http import Pacing, Source, fetch
 from tickloom.sources.scratch import materialize
-from tickloom.sources.stores import AppendLog, KeyedTable, Snapshots
+from tickloom.sources.sliced import SlicedTable
+from tickloom.sources.stores import AppendLog, Snapshots
 
 # The query parameters of a page request, beside the symbol in its address.
 PAGE_PARAMETERS = ("granularity", "start", "end")
@@ -32,9 +37,16 @@ RUN_REPORTS = (
 REJECTED_ELEMENTS = "run_id bigint, page int, pos int, symbol string, reason string, text string"
 
 
-def candle_history(spark: SparkSession, path: str) -> KeyedTable:
+class BackfillResult(NamedTuple):
+    """The report of `run_backfills`, and the `Backfill.page_outcomes` of the pages it requested."""
+
+    report: Report
+    pages: DataFrame
+
+
+def candle_history(spark: SparkSession, path: str) -> SlicedTable:
     """The stored candles at `path`, each with the run that last wrote it."""
-    return KeyedTable(spark, path, STORED_CANDLES, CANDLE_KEY, time="time")
+    return SlicedTable(spark, path, STORED_CANDLES)
 
 
 def run_candles(spark: SparkSession, output: str) -> Snapshots:
@@ -61,13 +73,17 @@ def record_runs(runs: DataFrame, runs_path: str) -> Report:
 def fetch_pages(
     pages: DataFrame, source: Source, landing_path: str, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Request planned pages, land every attempt, and tell from what landed how each page ended."""
-    requests = pages.withColumns({"start": iso_text("page_start"), "end": iso_text("page_end")})
-    attempts = fetch(requests.drop("page_start", "page_end"), PAGE_KEY, source, pacing)
+    """Request planned pages, land every attempt, and tell from what landed how each page ended.
+
+    Pages land in waves, and those already in the landing folder are not requested again, so a
+    stopped fetch goes on when it is called again. To retry failed pages, use another folder.
+    """
     landing = AppendLog(pages.sparkSession, landing_path, PAGE_RESPONSES)
+    _land_in_waves(pages.join(landing.read(), PAGE_KEY, "left_anti"), source, landing, pacing)
     body_bytes = F.when(may_answer() & is_json("body"), F.octet_length("body").cast("bigint"))
     return (
-        landing.read(landing.append(attempts))
+        landing.read()
+        .join(pages, PAGE_KEY, "left_semi")
         .groupBy(*PAGE_KEY)
         .agg(
             F.max("attempt").alias("attempts"),
@@ -78,46 +94,68 @@ def fetch_pages(
     )
 
 
-def write_runs(backfill: Backfill, output: str) -> Report:
+def run_backfills(
+    runs: DataFrame,
+    source: Source,
+    output: str,
+    paging: Paging = Paging(),
+    pacing: Pacing = Pacing(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+) -> BackfillResult:
+    """Fetch each run page by page until one is empty or fails, then do as `write_runs` does.
+
+    Runs proceed side by side under one rate limit. Responses land in waves under `output`, and
+    after a stop a new call asks only for what has not landed. `prepare` may add columns that the
+    source needs to the requests.
+    """
+    landing = AppendLog(runs.sparkSession, f"{output}/landed", PAGE_RESPONSES)
+    # Every lane of a wave can be kept busy with one run's pages.
+    pages_per_run = max(1, pacing.wave_requests // pacing.lanes)
+    backfill = Backfill(runs, landing.read(), paging)
+    while _land_in_waves(prepare(backfill.next_pages(pages_per_run)), source, landing, pacing, True):
+        backfill = replace(backfill, responses=landing.read())
+    tallies = materialize(backfill.tallies())
+    return BackfillResult(write_runs(backfill, output, tallies), backfill.page_outcomes(tallies))
+
+
+def write_runs(backfill: Backfill, output: str, tallies: DataFrame | None = None) -> Report:
     """Replace `output` with each run's candles as JSON lines, oldest first, and a report per run.
 
     A run without candles writes none and is marked as failed. If all runs fail, so does the job,
     and the earlier candles stay.
     """
     spark = backfill.runs.sparkSession
-    tallies = materialize(backfill.tallies())
+    tallies = materialize(backfill.tallies()) if tallies is None else tallies
     figures = _report_runs(backfill.summary(tallies), output)
     if not figures["candles"]:
         return report("backfill", "no run fetched a candle", **figures)
     in_order = backfill.candles(tallies).orderBy("run_id", "time")
     records = in_order.withColumn("time", iso_text("time"))
-    return report("backfill", folder=run_candles(spark, output).replace(records).folder, **figures)
+    return report("backfill", folder=run_candles(spark, output).replace(records), **figures)
 
 
 def quarantine_elements(backfill: Backfill, path: str) -> Report:
     """Replace the quarantine with the malformed elements of the used pages, as JSON text."""
     quarantine = element_quarantine(backfill.runs.sparkSession, path)
     version = quarantine.replace(backfill.rejects())
-    return report("quarantine elements", folder=version.folder)
+    return report("quarantine elements", folder=path)
 
 
 def store_history(candles: DataFrame, path: str) -> Report:
     """Make `candles`, unique by symbol and time, the stored history; NaN is stored as null."""
     rows = null_non_finite(candles, CANDLE_VALUES).withColumn("run_id", F.lit(None).cast("bigint"))
-    version = candle_history(candles.sparkSession, path).replace(rows)
-    return report("store history", folder=version.folder)
+    candle_history(candles.sparkSession, path).replace(rows)
+    return report("store history", folder=path)
 
 
 def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Report:
     """Merge the closed candles of all runs into the history; the latest run wins. Nothing is lost.
 
-    Only new and changed candles are written, so merging the same runs again changes nothing.
+    Only the slices that the candles fall in are rewritten. Merging them again changes no value.
     """
     history = candle_history(backfill.runs.sparkSession, path)
-    incoming = materialize(backfill.newest_candles())
-    overlap = history.read().where(F.col("time").between(*time_range(incoming, "time")))
-    version = history.upsert(incoming, CANDLE_VALUES, tag, within=overlap)
-    return report("upsert history", folder=version.folder)
+    history.upsert(materialize(backfill.newest_candles()), CANDLE_VALUES, tag)
+    return report("upsert history", folder=path)
 
 
 def rewrite_history(
@@ -141,10 +179,28 @@ def rewrite_history(
     )
     candles = backfill.candles(tallies).join(winners, "run_id", "left_semi")
     history = candle_history(backfill.runs.sparkSession, path)
-    history.replace_groups(winners.select("symbol"), candles)
+    history.replace_symbols(winners.select("symbol"), candles)
     return report("rewrite history", **_report_runs(winners, report_path))
 
 
+def _land_in_waves(
+    pages: DataFrame, source: Source, landing: AppendLog, pacing: Pacing, in_turn: bool = False
+) -> int:
+    """Fetch and land the pages; return the number of waves. `in_turn` stops a run at a bad page."""
+    requests = pages.withColumns({"start": iso_text("page_start"), "end": iso_text("page_end")})
+    requests = materialize(requests.drop("page_start", "page_end"))
+    waves = math.ceil(requests.count() / pacing.wave_requests)
+    draw = F.xxhash64("run_id") if in_turn else F.xxhash64(*PAGE_KEY)
+    for wave in range(waves):
+        due = requests.where(F.pmod(draw, F.lit(waves)) == wave)
+        landing.append(fetch(due, PAGE_KEY, source, pacing, _is_filled if in_turn else None))
+    return waves
+
+
+def _is_filled(page: Any) -> bool:
+    return isinstance(page, list) and len(page) > 0
+
+
 def _report_runs(summary: DataFrame, output: str) -> dict[str, int]:
     """Write one line per run and return the totals."""
     reports = run_reports(summary.sparkSession, output)

@@ -2,7 +2,8 @@
 
 A run pages backwards from its `as_of`; page 0 is the newest. It stops at the first page that
 failed or came back empty, and anything older is ignored, so a history never has a hole that is
-due to the fetch. Pages are fetched in parallel, and these rules are applied afterwards.
+due to the fetch. These rules are applied to whatever has landed, so pages may be fetched in turn or
+all at once.
 """
 
 from dataclasses import dataclass, replace
@@ -11,14 +12,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import explode_range
+from tickloom.functions.columns import explode_range, union_all
 from tickloom.functions.documents import array_elements, is_empty_array, number_rows, opens_array
 from tickloom.functions.numbers import all_finite, floor_div
 from tickloom.functions.times import DAY, HOUR, add_seconds, utc_date
-from tickloom.operators.attempts import answering_attempt, may_answer
+from tickloom.operators.attempts import MAX_ATTEMPTS, answering_attempt, may_answer
 from tickloom.plans.cuts import Cuts, find_cuts
-from tickloom.plans.series import Series, row_count, total
+from tickloom.plans.series import Series, total
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES
+from tickloom.sources.scratch import materialize
 
 PAGE_KEY = ["run_id", "page"]
 
@@ -142,19 +144,41 @@ class Backfill:
 
     def used_pages(self) -> DataFrame:
         """The filled pages of each run from page 0 up to the first one that is not."""
-        return (
-            self._in_page_order(self._planned_answers().where(F.col("state") == "filled"))
-            .running(place=row_count())
-            .where(F.col("place") - 1 == F.col("page"))
-            .select(*PAGE_KEY, "attempt", "symbol", "as_of")
+        return self._answers.where("is_used").select(*PAGE_KEY, "attempt", "symbol", "as_of")
+
+    def next_pages(self, limit: int) -> DataFrame:
+        """For each run whose landed pages were all filled, up to `limit` of those that follow."""
+        landed = self._answers.groupBy("run_id").agg(
+            F.count("*").alias("landed"), F.bool_and("is_used").alias("goes_on")
+        )
+        first = F.coalesce("landed", F.lit(0))
+        runs = self.runs.join(landed, "run_id", "left").where(F.coalesce("goes_on", F.lit(True)))
+        steps = explode_range(runs, F.least(self.paging.planned_pages() - first, F.lit(limit)), "step")
+        return steps.withColumn("page", first + F.col("step")).select(*self.paging.request())
+
+    def page_outcomes(self, tallies: DataFrame) -> DataFrame:
+        """Per landed page: its `attempts`, its `outcome`, and the `candles` that it gave its run.
+
+        The outcome is used, no_candles, not_array or no_answer.
+        """
+        won = tallies.groupBy("run_id", F.col("last_page").alias("page")).agg(
+            F.count("time").alias("candles")
+        )
+        state = F.col("state")
+        outcome = F.when(state == "filled", "used").when(state == "empty", "no_candles")
+        return self._answers.join(won, PAGE_KEY, "left").select(
+            *PAGE_KEY,
+            "symbol",
+            F.coalesce("attempt", F.lit(MAX_ATTEMPTS)).alias("attempts"),
+            outcome.otherwise(state).alias("outcome"),
+            F.coalesce("candles", F.lit(0)).alias("candles"),
         )
 
     def elements(self, with_text: bool = False) -> DataFrame:
         """The decoded elements of all used pages."""
         attempt_key = [*PAGE_KEY, "attempt"]
         bodies = self.responses.where(may_answer()).select(*attempt_key, "body")
-        used = self.used_pages().hint("shuffle_hash")
-        pages = bodies.dropDuplicates(attempt_key).join(used, attempt_key)
+        pages = bodies.join(self.used_pages(), attempt_key).dropDuplicates(attempt_key)
         return decode_elements(pages, with_text)
 
     def rejects(self) -> DataFrame:
@@ -219,38 +243,30 @@ class Backfill:
 
         The outcome is complete, no_candles (it reached an empty page) or fetch_failed.
         """
-        yields = (
-            (self.tallies() if tallies is None else tallies)
-            .groupBy("run_id")
-            .agg(
-                (F.max("last_page") + 1).alias("used_pages"),
-                F.count("time").alias("candles"),
-                F.sum("bad_rows").alias("bad_rows"),
-                F.min("time").alias("first_time"),
-                F.max("time").alias("last_time"),
-            )
+        # The three kinds of facts about a run meet in one aggregate rather than in two joins.
+        facts = (
+            self.runs.select("run_id", "symbol", self.paging.planned_pages().alias("planned")),
+            self._answers.where(F.col("state") == "empty").select("run_id", "page"),
+            (self.tallies() if tallies is None else tallies).drop("symbol"),
         )
-        used_pages = F.col("used_pages")
+        used_pages = F.coalesce(F.max("last_page") + 1, F.lit(0))
         outcome = (
-            F.when(used_pages == F.col("planned_pages"), "complete")
-            .when(used_pages == F.col("first_empty"), "no_candles")
+            F.when(used_pages == F.max("planned"), "complete")
+            .when(used_pages == F.min("page"), "no_candles")
             .otherwise("fetch_failed")
         )
         return (
-            self.runs.withColumn("planned_pages", self.paging.planned_pages())
-            .join(yields, "run_id", "left")
-            .join(self._first_empty_pages(), "run_id", "left")
-            .fillna(0, ["used_pages", "candles", "bad_rows"])
-            .select(
-                "run_id",
-                "symbol",
-                "planned_pages",
-                "used_pages",
+            union_all(facts)
+            .groupBy("run_id")
+            .agg(
+                F.max("symbol").alias("symbol"),
+                F.max("planned").alias("planned_pages"),
+                used_pages.alias("used_pages"),
                 outcome.alias("outcome"),
-                "candles",
-                "bad_rows",
-                "first_time",
-                "last_time",
+                F.count("time").alias("candles"),
+                F.coalesce(F.sum("bad_rows"), F.lit(0)).alias("bad_rows"),
+                F.min("time").alias("first_time"),
+                F.max("time").alias("last_time"),
             )
         )
 
@@ -263,7 +279,7 @@ class Backfill:
         runs = self.runs.join(self._first_empty_pages(), "run_id", "left")
         return (
             explode_range(runs, F.least(self.paging.planned_pages(), "first_empty"), "page")
-            .join(page_answers(self.responses), PAGE_KEY, "left")
+            .join(self._answers.select(*PAGE_KEY, "state"), PAGE_KEY, "left")
             .where(state != "filled")
             .select(*self.paging.request(), state.alias("reason"))
         )
@@ -284,17 +300,19 @@ class Backfill:
     def _is_closed(self) -> Column:
         return add_seconds("time", self.paging.granularity) <= F.col("as_of")
 
-    def _planned_answers(self) -> DataFrame:
+    @cached_property
+    def _answers(self) -> DataFrame:
+        """The `page_answers` of the planned pages, stored so that each body is validated once."""
         is_planned = (F.col("page") >= 0) & (F.col("page") < self.paging.planned_pages())
-        return page_answers(self.responses).join(self.runs, "run_id").where(is_planned)
+        planned = page_answers(self.responses).join(self.runs, "run_id").where(is_planned)
+        is_filled = F.col("state") == "filled"
+        counted = self._in_page_order(planned).running(filled=total(is_filled.cast("int")))
+        is_used = (F.col("filled") - 1 == F.col("page")).alias("is_used")
+        return materialize(counted.select(*PAGE_KEY, "attempt", "state", "symbol", "as_of", is_used))
 
     def _first_empty_pages(self) -> DataFrame:
-        return (
-            page_answers(self.responses)
-            .where((F.col("state") == "empty") & (F.col("page") >= 0))
-            .groupBy("run_id")
-            .agg(F.min("page").alias("first_empty"))
-        )
+        empty = self._answers.where(F.col("state") == "empty")
+        return empty.groupBy("run_id").agg(F.min("page").alias("first_empty"))
 
 
 def revisions(candles: DataFrame) -> DataFrame:

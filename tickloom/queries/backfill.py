@@ -21,6 +21,18 @@ def fetch_candle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fetch_pages(pages, replay_source, scratch_folder(spark, "pages"), UNPACED)
 
 
+def run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every backfill against a replay, up to its first bad page; list the pages requested."""
+    recorded = _backfill(spark, data_dir)
+    return jobs.run_backfills(
+        recorded.runs,
+        replay_source,
+        scratch_folder(spark, "backfill"),
+        pacing=UNPACED,
+        prepare=lambda pages: with_recordings(pages, recorded.responses, PAGE_KEY),
+    ).pages
+
+
 def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's deduplicated candles as sorted JSON lines, and read them back."""
     output = scratch_folder(spark, "backfill")

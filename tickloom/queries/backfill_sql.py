@@ -47,7 +47,8 @@ elements AS (
         WHEN {" OR ".join(f"{name} IS NULL" for name in VALUES)} THEN 'bad_value' END AS reason
     FROM cells),
 candles AS (
-    SELECT run_id, symbol, as_of, {from_micros("seconds::BIGINT * 1000000")} AS time, {OHLCV}
+    SELECT run_id, symbol, as_of, {from_micros("seconds::BIGINT * 1000000")} AS time, {OHLCV},
+           page
     FROM elements WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY run_id, seconds ORDER BY page DESC, pos DESC) = 1),
 closed AS (SELECT * FROM candles WHERE time + INTERVAL 1 HOUR <= as_of),
@@ -62,6 +63,13 @@ SELECT p.run_id, p.page, coalesce(p.attempt, 3) AS attempts, r.status AS last_st
 FROM pages p LEFT JOIN (SELECT DISTINCT run_id, page, attempt, status FROM candle_responses) r
 ON r.run_id = p.run_id AND r.page = p.page AND r.attempt = coalesce(p.attempt, 3)"""
 
+RUN_BACKFILL = f"""{_RUNS}
+SELECT run_id, page, symbol, coalesce(attempt, 3) AS attempts,
+       CASE WHEN page_rows > 0 THEN 'used' WHEN page_rows = 0 THEN 'no_candles'
+            WHEN attempt IS NOT NULL THEN 'not_array' ELSE 'no_answer' END AS outcome,
+       (SELECT count(*) FROM candles c WHERE c.run_id = p.run_id AND c.page = p.page) AS candles
+FROM pages p WHERE stop_page IS NULL OR page <= stop_page"""
+
 BACKFILL_CANDLES = f"{_RUNS} SELECT run_id, symbol, time, {OHLCV} FROM candles"
 
 BACKFILL_PROGRESS = f"""{_RUNS}

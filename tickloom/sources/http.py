@@ -10,7 +10,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPResponse
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -45,23 +45,31 @@ Source = Callable[[Mapping[str, Any], int], Reply]
 
 @dataclass(frozen=True)
 class Pacing:
-    """Seconds between any two requests of the job, seconds before a retry, and parallel tasks."""
+    """Seconds between any two requests of the job, seconds before a retry, and parallel tasks.
+
+    Responses land in waves of about `wave_requests` requests; a stop loses at most one wave.
+    """
 
     request_pause: float = 0.35
     retry_pause: float = 5.0
     lanes: int = 8
+    wave_requests: int = 500
 
 
-UNPACED = Pacing(request_pause=0, retry_pause=0)
+UNPACED = Pacing(request_pause=0, retry_pause=0, wave_requests=1_000_000)
 
 
 @dataclass(frozen=True)
 class HttpSource:
-    """GETs `url` with `{symbol}` filled in, and the `parameters` columns as the query."""
+    """GETs `url` with `{symbol}` filled in, and the `parameters` columns as the query.
+
+    The timeouts are the seconds to wait for the connection, and then for each part of the answer.
+    """
 
     url: str
     parameters: Sequence[str] = ()
-    timeout: float = 10.0
+    connect_timeout: float = 5.0
+    read_timeout: float = 10.0
 
     def __call__(self, request: Mapping[str, Any], attempt: int) -> Reply:
         address = self.url.format(symbol=urllib.parse.quote(request["symbol"], safe=""))
@@ -69,8 +77,9 @@ class HttpSource:
             query = urllib.parse.urlencode({name: request[name] for name in self.parameters})
             address += ("&" if "?" in address else "?") + query
         call = urllib.request.Request(address, headers={"User-Agent": "tickloom"})
+        opener = urllib.request.build_opener(_ReadTimeout(self.read_timeout))
         try:
-            response = urllib.request.urlopen(call, timeout=self.timeout)
+            response = opener.open(call, timeout=self.connect_timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
@@ -78,6 +87,26 @@ class HttpSource:
             return Reply(response.status or STATUS_OK, response.read().decode(errors="replace"))
 
 
+class _ReadTimeout(urllib.request.HTTPSHandler, urllib.request.HTTPHandler):
+    """Gives a connection its own timeout for reading once it stands; urllib knows only one."""
+
+    def __init__(self, seconds: float):
+        super().__init__()
+        self._seconds = seconds
+
+    def do_open(
+        self, http_class: type[HTTPConnection], req: urllib.request.Request, **settings: Any
+    ) -> HTTPResponse:
+        seconds = self._seconds
+
+        class Connection(http_class):
+            def connect(self) -> None:
+                super().connect()
+                self.sock.settimeout(seconds)
+
+        return super().do_open(Connection, req, **settings)
+
+
 def with_recordings(requests: DataFrame, responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each request its earlier landed attempts, at most three, for `replay_source`."""
     recordings = (
@@ -96,23 +125,41 @@ def replay_source(request: Mapping[str, Any], attempt: int) -> Reply:
     return Reply()
 
 
-def fetch(requests: DataFrame, keys: Sequence[str], source: Source, pacing: Pacing) -> DataFrame:
+def fetch(
+    requests: DataFrame,
+    keys: Sequence[str],
+    source: Source,
+    pacing: Pacing,
+    goes_on: Callable[[Any], bool] | None = None,
+) -> DataFrame:
     """One row per attempt. A request is tried until it gets status 200 with JSON, or three times.
 
+    With `goes_on`, the requests that share their first key are sent in order of the others, each
+    only if the one before got an answer whose JSON value passes that test.
+
     Every action on the result sends the requests again, so write it once and read that.
     """
 
     def fetch_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = lane_turns(TaskContext.get().partitionId(), pacing)
+        turns, ended = lane_turns(TaskContext.get().partitionId(), pacing), object()
         for batch in batches:
             schema = pa.schema([*batch.select(keys).schema, *_ATTEMPT_FIELDS])
             for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                group = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                rows = [row for one in group for row in _attempts(one, source, pacing, turns)]
+                rows = []
+                for request in batch.slice(start, _REQUESTS_PER_BATCH).to_pylist():
+                    if request[keys[0]] != ended:
+                        rows += _attempts(request, source, pacing, turns)
+                        if goes_on and not _is_answer(rows[-1], goes_on):
+                            ended = request[keys[0]]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
+    lane_keys = keys[:1] if goes_on else keys
     if pacing.request_pause > 0:
-        requests = requests.repartition(pacing.lanes, *keys)
+        requests = requests.repartition(pacing.lanes, *lane_keys)
+    elif goes_on:
+        requests = requests.repartition(*lane_keys)
+    if goes_on:
+        requests = requests.sortWithinPartitions(*keys)
     key_columns = requests.select(*keys).schema.toNullable().toDDL()
     return requests.mapInArrow(fetch_lane, f"{key_columns}, {_ATTEMPT_COLUMNS}")
 
@@ -147,13 +194,12 @@ def _attempts(
             logging.getLogger(__name__).warning("attempt %d failed: %r", attempt, error)
             reply = Reply()
         yield request | reply._asdict() | {"attempt": attempt, "fetched_at": datetime.now(UTC)}
-        if reply.status == STATUS_OK and _is_json(reply.body):
+        if _is_answer(reply._asdict()):
             return
 
 
-def _is_json(body: str | None) -> bool:
+def _is_answer(reply: Mapping[str, Any], test: Callable[[Any], bool] = lambda value: True) -> bool:
     try:
-        json.loads(body or "")
+        return reply["status"] == STATUS_OK and test(json.loads(reply["body"] or ""))
     except (ValueError, RecursionError):
         return False
-    return True
