@@ -2,12 +2,13 @@
 
 from datetime import date
 from itertools import count
+from math import nan
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, flat_candles, json_lines, part_files, rows
-from tickloom.jobs.training import SavedModels
+from tickloom.jobs.training import SavedModels, train_feed_model
 from tickloom.models.forest import ForestSettings, fit_forest
 from tickloom.models.samples import candle_samples
 from tickloom.schemas import CANDLE_VALUES
@@ -17,6 +18,7 @@ from tickloom.streaming.admission import Admissions
 from tickloom.streaming.candles import CandleFeatures, CandleScores
 from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
 from tickloom.streaming.polls import FetchHealth, LatestPrices, TickIngest
+from tickloom.streaming.signals import FeedSignals
 
 
 class Harness:
@@ -40,7 +42,7 @@ class Harness:
 
     def run(self):
         job = self.new_job()
-        job.run(str(self.landing))
+        self.report = job.run(str(self.landing))
         return rows(job.result())
 
     def run_after_a_crash(self):
@@ -75,6 +77,30 @@ def test_a_poll_gives_one_tick_whatever_lands_later(harness):
     assert len(json_lines(stream.output / "ticks")) == 1
 
 
+def test_each_failure_is_logged_once_and_the_third_loses_the_poll(harness):
+    stream = harness(TickIngest)
+    second, answered = (1, "A", 2, 503, None, at(0)), (2, "A", 1, 200, '{"price": 0}', at(0))
+    stream.land(second, second, answered)
+    assert stream.report.figures["lost_polls"] == 1
+    stream.land(second, (1, "A", 1, None, None, at(1)), (2, "A", 2, 500, None, at(1)))
+    assert stream.report.figures["lost_polls"] == 0
+    stream.land((1, "A", 3, 200, "<html>", at(2)), (1, "A", 4, 500, None, at(3)))
+    stream.run_after_a_crash()
+    assert rows(stream.new_job().failures(), "request_id", "attempt", "reason", "poll_lost") == [
+        (1, 1, "transport_error", False),
+        (1, 2, "http_503", False),
+        (1, 3, "not_json", True),
+        (2, 1, "implausible_price", True),
+    ]
+
+
+def test_an_attempt_that_lands_days_late_is_counted(harness):
+    stream = harness(FetchHealth)
+    for request_id, hour in enumerate([0, 48, 49, 0]):
+        counts = stream.land((request_id, "A", 1, 200, "", at(hour)))
+    assert [row[:2] for row in counts] == [(at(0), 2), (at(48), 1), (at(49), 1)]
+
+
 def test_health_counts_grow_without_counting_twice(harness):
     stream = harness(FetchHealth)
     throttled = (1, "A", 1, 429, None, at(0, 10))
@@ -107,11 +133,11 @@ def test_a_running_job_picks_up_files_and_a_scheduled_run_goes_on_from_there(har
 
 def test_a_message_is_landed_once_and_a_bad_price_is_never_mended(harness):
     stream = harness(TradeLanding)
-    landed = stream.land(trade(1, at(0), 9.0, at(1)), trade(1, at(0), 5.0), trade(2, at(1), -1.0))
+    landed = stream.land(trade(1, at(0), 9.0, at(1)), trade(1, at(0), 5.0), trade(2, at(1), nan))
     assert landed == [(*trade(1, at(0), 5.0), date(2024, 1, 1))]
     assert stream.run_after_a_crash() == landed
     assert stream.land(trade(1, at(5000), 6.0), trade(2, at(1), 7.0, at(5000))) == landed
-    assert rows(stream.new_job().quarantined(), "seq", "price") == [(2, -1.0)]
+    assert rows(stream.new_job().quarantined().where("isnan(price)"), "seq") == [(2,)]
     assert part_files(stream.output / "messages/status=quarantine/day=2024-01-01")
 
 
@@ -137,6 +163,41 @@ def test_a_closed_candle_never_changes(harness):
     assert candles == stream.run_after_a_crash() == [first, ("A", at(1), 11, 11, 11, 11, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [ClosedCandles, EndedSessions])
+def test_a_file_that_lands_out_of_order_repeats_no_closed_group(harness, job):
+    stream, straggler = harness(job), trade(2, at(0, 10, 30), 12.0)
+    closed = stream.land(trade(1, at(0, 10), 10.0), trade(3, at(2)))
+    assert len(closed) == 1 and stream.land(straggler) == closed
+    assert stream.report.figures["out_of_order"] == 1
+    assert rows(stream.new_job().out_of_order()) == [straggler]
+    assert len(list((stream.output / "open").glob("version=*"))) == 1
+
+
+def test_a_long_running_job_keeps_few_state_folders(harness):
+    stream = harness(OpenGaps)
+    for number in range(9):
+        stream.add_file(("AB"[number % 2], number, at(0), 1.0, 1.0, at(0)))
+    stream.new_job().run(str(stream.landing), files_per_batch=1)
+    *_, newest = folders = sorted({path.parent for path in stream.output.glob("runs/**/part-*")})
+    assert len(folders) == 2 and stream.new_job().result().count() == 7
+    assert set(pq.read_table(newest, partitioning=None)["symbol"].to_pylist()) == {"A"}
+
+
+def test_feed_signals_continue_the_stored_closes_across_restarts(spark, harness, tmp_path):
+    past = flat_candles(spark, {"A": {hour: 100.0 + 10 * (hour % 2) for hour in range(100)}})
+    train_feed_model(past, str(tmp_path / "models"), ForestSettings(trees=5, max_depth=2))
+    stream = harness(FeedSignals, str(tmp_path / "models"))
+    stream.new_job().continue_from(past)
+    stream.land(trade(1, at(100), 100.0), ("B", 1, at(100), 5.0, 1.0, at(100)))
+    stream.land(trade(2, at(101, 30), 110.0))
+    stream.new_job().continue_from(past)
+    signals = stream.land(trade(3, at(103), 100.0))
+    assert signals == stream.run_after_a_crash()
+    rise, fall, unknown = signals
+    assert (rise[4], fall[4], fall[3]) == pytest.approx((105, 105, 0.1))
+    assert rise[-1] > 0.5 > fall[-1] and unknown == ("B", at(100), 5.0, None, None, None, None)
+
+
 def test_a_trade_stamped_far_ahead_closes_no_candle(harness):
     stream = harness(ClosedCandles)
     assert stream.land(trade(1, at(0, 10)), trade(2, at(900), received_at=at(0, 11))) == []

@@ -39,15 +39,19 @@ def first_answers(responses: DataFrame, request_key: Sequence[str]) -> DataFrame
     )
 
 
-def attempt_outcomes(responses: DataFrame, request_key: Sequence[str]) -> DataFrame:
-    """One `outcome` per distinct attempt: ok, not_json, http_<status> or transport_error."""
+def failure_reason(is_json_body: Column) -> Column:
+    """Why an attempt gave no answer: transport_error, http_<status> or not_json; else null."""
     status = F.col("status")
-    outcome = (
+    return (
         F.when(status.isNull(), "transport_error")
         .when(status != STATUS_OK, F.concat(F.lit("http_"), status))
-        .when(is_json("body"), "ok")
-        .otherwise("not_json")
+        .when(~is_json_body, "not_json")
     )
+
+
+def attempt_outcomes(responses: DataFrame, request_key: Sequence[str]) -> DataFrame:
+    """One `outcome` per distinct attempt: ok, not_json, http_<status> or transport_error."""
+    outcome = F.coalesce(failure_reason(is_json("body")), F.lit("ok"))
     return responses.select(*request_key, "attempt", outcome.alias("outcome")).distinct()
 
 

@@ -5,13 +5,13 @@ body. A bad answer is never mended by a later attempt: a missing reading is acce
 one is not. Bodies are parsed where they are read, so only a few numbers per attempt are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json, string_value, with_object
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.times import parse_instant, utc_date
-from tickloom.operators.attempts import may_answer
+from tickloom.operators.attempts import MAX_ATTEMPTS, failure_reason, may_answer
 from tickloom.plans.cuts import find_cuts
 from tickloom.plans.series import Series, Span, lowest
 from tickloom.schemas import TICK_COLUMNS
@@ -68,11 +68,7 @@ def settle_polls(attempts: DataFrame) -> DataFrame:
             *(F.min_by(name, "answer").alias(name) for name in fields),
         )
     )
-    reason = (
-        F.when(F.col("attempt").isNull(), "fetch_failed")
-        .when(F.col("price").isNull(), "bad_payload")
-        .when(F.col("price") <= 0, "implausible_price")
-    )
+    reason = F.when(F.col("attempt").isNull(), "fetch_failed").otherwise(_price_fault())
     return polls.withColumn("reason", reason)
 
 
@@ -103,6 +99,36 @@ def lost_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("reason").isNotNull()).select(*POLL_KEY, "started_at", "reason")
 
 
+def counted_attempts(responses: DataFrame, known: DataFrame) -> DataFrame:
+    """The ticker attempts that are new and arrive before their poll has an answer, once each.
+
+    One gives a tick unless it has a `reason`. `poll_lost` marks a bad answer and a poll's last
+    possible failure. `spent` has a bit for each attempt number that can no longer count; `known`
+    holds it for the polls seen before, and the attempt that `is_latest` has a poll's new value.
+    """
+    attempts = ticker_attempts(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS))).distinct()
+    own_bit = F.call_function("shiftleft", F.lit(1), F.col("attempt") - 1)
+    earlier, every_bit = F.coalesce("spent", F.lit(0)), 2**MAX_ATTEMPTS - 1
+    arrival = Window.partitionBy(*POLL_KEY).orderBy("fetched_at", "attempt")
+    spends = F.when(F.col("answers"), every_bit).otherwise(own_bit.bitwiseOR(earlier))
+    is_over = F.col("spent") == every_bit
+    return (
+        attempts.join(known, list(POLL_KEY), "left")
+        .where(earlier.bitwiseAND(own_bit) == 0)
+        .withColumn("spent", F.bit_or(spends).over(arrival))
+        .withColumns(
+            {
+                "counts": ~F.lag(is_over, default=False).over(arrival),
+                "is_latest": is_over | F.lead("attempt").over(arrival).isNull(),
+                "reason": F.coalesce(failure_reason(F.col("answers")), _price_fault()),
+            }
+        )
+        .where("counts")
+        .withColumn("poll_lost", is_over & F.col("reason").isNotNull())
+        .drop("counts", "answers", "status")
+    )
+
+
 def daily_outcomes(polls: DataFrame) -> DataFrame:
     """Accepted and lost polls per symbol and UTC day on which the poll started."""
     reason = F.col("reason")
@@ -146,6 +172,10 @@ def failure_streaks(responses: DataFrame, min_polls: int = 2) -> DataFrame:
     )
 
 
+def _price_fault() -> Column:
+    return F.when(F.isnull("price"), "bad_payload").when(F.col("price") <= 0, "implausible_price")
+
+
 def _parse_attempts(responses: DataFrame, payload_fields: str, **reading: Column) -> DataFrame:
     candidates = responses.withColumn("body", F.when(may_answer(), F.col("body")))
     # The second parse only runs for the rare body that is no object.
@@ -153,6 +183,7 @@ def _parse_attempts(responses: DataFrame, payload_fields: str, **reading: Column
     return with_object(candidates, "body", payload_fields, "payload").select(
         *POLL_KEY,
         "attempt",
+        "status",
         "fetched_at",
         answers.alias("answers"),
         *(column.alias(name) for name, column in reading.items()),

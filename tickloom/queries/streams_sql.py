@@ -2,6 +2,7 @@
 
 from tickloom.queries.features_sql import BUILD_FEATURE_TABLE
 from tickloom.queries.feed_sql import FEED, SEQUENCE_GAPS, candles_of, sessions_of
+from tickloom.queries.polls_sql import ATTEMPT_OUTCOME
 from tickloom.queries.shared_sql import document, finite, instant, is_price, number, utc_date
 
 STREAM_INGEST_TICKS = f"""
@@ -13,6 +14,20 @@ FROM (SELECT *, {document("body")} AS doc FROM ticker_responses
       QUALIFY row_number() OVER (PARTITION BY symbol, request_id ORDER BY fetched_at, attempt) = 1)
 WHERE price > 0"""
 
+STREAM_POLL_FAILURES = f"""
+WITH tried AS (
+    SELECT DISTINCT *, {ATTEMPT_OUTCOME} AS outcome, {document("body")} AS doc
+    FROM ticker_responses WHERE attempt BETWEEN 1 AND 3),
+counted AS (
+    SELECT *, {number("doc->>'$.price'")} AS price, row_number() OVER w AS place FROM tried
+    WINDOW w AS (PARTITION BY symbol, request_id ORDER BY fetched_at, attempt)
+    QUALIFY count(*) FILTER (outcome = 'ok') OVER w = (outcome = 'ok')::INT)
+SELECT symbol, request_id, attempt, fetched_at,
+       CASE WHEN outcome <> 'ok' THEN outcome WHEN price IS NULL THEN 'bad_payload'
+            WHEN price <= 0 THEN 'implausible_price' END AS reason,
+       outcome = 'ok' OR place = 3 AS poll_lost
+FROM counted WHERE reason IS NOT NULL"""
+
 STREAM_FETCH_HEALTH = """
 SELECT to_timestamp(epoch_us(fetched_at) // 3600000000 * 3600) AS hour_start, count(*) AS attempts,
        count(*) FILTER (status = 200) AS answered, count(*) FILTER (status = 429) AS throttled,

@@ -25,6 +25,10 @@ TICKS = (
 COMPACT_TICKS = f"{TICKS}, copies bigint, day date"
 SPOT_PRICES = "timestamp timestamp, symbol string, price double"
 LOST_POLLS = "symbol string, request_id bigint, started_at timestamp, reason string"
+POLL_FAILURES = (
+    "symbol string, request_id bigint, attempt int, fetched_at timestamp, "
+    "reason string, poll_lost boolean"
+)
 
 BACKFILL_RUNS = "run_id bigint, symbol string, as_of timestamp, days_back int"
 CANDLES = f"time timestamp, symbol string, {_OHLCV}"

@@ -9,8 +9,9 @@ from tickloom.operators.admission import RateLimit, allowed_requests, mark_late
 from tickloom.plans.cuts import find_cuts
 from tickloom.schemas import API_REQUESTS
 from tickloom.sources.scratch import cached
-from tickloom.sources.stores import AppendLog, KeyedTable
+from tickloom.sources.stores import AppendLog
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.state import StateTable
 
 _DECISIONS = f"{API_REQUESTS}, decision string"
 _MEMORY = "user_id string, recent array<struct<request_id bigint, timestamp bigint>>"
@@ -31,7 +32,7 @@ class Admissions(StreamJob):
         super().__init__(spark, output)
         self._limit = limit
         self._decisions = AppendLog(spark, f"{output}/decisions", _DECISIONS)
-        self._memory = KeyedTable(spark, f"{output}/recent", _MEMORY, ["user_id"])
+        self._memory = StateTable(spark, f"{output}/recent", _MEMORY, ["user_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._by_batch(stream, self._decide)
@@ -41,7 +42,7 @@ class Admissions(StreamJob):
 
     def _decide(self, batch: DataFrame, tag: str) -> None:
         # The memory is written last, so its tag marks a batch as wholly done.
-        if self._memory.versions.tagged(tag):
+        if self._memory.last_tag() == tag:
             return
         users = batch.select("user_id").distinct()
         known = join_null_safe(self._memory.read(), users, ["user_id"], "left_semi")

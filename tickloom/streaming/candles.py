@@ -1,5 +1,7 @@
 """Streaming jobs over arriving candles."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,44 +11,58 @@ from tickloom.jobs.training import SavedModels
 from tickloom.operators.features import LOOKBACK, feature_table, newest_rows
 from tickloom.schemas import CANDLE_FEATURES, CANDLE_KEY, CANDLE_VALUES, CANDLES
 from tickloom.sources.scratch import cached
-from tickloom.sources.stores import AppendLog, KeyedTable
+from tickloom.sources.stores import AppendLog
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.state import StateTable
 
 
-class CandleFeatures(StreamJob):
-    """Appends return, moving average and volatility for each candle as it arrives.
+class RecentCloses:
+    """Each symbol's last closes, which are put in front of its next candles to continue features.
 
-    Each symbol's last closes are kept in a table and put in front of the next batch. The batch
-    operator does the rest, so the values are the same and a hot symbol is split as it is there.
+    The batch operator does the rest, so the values are the same and a hot symbol is split as there.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "symbol string, time timestamp, close double"
+        self._closes = StateTable(spark, path, schema, ["symbol"])
+
+    def begin_with(self, past: DataFrame) -> None:
+        """Remember the last closes of stored candles, unless anything is remembered already."""
+        if self._closes.last_tag() is None:
+            self._closes.put(newest_rows(past.where(is_price("close")), LOOKBACK), "past")
+
+    def extend(self, candles: DataFrame, emit: Callable[[DataFrame, str], object], tag: str) -> None:
+        """Hand the features of a micro-batch's candles to `emit`, then remember their closes."""
+        # The closes are written last, so their tag marks a batch as wholly done.
+        if self._closes.last_tag() == tag:
+            return
+        new = candles.where(is_price("close")).select(*CANDLE_KEY, "close", "volume")
+        known = self._closes.read().join(new.select("symbol").distinct(), "symbol", "left_semi")
+        closes = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        with cached(closes):
+            emit(feature_table(closes, keep=["is_new"]).where("is_new"), tag)
+            self._closes.put(newest_rows(closes, LOOKBACK), tag)
+
+
+class CandleFeatures(StreamJob):
+    """Appends return, moving average and volatility for each candle as it arrives."""
+
     input_schema = CANDLES
     arrival_order = "time"
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._recent = RecentCloses(spark, f"{output}/recent")
+        self._features = AppendLog(spark, f"{output}/features", CANDLE_FEATURES)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        closes = stream.where(is_price("close")).select(*CANDLE_KEY, "close", "volume")
-        return self._by_batch(closes, self._extend)
+        return self._by_batch(stream, self._extend)
 
     def result(self) -> DataFrame:
-        return self._features().read()
-
-    def _extend(self, batch: DataFrame, tag: str) -> None:
-        schema = "symbol string, recent array<struct<time timestamp, close double>>"
-        memory = KeyedTable(self.spark, f"{self.output}/recent", schema, ["symbol"])
-        # The memory is written last, so its tag marks a batch as wholly done.
-        if memory.versions.tagged(tag):
-            return
-        known = memory.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
-        closes = batch.withColumn("is_new", F.lit(True)).unionByName(
-            known.select("symbol", F.inline("recent")), allowMissingColumns=True
-        )
-        with cached(closes):
-            self._features().append(feature_table(closes, keep=["is_new"]).where("is_new"), tag)
-            recent = F.collect_list(F.struct("time", "close")).alias("recent")
-            memory.put(newest_rows(closes, LOOKBACK).groupBy("symbol").agg(recent), tag)
+        return self._features.read()
 
-    def _features(self) -> AppendLog:
-        return AppendLog(self.spark, f"{self.output}/features", CANDLE_FEATURES)
+    def _extend(self, candles: DataFrame, tag: str) -> None:
+        self._recent.extend(candles, self._features.append, tag)
 
 
 class CandleScores(StreamJob):

@@ -1,11 +1,13 @@
 """What all streaming jobs share: reading a landing folder, checkpoints and exactly-once output."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.jobs.reports import Report, report
 from tickloom.session import using_settings
 from tickloom.sources.formats import PARQUET
 
@@ -33,16 +35,20 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        # What the micro-batches of the current run have counted.
+        self.figures: Counter[str] = Counter()
 
     def run(
         self, landing: str, files_per_batch: int | None = None, every: str | None = None
-    ) -> None:
-        """Handle all that has landed since the last run and return, or keep going; see `start`."""
+    ) -> Report:
+        """Handle all that has landed since the last run and report, or keep going; see `start`."""
+        self.figures = Counter(dict.fromkeys(self.figures, 0))
         query = self.start(self.read(landing, files_per_batch), every)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return report(f"stream {type(self).__name__}", folder=self.output, **self.figures)
 
     def read(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files under `landing` as a stream, oldest first if batches are limited."""
@@ -81,8 +87,7 @@ class StreamJob(ABC):
         return PARQUET.read(self.spark, f"{self.output}/{table}", schema)
 
     def _by_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append"
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object]
     ) -> DataStreamWriter:
         """Hand each micro-batch to `write` with a tag that stays the same if it is replayed."""
-        writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"{number:010d}"))
-        return writer.outputMode(mode)
+        return stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"{number:010d}"))

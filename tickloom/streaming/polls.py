@@ -1,83 +1,107 @@
 """Streaming jobs over ticker responses and ticks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.functions.times import HOUR, floor_time, time_range
 from tickloom.jobs.ingest import tick_history
 from tickloom.operators import polls
 from tickloom.operators.attempts import status_counts
 from tickloom.operators.ticks import latest_prices
-from tickloom.schemas import POLL_RESPONSES, QUOTE_COLUMNS, TICK_COLUMNS, TICKS
-from tickloom.sources.stores import AppendLog, KeyedTable
+from tickloom.schemas import POLL_FAILURES, POLL_RESPONSES, TICKS
+from tickloom.sources.formats import JSON_LINES
+from tickloom.sources.scratch import cached
+from tickloom.sources.stores import AppendLog
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.state import StateTable
+
+_POLLS = "symbol string, request_id bigint, spent int"
+_ATTEMPTS = "hour_start timestamp, request_id bigint, attempt int, status int"
+_HEALTH = (
+    "hour_start timestamp, attempts bigint, answered bigint, throttled bigint, "
+    "transport_errors bigint, other_errors bigint"
+)
+_PRICES = "symbol string, timestamp timestamp, fetched_at timestamp, price double, ticks bigint"
 
 
 class TickIngest(StreamJob):
     """Adds the tick of each poll's first arriving answer to a JSON-lines history, exactly once.
 
-    Answered polls are remembered for good, as a response may be landed again at any later time.
+    Every attempt that gives no tick goes to a log of `failures`, and a run reports the polls that
+    it lost. A response may be landed again at any later time, so each poll's key is kept for good,
+    in a table of which a batch reads only its own range of request ids.
     """
 
     input_schema = POLL_RESPONSES
     arrival_order = "fetched_at"
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._ticks = tick_history(spark, f"{output}/ticks")
+        self._failures = AppendLog(spark, f"{output}/failures", POLL_FAILURES, JSON_LINES)
+        self._polls = StateTable(spark, f"{output}/polls", _POLLS, polls.POLL_KEY)
+        self.figures.update(ticks=0, failed_attempts=0, lost_polls=0)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # `dropDuplicates` would keep an arbitrary one of the answers within a batch. An aggregate
-        # picks the first, and the batch's clock, which a replay repeats, tells if it is new.
-        answer = F.struct("fetched_at", "attempt", "timestamp", "price", *QUOTE_COLUMNS)
-        answered = (
-            polls.ticker_attempts(stream)
-            .where("answers")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*polls.POLL_KEY)
-            .agg(
-                F.min(answer).alias("answer"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        ticks = answered.where("is_new").select("symbol", "answer.*").where(F.col("price") > 0)
-        return self._by_batch(ticks.select(*TICK_COLUMNS), self._history().append, mode="update")
+        return self._by_batch(stream, self._ingest)
 
     def result(self) -> DataFrame:
-        return self._history().read()
-
-    def _history(self) -> AppendLog:
-        return tick_history(self.spark, f"{self.output}/ticks")
+        return self._ticks.read()
+
+    def failures(self) -> DataFrame:
+        """The attempts that gave no tick, each with its `reason` and whether its poll is lost."""
+        return self._failures.read()
+
+    def _ingest(self, responses: DataFrame, tag: str) -> None:
+        # The polls are written last, so their tag marks a batch as wholly done.
+        if self._polls.last_tag() == tag:
+            return
+        ids = responses.agg(F.min("request_id"), F.max("request_id")).first()
+        known = self._polls.read().where(F.col("request_id").between(*ids))
+        failed = F.col("reason").isNotNull()
+        with cached(polls.counted_attempts(responses, known)) as counted:
+            totals = counted.agg(
+                F.count_if(~failed).alias("ticks"),
+                F.count_if(failed).alias("failed_attempts"),
+                F.count_if("poll_lost").alias("lost_polls"),
+            ).first()
+            if totals.ticks:
+                self._ticks.append(counted.where(~failed), tag)
+            if totals.failed_attempts:
+                self._failures.append(counted.where(failed), tag)
+            self._polls.put(counted.where("is_latest"), tag)
+        self.figures.update(totals.asDict())
 
 
 class FetchHealth(StreamJob):
     """Keeps hourly counts of answered, throttled and failed attempts, the open hour included.
 
-    A repeated row has the same `fetched_at`, so attempts need only be remembered for a while.
-    Rows that land more than a day out of order are not counted.
+    The distinct attempts are stored, and a batch recounts the hours that it touches. So an attempt
+    counts exactly once, however late or often it lands.
     """
 
     input_schema = POLL_RESPONSES
     arrival_order = "fetched_at"
-    # A batch without input cannot change a count, so expired state may wait for the next one.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        attempt_key = ["hour_start", "request_id", "attempt"]
+        self._attempts = StateTable(spark, f"{output}/attempts", _ATTEMPTS, attempt_key)
+        self._health = StateTable(spark, f"{output}/health", _HEALTH, ["hour_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = (
-            stream.select("request_id", "attempt", "fetched_at", "status")
-            .withWatermark("fetched_at", "1 day")
-            .dropDuplicates(["request_id", "attempt", "fetched_at"])
-            .groupBy(F.window("fetched_at", "1 hour"))
-            .agg(*status_counts())
-            .withColumn("hour_start", F.col("window.start"))
-        )
-        return self._by_batch(counts, self._table().put, mode="update")
+        hour = floor_time("fetched_at", HOUR).alias("hour_start")
+        return self._by_batch(stream.select(hour, "request_id", "attempt", "status"), self._recount)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._health.read()
 
-    def _table(self) -> KeyedTable:
-        schema = (
-            "hour_start timestamp, attempts bigint, answered bigint, throttled bigint, "
-            "transport_errors bigint, other_errors bigint"
-        )
-        return KeyedTable(self.spark, f"{self.output}/health", schema, ["hour_start"])
+    def _recount(self, attempts: DataFrame, tag: str) -> None:
+        self._attempts.put(attempts.distinct(), tag)
+        in_range = F.col("hour_start").between(*time_range(attempts, "hour_start"))
+        counts = self._attempts.read().where(in_range).groupBy("hour_start").agg(*status_counts())
+        self._health.put(counts, tag)
 
 
 class LatestPrices(StreamJob):
@@ -85,14 +109,16 @@ class LatestPrices(StreamJob):
 
     input_schema = TICKS
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._prices = StateTable(spark, f"{output}/prices", _PRICES, ["symbol"])
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._by_batch(latest_prices(stream), self._table().put, mode="update")
+        return self._by_batch(stream, self._absorb)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._prices.read()
 
-    def _table(self) -> KeyedTable:
-        schema = (
-            "symbol string, timestamp timestamp, fetched_at timestamp, price double, ticks bigint"
-        )
-        return KeyedTable(self.spark, f"{self.output}/prices", schema, ["symbol"])
+    def _absorb(self, ticks: DataFrame, tag: str) -> None:
+        known = self._prices.read().join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        self._prices.put(latest_prices(ticks, known), tag)
