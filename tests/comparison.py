@@ -3,11 +3,15 @@
 import importlib
 import importlib.util
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from tickloom.models import trees
+from tickloom.models.forest import ForestSettings
 from tickloom.queries.catalog import Query
 from tickloom.schemas import INPUT_TABLES
 
@@ -38,6 +42,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_like_an_independent_forest(
+    scored: pd.DataFrame, samples: pd.DataFrame, features: Sequence[str]
+) -> None:
+    """MLlib's `prob_up` is near the NumPy forest's, and clearly nearer than any constant is."""
+    values, ups = samples[list(features)].to_numpy(), samples.target_up.to_numpy()
+    theirs = pd.Series(trees.grow(values, ups, ForestSettings()).score(scored[list(features)].values))
+    distance = (theirs - scored.prob_up.to_numpy()).abs().mean()
+    assert distance < min(0.05, 0.8 * (theirs - theirs.median()).abs().mean())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

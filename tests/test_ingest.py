@@ -6,8 +6,9 @@ import pytest
 
 from tests.builders import at, flat_candles, json_lines, part_files, rows
 from tickloom.jobs import history_files, ingest
+from tickloom.jobs.price_history import PriceSources, publish_prices
 from tickloom.operators import polls
-from tickloom.schemas import CANDLES, POLL_RESPONSES, TICKS
+from tickloom.schemas import ARCHIVED_LINES, CANDLES, POLL_RESPONSES, TICKS
 from tickloom.sources.stores import AppendLog
 from tickloom.sources.tables import local_frame
 
@@ -97,7 +98,7 @@ def test_compaction_is_by_day_and_repeatable(spark, tmp_path):
     ingest.compact_ticks(ticks, str(tmp_path))
     first = rows(table.read())
     outcome = ingest.compact_ticks(ticks, str(tmp_path))
-    assert rows(table.read()) == first
+    assert rows(table.read()) == first and spark.read.parquet(str(tmp_path)).count() == 2
     assert [row[-2] for row in first] == [2, 1]
     days = {path.parent.name for path in part_files(outcome.figures["folder"])}
     assert days == {"day=2024-01-01", "day=2024-01-02"}
@@ -129,6 +130,7 @@ def test_an_export_is_oldest_first_and_only_replaced_by_candles(spark, tmp_path)
     outcome = history_files.export_candles(flat_candles(spark, {"A": {2: math.inf, 1: 2.0}}), path)
     assert history_files.export_candles(local_frame(spark, [], CANDLES), path).failure
 
+    assert spark.read.json(path).count() == 2
     lines = json_lines(outcome.figures["folder"])
     assert [list(line) for line in lines] == [
         ["time", "symbol", "open", "high", "low", "close", "volume"]
@@ -137,3 +139,25 @@ def test_an_export_is_oldest_first_and_only_replaced_by_candles(spark, tmp_path)
         (1, "2024-01-01T01:00:00+00:00", 2.0),
         (2, "2024-01-01T02:00:00+00:00", None),
     ]
+
+
+def test_publishing_sets_every_kind_of_bad_record_aside(spark, responses, tmp_path):
+    old = '{"timestamp": "2023-01-01T00:00:00Z", "price": 99}'
+    named = '{"timestamp": "2023-01-02T00:00:00Z", "price": 9900, "symbol": "AAA-USD"}'
+    sources = PriceSources(
+        responses([(500, None)]),
+        local_frame(spark, [(1, 1, old), (1, 2, named), (2, 1, old), (2, 2, "{")], ARCHIVED_LINES),
+        local_frame(spark, [(at(p), at(p), "AAA-USD", p, None, None, None) for p in (0, 98)], TICKS),
+        responses([(200, GOOD)]),
+    )
+    publish_prices(sources, str(tmp_path))
+    assert sorted((r["source"], r["reason"]) for r in json_lines(tmp_path / "quarantine")) == [
+        ("file", "corrupt"),
+        ("file", "no_symbol"),
+        ("file", "spike"),
+        ("history", "bad_price"),
+        ("spot", "fetch_failed"),
+    ]
+    assert publish_prices(PriceSources(*(s.limit(0) for s in sources)), str(tmp_path)).failure
+    published = rows(spark.read.parquet(str(tmp_path / "prices")), "source", "price")
+    assert published == [("file", 99), ("history", 98), ("ticker", 100.5)]

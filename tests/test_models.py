@@ -1,24 +1,32 @@
 """The forests: planted signals, held-out accuracy, and what is saved."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, flat_candles, rows
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_like_an_independent_forest, assert_same_table, run_sql
 from tickloom.jobs import training
 from tickloom.models import evaluation, studies
 from tickloom.models.forest import ForestSettings, fit_forest
 from tickloom.models.per_symbol import symbol_studies
-from tickloom.models.samples import ROLLING_FEATURES, candle_samples, feature_samples
+from tickloom.models.samples import (
+    CLOSE_FEATURES,
+    ROLLING_FEATURES,
+    candle_samples,
+    feature_samples,
+)
 from tickloom.queries import models as queries
 from tickloom.queries.datasets_sql import BUILD_TRAINING_SET, TIME_SPLIT
 from tickloom.queries.features_sql import BUILD_FEATURE_TABLE
 from tickloom.queries.shared_sql import COMPLETE
-from tickloom.queries.streams import stream_score_candles
+from tickloom.queries.streams import stream_feed_signals, stream_score_candles
+from tickloom.queries.streams_sql import STREAM_CANDLES
 from tickloom.schemas import CANDLE_VALUES
+from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame, read_table
 
 SMALL = ForestSettings(trees=10, max_depth=3)
@@ -53,9 +61,18 @@ def examples(sample_dir):
 
 @pytest.fixture(scope="module")
 def samples(sample_dir):
-    table = run_sql(BUILD_FEATURE_TABLE, sample_dir).to_pandas().sort_values(KEY)
-    table["label_time"] = table.groupby("symbol").time.shift(-1)
-    return table.assign(average_gap=table.close / table.average_24 - 1).dropna()
+    return features_of("candle_history", sample_dir).dropna()
+
+
+def features_of(candles, data_dir):
+    sql = BUILD_FEATURE_TABLE.replace("candle_history", candles)
+    table = run_sql(sql, data_dir).to_pandas().sort_values(KEY)
+    following = table.groupby("symbol").shift(-1)
+    return table.assign(
+        average_gap=table.close / table.average_24 - 1,
+        label_time=following.time,
+        growth=following.close / table.close,
+    )
 
 
 def test_a_saved_forest_keeps_its_features_and_scores(spark, tmp_path):
@@ -94,9 +111,18 @@ def test_test_rows_take_no_part_in_the_fit(spark):
     assert rows(scored) == [("test", 0.0), ("train", None)]
 
 
-def test_symbols_get_their_own_forests_whether_short_or_long(spark):
+def test_a_hot_symbol_is_fitted_on_a_bound_and_scored_whole_by_many_tasks(spark, hot_keys):
+    bounded = replace(SMALL, max_train_rows=60)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        results = symbol_studies(flat_candles(spark, {"A": ZIGZAG}), bounded, block_rows=10)
+        scored = rows(results.withColumn("task", F.spark_partition_id()).where("split = 'test'"))
+    assert len(scored) == 80 and len({row[-1] for row in scored}) > 2
+    assert all((prob_up > 0.5) == direction for _, _, direction, _, prob_up, _ in scored)
+
+
+def test_symbols_get_their_own_forests(spark):
     opposite = {hour: 90.0 + 10 * (hour % 2) for hour in range(200)}
-    both = symbol_studies(flat_candles(spark, {"A": ZIGZAG, "B": opposite}), SMALL, 300)
+    both = symbol_studies(flat_candles(spark, {"A": ZIGZAG, "B": opposite}), SMALL)
     scored = rows(both.where(F.col("split") == "test"), "actual_direction", "prob_up")
     assert len(scored) == 80 + 40
     assert all((prob_up > 0.5) == direction for direction, prob_up in scored)
@@ -148,6 +174,68 @@ def test_the_latest_signal_is_that_of_the_newest_complete_candle(spark, awkward_
     assert all(0 <= value <= 1 for value in result["prob_up"].to_pylist())
 
 
+def test_the_latest_signals_are_those_of_an_independent_forest(spark, sample_dir, examples):
+    candles = run_sql("FROM candle_history", sample_dir).to_pandas()
+    scored = as_pandas(queries.latest_signal(spark, sample_dir)).merge(candles)
+    assert_like_an_independent_forest(scored, examples, CANDLE_VALUES)
+
+
+def test_served_signals_are_those_of_an_independent_forest(spark, sample_dir, samples):
+    newest = features_of("candle_history", sample_dir).groupby("symbol").tail(1)
+    scored = as_pandas(queries.serving_signals(spark, sample_dir)).merge(newest, how="left")
+    assert len(scored) == len(newest.dropna(subset=list(ROLLING_FEATURES)))
+    past = samples[samples.label_time < cutoff(samples, 0.2)]
+    assert_like_an_independent_forest(scored, past, ROLLING_FEATURES)
+
+
+def test_feed_signals_follow_the_history_before_the_feed(spark, sample_dir):
+    feed, columns = f"({STREAM_CANDLES})", "symbol, time, close, volume"
+    before = f"time <= (SELECT min(time) - INTERVAL 1 HOUR FROM {feed})"
+    past = f"(SELECT {columns} FROM candle_history WHERE {before})"
+    both = features_of(f"({past} UNION ALL SELECT {columns} FROM {feed})", sample_dir)
+    expected = both.merge(run_sql(STREAM_CANDLES, sample_dir).to_pandas()[KEY])
+
+    result = as_pandas(stream_feed_signals(spark, sample_dir)).sort_values(KEY)
+    values = ["close", "return_1", "average_24", "volatility_24"]
+    np.testing.assert_allclose(result[values], expected[values], atol=1e-12)
+    scored = expected.assign(prob_up=result.prob_up.to_numpy())
+    assert (scored.prob_up.isna() == scored.volatility_24.isna()).all()
+    learned = features_of(past, sample_dir).dropna(subset=[*CLOSE_FEATURES, "target_up"])
+    assert_like_an_independent_forest(scored.dropna(subset="prob_up"), learned, CLOSE_FEATURES)
+
+
+def test_the_backtest_compounds_the_returns_that_it_held(spark, sample_dir, samples, hot_keys):
+    curve = as_pandas(queries.backtest_signals(spark, sample_dir)).merge(samples).sort_values(KEY)
+    assert len(curve) == (samples.time >= cutoff(samples, 0.8)).sum()
+    assert (curve.position == (curve.prob_up > 0.5)).all()
+    equity = (curve.growth**curve.position).groupby(curve.symbol).cumprod()
+    np.testing.assert_allclose(curve.next_return + 1, curve.growth)
+    np.testing.assert_allclose(curve.equity, equity)
+    np.testing.assert_allclose(curve.peak_equity, equity.groupby(curve.symbol).cummax().clip(1))
+    np.testing.assert_allclose(curve.hold_equity, curve.groupby("symbol").growth.cumprod())
+
+
+def test_the_sample_forest_is_calibrated(spark, sample_dir, samples):
+    bands = np.array([band[2:5] for band in rows(queries.score_calibration(spark, sample_dir))])
+    (sizes, predicted, observed), latest = bands.T, samples[samples.time >= cutoff(samples, 0.2)]
+    assert sizes.sum() == len(latest) and sizes @ observed == pytest.approx(latest.target_up.sum())
+    assert len(sizes) > 3 and np.average(abs(predicted - observed), weights=sizes) < 0.05
+
+
+def test_rolling_features_outrank_price_levels_on_the_sample(spark, sample_dir):
+    ranks, names, shares, _ = zip(*rows(queries.feature_importance(spark, sample_dir)))
+    assert ranks == tuple(range(1, 9)) and names[0] in ROLLING_FEATURES
+    assert sum(shares) == pytest.approx(1) and list(shares) == sorted(shares, reverse=True)
+
+
+def test_retraining_on_the_sample_promotes_exactly_the_better_versions(spark, sample_dir, samples):
+    records = as_pandas(queries.retrain_and_promote(spark, sample_dir)).sort_values("version")
+    assert list(records.version) == [1, 2, 3] and records.brier.max() < 0.25
+    assert (records.promoted == ~(records.brier >= records.incumbent_brier)).all()
+    assert (records.serving_version == (records.version * records.promoted).cummax()).all()
+    assert records.train_rows.iloc[-1] == (samples.label_time < cutoff(samples, 0.2)).sum()
+
+
 def test_tuning_records_every_trial_and_saves_the_best(spark, sample_dir, samples, tmp_path):
     table = feature_samples(read_table(spark, sample_dir, "candle_history"))
     trials = as_pandas(training.tune_model(table, str(tmp_path)))
@@ -222,7 +310,7 @@ def test_only_a_better_model_is_promoted(spark, tmp_path):
 
     registry.retrain(made_up_samples(spark, 300, reversing), SMALL)
     registry.retrain(made_up_samples(spark, 400, reversing), ForestSettings(trees=1, max_depth=0))
-    assert registry.serving().model.pipeline.stages[-1].getNumTrees == SMALL.trees
+    assert registry.serving().model.pipeline.stages[1].getNumTrees == SMALL.trees
     registry.retrain(made_up_samples(spark, 2000, reversing), SMALL)
     assert rows(registry.records(), "version", "cutoff", "promoted", "serving_version") == [
         (1, at(240), True, 1),

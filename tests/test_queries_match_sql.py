@@ -10,6 +10,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
 
 # The queries that order a key's rows, and so have a second path for hot keys.
 ORDERED = [
+    "backfill_candles",
     "backfill_progress",
     "baseline_accuracy",
     "build_training_set",
@@ -19,6 +20,8 @@ ORDERED = [
     "feed_outages",
     "feed_sessions",
     "fill_candle_gaps",
+    "market_beta",
+    "missing_candles",
     "moving_average",
     "plan_gap_repair",
     "poll_failure_streaks",
@@ -26,15 +29,19 @@ ORDERED = [
     "price_spikes",
     "profile_candles",
     "profile_training_set",
+    "publish_price_history",
     "rolling_returns",
     "rolling_volatility",
     "rolling_volume_24h",
     "sequence_gaps",
+    "stream_feed_sessions",
     "stream_rate_limit",
     "stream_sequence_gaps",
     "tick_age",
+    "tick_coverage",
     "tick_rolling_features",
     "ticks_with_last_candle",
+    "trade_direction_labels",
     "update_feature_table",
 ]
 

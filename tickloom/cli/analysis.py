@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tickloom.cli.options import CANDLES, MODELS, OUTPUT, Command, Option, read_candles
+from tickloom.cli.options import CANDLES, DATA, MODELS, OUTPUT, Command, Option, read_candles
 from tickloom.jobs import features, signals, training
 from tickloom.jobs.reports import Report
 from tickloom.models.samples import feature_samples
@@ -37,6 +37,11 @@ def train(spark: SparkSession, args: Namespace) -> Report:
     return training.run_direction_study(read_candles(spark, args), args.output)
 
 
+def train_feed_model(spark: SparkSession, args: Namespace) -> Report:
+    """Fit and save the forest with which `stream-signals` scores the feed's candles."""
+    return training.train_feed_model(read_candles(spark, args), args.models)
+
+
 def tune(spark: SparkSession, args: Namespace) -> Report:
     """Try depths and leaf sizes for the feature forest; store every trial and the best model."""
     trials = training.tune_model(feature_samples(read_candles(spark, args)), args.output)
@@ -58,7 +63,7 @@ def serve_signals(spark: SparkSession, args: Namespace) -> Report:
 
 _QUERY = (
     Option("name", ", ".join(all_queries()), choices=all_queries(), metavar="NAME"),
-    Option("--data", "folder with the input tables"),
+    DATA,
     Option("--save", "new folder for the whole result as Parquet", default=None),
 )
 
@@ -66,6 +71,7 @@ COMMANDS = (
     Command("build-features", build_features, [*CANDLES, OUTPUT]),
     Command("update-features", update_features, [*CANDLES, OUTPUT]),
     Command("train", train, [*CANDLES, OUTPUT]),
+    Command("train-feed-model", train_feed_model, [*CANDLES, MODELS]),
     Command("tune", tune, [*CANDLES, OUTPUT]),
     Command("retrain", retrain, [*CANDLES, MODELS]),
     Command("serve-signals", serve_signals, [*CANDLES, MODELS, OUTPUT]),

@@ -16,7 +16,7 @@ from tickloom.jobs.reports import Report
 from tickloom.operators.backfill import Backfill, Paging, new_runs, plan_pages
 from tickloom.operators.candles import repair_runs
 from tickloom.sources.formats import PARQUET
-from tickloom.sources.http import HttpSource, Pacing
+from tickloom.sources.http import Pacing
 
 
 def start_runs(spark: SparkSession, args: Namespace) -> Report:
@@ -36,7 +36,7 @@ def fetch(spark: SparkSession, args: Namespace) -> Report:
         pages = _landed(spark, args, args.resume_from).pages_to_resume()
     else:
         pages = plan_pages(PARQUET.read(spark, args.runs, schemas.BACKFILL_RUNS), _paging(args))
-    source = HttpSource(args.url, backfill.PAGE_PARAMETERS)
+    source = options.read_source(args, backfill.PAGE_PARAMETERS)
     pacing = options.read_pacing(args, Pacing())
     outcomes = backfill.fetch_pages(pages, source, args.landing, pacing)
     asked, fetched = outcomes.agg(F.count("*"), F.count_if("fetched")).first()
@@ -44,6 +44,14 @@ def fetch(spark: SparkSession, args: Namespace) -> Report:
     return Report("fetch", {"pages": asked, "fetched": fetched}, failure)
 
 
+def run_backfills(spark: SparkSession, args: Namespace) -> Report:
+    """Fetch each run up to its first empty or failed page, and write its candles."""
+    runs = PARQUET.read(spark, args.runs, schemas.BACKFILL_RUNS)
+    source = options.read_source(args, backfill.PAGE_PARAMETERS)
+    pacing = options.read_pacing(args, Pacing())
+    return backfill.run_backfills(runs, source, args.output, _paging(args), pacing).report
+
+
 def write_runs(spark: SparkSession, args: Namespace) -> Report:
     """Write each run's candles as sorted JSON lines, with a report per run."""
     return backfill.write_runs(_backfill(spark, args), args.output)
@@ -115,7 +123,8 @@ _LANDED = (*_PLANNED, options.RESPONSES, _RESUMED)
 COMMANDS = (
     Command("start-runs", start_runs, [options.SYMBOLS, _DAYS_BACK, _RUNS]),
     Command("start-repair", start_repair, [*CANDLES, _RUNS]),
-    Command("fetch", fetch, [*_PLANNED, _RESUME_FROM, *options.ENDPOINT]),
+    Command("fetch", fetch, [*_PLANNED, _RESUME_FROM, *options.ENDPOINT, options.LANDING]),
+    Command("run-backfills", run_backfills, [*_PLANNED, *options.ENDPOINT, OUTPUT]),
     Command("backfill", write_runs, [*_LANDED, OUTPUT]),
     Command("quarantine", quarantine, [*_LANDED, options.QUARANTINE]),
     Command("store-history", store_history, [*CANDLES, HISTORY]),

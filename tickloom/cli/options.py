@@ -11,7 +11,7 @@ from tickloom import schemas
 from tickloom.jobs.backfill import candle_history
 from tickloom.jobs.reports import Report
 from tickloom.sources.formats import JSON_LINES, PARQUET
-from tickloom.sources.http import Pacing
+from tickloom.sources.http import HttpSource, Pacing
 from tickloom.sources.tables import local_frame
 
 
@@ -39,6 +39,7 @@ class Command:
             parser.add_argument(option.name, **option.settings)
 
 
+DATA = Option("--data", "folder with the input tables")
 HISTORY = Option("--history", "folder of the stored history")
 LANDING = Option("--landing", "folder in which responses or stream input land")
 MODELS = Option("--models", "folder of saved models")
@@ -54,7 +55,8 @@ CANDLES = (
 )
 ENDPOINT = (
     Option("--url", "address of the endpoint, with {symbol} where the market goes"),
-    LANDING,
+    Option("--connect-timeout", "seconds", type=float, default=HttpSource.connect_timeout),
+    Option("--read-timeout", "seconds", type=float, default=HttpSource.read_timeout),
     Option("--pause", "seconds between requests", type=float, default=Pacing.request_pause),
     Option("--retry-pause", "seconds before another attempt", type=float, default=None),
 )
@@ -74,6 +76,11 @@ def read_symbols(spark: SparkSession, args: Namespace) -> DataFrame:
     return local_frame(spark, [(symbol,) for symbol in set(args.symbols)], "symbol string")
 
 
+def read_source(args: Namespace, parameters: Sequence[str] = ()) -> HttpSource:
+    """The endpoint that the `ENDPOINT` options name."""
+    return HttpSource(args.url, parameters, args.connect_timeout, args.read_timeout)
+
+
 def read_pacing(args: Namespace, default: Pacing) -> Pacing:
     """The pauses that the `ENDPOINT` options ask for."""
     retry_pause = default.retry_pause if args.retry_pause is None else args.retry_pause

@@ -4,12 +4,13 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tickloom.cli.options import LANDING, MODELS, OUTPUT, Command, Option
+from tickloom.cli.options import CANDLES, LANDING, MODELS, OUTPUT, Command, Option, read_candles
 from tickloom.jobs.reports import Report
 from tickloom.streaming.admission import Admissions
 from tickloom.streaming.candles import CandleFeatures, CandleScores
 from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
 from tickloom.streaming.polls import FetchHealth, LatestPrices, TickIngest
+from tickloom.streaming.signals import FeedSignals
 
 _JOBS = {
     "ticks": TickIngest,
@@ -26,15 +27,20 @@ _JOBS = {
 
 def stream(spark: SparkSession, args: Namespace) -> Report:
     """Let a streaming job handle all that has landed since its last run."""
-    _JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch, args.every)
-    return Report(f"stream {args.job}", {"folder": args.output})
+    return _JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch, args.every)
 
 
 def stream_scores(spark: SparkSession, args: Namespace) -> Report:
     """Score the newly landed candles with the newest model that `refresh-signals` saved."""
     job = CandleScores(spark, args.output, args.models)
-    job.run(args.landing, args.files_per_batch, args.every)
-    return Report("stream scores", {"folder": args.output})
+    return job.run(args.landing, args.files_per_batch, args.every)
+
+
+def stream_signals(spark: SparkSession, args: Namespace) -> Report:
+    """Signal each candle of the trade feed as it closes, looking back on the candles before it."""
+    job = FeedSignals(spark, args.output, args.models)
+    job.continue_from(read_candles(spark, args))
+    return job.run(args.landing, args.files_per_batch, args.every)
 
 
 _RUNNING = (
@@ -47,4 +53,5 @@ _RUNNING = (
 COMMANDS = (
     Command("stream", stream, [Option("job", "which job to run", choices=_JOBS), *_RUNNING]),
     Command("stream-scores", stream_scores, [MODELS, *_RUNNING]),
+    Command("stream-signals", stream_signals, [*CANDLES, MODELS, *_RUNNING]),
 )

@@ -9,11 +9,12 @@ from tickloom import schemas
 from tickloom.cli import options
 from tickloom.cli.options import Command, Option
 from tickloom.jobs import history_files, ingest
+from tickloom.jobs.price_history import PriceSources, publish_prices
 from tickloom.jobs.reports import Report
 from tickloom.operators.attempts import first_answers
 from tickloom.operators.polls import POLL_KEY
 from tickloom.sources.formats import JSON_LINES, PARQUET
-from tickloom.sources.http import HttpSource
+from tickloom.sources.tables import read_table
 
 
 def track(spark: SparkSession, args: Namespace) -> Report:
@@ -51,13 +52,19 @@ def load_ticks(spark: SparkSession, args: Namespace) -> Report:
     return history_files.load_tick_files(spark, args.files, args.output, args.quarantine, args.tag)
 
 
+def publish(spark: SparkSession, args: Namespace) -> Report:
+    """Publish one clean price history from the spot, file, history and ticker tables."""
+    tables = (read_table(spark, args.data, name) for name in PriceSources._fields)
+    return publish_prices(PriceSources(*tables), args.output)
+
+
 def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
     requests = ingest.poll_requests(options.read_symbols(spark, args), options.now_in_micros())
     pacing = options.read_pacing(args, ingest.POLL_PACING)
-    return ingest.poll_prices(requests, HttpSource(args.url), args.landing, pacing)
+    return ingest.poll_prices(requests, options.read_source(args), args.landing, pacing)
 
 
-_POLLING = (options.SYMBOLS, *options.ENDPOINT)
+_POLLING = (options.SYMBOLS, *options.ENDPOINT, options.LANDING)
 _STORING = (options.HISTORY, Option("--lost", "folder for the polls that gave no reading"))
 
 COMMANDS = (
@@ -67,4 +74,5 @@ COMMANDS = (
     Command("ingest-spot", ingest_spot, [options.RESPONSES, *_STORING, options.TAG]),
     Command("compact-ticks", compact_ticks, [options.HISTORY, options.OUTPUT]),
     Command("load-ticks", load_ticks, options.LOADING),
+    Command("publish-prices", publish, [options.DATA, options.OUTPUT]),
 )

@@ -7,6 +7,7 @@ from tickloom.functions.documents import string_value, with_object
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.times import parse_instant
 from tickloom.schemas import CANDLE_VALUES, QUOTE_COLUMNS, TICK_COLUMNS
+from tickloom.sources.scratch import materialize
 
 VERDICTS = ("good", "blank", "corrupt", "invalid")
 
@@ -60,6 +61,15 @@ def is_damaged() -> Column:
     return F.col("verdict").isin("corrupt", "invalid")
 
 
+def with_file_symbols(parsed: DataFrame) -> DataFrame:
+    """Give a line without a symbol that of its `file_id`, if the good lines name exactly one."""
+    only = F.when(F.min("symbol") == F.max("symbol"), F.min("symbol")).alias("file_symbol")
+    # Stored first, this side lets adaptive execution split the join for a huge file.
+    files = materialize(parsed.where(is_good()).groupBy("file_id").agg(only))
+    named = parsed.join(files, "file_id", "left")
+    return named.withColumn("symbol", F.coalesce("symbol", "file_symbol")).drop("file_symbol")
+
+
 def audit_files(parsed: DataFrame) -> DataFrame:
     """Per `file_id`: its lines by verdict, its CRLF endings and the first damaged `line_no`."""
     return parsed.groupBy("file_id").agg(

@@ -7,7 +7,7 @@ def _numbers(*names: str) -> str:
     return ", ".join(f"{number_at('doc', f'.{name}')} AS {name}" for name in names)
 
 
-_TICK_LINES = rf"""
+JUDGED_TICK_LINES = rf"""
 WITH fields AS (
     SELECT *, {instant("doc->>'$.fetched_at'")} AS fetched_at,
            coalesce({instant("doc->>'$.timestamp'")}, fetched_at) AS timestamp,
@@ -20,11 +20,11 @@ judged AS (
                    ELSE 'invalid' END AS verdict
     FROM fields)"""
 
-LOAD_TICK_FILES = f"""{_TICK_LINES}
+LOAD_TICK_FILES = f"""{JUDGED_TICK_LINES}
 SELECT timestamp, fetched_at, symbol, price, bid, ask, volume_24h
 FROM judged WHERE verdict = 'good'"""
 
-AUDIT_TICK_FILES = f"""{_TICK_LINES}
+AUDIT_TICK_FILES = f"""{JUDGED_TICK_LINES}
 SELECT file_id, count(*) AS line_count, count(*) FILTER (verdict = 'good') AS good,
        count(*) FILTER (verdict = 'blank') AS blank,
        count(*) FILTER (verdict = 'corrupt') AS corrupt,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.ingest import compact_ticks, compacted_ticks
+from tickloom.jobs.price_history import PriceSources, publish_prices, published_prices
 from tickloom.operators import ticks
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import read_table
@@ -15,6 +16,14 @@ def compact_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted_ticks(spark, path).read()
 
 
+def publish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one clean history from all four price sources, and read it back."""
+    output = scratch_folder(spark, "prices")
+    tables = (read_table(spark, data_dir, name) for name in PriceSources._fields)
+    publish_prices(PriceSources(*tables), output)
+    return published_prices(spark, output).read()
+
+
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled prices as hourly bars."""
     return ticks.bars(read_table(spark, data_dir, "tick_history"))
