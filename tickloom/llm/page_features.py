@@ -9,11 +9,12 @@ import numpy as np
 from tickloom.llm.page_tree import HEADINGS, TEXT, Node, PageTree
 from tickloom.llm.tree_field import Forest
 
-FEATURES_PER_NODE = 16
+FEATURES_PER_NODE = 19
 FEATURE_SPACE = FEATURES_PER_NODE << 10
 
 _PROSE_CHARS = 80
-# Words by which sites commonly name the furniture around an article, and the article itself.
+# Elements and words by which sites commonly mark the furniture around an article, or the article.
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
@@ -26,59 +27,77 @@ _ARTICLE_NAMES = frozenset("article body content entry main post prose story tex
 # Phrases of notices, adverts and footers.
 _FURNITURE_TEXT = re.compile("©|advertisement|all rights reserved|cookies|sponsored|subscribe")
 
+_UNNAMED, _NAMED, _ARTICLE, _FURNITURE = range(4)
+
+
+class _Subtrees:
+    """For each node, figures about it and all that lies below it.
+
+    `plain` counts the characters outside links, and `free` those of them outside marked furniture.
+    `prose` counts the free ones in the node's own paragraphs. Twins are siblings of one kind.
+    """
+
+    def __init__(self, nodes: list[Node], in_furniture: list[bool]):
+        self.chars = [len(node.text) for node in nodes]
+        self.plain = [len(node.text) - node.link_chars for node in nodes]
+        self.free = [0 if marked else plain for marked, plain in zip(in_furniture, self.plain)]
+        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.controls = [node.controls for node in nodes]
+        self.opening_chars, self.last = list(self.chars), list(range(len(nodes)))
+        self.prose, self.most_twin_chars = [0] * len(nodes), [0] * (len(nodes) + 1)
+        self.twins, self.twin_chars = Counter(), Counter()
+        summed = (self.chars, self.plain, self.free, self.blocks, self.controls)
+        for i in range(len(nodes) - 1, 0, -1):
+            up, kind = nodes[i].parent, _kind(nodes[i])
+            for figure in summed:
+                figure[up] += figure[i]
+            self.last[up] = max(self.last[up], self.last[i])
+            self.opening_chars[up] = self.opening_chars[i] or self.opening_chars[up]
+            if self.blocks[i] == 1 or nodes[i].tag == "p":
+                self.prose[up] += self.free[i]
+            self.twins[kind] += 1
+            self.twin_chars[kind] += self.free[i]
+            self.most_twin_chars[up] = max(self.most_twin_chars[up], self.twin_chars[kind])
+
 
 def page_forest(page: PageTree) -> Forest:
     """The page as a one-tree forest, each node described by `FEATURES_PER_NODE` categories."""
-    nodes = page.nodes
-    chars = [len(node.text) for node in nodes]
-    plain = [len(node.text) - node.link_chars for node in nodes]
-    blocks = [int(node.tag == TEXT) for node in nodes]
-    controls = [node.controls for node in nodes]
-    last, prose, opening = list(range(len(nodes))), [0] * len(nodes), list(chars)
-    twins, twin_chars, most_twin_chars = Counter(), Counter(), [0] * (len(nodes) + 1)
-    for i in range(len(nodes) - 1, 0, -1):
-        node, up = nodes[i], nodes[i].parent
-        chars[up] += chars[i]
-        plain[up] += plain[i]
-        blocks[up] += blocks[i]
-        controls[up] += controls[i]
-        last[up] = max(last[up], last[i])
-        opening[up] = opening[i] or opening[up]
-        if blocks[i] == 1 or node.tag == "p":
-            prose[up] += plain[i]
-        family = up, node.tag, node.names
-        twins[family] += 1
-        twin_chars[family] += plain[i]
-        most_twin_chars[up] = max(most_twin_chars[up], twin_chars[family])
-
-    headline = _headline(page)
-    after = [i for i in range(headline + 1, len(nodes)) if nodes[i].text]
-    lead = next((i for i in after if plain[i] >= _PROSE_CHARS), -1)
-    most_prose = max(prose)
-    core = prose.index(most_prose)
+    nodes, headline = page.nodes, _headline(page)
+    marks = list(map(_mark, nodes))
+    in_furniture = _in_furniture(nodes, marks, headline)
+    below = _Subtrees(nodes, in_furniture)
+    following = range(headline + 1, len(nodes))
+    lead = next((i for i in following if nodes[i].text and below.free[i] >= _PROSE_CHARS), -1)
+    most_prose = max(below.prose)
+    core = below.prose.index(most_prose) if most_prose else -1
 
     rows = []
     for i, node in enumerate(nodes):
-        family, end = (node.parent, node.tag, node.names), last[i]
-        tag = nodes[node.parent].tag if node.text else node.tag
-        short_text = nodes[end].text if chars[i] < 4 * _PROSE_CHARS else ""
+        chars, blocks, end = below.chars[i], below.blocks[i], below.last[i]
+        kind, tag = _kind(node), nodes[node.parent].tag if node.text else node.tag
+        is_main_kind = below.twin_chars[kind] == below.most_twin_chars[node.parent]
+        to_headline, to_lead = _relation(i, end, headline), _relation(i, end, lead)
+        short_text = nodes[end].text if chars < 4 * _PROSE_CHARS else ""
         rows.append(
             (
-                0 if node.text else 1 + (blocks[i] > 1),
+                0 if node.text else 1 + (blocks > 1),
                 zlib.crc32(tag.encode()) % 331,
-                _kind_of_names(node),
-                chars[i].bit_length(),
-                blocks[i].bit_length(),
-                (chars[i] // (blocks[i] or 1)).bit_length(),
-                opening[i].bit_length(),
-                6 * plain[i] // (chars[i] or 1),
-                8 * plain[i] // (plain[0] or 1),
-                4 * prose[i] // (most_prose or 1),
-                _relation(i, end, headline),
-                _relation(i, end, lead),
-                4 * _relation(i, end, core) + _relation(i, end, lead),
-                2 * min(twins[family], 3) + (twin_chars[family] == most_twin_chars[node.parent]),
-                min(controls[i], 2),
+                marks[i],
+                in_furniture[i],
+                4 * marks[i] + to_headline,
+                4 * marks[i] + 2 * (tag == "div") + is_main_kind,
+                chars.bit_length(),
+                blocks.bit_length(),
+                (chars // (blocks or 1)).bit_length(),
+                below.opening_chars[i].bit_length(),
+                6 * below.plain[i] // (chars or 1),
+                -(-8 * below.free[i] // (below.free[0] or 1)),
+                4 * below.prose[i] // (most_prose or 1),
+                to_headline,
+                to_lead,
+                4 * _relation(i, end, core) + to_lead,
+                2 * min(below.twins[kind], 3) + is_main_kind,
+                min(below.controls[i], 2),
                 _FURNITURE_TEXT.search(short_text.lower()) is not None,
             )
         )
@@ -96,19 +115,36 @@ def _headline(page: PageTree) -> int:
         if node.text:
             tag = page.nodes[node.parent].tag
             is_titled = node.text in page.title and 3 * len(node.text) > len(page.title)
-            marks = 2 * is_titled + (tag in HEADINGS) + (tag == "h1") - (node.link_chars > 0)
-            if marks >= 2 and (marks, len(node.text)) > best:
-                best, found = (marks, len(node.text)), i
+            signs = 2 * is_titled + (tag in HEADINGS) + (tag == "h1") - (node.link_chars > 0)
+            if signs >= 2 and (signs, len(node.text)) > best:
+                best, found = (signs, len(node.text)), i
     return found
 
 
+def _in_furniture(nodes: list[Node], marks: list[int], headline: int) -> list[bool]:
+    """Whether each node lies in an element marked as furniture that does not hold the headline."""
+    around_headline, inside = set(), [False]
+    while headline > 0:
+        around_headline.add(headline := nodes[headline].parent)
+    for i in range(1, len(nodes)):
+        is_marked = marks[i] == _FURNITURE and i not in around_headline
+        inside.append(is_marked or inside[nodes[i].parent])
+    return inside
+
+
 def _relation(first: int, last: int, other: int) -> int:
     """Whether another node is absent, or stands before, within or after the nodes of a subtree."""
     return (other >= 0) + (other >= first) + (other > last)
 
 
-def _kind_of_names(node: Node) -> int:
-    if not node.names:
-        return 0
+def _kind(node: Node) -> tuple[int, str, str]:
+    return node.parent, node.tag, node.names
+
+
+def _mark(node: Node) -> int:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", node.names)}
-    return 1 + bool(words & _ARTICLE_NAMES) + 2 * bool(words & _FURNITURE_NAMES)
+    if node.tag in _FURNITURE_TAGS or words & _FURNITURE_NAMES:
+        return _FURNITURE
+    if node.tag in ("article", "main") or words & _ARTICLE_NAMES:
+        return _ARTICLE
+    return _NAMED if node.names else _UNNAMED
