@@ -28,7 +28,7 @@ class LinkTest:
 def spanning_links(members: DataFrame, values: DataFrame, test: LinkTest) -> DataFrame:
     """Links (`a`, `b`) that connect the same ids as all the linked pairs within each group would.
 
-    `members` has a `group`, an `id`, the `size` of the id's `value` in `values`, and a `centrality`.
+    `members` has a `group`, an `id`, the `size` of its `value` in `values`, and a `centrality`.
     Each member is tested against its group's most central one, the anchor. Those that pass are
     connected and need no test among themselves, so a huge group of near copies costs one test per
     member. Only the strays that fail meet the whole group, in blocks of bounded size, and each
@@ -107,6 +107,8 @@ def _stray_links(members: DataFrame, test: LinkTest) -> DataFrame:
     in_own_row = F.col("cell")[0] == F.pmod(F.xxhash64("id"), F.col("rows"))
 
     def spanning_forest(cell: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again reports the very same links.
+        cell = cell.sort_by("id")
         ids, linked_with = cell["id"].to_numpy(), test.of_block(cell["value"].combine_chunks())
         roots = np.arange(len(ids))
         for stray in np.flatnonzero(cell["asks"].to_numpy()):

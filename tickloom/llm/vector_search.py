@@ -87,9 +87,9 @@ class ApproximationFile(NamedTuple):
 def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 1 << 19) -> DataFrame:
     """Approximation files for all rows of `vec_id` and `embedding`, one row per block.
 
-    A block holds about `block_values` components. Building takes no shuffle, and the result can be
-    stored like any table. Rows with a null id, a null vector or a null or non-finite component
-    take no part.
+    A block holds about `block_values` components. Building takes no shuffle, and the blocks are
+    written to the shared folder, so they stay the same whatever task is run again. Rows with a
+    null id, a null vector or a null or non-finite component take no part.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
@@ -99,7 +99,7 @@ def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 1 << 19)
             yield _as_row(**ApproximationFile.build(ids, matrix, bits)._asdict())
 
     columns = "cells binary, low array<double>, high array<double>"
-    return _usable(vectors).mapInArrow(build_blocks, f"{_block_schema(vectors)}, {columns}")
+    return store(_usable(vectors).mapInArrow(build_blocks, f"{_block_schema(vectors)}, {columns}"))
 
 
 def top_k(
@@ -209,6 +209,7 @@ def _from_row(row: pa.StructScalar) -> dict[str, np.ndarray]:
     """The arrays that `_as_row` flattened."""
     arrays, width = {"ids": row["ids"].values.to_numpy()}, row["width"].as_py()
     for name in row.keys() - {"ids", "width"}:
-        flat = np.frombuffer(row[name].as_buffer(), np.uint8) if name == "cells" else row[name].values
+        field = row[name]
+        flat = np.frombuffer(field.as_buffer(), np.uint8) if name == "cells" else field.values
         arrays[name] = np.asarray(flat).reshape(-1, width)
     return arrays
