@@ -1,7 +1,7 @@
 """Made-up texts for the corpus tests, and access to the sample tables."""
 
-import string
 from random import Random
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -20,9 +20,7 @@ CLASHING = (
 
 def made_up_words(count: int, seed: object) -> list[str]:
     random = Random(str(seed))
-    return [
-        "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))) for _ in range(count)
-    ]
+    return ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(count)]
 
 
 def prose(count: int, seed: object) -> str:

@@ -112,5 +112,6 @@ def test_the_sample_documents_have_the_digests_of_the_library(spark, sample_dir,
     for doc in sample_rows(sample_dir, "documents"):
         ids = library.encode(doc["text"]).ids
         contents = np.array(ids, TOKEN_ID), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert rows(queries.token_round_trip(spark, sample_dir)) == sorted(expected)

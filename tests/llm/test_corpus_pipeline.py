@@ -23,8 +23,8 @@ def write_tables(spark, folder, **tables):
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     item, poem = prose(25, "item"), "\n".join(prose(8, ("verse", n)) for n in range(3))
     texts = {number: prose(30, number) for number in range(100)}
-    texts |= {100: None, 101: "", 102: poem, 103: prose(50_000, "long"), 104: f"a\n{prose(60, 'p')}"}
-    texts |= {105: f"b\n{prose(60, 'p')}"}
+    texts |= {100: None, 101: "", 102: poem, 103: prose(50_000, "long")}
+    texts |= {104: f"a\n{prose(60, 'p')}", 105: f"b\n{prose(60, 'p')}"}
     toxic = {number: f"{prose(9, number)} dimwit. Such a blockhead!" for number in range(200, 240)}
     unwanted = [toxic, {300: poem}, {301: f"{texts[0].upper()} end"}, {302: f"Answer: {item}."}]
     table = [

@@ -26,8 +26,8 @@ def made_up_page(seed):
     comments = [f"<div><h4>{seed}</h4><p>{prose(90, (n, seed))}</p></div>" for n in range(seed % 4)]
     page = (
         f"<title>{title}</title><div><a href=/>home</a> <a href=/a>about</a></div>"
-        f"<div><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<div class=ad>{prose(9, seed)}</div></div>"
-        f"<div>{''.join(comments)}</div><div>&copy; {prose(12, -seed)}</div>"
+        f"<div><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<div class=ad>{prose(9, seed)}</div>"
+        f"</div><div>{''.join(comments)}</div><div>&copy; {prose(12, -seed)}</div>"
     )
     return seed, page, "\n".join([title, *paragraphs])
 

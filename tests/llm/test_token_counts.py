@@ -14,7 +14,7 @@ from tickloom.sources.tables import local_frame
 WORDWISE = queries.tokenizer_path(queries.COUNTING_TOKENIZER)
 ODD_TEXTS = [
     *(None, "", " \n\t", "It's  42\r\nkm ", "It's 42 km", "It's 42 km", "e \u0301 e\u0301 ΟΔΟΣ İ"),
-    *("a<|endoftext|>b <|ENDOFTEXT|>", "no\xa0break\x1cfield\0", "x" * 5000, "many words " * 50_000),
+    *("a<|endoftext|>b <|ENDOFTEXT|>", "no\xa0break\x1cfield\0", "x" * 5000, "a word " * 70_000),
 ]
 
 

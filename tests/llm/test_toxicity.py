@@ -52,7 +52,8 @@ def test_the_kernel_equals_its_definition():
         for places in combinations(range(len(padded)), kernel.length):
             if (gaps := places[-1] - places[0] + 1 - kernel.length) <= kernel.max_gaps:
                 weights["".join(padded[place] for place in places)] += kernel.decay**gaps
-        return Counter({key: value / math.hypot(*weights.values()) for key, value in weights.items()})
+        norm = math.hypot(*weights.values())
+        return Counter({key: value / norm for key, value in weights.items()})
 
     vectors, landmarks = list(map(unit_vector, words)), Landmarks(words, kernel)
     expected = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
@@ -63,7 +64,8 @@ def test_the_kernel_equals_its_definition():
 
 def test_texts_split_into_sentences_of_plain_words():
     split = Sentences.split(pa.array(["Oné, t-w-o! Three\nfour", "", "42 ...", "a b c", "d"]))
-    sentences = [[split.words[i] for i in ids] for ids in np.split(split.word_ids, split.starts[1:])]
+    word_ids = np.split(split.word_ids, split.starts[1:])
+    sentences = [[split.words[i] for i in ids] for ids in word_ids]
     assert sentences == [["oné", "two"], ["three"], ["four"], ["abc", "b", "c"], ["d"]]
     assert split.text_ids.tolist() == [0, 0, 0, 3, 4]
 

@@ -82,7 +82,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     The role is the first that any event names. Null texts and roles are empty, a null in a key is
     a value like any other, and a null `seq` comes first. A repeated event counts once, and events
-    of other kinds are ignored. Among equal `seq`, deltas come last and the rest go by kind and text.
+    of other kinds are ignored. Among equal `seq`, deltas come last; the rest go by kind and text.
 
     The log is partitioned by conversation and, within it, by message, so a hot conversation is
     spread over all tasks. Superseded versions are dropped before the shuffle, and only the deltas

@@ -57,14 +57,14 @@ class SimHash:
     def fingerprint(self, words: Column) -> Column:
         """Each bit is set if the shingles whose hashes have it outweigh the others."""
 
-        def vote(votes: Column, bit: Column) -> Column:
+        def majority(votes: Column, total: Column, bit: Column) -> Column:
             ayes = F.aggregate(votes, F.lit(0), lambda n, v: n + F.getbit(v.hash, bit) * v.weight)
-            return 2 * ayes
+            return (2 * ayes > total).cast("int")
 
         def tally(votes: Column, total: Column) -> Column:
             bits = F.sequence(F.lit(0), F.lit(self.blocks * self.block_bits - 1))
             none = F.lit(0).cast("long")
-            return F.aggregate(bits, none, lambda n, b: 2 * n + (vote(votes, b) > total).cast("int"))
+            return F.aggregate(bits, none, lambda n, b: 2 * n + majority(votes, total, b))
 
         votes = F.transform(
             self.shingles(words),

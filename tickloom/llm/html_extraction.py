@@ -39,7 +39,7 @@ class ExtractionModel:
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
-    """Add, or replace, `text`: the blocks of the whole `html` that are more likely content than not.
+    """Add, or replace, `text`: the blocks of the whole `html` that are probably content.
 
     They are joined in page order by line feeds, each trimmed, with references decoded and white
     space turned into single spaces. A null or empty page, or one without content, gives the empty

@@ -126,7 +126,8 @@ class Sentences(NamedTuple):
         parts = -(-np.diff(starts, append=len(word_ids)) // _LONGEST_SENTENCE)
         owners, numbers = _ranges(np.zeros_like(starts), parts)
         starts = starts[owners] + numbers * _LONGEST_SENTENCE
-        return cls([p for some in pieces for p in some], word_ids, starts, text_ids[origins[starts]])
+        words = [piece for some in pieces for piece in some]
+        return cls(words, word_ids, starts, text_ids[origins[starts]])
 
     def sizes(self) -> np.ndarray:
         """The number of words of each sentence."""

@@ -180,10 +180,11 @@ def _suspect_words(examples: DataFrame, limit: int) -> dict[str, float]:
             labels = np.asarray(batch["toxic"])
             for texts in slices(batch["text"], _SLICE):
                 sentences = Sentences.split(texts)
-                uses = sentences.word_ids * len(texts) + sentences.text_ids.repeat(sentences.sizes())
-                used, users = np.divmod(np.unique_counts(uses).values, len(texts))
+                text_ids = sentences.text_ids.repeat(sentences.sizes())
+                uses = np.unique_counts(sentences.word_ids * len(texts) + text_ids).values
+                used, is_toxic = uses // len(texts), labels[uses % len(texts)]
                 words = pa.array(sentences.words, pa.string())
-                counts = [np.bincount(used[labels[users] == y], minlength=len(words)) for y in (1, 0)]
+                counts = [np.bincount(used[is_toxic == y], minlength=len(words)) for y in (1, 0)]
                 labels = labels[len(texts) :]
                 yield pa.record_batch([words, *counts], names=["word", "toxic", "clean"])
 
@@ -204,7 +205,7 @@ def _suspect_words(examples: DataFrame, limit: int) -> dict[str, float]:
 def _labelled_sentences(
     examples: DataFrame, model: ToxicityModel, per_toxic_text: int
 ) -> tuple[list[Sentence], list[Sentence]]:
-    """The worst sentences of the toxic texts, unless they look clean, and the worst of each other."""
+    """The toxic texts' worst sentences that do not look clean, and each clean text's worst."""
     worst = F.posexplode(model.worst_sentences("text", per_toxic_text)).alias("place", "sentence")
     looks_toxic = F.col("sentence.margin") > _DOUBTFUL_MARGIN
     chosen = examples.select("doc_id", "toxic", worst).where(

@@ -61,7 +61,8 @@ def fit_weights(
     weights, history = initial.copy(), np.full(initial.shape, 0.1)
     draws = np.random.default_rng(0)
     for _ in range(steps if examples else 0):
-        forests, labels = zip(*(examples[i] for i in draws.integers(len(examples), size=batch_trees)))
+        batch = draws.integers(len(examples), size=batch_trees)
+        forests, labels = zip(*(examples[i] for i in batch))
         forest, states = Forest.join(forests), np.append(np.concatenate(labels), 0)
         # The gradient is what was observed on each edge less what the model expects there.
         errors = -edge_marginals(forest, weights)
