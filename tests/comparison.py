@@ -46,8 +46,9 @@ def assert_like_an_independent_forest(
     scored: pd.DataFrame, samples: pd.DataFrame, features: Sequence[str]
 ) -> None:
     """MLlib's `prob_up` is near the NumPy forest's, and clearly nearer than any constant is."""
-    values, ups = samples[list(features)].to_numpy(), samples.target_up.to_numpy()
-    theirs = pd.Series(trees.grow(values, ups, ForestSettings()).score(scored[list(features)].values))
+    learned, asked = (rows[list(features)].to_numpy() for rows in (samples, scored))
+    forest = trees.grow(learned, samples.target_up.to_numpy(), ForestSettings())
+    theirs = pd.Series(forest.score(asked))
     distance = (theirs - scored.prob_up.to_numpy()).abs().mean()
     assert distance < min(0.05, 0.8 * (theirs - theirs.median()).abs().mean())
 

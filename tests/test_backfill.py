@@ -230,7 +230,8 @@ def test_a_run_asks_for_nothing_beyond_a_bad_page_nor_twice(
 ):
     exchange, requested = logged_exchange
     table = [(run, symbol, at(24), 1) for run, symbol in enumerate(["OLD", "YOUNG", "BROKEN"])]
-    runs, pacing = local_frame(spark, table, BACKFILL_RUNS), replace(UNPACED, wave_requests=4, lanes=2)
+    runs = local_frame(spark, table, BACKFILL_RUNS)
+    pacing = replace(UNPACED, wave_requests=4, lanes=2)
 
     def run():
         return jobs.run_backfills(runs, exchange, str(tmp_path / "out"), PAGING, pacing)
@@ -243,4 +244,4 @@ def test_a_run_asks_for_nothing_beyond_a_bad_page_nor_twice(
         ("OLD", 1, "used", 8),
         ("YOUNG", 1, "no_candles", 0),
     ]
-    assert outcome.figures["candles"] == spark.read.json(str(tmp_path / "out/candles")).count() == 43
+    assert outcome.figures["candles"] == spark.read.json(f"{tmp_path}/out/candles").count() == 43

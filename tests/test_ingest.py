@@ -144,10 +144,11 @@ def test_an_export_is_oldest_first_and_only_replaced_by_candles(spark, tmp_path)
 def test_publishing_sets_every_kind_of_bad_record_aside(spark, responses, tmp_path):
     old = '{"timestamp": "2023-01-01T00:00:00Z", "price": 99}'
     named = '{"timestamp": "2023-01-02T00:00:00Z", "price": 9900, "symbol": "AAA-USD"}'
+    stored = [(at(price), at(price), "AAA-USD", price, None, None, None) for price in (0, 98)]
     sources = PriceSources(
         responses([(500, None)]),
         local_frame(spark, [(1, 1, old), (1, 2, named), (2, 1, old), (2, 2, "{")], ARCHIVED_LINES),
-        local_frame(spark, [(at(p), at(p), "AAA-USD", p, None, None, None) for p in (0, 98)], TICKS),
+        local_frame(spark, stored, TICKS),
         responses([(200, GOOD)]),
     )
     publish_prices(sources, str(tmp_path))

@@ -2,9 +2,9 @@
 
 Spark's parser stops after the first value, so two records glued together would pass as one.
 Text is therefore parsed inside an envelope whose closing marker is only reached if nothing follows
-the value. Text such as `1,"x":2` could still pass for further keys of that envelope, so if it might,
-it must also fit inside an array, as only a single value does both. As in Python's `json`, a bare
-NaN is tolerated and the last of two equal keys wins.
+the value. Text such as `1,"x":2` could pass for further keys of that envelope, so it must also fit
+inside an array: only a single value does both. As in Python's `json`, a bare NaN is tolerated and
+the last of two equal keys wins.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -111,9 +110,11 @@ def run_backfills(
     landing = AppendLog(runs.sparkSession, f"{output}/landed", PAGE_RESPONSES)
     # Every lane of a wave can be kept busy with one run's pages.
     pages_per_run = max(1, pacing.wave_requests // pacing.lanes)
-    backfill = Backfill(runs, landing.read(), paging)
-    while _land_in_waves(prepare(backfill.next_pages(pages_per_run)), source, landing, pacing, True):
-        backfill = replace(backfill, responses=landing.read())
+    while True:
+        backfill = Backfill(runs, landing.read(), paging)
+        pages = prepare(backfill.next_pages(pages_per_run))
+        if not _land_in_waves(pages, source, landing, pacing, in_turn=True):
+            break
     tallies = materialize(backfill.tallies())
     return BackfillResult(write_runs(backfill, output, tallies), backfill.page_outcomes(tallies))
 

@@ -49,8 +49,9 @@ def publish_prices(sources: PriceSources, output: str) -> Report:
     spikes = materialize(ticks.price_spikes(readings).select(*key))
 
     wrong = readings.join(spikes, key).select("source", F.lit("spike"), _as_json(*TICK_COLUMNS))
+    unusable = records.where(reason.isNotNull()).select("source", reason, "record")
     quarantine = price_quarantine(spark, output)
-    quarantine.replace(records.where(reason.isNotNull()).select("source", reason, "record").union(wrong))
+    quarantine.replace(unusable.union(wrong))
     set_aside = dict(quarantine.read().groupBy(reason).count().collect())
 
     history = readings.join(spikes, key, "left_anti")

@@ -153,7 +153,8 @@ class Backfill:
         )
         first = F.coalesce("landed", F.lit(0))
         runs = self.runs.join(landed, "run_id", "left").where(F.coalesce("goes_on", F.lit(True)))
-        steps = explode_range(runs, F.least(self.paging.planned_pages() - first, F.lit(limit)), "step")
+        remaining = self.paging.planned_pages() - first
+        steps = explode_range(runs, F.least(remaining, F.lit(limit)), "step")
         return steps.withColumn("page", first + F.col("step")).select(*self.paging.request())
 
     def page_outcomes(self, tallies: DataFrame) -> DataFrame:
@@ -308,7 +309,8 @@ class Backfill:
         is_filled = F.col("state") == "filled"
         counted = self._in_page_order(planned).running(filled=total(is_filled.cast("int")))
         is_used = (F.col("filled") - 1 == F.col("page")).alias("is_used")
-        return materialize(counted.select(*PAGE_KEY, "attempt", "state", "symbol", "as_of", is_used))
+        columns = [*PAGE_KEY, "attempt", "state", "symbol", "as_of", is_used]
+        return materialize(counted.select(*columns))
 
     def _first_empty_pages(self) -> DataFrame:
         empty = self._answers.where(F.col("state") == "empty")

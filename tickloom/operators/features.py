@@ -131,8 +131,10 @@ def table_tail(stored: DataFrame, since: Column) -> DataFrame:
     return after.unionByName(before.withColumn("is_context", F.col("age") > 1).drop("age"))
 
 
-def with_look_back(recent: DataFrame, older: DataFrame, arrivals: DataFrame, since: Column) -> DataFrame:
-    """The `recent` rows of the arriving symbols, and the `older` ones of those that have too few."""
+def with_look_back(
+    recent: DataFrame, older: DataFrame, arrivals: DataFrame, since: Column
+) -> DataFrame:
+    """The `recent` rows of the arriving symbols, and the `older` ones of those with too few."""
     symbols = arrivals.select("symbol").distinct()
     before = recent.where(F.col("time") < since).groupBy("symbol").count()
     short = symbols.join(before.where(F.col("count") > LOOKBACK), "symbol", "left_anti")

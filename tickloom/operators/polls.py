@@ -106,14 +106,15 @@ def counted_attempts(responses: DataFrame, known: DataFrame) -> DataFrame:
     possible failure. `spent` has a bit for each attempt number that can no longer count; `known`
     holds it for the polls seen before, and the attempt that `is_latest` has a poll's new value.
     """
-    attempts = ticker_attempts(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS))).distinct()
+    attempts = ticker_attempts(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)))
     own_bit = F.call_function("shiftleft", F.lit(1), F.col("attempt") - 1)
     earlier, every_bit = F.coalesce("spent", F.lit(0)), 2**MAX_ATTEMPTS - 1
     arrival = Window.partitionBy(*POLL_KEY).orderBy("fetched_at", "attempt")
     spends = F.when(F.col("answers"), every_bit).otherwise(own_bit.bitwiseOR(earlier))
     is_over = F.col("spent") == every_bit
     return (
-        attempts.join(known, list(POLL_KEY), "left")
+        attempts.distinct()
+        .join(known, list(POLL_KEY), "left")
         .where(earlier.bitwiseAND(own_bit) == 0)
         .withColumn("spent", F.bit_or(spends).over(arrival))
         .withColumns(

@@ -52,7 +52,7 @@ def compact(ticks: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 
 def latest_prices(ticks: DataFrame, *earlier: DataFrame) -> DataFrame:
-    """Each symbol's newest reading by exchange time, and its tick count, on top of `earlier` ones."""
+    """Each symbol's newest reading by exchange time and its tick count, on top of `earlier`."""
     counted = union_all([priced(ticks).withColumn("ticks", F.lit(1)), *earlier])
     newest = F.max(F.struct("timestamp", "fetched_at", "price")).alias("newest")
     per_symbol = counted.groupBy("symbol").agg(newest, F.sum("ticks").alias("ticks"))

@@ -67,8 +67,8 @@ def _with_stretches(series: Series, rule: Rule) -> DataFrame:
     """Add `_stretch`: the last position, up to the row's own, that a long enough pause precedes."""
     position = F.col("position")
     rows = series.running(_busy=highest(position + rule.memory(F.col("amount")), Span.BEFORE))
-    after_pause = F.when(position >= F.col("_busy"), position)
-    return Series(rows, series.keys, ["position"], series.cuts).running(_stretch=highest(after_pause))
+    last_pause = highest(F.when(position >= F.col("_busy"), position))
+    return Series(rows, series.keys, ["position"], series.cuts).running(_stretch=last_pause)
 
 
 def _in_order(rows: DataFrame, groups: Sequence[str], header: Column) -> DataFrame:

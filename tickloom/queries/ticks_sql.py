@@ -25,15 +25,18 @@ PUBLISH_PRICE_HISTORY = f"""{JUDGED_TICK_LINES},
 records AS (
     SELECT timestamp, fetched_at, symbol, price, {FINITE_QUOTES}, 'history' AS source FROM {_PRICED}
     UNION ALL BY NAME SELECT *, 'ticker' AS source FROM ({INGEST_TICKS})
-    UNION ALL BY NAME SELECT *, timestamp AS fetched_at, 'spot' AS source FROM ({INGEST_SPOT_PRICES})
+    UNION ALL BY NAME
+    SELECT *, timestamp AS fetched_at, 'spot' AS source FROM ({INGEST_SPOT_PRICES})
     UNION ALL BY NAME
     SELECT timestamp, fetched_at, price, bid, ask, volume_24h, 'file' AS source,
-           coalesce(symbol, if(count(DISTINCT symbol) OVER f = 1, min(symbol) OVER f, NULL)) AS symbol
+           coalesce(symbol, if(count(DISTINCT symbol) OVER f = 1, min(symbol) OVER f, NULL))
+               AS symbol
     FROM judged WHERE verdict = 'good' WINDOW f AS (PARTITION BY file_id)),
 readings AS (
     SELECT *, count(*) OVER reading AS copies FROM records WHERE symbol IS NOT NULL
     WINDOW reading AS (PARTITION BY symbol, timestamp)
-    QUALIFY row_number() OVER (reading ORDER BY fetched_at, price, bid, ask, volume_24h, source) = 1)
+    QUALIFY row_number() OVER (
+        reading ORDER BY fetched_at, price, bid, ask, volume_24h, source) = 1)
 SELECT * FROM readings
 WINDOW near AS (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
 QUALIFY price BETWEEN median(price) OVER near / 2 AND 2 * median(price) OVER near"""

@@ -148,13 +148,15 @@ class SlicedTable:
 
     def _swap_in(self, write: Version) -> None:
         """Put in place whatever a write still holds. Doing so again changes nothing."""
-        kept = f"{self._path}/{SUPERSEDED}/{write.number:010d}"
-        for source, target in ((write.folder, self._path), (f"{write.folder}/emptied", f"{kept}/_")):
+        kept, emptied = f"{self._path}/{SUPERSEDED}/{write.number:010d}", f"{write.folder}/emptied"
+        for source, target in ((write.folder, self._path), (emptied, f"{kept}/_emptied")):
             for one in self._slices_in(source):
-                current = Folder(self._spark, f"{self._path}/{one}")
-                if current.exists():
-                    current.move_to(Folder(self._spark, f"{kept}/{one}"))
-                Folder(self._spark, f"{source}/{one}").move_to(Folder(self._spark, f"{target}/{one}"))
+                if self._folder(self._path, one).exists():
+                    self._folder(self._path, one).move_to(self._folder(kept, one))
+                self._folder(source, one).move_to(self._folder(target, one))
+
+    def _folder(self, parent: str, one: Slice) -> Folder:
+        return Folder(self._spark, f"{parent}/{one}")
 
 
 def _bucket(buckets: int) -> Column:

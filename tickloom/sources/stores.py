@@ -56,7 +56,7 @@ class Snapshots:
         self._spark, self._path, self._schema, self._format = spark, path, schema, file_format
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Make `rows` the table and return `folder`. The earlier rows stay until these are whole."""
+        """Make `rows` the table and return `folder`. The old rows stay until these are whole."""
         rows = rows.select(*StructType.fromDDL(self._schema).names)
         written = OwnFolder(
             self._spark, self._path, lambda folder: self._format.write(rows, folder, partition_by)
@@ -82,7 +82,8 @@ class Snapshots:
 
     def _swap_in_next(self) -> None:
         """A swap takes two renames. After a stop between them, `_next` still holds the table."""
-        waiting, current = Folder(self._spark, f"{self._path}/_next"), Folder(self._spark, self.folder)
+        waiting = Folder(self._spark, f"{self._path}/_next")
+        current = Folder(self._spark, self.folder)
         if waiting.exists():
             if current.exists():
                 current.move_to(Folder(self._spark, f"{self._path}/{SUPERSEDED}/{_unique_tag()}"))

@@ -31,7 +31,9 @@ class RecentCloses:
         if self._closes.last_tag() is None:
             self._closes.put(newest_rows(past.where(is_price("close")), LOOKBACK), "past")
 
-    def extend(self, candles: DataFrame, emit: Callable[[DataFrame, str], object], tag: str) -> None:
+    def extend(
+        self, candles: DataFrame, emit: Callable[[DataFrame, str], object], tag: str
+    ) -> None:
         """Hand the features of a micro-batch's candles to `emit`, then remember their closes."""
         # The closes are written last, so their tag marks a batch as wholly done.
         if self._closes.last_tag() == tag:
