@@ -96,7 +96,7 @@ def remove_repeated_chunks(
         .select("doc", "span", F.xxhash64(_lines_of(lines, F.col("span"))).alias("hash"))
     )
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    proposed = store(_spans_by_doc(look_up(hashed, repeated, ["hash"])))
+    proposed = _spans_by_doc(look_up(hashed, repeated, ["hash"]))
 
     chunks = store(
         with_computed(texts.join(proposed, "doc"), lines=split)
@@ -106,14 +106,14 @@ def remove_repeated_chunks(
     originals = chunks.groupBy("bytes").agg(F.min(place).alias("original"))
     repeats = look_up(chunks, originals, ["bytes"]).where(place != F.col("original"))
 
-    rows = docs.select(key, "text", F.struct("*").alias("row"))
+    rows = docs.select(key, F.struct("*").alias("row")).join(_spans_by_doc(repeats), "doc", "left")
     removed = F.flatten(
         F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["n_lines"] - 1))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     remaining = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     cleaned = with_computed(
-        with_computed(rows.join(store(_spans_by_doc(repeats)), "doc", "left"), lines=split),
+        with_computed(rows.withColumn("text", F.col("row.text")), lines=split),
         text=F.when(F.col("spans").isNull(), F.col("text")).otherwise(remaining),
     )
     if drop_emptied:
@@ -121,11 +121,12 @@ def remove_repeated_chunks(
     row = F.col("row").withField("text", F.col("text"))
     if report:
         row = row.withField(report, F.coalesce(F.array_size(F.array_distinct(removed)), F.lit(0)))
-    return cleaned.select(F.inline(F.array(row)))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _spans_by_doc(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    """A share of all documents has spans, so this table is never broadcast."""
+    return store(chunks.groupBy("doc").agg(F.collect_set("span").alias("spans"))).hint("merge")
 
 
 def _span(start: Column, n_lines: Column | int) -> Column:
