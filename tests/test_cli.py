@@ -9,6 +9,8 @@ from tickloom.cli import main
 from tickloom.jobs.backfill import candle_history
 from tickloom.jobs.features import stored_features
 from tickloom.jobs.signals import served_signals
+from tickloom.schemas import FEED_DELIVERIES
+from tickloom.sources.tables import local_frame
 
 
 @pytest.fixture
@@ -58,6 +60,9 @@ def test_from_a_backfill_to_a_trained_model(run, spark, tmp_path):
     assert run(f"{fetch} --landing ~/pages")[1]["fetched"] == 2
     assert run(f"{fetch} --resume-from ~/pages --landing ~/more")[1]["pages"] == 0
 
+    whole = fetch.replace("fetch", "run-backfills")
+    assert run(f"{whole} --read-timeout 1 --output ~/whole")[1]["candles"] == 60
+
     landed = "--runs ~/runs --responses ~/pages --resumed ~/more"
     assert run(f"backfill {landed} --output ~/out")[1]["candles"] == 60
     assert run(f"upsert-history {landed} --history ~/history")[0] == 0
@@ -111,6 +116,22 @@ def test_signals_are_served_once_a_model_is_promoted(run, spark, tmp_path):
     assert best["brier"] < best["baseline_brier"]
 
 
+def test_a_feed_model_signals_the_closed_candles_of_the_feed(run, spark, tmp_path):
+    zigzag = flat_candles(spark, {"AAA": {hour: 100.0 + 10 * (hour % 2) for hour in range(100)}})
+    zigzag.write.parquet(str(tmp_path / "past"))
+    trades = [("AAA", hour, at(hour), 100.0, 1.0, at(hour)) for hour in (100, 102)]
+    local_frame(spark, trades, FEED_DELIVERIES).write.parquet(str(tmp_path / "feed"))
+    assert run("train-feed-model --candles ~/past --models ~/m")[0] == 0
+    assert run("stream-signals --candles ~/past --models ~/m --landing ~/feed --output ~/o")[0] == 0
+    ((time, prob_up),) = rows(spark.read.parquet(str(tmp_path / "o/signals")), "time", "prob_up")
+    assert time == at(100) and prob_up > 0.5
+
+
+def test_published_prices_can_be_read_by_anyone(run, spark, sample_dir):
+    code, outcome = run(f"publish-prices --data {sample_dir} --output ~/published")
+    assert code == 0 and spark.read.parquet(outcome["folder"]).count() == outcome["readings"]
+
+
 def test_a_query_result_is_saved_whole(run, spark, sample_dir, tmp_path):
     assert run(f"query rate_limit --data {sample_dir} --save ~/result")[0] == 0
     requests = spark.read.parquet(f"{sample_dir}/api_requests.parquet")

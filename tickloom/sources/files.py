@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all the files under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents where they are missing."""
         self._fs.mkdirs(self._path)
