@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.session import using_settings
+from tickloom.sources.files import Folder
 from tickloom.sources.scratch import materialize
 
 # Entries of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+_MIN_TASK_BYTES = 1 << 21
+_MAX_DEALT_TASKS = 64
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet` with all the columns that it has.
+
+    A lone file of a few megabytes would be one task of costly text work, so its rows are dealt out.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    tasks = Folder(spark, path).size() // _MIN_TASK_BYTES if len(table.inputFiles()) == 1 else 0
+    return table.repartition(tasks) if 1 < tasks <= _MAX_DEALT_TASKS else table
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
