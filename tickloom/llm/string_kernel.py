@@ -31,7 +31,7 @@ class SubsequenceKernel:
     length: int = 3
     decay: float = 0.9
     max_gaps: int = 2
-    power: int = 3
+    power: int = 2
 
     def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors for up to 2 ** 14 words, as (subsequence code, word, weight), by code."""

@@ -28,7 +28,7 @@ _REMEMBERED_WORDS = 1 << 19
 # The margin of a sentence that resembles no landmark. It is not learned: the unknown is clean.
 _BIAS = -1.2
 _CLEAN_MARGIN = -1.0
-_DOUBTFUL_MARGIN = -0.5
+_DOUBTFUL_MARGIN, _CERTAIN_MARGIN = -0.5, 0.5
 
 Sentence = list[str]
 
@@ -98,8 +98,9 @@ class ToxicityModel:
     def _pool(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         for count, sentences, word_margins in self._weigh_words(batches):
             margins, worst = _BIAS + sentences.add_up(word_margins), np.full(count, _CLEAN_MARGIN)
-            np.maximum.at(worst, sentences.text_ids, margins.clip(max=2))
-            excess = np.bincount(sentences.text_ids, (margins - _DOUBTFUL_MARGIN).clip(0, 3), count)
+            np.maximum.at(worst, sentences.text_ids, margins.clip(max=_CERTAIN_MARGIN))
+            beyond_doubt = margins.clip(_DOUBTFUL_MARGIN, 1) - _DOUBTFUL_MARGIN
+            excess = np.bincount(sentences.text_ids, beyond_doubt, count)
             words = np.bincount(sentences.text_ids, sentences.sizes(), count)
             # Fifty more words keep one doubtful word from making a very short text look dense.
             yield np.column_stack([worst, np.log1p(100 * excess / (words + 50))])
@@ -160,7 +161,7 @@ def fit_toxicity_model(
         mistaken = Counter(words[0] for words in clean if words[0] not in evidence)
         look_alikes = dict(mistaken.most_common(min(settings.landmarks // 2, 2 * len(evidence))))
         landmarks = Landmarks([*evidence, *look_alikes], settings.kernel)
-        model = _fit_machine(landmarks, toxic + _disguised(toxic[::2]), clean, settings.cost)
+        model = _fit_machine(landmarks, toxic + _disguised(toxic), clean, settings.cost)
 
     pooled = sorted(examples.select(model.evidence("text"), "toxic").collect())
     rows, is_toxic = (np.array(column, float) for column in zip(*pooled))
@@ -216,9 +217,9 @@ def _labelled_sentences(
 
 
 def _disguised(sentences: list[Sentence]) -> list[Sentence]:
-    """The sentences with a letter put into their worst word, which leaves them toxic."""
+    """A random half of the sentences with a letter put into their worst word: still toxic."""
     draws, disguised = random.Random(0), []
-    for word, *others in sentences:
+    for word, *others in draws.sample(sentences, len(sentences) // 2):
         at = draws.randrange(1, max(2, len(word)))
         disguised.append([word[:at] + draws.choice([word[at - 1], "x"]) + word[at:], *others])
     return disguised
