@@ -20,6 +20,7 @@ from tickloom.schemas import (
     RUN_CANDLES,
     STORED_CANDLES,
 )
+from tickloom.sources.files import Folder
 from tickloom.sources.formats import JSON_LINES
 from tickloom.sources.http import Pacing, Source, fetch
 from tickloom.sources.scratch import materialize
@@ -77,6 +78,8 @@ def fetch_pages(
     Pages land in waves, and those already in the landing folder are not requested again, so a
     stopped fetch goes on when it is called again. To retry failed pages, use another folder.
     """
+    # Later jobs are pointed at this folder even if there was nothing to fetch.
+    Folder(pages.sparkSession, landing_path).create()
     landing = AppendLog(pages.sparkSession, landing_path, PAGE_RESPONSES)
     _land_in_waves(pages.join(landing.read(), PAGE_KEY, "left_anti"), source, landing, pacing)
     body_bytes = F.when(may_answer() & is_json("body"), F.octet_length("body").cast("bigint"))
