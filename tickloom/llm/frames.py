@@ -16,6 +16,9 @@ from tickloom.sources.scratch import materialize
 # Entries of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+# Spark's default lets a batch of texts reach 64 MB, of which both sides hold several copies.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
+
 _MIN_TASK_BYTES = 1 << 21
 _MAX_DEALT_TASKS = 64
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -25,7 +28,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read `<data_dir>/<name>.parquet` with all the columns that it has.
 
     A lone file of a few megabytes would be one task of costly text work, so its rows are dealt out.
+    Unless the session already limits the bytes of an Arrow batch, it is given a small limit.
     """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     tasks = Folder(spark, path).size() // _MIN_TASK_BYTES if len(table.inputFiles()) == 1 else 0

@@ -118,15 +118,18 @@ class Sentences(NamedTuple):
                 words.append("".join(words[i] for i in word_ids[first : last + 1]))
                 word_ids[first] = len(words) - 1
 
-        pieces = list(map(_pieces, words))
-        counts = np.fromiter(map(len, pieces), np.intp, len(pieces))
-        origins, word_ids = _ranges((np.cumsum(counts) - counts)[word_ids], counts[word_ids])
+        lengths = np.fromiter(map(len, words), np.intp, len(words))
+        firsts, counts = np.arange(len(words)), np.sign(lengths)
+        for long in np.flatnonzero(lengths > _LONGEST_WORD):
+            pieces = _pieces(words[long])
+            firsts[long], counts[long], words[long] = len(words), len(pieces), ""
+            words += pieces
+        origins, word_ids = _ranges(firsts[word_ids], counts[word_ids])
         sentence_ids = np.cumsum(opens_text | np.roll(closes, 1))[origins]
         starts = np.flatnonzero(np.diff(sentence_ids, prepend=-1))
         parts = -(-np.diff(starts, append=len(word_ids)) // _LONGEST_SENTENCE)
         owners, numbers = _ranges(np.zeros_like(starts), parts)
         starts = starts[owners] + numbers * _LONGEST_SENTENCE
-        words = [piece for some in pieces for piece in some]
         return cls(words, word_ids, starts, text_ids[origins[starts]])
 
     def sizes(self) -> np.ndarray:
@@ -139,8 +142,6 @@ class Sentences(NamedTuple):
 
 
 def _pieces(word: str) -> list[str]:
-    if len(word) <= _LONGEST_WORD:
-        return [word] if word else []
     step = _LONGEST_WORD // 2
     return [word[start : start + _LONGEST_WORD] for start in range(0, len(word) - step, step)]
 

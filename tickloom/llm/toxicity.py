@@ -23,8 +23,8 @@ from tickloom.llm.string_kernel import Landmarks, Sentences, SubsequenceKernel
 
 TOXIC_FROM = 0.7
 
-_SLICE = 1 << 22
-_REMEMBERED_WORDS = 1 << 19
+_SLICE = 1 << 21
+_REMEMBERED_WORDS = 300_000
 # The margin of a sentence that resembles no landmark. It is not learned: the unknown is clean.
 _BIAS = -1.2
 _CLEAN_MARGIN = -1.0
