@@ -14,7 +14,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import look_up, slices, store, text_or_empty
+from tickloom.llm.frames import look_up, slices, small_side, store, text_or_empty
 from tickloom.sources.stores import AppendLog
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
@@ -63,7 +63,7 @@ class TokenCounter:
 
     @property
     def digest(self) -> str:
-        """Changes with the file and with the library's version, either of which may alter counts."""
+        """Changes with the file and the library's version, either of which may alter counts."""
         release = f"{self.library} {version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.model).hexdigest()
 
@@ -115,10 +115,11 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_path: str) -> Dat
     n_bytes = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
     rows = store(docs.select("doc_id", n_bytes, digest))
     wanted = rows.groupBy("content_digest").agg(F.min(source).alias("source"))
-    misses = store(wanted.join(cache.read(), "content_digest", "left_anti"))
+    uncached = wanted.join(cache.read(), "content_digest", "left_anti")
+    misses = small_side(uncached.select("source").distinct())
     if not misses.isEmpty():
         # Joining by id rather than by digest spreads the copies of a text evenly over the tasks.
-        missed = docs.select(source, "text").join(misses.select("source").distinct(), "source")
+        missed = docs.select(source, "text").join(misses, "source")
         cache.append(missed.select(digest, counter.count(content).alias("n_tokens")))
 
     counts = (
