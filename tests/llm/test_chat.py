@@ -2,12 +2,15 @@
 
 import hashlib
 from itertools import product
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tests.llm.corpus import with_clashing_columns
-from tickloom.llm.chat import ChatTemplate, audit, fold_events, render
+from tickloom.llm.chat import EVENT_KINDS, ChatTemplate, audit, fold_events, render
+from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -44,6 +47,42 @@ def test_null_keys_and_tied_sequence_numbers(spark):
     assert rows(fold_events(local_frame(spark, log, EVENTS))) == [(None, None, None, "", "xyz")]
 
 
+def test_a_random_log_folds_as_a_loop_would_fold_it(spark):
+    random, state, log = Random(0), {}, []
+    for seq in range(3000):
+        message = (random.randrange(20), 100 * random.randrange(10), random.randrange(2))
+        kind, text = random.choice([*EVENT_KINDS, "delta", "delta"]), random.choice("abc")
+        log.append((*message, seq, kind, "user", text))
+        if kind != "delta":
+            state[message] = None if kind == "delete" else text
+        elif state.setdefault(message, "") is not None:
+            state[message] += text
+    random.shuffle(log)
+    assert rows(fold_events(local_frame(spark, log + log[:500], EVENTS))) == sorted(
+        (*message, "user", text) for message, text in state.items() if text is not None
+    )
+
+
+def test_a_log_is_shuffled_once_and_a_hot_conversation_is_spread(spark, tmp_path, capsys):
+    log = [(1, turn, 0, 0, "message", "user", "hi") for turn in range(5000)]
+    local_frame(spark, log, EVENTS).write.parquet(f"{tmp_path}/log")
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = render(fold_events(spark.read.parquet(f"{tmp_path}/log")))
+        parts.explain()
+        assert len(set(parts.select(F.spark_partition_id()).collect())) > 4
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_the_audit_is_the_same_for_parts_of_any_size(spark):
+    turns = {None: [0, 1, 2], 1: [0], 2: [-1, 0], 3: [5, 6], 4: [0, None]}
+    table = [(key, turn, 0, "assistant", f"<s>{turn}") for key in turns for turn in turns[key]]
+    messages = local_frame(spark, table, MESSAGES)
+    whole, in_parts = (rows(audit(render(messages, turns_per_part=n))) for n in (256, 1))
+    assert whole == in_parts
+    assert [row[:2] for row in whole] == [(key, len(own)) for key, own in turns.items()]
+
+
 def test_the_mask_covers_exactly_the_assistant_texts(spark):
     turns = [(0, "user", "é</s>"), (1, "assistant", "😀 ok"), (1, "assistant", "😀 ok")]
     messages = [(1, turn, 0, role, text) for turn, role, text in [(None, None, None), *turns]]

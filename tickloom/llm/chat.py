@@ -1,6 +1,7 @@
 """Chat formatting: fold an event log into final messages, then render them with a loss mask.
 
-Everything here is built from Spark's own functions.
+Everything here is built from Spark's own functions. All steps work on the same parts of a
+conversation, so a log is shuffled once on its way from events to training text.
 """
 
 import re
@@ -9,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import text_or_empty
+from tickloom.llm.frames import small_side, text_or_empty, with_computed
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
+TURNS_PER_PART = 256
 
 _LAST_TURN = 2**63 - 1
 
@@ -70,7 +72,12 @@ class ChatTemplate:
         return self.unescape(F.array_join(masked, ""))
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a row's `turn` lies in. A null turn is in the last."""
+    return F.floor(_turn_number() / turns_per_part)
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a chat log: `conv_id`, `turn`, `message_id`, `role`, `text`.
 
     An event names its message by `conv_id`, `turn` and `message_id`, and has a sequence number
@@ -84,39 +91,41 @@ def fold_events(events: DataFrame) -> DataFrame:
     a value like any other, and a null `seq` comes first. A repeated event counts once, and events
     of other kinds are ignored. Among equal `seq`, deltas come last; the rest go by kind and text.
 
-    The log is partitioned by conversation and, within it, by message, so a hot conversation is
-    spread over all tasks. Superseded versions are dropped before the shuffle, and only the deltas
-    that make up a final text are ever gathered.
+    The log is partitioned by conversation, in parts of `turns_per_part` turn numbers, so a hot
+    conversation is spread over all tasks. Events stream through a sort that can spill, and only
+    those that make up a final text are ever gathered. One message's events do go to one task.
     """
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", "turn", "message_id").alias("message"),
-        "seq",
-        "kind",
-        "role",
-        text_or_empty("text").alias("text"),
-    )
-    is_delta = F.col("kind") == "delta"
-    versions = log.groupBy("message").agg(
-        F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
-        F.max(F.when(~is_delta, F.struct("seq", "kind", "text"))).alias("latest"),
+    part, is_delta = part_of_turn(turns_per_part), F.col("kind") == "delta"
+    message = ["conv_id", part, "turn", "message_id"]
+    log = (
+        events.where(F.col("kind").isin(*EVENT_KINDS))
+        .select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
+        .withColumn("text", text_or_empty("text"))
+        .repartition("conv_id", part)
     )
-    deltas = log.where(is_delta).select("message", F.struct("seq", "text").alias("delta"))
-    follows_latest = F.col("latest.seq").isNull() | (F.col("delta.seq") >= F.col("latest.seq"))
-    streamed = F.sort_array(F.collect_set(F.when(follows_latest, F.col("delta"))))["text"]
+    newest_first = [F.desc("seq"), is_delta.desc(), F.desc("kind"), F.desc("text")]
+    history = Window.partitionBy(*message).orderBy(*newest_first)
+    later_versions = F.count_if(~is_delta).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    stands = F.col("stands")
+    pieces = F.collect_set(F.when(stands, F.struct("seq", is_delta, "text")))
+    first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
     return (
-        versions.where(~F.col("latest.kind").eqNullSafe("delete"))
-        .join(deltas, "message", "left")
-        .groupBy("message")
+        log.withColumn("stands", later_versions == 0)
+        .groupBy(*message)
         .agg(
-            text_or_empty(F.first("role")).alias("role"),
-            F.concat_ws("", F.first("latest.text"), streamed).alias("text"),
+            text_or_empty(first_role).alias("role"),
+            F.array_join(F.sort_array(pieces)["text"], "").alias("text"),
+            F.bool_or(stands & (F.col("kind") == "delete")).alias("deleted"),
         )
-        .select("message.*", "role", "text")
+        .where(~F.col("deleted"))
+        .select("conv_id", "turn", "message_id", "role", "text")
     )
 
 
 def render(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Training texts from final messages: `conv_id`, `part`, `formatted`, `loss_spans`.
 
@@ -124,15 +133,15 @@ def render(
     (`start`, `end`) of each text of a loss role, in code points from 0 with the end excluded.
 
     A part covers `turns_per_part` turn numbers, so an endless conversation never becomes one huge
-    row. Its parts, joined in order, are the whole conversation.
+    row. Its parts, joined in order, are the whole conversation. Messages that `fold_events` made
+    with parts of the same size are not shuffled again.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     role, text = text_or_empty("role"), text_or_empty("text")
     head = F.concat(F.lit(template.role_start), template.escape(role), F.lit(template.role_end))
     turns = messages.select(
         "conv_id",
-        F.floor(turn / turns_per_part).alias("part"),
-        turn.alias("turn"),
+        part_of_turn(turns_per_part).alias("part"),
+        _turn_number().alias("turn"),
         "message_id",
         head.alias("head"),
         template.escape(text).alias("body"),
@@ -158,28 +167,41 @@ def audit(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFram
 
     `turns_sha256` covers the role, a line feed, the text and a line feed of each of the `n_turns`;
     `loss_chars` and `loss_sha256` cover the unescaped text under the mask. SHA-256 cannot be put
-    together from parts, so unlike `render` this holds each conversation in one row.
+    together from parts, so unlike `render` this holds each conversation in one row. One that ends
+    within its first part is digested where it lies, and only the longer ones' texts are gathered.
     """
-    formatted = F.col("formatted")
-    read_back = F.struct(
-        "part",
-        template.parse(formatted).alias("turns"),
-        template.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    # Unlike the id itself, a struct around it joins even if the id is null.
+    conversation, formatted = F.struct("conv_id").alias("conversation"), F.col("formatted")
+    continued = parts.where(F.col("part") != 0).select(conversation, F.lit(True).alias("is_long"))
+    marked = parts.select(conversation, "part", "formatted", "loss_spans").join(
+        small_side(continued.distinct()), "conversation", "left"
     )
-    turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    loss = template.loss_text(formatted, F.col("loss_spans"))
+    in_place = F.when(F.col("is_long").isNull(), _digests(F.col("turns"), F.col("loss")))
+    to_gather = F.when(F.col("is_long"), F.struct("part", "turns", "loss"))
+    gathered = _digests(F.flatten("parts.turns"), F.array_join("parts.loss", ""))
     return (
-        parts.groupBy("conv_id")
+        with_computed(marked, turns=template.parse(formatted), loss=loss)
+        .groupBy("conversation")
         .agg(
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.first(in_place).alias("digests"),
+            F.sort_array(F.collect_list(to_gather)).alias("parts"),
             F.sum(F.length(formatted)).alias("formatted_chars"),
         )
-        .select(
-            "conv_id",
-            F.size(turns).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+        .transform(with_computed, digests=F.coalesce("digests", gathered))
+        .select("conversation.conv_id", "digests.*", "formatted_chars")
+    )
+
+
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+
+
+def _digests(turns: Column, loss: Column) -> Column:
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return F.struct(
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
     )
