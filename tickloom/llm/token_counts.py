@@ -8,17 +8,20 @@ from functools import lru_cache
 from importlib.metadata import version
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import look_up, slices, small_side, store, text_or_empty
+from tickloom.llm.frames import look_up, slices, small_side, store, text_or_empty, with_computed
 from tickloom.sources.stores import AppendLog
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
 
+_SLICE = 1 << 22
 _REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_LENGTH = 64
 # Normalisers and first splits under which white space only separates words and makes no token.
@@ -72,17 +75,17 @@ class TokenCounter:
         text = text_or_empty(text)
         if not self.wordwise:
             return text
-        return F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " "))
+        # Opening with one character class, rather than a choice, lets the matcher skip fast.
+        return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
 
     def count(self, text: Column) -> Column:
         """The number of tokens of a normalised text: none added, truncated or padded."""
 
         @F.arrow_udf("long")
         def count_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            count = _by_words(self._load()) if self.wordwise else self._load()
+            count = (_by_words if self.wordwise else _by_texts)(self._load())
             for batch in batches:
-                for texts in slices(batch, 1 << 20):
-                    yield pa.array(map(count, texts.to_pylist()), pa.int64())
+                yield from map(count, slices(batch, _SLICE))
 
         return count_texts(text)
 
@@ -108,19 +111,19 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_path: str) -> Dat
     """
     cache = AppendLog(docs.sparkSession, f"{cache_path}/tokenizer={counter.digest}", CACHE_SCHEMA)
     content = counter.normalize(F.col("text"))
-    digest = F.unhex(F.sha2(content, 256)).alias("content_digest")
     # Unlike the id itself, a struct around it joins even if the id is null.
     source = F.struct("doc_id").alias("source")
 
     n_bytes = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
-    rows = store(docs.select("doc_id", n_bytes, digest))
+    rows = store(docs.select("doc_id", n_bytes, _digest(content)))
     wanted = rows.groupBy("content_digest").agg(F.min(source).alias("source"))
     uncached = wanted.join(cache.read(), "content_digest", "left_anti")
     misses = small_side(uncached.select("source").distinct())
     if not misses.isEmpty():
         # Joining by id rather than by digest spreads the copies of a text evenly over the tasks.
-        missed = docs.select(source, "text").join(misses, "source")
-        cache.append(missed.select(digest, counter.count(content).alias("n_tokens")))
+        missed = with_computed(docs.select(source, "text").join(misses, "source"), text=content)
+        text = F.col("text")
+        cache.append(missed.select(_digest(text), counter.count(text).alias("n_tokens")))
 
     counts = (
         cache.read()
@@ -131,12 +134,29 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_path: str) -> Dat
     return look_up(rows, counts, ["content_digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
-def _by_words(count: Callable[[str], int]) -> Callable[[str], int]:
-    """Count word by word, remembering the counts of recent short words."""
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256)).alias("content_digest")
+
+
+def _by_texts(count: Callable[[str], int]) -> Callable[[pa.Array], pa.Array]:
+    return lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64())
+
+
+def _by_words(count: Callable[[str], int]) -> Callable[[pa.Array], pa.Array]:
+    """Count each distinct word of a batch once, remembering the counts of recent short words."""
     remembered = lru_cache(_REMEMBERED_WORDS)(count)
-    return lambda text: sum(
-        [remembered(w) if len(w) <= _REMEMBERED_LENGTH else count(w) for w in text.split(" ")]
-    )
+
+    def add_up(texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        counts = np.array([
+            remembered(word) if len(word) <= _REMEMBERED_LENGTH else count(word)
+            for word in words.dictionary.to_numpy(zero_copy_only=False)
+        ])
+        totals = np.bincount(split.value_parent_indices(), counts[words.indices], len(texts))
+        return pa.array(totals.astype(np.int64))
+
+    return add_up
 
 
 def _is_wordwise(settings: dict) -> bool:
