@@ -1,5 +1,6 @@
 """Line deduplication against a plain loop. All texts are made up."""
 
+from itertools import combinations_with_replacement
 from random import Random
 
 import pytest
@@ -17,9 +18,9 @@ def lines(count, seed):
     return [prose(6, (seed, number)) for number in range(count)]
 
 
-def chunked(docs, chunking=Chunking()):
+def chunked(docs, spans=Chunking().spans):
     split = with_computed(docs, lines=F.split("text", "\n"))
-    return sorted(split.select("doc_id", "lines", chunking.spans(F.col("lines"))).collect())
+    return sorted(split.select("doc_id", "lines", spans(F.col("lines"))).collect())
 
 
 def cleaned(spark, texts):
@@ -28,7 +29,8 @@ def cleaned(spark, texts):
 
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_cover_a_text_and_have_the_least_size(spark, min_lines):
-    ((_, _, spans),) = chunked(documents(spark, ["\n".join(lines(3000, 0))]), Chunking(min_lines))
+    docs = documents(spark, ["\n".join(lines(3000, 0))])
+    ((_, _, spans),) = chunked(docs, Chunking(min_lines).chunks)
     assert [start for start, _ in spans] == [0, *(start + size for start, size in spans[:-1])]
     assert min(size for _, size in spans) == min_lines and sum(spans[-1]) == 3000
     assert 3000 / len(spans) == pytest.approx(2 * min_lines - 1, rel=0.1)
@@ -45,6 +47,37 @@ def test_a_passage_is_removed_wherever_it_stands_but_for_its_edges(spark):
         assert not set(text.split("\n")) & set(passage[6:-6])
 
 
+def test_a_passage_of_a_few_lines_goes_whole_between_differing_neighbours(spark):
+    random, texts, expected = Random(0), [], []
+    shapes = [[25, 26], [50, 1], [1, 50], [30, 30, 5], [2, 60, 2], [60, 0, 0, 60], [1] * 51]
+    for count in [*range(2, 10)] * 10:
+        shapes.append([random.randint(50 // count + 1, 50) for _ in range(count)])
+    for seed, shape in enumerate(shapes):
+        passage = [prose(size, (seed, "passage", number)) for number, size in enumerate(shape)]
+        for copy in range(2):
+            before, after = (lines(random.randint(0, 4), (seed, copy, side)) for side in range(2))
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert cleaned(spark, texts) == expected
+
+
+def test_passages_go_as_if_every_run_of_lines_were_compared(spark):
+    random, seen, texts, expected = Random(1), set(), [], []
+    stock = [prose(size, size) for size in (0, 0, 1, 5, 10, 20, 25, 30, 50, 51, 120)] + [" \t"]
+    for _ in range(200):
+        own, removed = random.choices(stock, k=random.randint(1, 20)), set()
+        for first, last in combinations_with_replacement(range(len(own)), 2):
+            run = "\n".join(own[first : last + 1])
+            if own[first].strip() and own[last].strip() and len(run.split()) > 50:
+                removed.update(range(first, last + 1) if run in seen else ())
+                seen.add(run)
+        texts.append("\n".join(own))
+        expected.append("\n".join(line for number, line in enumerate(own) if number not in removed))
+    passages_only = Chunking(min_chars=10**6)
+    result = remove_repeated_chunks(documents(spark, texts), passages_only)
+    assert rows(result) == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     pair, paragraph = "\n".join(lines(2, "pair")), prose(51, "paragraph")
     harmless = [None, "", "\n\n\n\n\n", "}\n}", prose(50, "single line")] * 2

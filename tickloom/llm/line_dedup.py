@@ -3,6 +3,9 @@
 A text is cut into lines at line feeds. A hash rolls over the hashes of each two neighbouring
 lines, and a chunk ends wherever it is lower than at the gaps around. Boundaries thus depend only
 on nearby lines: a passage is cut alike in every document, whatever stands before it.
+
+A short passage, or the edge of a long one, shares its chunks with the lines around it. So the
+shortest passage that begins at each line, and the shortest that ends there, are compared too.
 """
 
 from dataclasses import dataclass
@@ -18,8 +21,9 @@ class Chunking:
     """How texts are cut, and which chunks are worth removing.
 
     A chunk has `min_lines` lines or more, and about `2 * min_lines - 1` on average. One with fewer
-    non-blank lines than that, or fewer than `min_chars` characters, always stays. A line of over
-    `passage_words` words is a paragraph that was not wrapped, so it is also a chunk by itself.
+    non-blank lines than that, or fewer than `min_chars` characters, is not removed by itself.
+    A passage is a run of one or more whole lines that has over `passage_words` words, and neither
+    begins nor ends with a blank line. It is removable wherever the chunks are cut.
     """
 
     min_lines: int = 2
@@ -31,7 +35,11 @@ class Chunking:
             raise ValueError("a chunk has at least two lines")
 
     def spans(self, lines: Column) -> Column:
-        """The removable chunks of an array of lines, as (`start` from 0, `n_lines`)."""
+        """The chunks and passages of an array of lines, as distinct (`start` from 0, `n_lines`)."""
+        return _distinct(F.concat(self.chunks(lines), self.passages(lines)))
+
+    def chunks(self, lines: Column) -> Column:
+        """The spans of the removable content-defined chunks, which do not overlap."""
 
         def is_removable(span: Column) -> Column:
             filled = F.filter(_lines_of(lines, span), lambda line: line.rlike(r"\S"))
@@ -42,9 +50,38 @@ class Chunking:
             return F.transform(cuts, lambda cut, i: _span(cut, F.get(cuts, i + 1) - cut))
 
         chunks = F.filter(bind(self._cuts(lines), between), lambda span: span["n_lines"] > 0)
-        passage = rf"\A\s*+(?:\S++\s++){{{self.passage_words}}}\S"
-        passages = F.transform(lines, lambda line, i: F.when(line.rlike(passage), _span(i, 1)))
-        return F.concat(F.filter(chunks, is_removable), F.array_compact(passages))
+        return F.filter(chunks, is_removable)
+
+    def passages(self, lines: Column) -> Column:
+        """The spans of short, overlapping passages. Any passage is covered by those within it.
+
+        Each of its lines begins or ends a shortest passage inside it, or lies in the first one.
+        Only the blank lines after a one-line passage may not, so a span reaches across them.
+        """
+        least = self.passage_words + 1
+
+        def once_per_word(line: Column, number: Column) -> Column:
+            # A line is taken whole, so its words beyond `least` move no span.
+            n_words = F.regexp_count(line, F.lit(r"\S+"))
+            return F.array_repeat(number, F.least(n_words, F.lit(least)))
+
+        def shortest(line_of_word: Column) -> Column:
+            def follows_break(word: Column) -> Column:
+                return ~F.get(line_of_word, word).eqNullSafe(F.get(line_of_word, word - 1))
+
+            def spans_from(word: Column) -> Column:
+                first, last, after = (F.get(line_of_word, word + n) for n in (0, least - 1, least))
+                across = F.when((first == last) & (after > last + 1), after).otherwise(last)
+                return F.array(*(_span(first, end - first + 1) for end in (last, across)))
+
+            words = F.filter(
+                F.sequence(F.lit(0), F.size(line_of_word)),
+                lambda word: (follows_break(word) | follows_break(word + least))
+                & (word + least <= F.size(line_of_word)),
+            )
+            return F.flatten(F.transform(words, spans_from))
+
+        return bind(F.flatten(F.transform(lines, once_per_word)), shortest)
 
     def _cuts(self, lines: Column) -> Column:
         """The first line of every chunk, then the number of lines."""
@@ -70,11 +107,11 @@ def remove_repeated_chunks(
     report: str | None = None,
     drop_emptied: bool = False,
 ) -> DataFrame:
-    """The rows of `docs` with every chunk taken out of `text` that has occurred before.
+    """The rows of `docs` with every chunk or passage taken out of `text` that has occurred before.
 
     The occurrence in the smallest `doc_id` stays, and within a document the earliest. Hashes only
-    propose repeats; a chunk goes if its bytes equal the earlier one's. The lines at the edges of a
-    repeated passage can stay, as they share their chunk with other lines.
+    propose repeats; a chunk goes if its bytes equal the earlier one's. A repeated passage goes
+    whole, whatever lines stand around it, also where it overlaps its earlier occurrence.
 
     `report` names a column to add, or replace, with the number of lines removed from each row.
     With `drop_emptied`, rows that lose all but blank lines are left out. All other columns pass
@@ -90,11 +127,11 @@ def remove_repeated_chunks(
     texts = docs.select(key, "text")
     place = F.struct("doc", F.col("span.start"))
 
-    hashed = store(
-        with_computed(texts, lines=split)
-        .withColumn("span", F.explode(chunking.spans(lines)))
-        .select("doc", "span", F.xxhash64(_lines_of(lines, F.col("span"))).alias("hash"))
+    hashes = F.transform(
+        chunking.spans(lines),
+        lambda span: F.struct(span.alias("span"), F.xxhash64(_lines_of(lines, span)).alias("hash")),
     )
+    hashed = store(with_computed(texts, lines=split).select("doc", F.inline(hashes)))
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     proposed = _spans_by_doc(look_up(hashed, repeated, ["hash"]))
 
@@ -129,8 +166,17 @@ def _spans_by_doc(chunks: DataFrame) -> DataFrame:
     return store(chunks.groupBy("doc").agg(F.collect_set("span").alias("spans"))).hint("merge")
 
 
-def _span(start: Column, n_lines: Column | int) -> Column:
-    return F.struct(start.alias("start"), F.lit(n_lines).alias("n_lines"))
+def _span(start: Column, n_lines: Column) -> Column:
+    return F.struct(start.alias("start"), n_lines.alias("n_lines"))
+
+
+def _distinct(spans: Column) -> Column:
+    """Spark compares structs pair by pair but hashes numbers, so each span is packed into one."""
+    packed = F.transform(spans, lambda s: F.shiftleft(s["start"].cast("long"), 32) + s["n_lines"])
+    return F.transform(
+        F.array_distinct(packed),
+        lambda both: _span(F.shiftright(both, 32).cast("int"), (both % (1 << 32)).cast("int")),
+    )
 
 
 def _lines_of(lines: Column, span: Column) -> Column:
