@@ -75,13 +75,25 @@ def test_leaks_equal_those_of_trying_every_window(spark, monkeypatch, max_broadc
     assert rows(leaks, "doc_id", "item_id", "similarity") == expected and 60 < len(expected) < 120
 
 
+@pytest.mark.parametrize("sizes", [(1, 2, 3, 4, 5, 20), (3,)])
+def test_an_item_shorter_than_a_shingle_is_found_wherever_it_is_quoted(spark, sizes):
+    items, texts, expected = [prose(size, ("item", size)) for size in sizes], [], []
+    for item_id, item in enumerate(items):
+        for before, after in [(0, 0), (0, 1), (1, 0), (0, 30), (30, 0), (30, 30)]:
+            expected.append((len(texts), item_id, 1.0, before))
+            texts.append(f"{prose(before, 'before')} {item.upper()}! {prose(after, 'after')}")
+        texts.append(f"{prose(9, 'before')} {item.replace(' ', ' not ')}s")
+    assert rows(find_leaks(documents(spark, texts), benchmark(spark, items))) == expected
+
+
 def test_odd_rows(spark):
     item, other = prose(20, "item"), prose(30, "other")
     items = with_clashing_columns(benchmark(spark, [None, "", "?", "yes no", item, item, other]))
     texts = [None, "", "!", "Yes? No.", "yes no or maybe so", f"{prose(200_000, 0)} {other} {item}"]
     flags = rows(flag_contaminated(documents(spark, texts), items))
     assert len(flags) == 6
-    assert [row for row in flags if row[1]] == [(3, True, 1, 3, 1.0), (5, True, 2, 4, 1.0)]
+    leaking = [(3, True, 1, 3, 1.0), (4, True, 1, 3, 1.0), (5, True, 2, 4, 1.0)]
+    assert [row for row in flags if row[1]] == leaking
 
     table = [(None, item), (1, item), (1, item), (2, None), (2, None)]
     docs = with_clashing_columns(local_frame(spark, table, "doc_id long, text string"))

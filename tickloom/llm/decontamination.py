@@ -8,7 +8,7 @@ A corpus has a window for every word and every item size. Nearly all of them hol
 benchmark's shingles to reach the threshold with any item, and are skipped unfingerprinted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class SimHash:
     Words are the runs of letters and digits, in lower case. A shingle is `shingle_words` words, or
     all of a shorter text, and weighs its characters, as long words say more than short ones. A
     window leaks an item if the shingles that they share weigh `min_similarity` of those in either.
+    An item shorter than a shingle is thus leaked by every text that has its words in a row.
 
     A fingerprint has `blocks` blocks of `block_bits` bits. Two that are within `radius` bits are
     within `radius // blocks` in some block, so the index finds them all. With the defaults, a
@@ -199,10 +200,14 @@ def _viable_windows(texts: DataFrame, items: DataFrame, simhash: SimHash) -> Dat
         .groupBy(F.xxhash64("shingle").alias("hash"), "size")
         .agg(F.max(F.ceil(F.length("shingle") / F.col("weight") * _WHOLE)).alias("share"))
     )
+    # A short item is one short shingle, so the texts are also cut into shingles of its size.
+    short = items.where(size < simhash.shingle_words).select("size").distinct().collect()
+    cuts = [*(replace(simhash, shingle_words=n) for (n,) in sorted(short)), simhash]
+    hashes = [F.xxhash64(cut.shingle_at(words, position)) for cut in cuts]
     hits = (
         with_computed(texts, words=_words())
-        .withColumn("position", F.explode(simhash.shingle_starts(words)))
-        .withColumn("hash", F.xxhash64(simhash.shingle_at(words, position)))
+        .withColumn("position", F.explode(cuts[0].shingle_starts(words)))
+        .withColumn("hash", F.explode(F.array_distinct(F.array(*hashes))) if short else hashes[0])
         .select("doc", "position", "hash", F.size(words).alias("n_words"))
         .join(shares, "hash")
     )
