@@ -38,9 +38,9 @@ def test_sizes_stay_exact_when_draws_collide(spark, monkeypatch):
 
 
 def test_each_symbol_can_be_split_on_its_own(spark, hot_keys):
-    members = held_out(splits.shuffled_split_by_symbol(series(spark, A=201, B=10, C=1)))
+    members = held_out(splits.drawn_by_symbol(series(spark, A=201, B=10, C=1)))
     assert [sum(symbol == key for symbol, _ in members) for key in "ABC"] == [41, 2, 1]
-    assert held_out(splits.shuffled_split_by_symbol(series(spark, B=10))) == members[41:43]
+    assert held_out(splits.drawn_by_symbol(series(spark, B=10))) == members[41:43]
 
 
 def test_the_draw_covers_all_examples_evenly(spark, sample_dir):
