@@ -17,6 +17,22 @@ CLASHING = (
     "component_id kept url_hash content_digest message delta latest part head body end a.b"
 ).split()
 
+# Made-up texts on which a shortcut in tokenizing would show.
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    "  two  spaces \t and a tab ",
+    "It's done.\nNext,\n\nthen \nmore\n ",
+    "Line\r\nends; ÉCOLE, İstanbul, ΟΔΟΣ! straße? e\u0301 \u0301a",
+    "a<|endoftext|> b <|startoftext|>\n <|endoftext|> <s></s> <unk> <0x41>",
+    "no\u00a0break \u00a0 and \u3000wide \u0085 \x1c \x00 nul",
+    "数字123 4567 🙂🙂 𝒜, текст.",
+    "a \u2581marked space",
+    "x" * 5000,
+    "ab" * 16 + " " + "ab" * 16 + "c",
+]
+
 
 def made_up_words(count: int, seed: object) -> list[str]:
     random = Random(str(seed))
@@ -43,7 +59,8 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(sql: str, data_dir: str, table: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, *tables: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in tables:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql))

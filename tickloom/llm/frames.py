@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -97,3 +97,17 @@ def slices(values: pa.Array, max_size: int) -> Iterator[pa.Array]:
     starts = np.unique((np.cumsum(sizes) - sizes) // max_size, return_index=True)[1].tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+
+
+def regrouped(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+    """The same texts in runs of about `size` bytes, however small or large the batches are."""
+    waiting, held = [], 0
+    for batch in batches:
+        for part in slices(batch, max(size // 4, 1)):
+            waiting.append(part)
+            held += part.nbytes
+            if held >= size:
+                yield pa.concat_arrays(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)

@@ -59,7 +59,7 @@ class TokenCounter:
         """Read a `.json` file of `tokenizers` or a `.model` file of `sentencepiece`."""
         model = Path(path).read_bytes()
         if path.endswith(".json"):
-            return cls("tokenizers", model, _is_wordwise(json.loads(model)))
+            return cls("tokenizers", model, drops_white_space(json.loads(model)))
         if path.endswith(".model"):
             return cls("sentencepiece", model, wordwise=False)
         raise ValueError(f"expected a .json or .model tokenizer: {path}")
@@ -159,7 +159,8 @@ def _by_words(count: Callable[[str], int]) -> Callable[[pa.Array], pa.Array]:
     return add_up
 
 
-def _is_wordwise(settings: dict) -> bool:
+def drops_white_space(settings: dict) -> bool:
+    """Whether the settings of a `tokenizers` file prove that white space only separates words."""
     normalizer, splitter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     added = [token["content"] for token in settings.get("added_tokens", [])]

@@ -24,6 +24,9 @@ _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_LENGTH = 32
 # The bytes that a byte-level vocabulary spells as themselves; the rest count up from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+_BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES}
+_BYTE_OF |= {chr(256 + place): byte for place, byte in enumerate(_HIDDEN_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -46,22 +49,17 @@ class Vocabulary:
     def from_file(cls, path: str) -> "Vocabulary":
         """Read a `tokenizers` file. Anything but plain byte-level BPE raises ValueError."""
         settings = json.loads(tokenizers.Tokenizer.from_file(path).to_str())
-        if not _is_plain_byte_level(settings):
+        if not is_plain_byte_level(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-        byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
-        byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
         ids = settings["model"]["vocab"]
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         token_bytes = [b""] * (1 + max((ids | special_ids).values()))
         for token, number in (ids | special_ids).items():
-            is_spelled = byte_of.keys() >= set(token)
-            token_bytes[number] = bytes(map(byte_of.get, token)) if is_spelled else token.encode()
+            token_bytes[number] = spelled_bytes(token)
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in settings["model"]["merges"]]
         return cls(
             token_bytes,
-            byte_ids=[ids[char] for char in sorted(byte_of, key=byte_of.get)],
+            byte_ids=[ids[char] for char in sorted(_BYTE_OF, key=_BYTE_OF.get)],
             ranks={(left, right): rank for rank, (left, right, _) in enumerate(merges)},
             merged_ids=[merged for _, _, merged in merges],
             special_ids=special_ids,
@@ -207,7 +205,13 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
+def spelled_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return bytes(map(_BYTE_OF.get, entry)) if _BYTE_OF.keys() >= set(entry) else entry.encode()
+
+
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether the settings of a `tokenizers` file are byte-level BPE and nothing more."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     added = settings["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
