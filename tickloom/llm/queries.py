@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 from tickloom.llm import (
     bpe,
     decontamination,
+    lexical_search,
     line_dedup,
     near_duplicates,
+    packing,
+    token_alignment,
     token_counts,
     toxicity,
     url_filter,
     vector_search,
 )
+from tickloom.llm.encoders import TokenizerFile
 from tickloom.llm.frames import read_corpus_table
 from tickloom.llm.transducers import TOKEN_ID, Vocabulary
 from tickloom.sources.scratch import scratch_folder
 
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+END_OF_DOCUMENT = 0
+SEARCH_RESULTS = 10
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEIGHBOURS = 20
@@ -125,3 +132,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by rule or else by its likeness to the ruled ones."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).drop("url")
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (ENCODING_TOKENIZER, PIECE_TOKENIZER))
+    a, b = (TokenizerFile.read(path, plain_specials=True) for path in paths)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = token_alignment.align(docs, a, b, ["groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(aligned.withColumn("groups", digest))
+    figures = (*token_alignment.COUNTS, "n_best", "count_sum")
+    return scored.select("doc_id", *figures, F.col("groups").alias("groups_sha256"))
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of every document lies once all are packed into training sequences."""
+    tokenizer = TokenizerFile.read(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.document_pieces(docs, tokenizer, END_OF_DOCUMENT, CONTEXT_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(checked, packing.Packing(CONTEXT_TOKENS))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.search(lexical_search.add_documents(docs), benchmark, SEARCH_RESULTS)
