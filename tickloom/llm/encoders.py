@@ -66,12 +66,12 @@ class _TokenizersEncoder(Encoder):
         self._tokenizer.encode_special_tokens = plain_specials
         settings = json.loads(self._tokenizer.to_str())
         added = settings["added_tokens"]
-        matched = [one["content"] for one in added if not (plain_specials and one["special"])]
+        found = [one["content"] for one in added if not (plain_specials and one["special"])]
         if drops_white_space(settings):
-            self.wordwise = not any(map(MAY_BE_CUT.search, matched))
+            self.wordwise = _splits_off_letters(settings) and not any(map(MAY_BE_CUT.search, found))
         else:
             # An added token ends the text before it, which changes how white space there is split.
-            self.wordwise = is_plain_byte_level(settings) and not matched
+            self.wordwise = is_plain_byte_level(settings) and not found
         self._merges = WordMerges.from_settings(settings) if self.wordwise else None
 
     def encode_segments(self, segments: pa.Array) -> pa.ListArray:
@@ -163,6 +163,13 @@ def _load(file: TokenizerFile) -> Encoder:
     return _TokenizersEncoder(file.model, file.plain_specials)
 
 
+def _splits_off_letters(settings: dict) -> bool:
+    """Whether a tokenizer that drops white space also ends a piece after any run of letters."""
+    normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"]
+    decomposes = {"type": "NFD"} in normalizer.get("normalizers", [normalizer])
+    return splitter.get("pretokenizers", [splitter])[0]["type"] == "Split" and not decomposes
+
+
 def _in_slices(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.ListArray:
     parts = (part.to_numpy(zero_copy_only=False).tolist() for part in slices(texts, _LIBRARY_BYTES))
     return pa.concat_arrays([pa.array([], _IDS), *(pa.array(encode(part), _IDS) for part in parts)])

@@ -11,8 +11,8 @@ import pyarrow as pa
 from tickloom.llm.ragged import as_binary, as_lists, bytes_of, offsets_of
 
 # The letters that take one or two bytes in UTF-8: Latin, Greek, Cyrillic, Hebrew, Arabic and more.
-# The capital I with a dot is left out, because its lower case ends with a combining mark.
-LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800)))).replace("İ", "")
+# Two are left out: the lower case of U+0130 ends with a combining mark, and NFC changes U+0374.
+LETTERS = re.sub("[\u0130\u0374]", "", "".join(filter(str.isalpha, map(chr, range(0x800)))))
 # How `sentencepiece` spells a space.
 SPACE_MARK = "▁"
 _MARK_BYTES = SPACE_MARK.encode()
