@@ -36,9 +36,14 @@ def flat_candles(spark: SparkSession, closes: dict[str, dict[int, float]]) -> Da
     return local_frame(spark, candles, CANDLES)
 
 
+def all_files(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder, hidden or not, with its size."""
+    return {path: path.stat().st_size for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def part_files(folder: Path | str) -> list[Path]:
     """The published data files below a folder, in name order."""
-    hidden = {STAGING, SUPERSEDED}
+    hidden = {STAGING, SUPERSEDED, "_changes"}
     return sorted(path for path in Path(folder).rglob("part-*") if hidden.isdisjoint(path.parts))
 
 

@@ -55,6 +55,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_month(time: ColumnOrName) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_date(time), "month")
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end - start` in whole microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

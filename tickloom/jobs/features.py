@@ -1,42 +1,42 @@
 """Building the stored feature table and keeping it up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant, period_number
+from tickloom.functions.times import DAY, add_seconds, time_range
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.features import feature_table, recompute_tail, table_tail, with_look_back
-from tickloom.schemas import CANDLE_KEY, FEATURE_TABLE
+from tickloom.schemas import FEATURE_TABLE
+from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.scratch import materialize
-from tickloom.sources.sliced import PERIOD, SlicedTable
 
+_RECENT = 30 * DAY
 
-def stored_features(spark: SparkSession, path: str) -> SlicedTable:
+
+def stored_features(spark: SparkSession, path: str) -> KeyedTable:
     """The feature table at `path`."""
-    return SlicedTable(spark, path, FEATURE_TABLE)
+    return KeyedTable(spark, path, FEATURE_TABLE, by_month=True)
 
 
 def build_features(candles: DataFrame, path: str) -> Report:
     """Replace the feature table with that of a whole candle history."""
-    stored_features(candles.sparkSession, path).replace(feature_table(candles))
-    return report("build features", folder=path)
+    changed = stored_features(candles.sparkSession, path).replace(feature_table(candles))
+    return report("build features", folder=path, **changed)
 
 
-def update_features(arrivals: DataFrame, path: str) -> Report:
+def update_features(arrivals: DataFrame, path: str, tag: str | None = None) -> Report:
     """Make the table what a rebuild with the `arrivals` would give, writing only what changes.
 
     Features are computed for the rows from the earliest arrival on, with a short look-back, so the
     arrivals may also be late or corrected candles. One without a usable close is ignored, and so
     removes no stored row. Applying the arrivals again changes nothing.
 
-    The table is read from the period before the arrivals on. Older periods are read only if a
-    symbol is new, or has traded too little since then.
+    The table is read from 30 days before the arrivals on. Older months are read only if a symbol
+    is new, or has traded too little since then.
     """
     table = stored_features(arrivals.sparkSession, path)
-    earliest = F.min("time")
-    micros, period = arrivals.agg(F.unix_micros(earliest), period_number(earliest, PERIOD)).first()
-    since, (older, recent) = instant(micros), table.read_periods((period or 0) - 1)
+    since, _ = time_range(arrivals, "time")
+    boundary = add_seconds(since, -_RECENT)
+    recent, older = table.read(since=boundary), table.read(before=boundary)
     tail = materialize(table_tail(with_look_back(recent, older, arrivals, since), since))
-    values = [name for name in recent.columns if name not in CANDLE_KEY]
-    table.upsert(materialize(recompute_tail(tail, arrivals)), values)
-    return report("update features", folder=path)
+    changed = table.upsert(materialize(recompute_tail(tail, arrivals)), tag=tag)
+    return report("update features", folder=path, **changed)

@@ -49,13 +49,13 @@ def refresh_signals(
     # Rows of one attempt are copies of each other, so the bodies need not be read.
     attempts = backfill.responses.drop("body")
     merge_tag = _digest(_checksum(backfill.runs), _checksum(attempts), backfill.paging)
-    if history.versions.tagged(merge_tag):
+    if history.has_written(merge_tag):
         skipped.append("merge")
     else:
         upsert_history(backfill, history_path, merge_tag)
     candles = history.read()
 
-    model_tag = _digest(history.versions.latest(), settings)
+    model_tag = _digest(history.files(), settings)
     counts = AppendLog(spark, f"{output}/examples", "symbol string, examples bigint")
     if saved := models.versions.tagged(model_tag):
         skipped.append("training")
@@ -66,7 +66,7 @@ def refresh_signals(
         model = fit_forest(samples, CANDLE_VALUES, settings)
         models.add(model, model_tag)
 
-    merged = _counts_by_action(history.changes(history.versions.tagged(merge_tag)))
+    merged = _counts_by_action(history.changes(merge_tag))
     totals = merged.join(counts.read(model_tag), "symbol", "full")
     signals = latest_signals(candles, model).join(totals, "symbol", "left").fillna(0, _COUNTS)
     folder = published_signals(spark, output).replace(signals)

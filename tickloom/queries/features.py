@@ -43,5 +43,5 @@ def update_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _, last_day = time_range(candles, floor_time("time", DAY))
     path = scratch_folder(spark, "features")
     build_features(candles.where(F.col("time") < last_day), path)
-    update_features(candles.where(F.col("time") >= last_day), path)
-    return stored_features(spark, path).read_with_action()
+    update_features(candles.where(F.col("time") >= last_day), path, tag="last-day")
+    return stored_features(spark, path).read_with_action("last-day")

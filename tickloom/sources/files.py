@@ -1,8 +1,10 @@
 """Folder operations on whichever Hadoop-compatible file system a path belongs to."""
 
+import copy
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,9 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._fs.exists(self._path)
@@ -29,6 +34,22 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def part_files(self) -> list[str]:
+        """The sorted relative paths of the data files in the folder and in its partitions."""
+        found = []
+        for name in self.names():
+            if name.startswith("part-"):
+                found.append(name)
+            elif "=" in name:
+                found += (f"{name}/{file}" for file in self.entry(name).part_files())
+        return found
+
+    def entry(self, name: str) -> Self:
+        """The file or folder of that name inside this one."""
+        inner = copy.copy(self)
+        inner._path = self._path.suffix(f"/{name}")
+        return inner
+
     def size(self) -> int:
         """The bytes of all the files under this path."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -81,3 +102,53 @@ def publish(spark: SparkSession, target: str, write: FolderWriter) -> OwnFolder
         return None
     written.move_to(destination)
     return written
+
+
+class FileSwap:
+    """Exchanges some of a table's files for new ones, so that a stop at any moment loses no row.
+
+    The new files and the names of the old ones first appear as `_next`, by one rename. From then on
+    the exchange counts: whoever uses the table next finishes it. An old file is removed if this
+    object wrote it, and else kept under `_superseded`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._table = spark, path, Folder(spark, path)
+        self._own: dict[str, OwnFolder] = {}
+
+    def current(self) -> list[str]:
+        """The relative paths of the table's files."""
+        self.finish()
+        return self._table.part_files()
+
+    def is_empty(self) -> bool:
+        """Whether the table has neither a file nor a partition."""
+        self.finish()
+        return all(name.startswith("_") for name in self._table.names())
+
+    def swap(self, old: Sequence[str], write: FolderWriter) -> None:
+        """Replace the `old` files by those that `write` makes, and add what it has in `_changes`."""
+        waiting = OwnFolder(self._spark, self._path, write)
+        for name in old:
+            waiting.entry(f"_old/{name}").create()
+        waiting.move_to(self._table.entry("_next"))
+        self._own |= self._move_in(waiting)
+        waiting.remove()
+
+    def finish(self) -> None:
+        """Complete an exchange that was stopped, if there is one."""
+        if (waiting := self._table.entry("_next")).exists():
+            self._move_in(waiting)
+            waiting.move_to(self._table.entry(f"{SUPERSEDED}/_{uuid.uuid4().hex}"))
+
+    def _move_in(self, waiting: Folder) -> dict[str, Folder]:
+        for name in waiting.entry("_old").part_files():
+            if name in self._own:
+                self._own.pop(name).remove()
+            elif (file := self._table.entry(name)).exists():
+                file.move_to(self._table.entry(f"{SUPERSEDED}/{name}"))
+        logs = (f"_changes/{name}" for name in waiting.entry("_changes").names())
+        entries = {name: waiting.entry(name) for name in (*waiting.part_files(), *logs)}
+        for name, entry in entries.items():
+            entry.move_to(self._table.entry(name))
+        return entries

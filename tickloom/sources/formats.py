@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -19,7 +19,7 @@ class Format:
     write_options: Mapping[str, str] = field(default_factory=dict)
     stores_non_finite: bool = True
 
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
         """Read exactly the declared columns, leaving out those that only name folders."""
         declared = StructType.fromDDL(schema)
         reader = spark.read.format(self.name).options(**self.read_options).schema(declared)
@@ -50,6 +50,11 @@ JSON_LINES = Format(
 )
 
 
+def as_json(*names: str) -> Column:
+    """The named columns as the text of one JSON line."""
+    return F.to_json(F.struct(*names), JSON_LINES.write_options)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line`s of UTF-8 text files, with their `file`. Only a line feed ends a line."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)

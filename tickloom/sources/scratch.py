@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,3 +40,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """A frame of any session as a table of `spark`, in a new folder that goes with the block."""
+    folder = OwnFolder(spark, parent, frame.write.parquet)
+    try:
+        yield spark.read.schema(frame.schema).parquet(str(folder))
+    finally:
+        folder.remove()

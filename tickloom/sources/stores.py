@@ -32,16 +32,16 @@ class AppendLog:
         """Add all of `rows` or, on failure, none of them. Returns the tag of the batch."""
         tag = tag or _unique_tag()
         rows = rows.select(*StructType.fromDDL(self._schema).names)
-        target = f"{self._path}/batch={_checked(tag)}"
+        target = f"{self._path}/batch={checked_tag(tag)}"
         publish(self._spark, target, lambda folder: self._format.write(rows, folder))
         return tag
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """Every row appended so far, or those of one batch."""
-        path = f"{self._path}/batch={tag}" if tag else self._path
-        if not Folder(self._spark, path).exists():
-            return local_frame(self._spark, [], self._schema)
-        return self._format.read(self._spark, path, self._schema)
+    def read(self, *tags: str) -> DataFrame:
+        """Every row appended so far, or those of the batches with these tags."""
+        paths = [f"{self._path}/batch={tag}" for tag in tags] or [self._path]
+        if present := [path for path in paths if Folder(self._spark, path).exists()]:
+            return self._format.read(self._spark, present, self._schema)
+        return local_frame(self._spark, [], self._schema)
 
 
 class Snapshots:
@@ -127,7 +127,7 @@ class Versions:
         """Publish the next version, or keep the one that already has this tag."""
         version = self.tagged(tag) if tag else None
         if version is None:
-            number, suffix = self.next_number(), f".{_checked(tag)}" if tag else ""
+            number, suffix = self.next_number(), f".{checked_tag(tag)}" if tag else ""
             version = Version(number, tag, f"{self._path}/version={number:010d}{suffix}")
         if folder := publish(self._spark, version.folder, write):
             self._own[version.number] = folder
@@ -146,7 +146,8 @@ def _unique_tag() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 
-def _checked(tag: str) -> str:
+def checked_tag(tag: str) -> str:
+    """The tag, if it is safe as part of a folder's name."""
     if not re.fullmatch(_TAG, tag):
         raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
     return tag
