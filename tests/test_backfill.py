@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, flat_candles, json_lines, rows
+from tests.builders import all_files, at, flat_candles, json_lines, rows
 from tickloom.jobs import backfill as jobs
 from tickloom.operators.backfill import Backfill, Paging, plan_pages
 from tickloom.schemas import BACKFILL_RUNS, PAGE_RESPONSES
 from tickloom.sources.formats import PARQUET
-from tickloom.sources.http import UNPACED, Reply
+from tickloom.sources.http import UNPACED, Pacing, Reply
 from tickloom.sources.stores import AppendLog
 from tickloom.sources.tables import local_frame
 
@@ -107,14 +107,15 @@ def test_a_merge_takes_closed_candles_and_a_second_one_changes_nothing(spark, ba
     path, runs = str(tmp_path), backfill(A=[[element(24), element(23), element(22)]])
     history = jobs.candle_history(spark, path)
     jobs.store_history(flat_candles(spark, {"A": {0: 5.0, 22: 5.0}}), path)
-    jobs.upsert_history(runs, path)
-    assert rows(history.read_with_action(), "time", "close", "action") == [
+    jobs.upsert_history(runs, path, "first")
+    assert rows(history.read_with_action("first"), "time", "close", "action") == [
         (at(0), 5, "unchanged"),
         (at(22), 3, "updated"),
         (at(23), 3, "inserted"),
     ]
-    jobs.upsert_history(runs, path)
-    assert history.changes(history.versions.latest()).isEmpty()
+    written = all_files(path)
+    assert jobs.upsert_history(runs, path).figures == {"folder": path}
+    assert all_files(path) == written
 
 
 def test_a_rewrite_spares_symbols_without_candles_and_names_partial_runs(spark, backfill, tmp_path):
@@ -127,6 +128,9 @@ def test_a_rewrite_spares_symbols_without_candles_and_names_partial_runs(spark,
     ]
     assert outcome.figures["stopped_on_failure"] == 1
     assert [(r["symbol"], r["outcome"]) for r in json_lines(reports)] == [("A", "fetch_failed")]
+    written = all_files(path)
+    jobs.rewrite_history(backfill(A=[[element(23)], None], B=[None]), path, reports)
+    assert all_files(path) == written
 
 
 def test_a_rewrite_can_refuse_runs_that_lost_a_page(spark, backfill, tmp_path):
@@ -204,7 +208,7 @@ def stop_after_two_waves(monkeypatch, job):
     def append_or_stop(log, attempts):
         if next(allowed, None) is None:
             raise InterruptedError
-        append(log, attempts)
+        return append(log, attempts)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(AppendLog, "append", append_or_stop)
@@ -245,3 +249,12 @@ def test_a_run_asks_for_nothing_beyond_a_bad_page_nor_twice(
         ("YOUNG", 1, "no_candles", 0),
     ]
     assert outcome.figures["candles"] == spark.read.json(f"{tmp_path}/out/candles").count() == 43
+
+
+@pytest.mark.parametrize("days", [[10], [1] * 10], ids=["a lone run", "many runs"])
+def test_runs_use_the_allowed_rate_and_never_exceed_it(spark, tmp_path, days):
+    runs = local_frame(spark, [(run, "A", at(0), n) for run, n in enumerate(days)], BACKFILL_RUNS)
+    pacing = Pacing(request_pause=0.15)
+    landed = jobs.fetch_runs(runs, lambda *_: Reply(200, "[0]"), str(tmp_path), PAGING, pacing)
+    sent = [time.timestamp() for (time,) in rows(landed.responses, "fetched_at")]
+    assert len(sent) == 30 and 28 <= (sent[-1] - sent[0]) / pacing.request_pause <= 2 * 29

@@ -9,8 +9,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import rows
 from tickloom.sources import http
-from tickloom.sources.http import HttpSource, Pacing, Reply, fetch, lane_turns
+from tickloom.sources.http import HttpSource, Pacing, Reply, deal_to_lanes, fetch, lane_turns
+from tickloom.sources.tables import local_frame
 
 
 def test_a_request_carries_its_parameters_and_both_timeouts_and_keeps_an_error_body(monkeypatch):
@@ -55,3 +57,15 @@ def test_retries_pause_and_count_towards_the_rate(spark):
     assert sorted(sent) == [(key, attempt) for key in range(6) for attempt in (1, 2)]
     assert all(sent[key, 2] - sent[key, 1] >= pacing.retry_pause for key in range(6))
     assert max(sent.values()) - min(sent.values()) >= 10 * pacing.request_pause
+
+
+@pytest.mark.parametrize(
+    ("chains", "loads"),
+    [([30], [30]), ([30, 1, 1], [32]), ([1, 1], [1, 1]), ([5, 1, 4, 2, 3, 3], [10, 8]), ([], [])],
+)
+def test_only_lanes_that_can_be_kept_busy_get_a_share_of_the_rate(spark, chains, loads):
+    table = [(run, page) for run, pages in enumerate(chains) for page in range(pages)]
+    dealt, lanes = deal_to_lanes(local_frame(spark, table, "run int, page int"), ["run"], 2)
+    placed = dealt.withColumn("lane", F.spark_partition_id())
+    assert rows(placed.groupBy("lane").count()) == list(enumerate(loads))
+    assert lanes == max(len(loads), 1) and len(set(rows(placed, "run", "lane"))) == len(chains)

@@ -12,7 +12,7 @@ from tickloom.functions.numbers import null_non_finite
 from tickloom.functions.times import iso_text
 from tickloom.jobs.reports import Report, report
 from tickloom.operators.attempts import may_answer
-from tickloom.operators.backfill import PAGE_KEY, Backfill, Paging
+from tickloom.operators.backfill import PAGE_KEY, Backfill, Paging, next_pages, open_runs
 from tickloom.schemas import (
     BACKFILL_RUNS,
     CANDLE_VALUES,
@@ -23,8 +23,8 @@ from tickloom.schemas import (
 from tickloom.sources.files import Folder
 from tickloom.sources.formats import JSON_LINES
 from tickloom.sources.http import Pacing, Source, fetch
+from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.scratch import materialize
-from tickloom.sources.sliced import SlicedTable
 from tickloom.sources.stores import AppendLog, Snapshots
 
 # The query parameters of a page request, beside the symbol in its address.
@@ -36,6 +36,8 @@ RUN_REPORTS = (
 )
 REJECTED_ELEMENTS = "run_id bigint, page int, pos int, symbol string, reason string, text string"
 
+Prepare = Callable[[DataFrame], DataFrame]
+
 
 class BackfillResult(NamedTuple):
     """The report of `run_backfills`, and the `Backfill.page_outcomes` of the pages it requested."""
@@ -44,9 +46,9 @@ class BackfillResult(NamedTuple):
     pages: DataFrame
 
 
-def candle_history(spark: SparkSession, path: str) -> SlicedTable:
+def candle_history(spark: SparkSession, path: str) -> KeyedTable:
     """The stored candles at `path`, each with the run that last wrote it."""
-    return SlicedTable(spark, path, STORED_CANDLES)
+    return KeyedTable(spark, path, STORED_CANDLES, by_month=True)
 
 
 def run_candles(spark: SparkSession, output: str) -> Snapshots:
@@ -96,28 +98,40 @@ def fetch_pages(
     )
 
 
+def fetch_runs(
+    runs: DataFrame,
+    source: Source,
+    landing_path: str,
+    paging: Paging = Paging(),
+    pacing: Pacing = Pacing(),
+    prepare: Prepare = lambda pages: pages,
+) -> Backfill:
+    """Fetch each run page by page until one is empty or fails.
+
+    Runs proceed side by side under one rate limit, of which a lone run has the whole. Responses
+    land in waves, and after a stop a new call asks only for what has not landed. `prepare` may add
+    columns that the source needs to the requests.
+    """
+    landing = AppendLog(runs.sparkSession, landing_path, PAGE_RESPONSES)
+    going_on = materialize(open_runs(runs, landing.read(), paging))
+    while count := going_on.count():
+        # The fewer runs are left, the more pages each of them has in a wave.
+        pages = prepare(next_pages(going_on, max(1, pacing.wave_requests // count), paging))
+        tags = _land_in_waves(pages, source, landing, pacing, in_turn=True)
+        going_on = materialize(open_runs(going_on, landing.read(*tags), paging))
+    return Backfill(runs, landing.read(), paging)
+
+
 def run_backfills(
     runs: DataFrame,
     source: Source,
     output: str,
     paging: Paging = Paging(),
     pacing: Pacing = Pacing(),
-    prepare: Callable[[DataFrame], DataFrame] = lambda pages: pages,
+    prepare: Prepare = lambda pages: pages,
 ) -> BackfillResult:
-    """Fetch each run page by page until one is empty or fails, then do as `write_runs` does.
-
-    Runs proceed side by side under one rate limit. Responses land in waves under `output`, and
-    after a stop a new call asks only for what has not landed. `prepare` may add columns that the
-    source needs to the requests.
-    """
-    landing = AppendLog(runs.sparkSession, f"{output}/landed", PAGE_RESPONSES)
-    # Every lane of a wave can be kept busy with one run's pages.
-    pages_per_run = max(1, pacing.wave_requests // pacing.lanes)
-    while True:
-        backfill = Backfill(runs, landing.read(), paging)
-        pages = prepare(backfill.next_pages(pages_per_run))
-        if not _land_in_waves(pages, source, landing, pacing, in_turn=True):
-            break
+    """Do as `fetch_runs` does, landing the responses under `output`, and then as `write_runs`."""
+    backfill = fetch_runs(runs, source, f"{output}/landed", paging, pacing, prepare)
     tallies = materialize(backfill.tallies())
     return BackfillResult(write_runs(backfill, output, tallies), backfill.page_outcomes(tallies))
 
@@ -141,25 +155,25 @@ def write_runs(backfill: Backfill, output: str, tallies: DataFrame | None = None
 def quarantine_elements(backfill: Backfill, path: str) -> Report:
     """Replace the quarantine with the malformed elements of the used pages, as JSON text."""
     quarantine = element_quarantine(backfill.runs.sparkSession, path)
-    version = quarantine.replace(backfill.rejects())
+    quarantine.replace(backfill.rejects())
     return report("quarantine elements", folder=path)
 
 
 def store_history(candles: DataFrame, path: str) -> Report:
     """Make `candles`, unique by symbol and time, the stored history; NaN is stored as null."""
     rows = null_non_finite(candles, CANDLE_VALUES).withColumn("run_id", F.lit(None).cast("bigint"))
-    candle_history(candles.sparkSession, path).replace(rows)
-    return report("store history", folder=path)
+    changed = candle_history(candles.sparkSession, path).replace(rows)
+    return report("store history", folder=path, **changed)
 
 
 def upsert_history(backfill: Backfill, path: str, tag: str | None = None) -> Report:
     """Merge the closed candles of all runs into the history; the latest run wins. Nothing is lost.
 
-    Only the slices that the candles fall in are rewritten. Merging them again changes no value.
+    Only new and revised candles cause a write, so merging the same runs again writes nothing.
     """
     history = candle_history(backfill.runs.sparkSession, path)
-    history.upsert(materialize(backfill.newest_candles()), CANDLE_VALUES, tag)
-    return report("upsert history", folder=path)
+    changed = history.upsert(materialize(backfill.newest_candles()), CANDLE_VALUES, tag)
+    return report("upsert history", folder=path, **changed)
 
 
 def rewrite_history(
@@ -183,22 +197,21 @@ def rewrite_history(
     )
     candles = backfill.candles(tallies).join(winners, "run_id", "left_semi")
     history = candle_history(backfill.runs.sparkSession, path)
-    history.replace_symbols(winners.select("symbol"), candles)
-    return report("rewrite history", **_report_runs(winners, report_path))
+    changed = history.replace(candles, within=winners.select("symbol"))
+    return report("rewrite history", **changed, **_report_runs(winners, report_path))
 
 
 def _land_in_waves(
     pages: DataFrame, source: Source, landing: AppendLog, pacing: Pacing, in_turn: bool = False
-) -> int:
-    """Fetch and land the pages; return the number of waves. `in_turn` stops a run at a bad page."""
+) -> list[str]:
+    """Fetch and land the pages; return the waves' tags. `in_turn` stops a run at a bad page."""
     requests = pages.withColumns({"start": iso_text("page_start"), "end": iso_text("page_end")})
     requests = materialize(requests.drop("page_start", "page_end"))
     waves = math.ceil(requests.count() / pacing.wave_requests)
     draw = F.xxhash64("run_id") if in_turn else F.xxhash64(*PAGE_KEY)
-    for wave in range(waves):
-        due = requests.where(F.pmod(draw, F.lit(waves)) == wave)
-        landing.append(fetch(due, PAGE_KEY, source, pacing, _is_filled if in_turn else None))
-    return waves
+    due = (requests.where(F.pmod(draw, F.lit(waves)) == wave) for wave in range(waves))
+    goes_on = _is_filled if in_turn else None
+    return [landing.append(fetch(wave, PAGE_KEY, source, pacing, goes_on)) for wave in due]
 
 
 def _is_filled(page: Any) -> bool:

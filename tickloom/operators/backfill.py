@@ -105,6 +105,31 @@ def page_answers(responses: DataFrame) -> DataFrame:
     return answers.select(*PAGE_KEY, "attempt", state.alias("state"))
 
 
+def open_runs(runs: DataFrame, responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """The runs that go on after these responses, each with its `next_page`.
+
+    The responses must have been fetched page by page. They may be only the latest ones if `runs` is
+    an earlier result of this function, so that no body is read twice.
+    """
+    landed = page_answers(responses).groupBy("run_id").agg(
+        (F.max("page") + 1).alias("following"), F.bool_or(F.col("state") != "filled").alias("ended")
+    )
+    earlier = F.col("next_page") if "next_page" in runs.columns else F.lit(0)
+    return (
+        runs.join(landed, "run_id", "left")
+        .withColumn("next_page", F.coalesce("following", earlier))
+        .where(~F.col("ended").eqNullSafe(True) & (F.col("next_page") < paging.planned_pages()))
+        .drop("following", "ended")
+    )
+
+
+def next_pages(going_on: DataFrame, limit: int, paging: Paging = Paging()) -> DataFrame:
+    """The requests for up to `limit` more pages of each of the `open_runs`."""
+    first = F.col("next_page")
+    steps = explode_range(going_on, F.least(paging.planned_pages() - first, F.lit(limit)), "step")
+    return steps.withColumn("page", first + F.col("step")).select(*paging.request())
+
+
 def decode_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """One row per element of each page's `body`: its `pos`, and a candle or a `reason` for none.
 
@@ -146,17 +171,6 @@ class Backfill:
         """The filled pages of each run from page 0 up to the first one that is not."""
         return self._answers.where("is_used").select(*PAGE_KEY, "attempt", "symbol", "as_of")
 
-    def next_pages(self, limit: int) -> DataFrame:
-        """For each run whose landed pages were all filled, up to `limit` of those that follow."""
-        landed = self._answers.groupBy("run_id").agg(
-            F.count("*").alias("landed"), F.bool_and("is_used").alias("goes_on")
-        )
-        first = F.coalesce("landed", F.lit(0))
-        runs = self.runs.join(landed, "run_id", "left").where(F.coalesce("goes_on", F.lit(True)))
-        remaining = self.paging.planned_pages() - first
-        steps = explode_range(runs, F.least(remaining, F.lit(limit)), "step")
-        return steps.withColumn("page", first + F.col("step")).select(*self.paging.request())
-
     def page_outcomes(self, tallies: DataFrame) -> DataFrame:
         """Per landed page: its `attempts`, its `outcome`, and the `candles` that it gave its run.
 

@@ -8,7 +8,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from http.client import HTTPConnection, HTTPException, HTTPResponse
 from typing import Any, NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.attempts import MAX_ATTEMPTS, STATUS_OK
+from tickloom.plans.series import Series, total
 
 _ATTEMPT_COLUMNS = "attempt int, status int, body string, fetched_at timestamp"
 _ATTEMPT_FIELDS = [
@@ -29,6 +30,8 @@ _ATTEMPT_FIELDS = [
 ]
 # Bodies can be large, so they go back to the JVM a few hundred requests at a time.
 _REQUESTS_PER_BATCH = 256
+# A chain of requests may end early. With several in each lane, the lanes still finish together.
+_CHAINS_PER_LANE = 4
 
 
 class Reply(NamedTuple):
@@ -45,8 +48,9 @@ Source = Callable[[Mapping[str, Any], int], Reply]
 
 @dataclass(frozen=True)
 class Pacing:
-    """Seconds between any two requests of the job, seconds before a retry, and parallel tasks.
+    """Seconds between any two requests of the job, and seconds before a retry.
 
+    Up to `lanes` tasks share that rate, so that slow answers and retries leave none of it unused.
     Responses land in waves of about `wave_requests` requests; a stop loses at most one wave.
     """
 
@@ -139,6 +143,14 @@ def fetch(
 
     Every action on the result sends the requests again, so write it once and read that.
     """
+    if pacing.request_pause > 0:
+        chain, chains_per_lane = (keys[:1], _CHAINS_PER_LANE) if goes_on else (keys, 1)
+        requests, lanes = deal_to_lanes(requests, chain, pacing.lanes, chains_per_lane)
+        pacing = replace(pacing, lanes=lanes)
+    elif goes_on:
+        requests = requests.repartition(keys[0])
+    if goes_on:
+        requests = requests.sortWithinPartitions(*keys)
 
     def fetch_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns, ended = lane_turns(TaskContext.get().partitionId(), pacing), object()
@@ -153,17 +165,30 @@ def fetch(
                             ended = request[keys[0]]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    lane_keys = keys[:1] if goes_on else keys
-    if pacing.request_pause > 0:
-        requests = requests.repartition(pacing.lanes, *lane_keys)
-    elif goes_on:
-        requests = requests.repartition(*lane_keys)
-    if goes_on:
-        requests = requests.sortWithinPartitions(*keys)
     key_columns = requests.select(*keys).schema.toNullable().toDDL()
     return requests.mapInArrow(fetch_lane, f"{key_columns}, {_ATTEMPT_COLUMNS}")
 
 
+def deal_to_lanes(
+    requests: DataFrame, chain: Sequence[str], max_lanes: int, chains_per_lane: int = 1
+) -> tuple[DataFrame, int]:
+    """The requests in one partition per lane, with about equally many in each, and the lane count.
+
+    Requests that agree in the `chain` columns stay together. A lane's share of the rate is lost
+    while it has nothing to send. So there are only as many lanes as can each be given the work of
+    `chains_per_lane` of the longest chains, and as the cluster can run at once.
+    """
+    chains = requests.groupBy(*chain).agg(F.count("*").alias("_load")).withColumn("_job", F.lit(0))
+    load, longest = chains.agg(F.sum("_load"), F.max("_load")).fillna(1).first()
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    lanes = max(1, min(max_lanes, cores, load // (longest * chains_per_lane)))
+    # Laid end to end, the chains are cut into equal stretches, and each goes where its middle is.
+    laid_out = Series(chains, ["_job"], chain).running(_end=total("_load"))
+    lane = F.floor((F.col("_end") - F.col("_load") / 2) * lanes / load).cast("int")
+    dealt = requests.join(laid_out.select(*chain, lane.alias("_lane")), list(chain))
+    return dealt.repartitionById(lanes, "_lane").drop("_lane"), lanes
+
+
 def lane_turns(lane: int, pacing: Pacing) -> Iterator[None]:
     """Wait for the lane's next turn each time the iterator is advanced.
 
