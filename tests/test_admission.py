@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows
-from tickloom.operators.admission import RateLimit, allowed_requests, rate_limit
+from tickloom.operators.admission import RateLimit, Slots, allowed_requests, rate_limit
 from tickloom.schemas import API_REQUESTS
 from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
@@ -41,10 +41,11 @@ def test_users_who_never_pause_are_decided_exactly(spark, hot_keys, limit):
     assert rows(decided) == decide_in_a_loop(requests, limit)
 
 
-def test_a_hot_user_is_split_at_pauses_under_a_limit_of_very_many_states(spark, hot_keys):
+@pytest.mark.parametrize("pauses", [(1, 2), (0, 0)], ids=["pausing", "never pausing"])
+def test_a_hot_user_is_split_under_a_large_limit(spark, pauses):
     random, limit, seconds = Random(4), RateLimit(100, 60), [0]
     for _ in range(3000):
-        seconds.append(seconds[-1] + random.choices([0, 1, 59, 60], [200, 100, 1, 2])[0])
+        seconds.append(seconds[-1] + random.choices([0, 1, 59, 60], [200, 100, *pauses])[0])
     requests = [(i, "hot", second) for i, second in enumerate(seconds)]
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         allowed = allowed_requests(local_frame(spark, requests, API_REQUESTS), limit)
@@ -53,6 +54,29 @@ def test_a_hot_user_is_split_at_pauses_under_a_limit_of_very_many_states(spark,
     assert len(task_of) < len(requests) and len(set(task_of.values())) > 4
 
 
+@pytest.mark.parametrize("limit", [RateLimit(), RateLimit(100, 60), RateLimit(7, 10**5)], ids=str)
+def test_slots_are_handed_on_across_blocks_of_time(spark, limit):
+    random = Random(5)
+    seconds = [edge * 2**16 + random.randint(-70, 70) for edge in (-1, 0, 1) for _ in range(600)]
+    requests = [(i, "u", second) for i, second in enumerate([*seconds, -(2**63), 2**63 - 1])]
+    decided = rate_limit(local_frame(spark, requests, API_REQUESTS), limit)
+    assert rows(decided) == decide_in_a_loop(requests, limit)
+
+
+def test_the_sequential_work_follows_the_allowed_requests():
+    class Watched(list):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return super().__getitem__(place)
+
+    seconds = Watched(range(86_400))
+    granted = Slots(RateLimit(100, 3600)).admit(seconds, [50] * len(seconds))
+    assert granted == [(3600 * hour + step, 50) for hour in range(24) for step in (0, 1)]
+    assert seconds.reads < 1000
+
+
 def test_a_limit_must_allow_something():
     with pytest.raises(ValueError):
         RateLimit(max_requests=0)

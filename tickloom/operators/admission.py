@@ -5,24 +5,24 @@ window that ends at it. Rejected requests use up nothing, which makes this a rec
 than a windowed count. Requests without a user share one limit.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.plans.cuts import Cuts, find_cuts
-from tickloom.plans.recurrence import State, apply_rule
-from tickloom.plans.series import Series, highest
+# A user's requests are counted in blocks of 2 ** 16 seconds, about 18 hours, by separate tasks.
+_BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
 class RateLimit:
-    """A limit, seen as `max_requests` slots that an allowed request occupies for the window.
-
-    The state holds the seconds until each slot is free again, in ascending order.
-    """
+    """A limit, seen as `max_requests` slots that an allowed request occupies for the window."""
 
     max_requests: int = 3
     window_seconds: int = 5
@@ -31,46 +31,62 @@ class RateLimit:
         if self.max_requests < 1 or self.window_seconds < 1:
             raise ValueError("max_requests and window_seconds must be at least 1")
 
-    def states(self) -> Iterator[State]:
-        """Every state in which a second can begin, starting with all slots free."""
-        return combinations_with_replacement(range(self.window_seconds), self.max_requests)
 
-    def consume(self, state: State, amount: int) -> tuple[State, int]:
-        """Offer `amount` requests in one second; the result is how many are allowed."""
-        allowed = min(amount, state.count(0))
-        return state[allowed:] + (self.window_seconds,) * allowed, allowed
+class Slots:
+    """One user's slots. `taken` lists the seconds that still occupy any, and how many each."""
 
-    def advance(self, state: State, distance: int) -> State:
-        """Let `distance` seconds pass."""
-        return tuple(max(wait - distance, 0) for wait in state)
+    def __init__(self, limit: RateLimit, taken: Iterable[tuple[int, int]] = ()):
+        self.taken, self._window = deque(taken), limit.window_seconds
+        self._free = limit.max_requests - sum(count for _, count in self.taken)
 
-    def memory(self, amount: Column) -> Column:
-        """A window after any second, all slots are free."""
-        return F.lit(self.window_seconds)
+    def admit(self, seconds: Sequence[int], amounts: Sequence[int]) -> list[tuple[int, int]]:
+        """Offer so many requests in each ascending second; list those that get any, and how many.
 
+        Once all slots are taken, it jumps to the first second in which one is free again. The work
+        thus follows the allowed requests, however many others there are.
+        """
+        taken, window, free, granted, at = self.taken, self._window, self._free, [], 0
+        while at < len(seconds):
+            while taken and taken[0][0] + window <= seconds[at]:
+                free += taken.popleft()[1]
+            if free:
+                grant = seconds[at], min(free, amounts[at])
+                taken.append(grant)
+                granted.append(grant)
+                free, at = free - grant[1], at + 1
+            else:
+                at = bisect_left(seconds, taken[0][0] + window, at)
+        self._free = free
+        return granted
 
-def allowed_requests(
-    requests: DataFrame, limit: RateLimit = RateLimit(), cuts: Cuts | None = None
-) -> DataFrame:
+
+def allowed_requests(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """The requests that are allowed when each user's are taken by `timestamp`, then `request_id`.
 
-    At most `max_requests` of a second's requests can be allowed, so each map task passes on only
-    its first few. What is left of a user is one row per active second.
+    Requests are counted, ranked and picked per second, so a hot user is spread over all tasks. Only
+    the hand-over of slots is sequential, and it reads one row of counts per block of time. That is
+    480 rows for a user who never pauses in a year, whatever the limit and the traffic.
     """
-    in_second = Window.partitionBy("user_id", "timestamp").orderBy("request_id")
-    seconds = (
-        requests.withColumn("place", F.row_number().over(in_second))
+    # Unlike the id itself, a struct around it joins even if the id is null.
+    user, second = F.struct("user_id").alias("user"), ["user", "timestamp"]
+    place = F.row_number().over(Window.partitionBy(*second).orderBy("request_id"))
+    contenders = (
+        requests.select(user, "timestamp", "request_id")
+        .withColumn("place", place)
         .where(F.col("place") <= limit.max_requests)
-        .groupBy("user_id", "timestamp")
-        .agg(F.sort_array(F.collect_list("request_id")).alias("ids"), F.count("*").alias("amount"))
-        .withColumnRenamed("timestamp", "position")
     )
-    cuts = cuts or find_cuts(requests, ["user_id"], ["timestamp"])
-    return apply_rule(seconds, ["user_id"], limit, cuts).select(
-        F.explode(F.slice("ids", 1, F.col("result").cast("int"))).alias("request_id"),
-        "user_id",
-        F.col("position").alias("timestamp"),
+    counts = F.sort_array(F.collect_list(F.struct("timestamp", "count"))).alias("counts")
+    blocks = (
+        contenders.groupBy(*second)
+        .count()
+        .groupBy("user", F.shiftright("timestamp", _BLOCK_BITS).alias("block"))
+        .agg(counts)
     )
+    in_order = blocks.repartition("user").sortWithinPartitions("user", "block")
+    granted = in_order.mapInArrow(partial(_hand_on_slots, limit), blocks.schema.toNullable())
+    per_second = granted.repartition("user", "block").select("user", F.inline("counts"))
+    allowed = contenders.join(per_second, second).where(F.col("place") <= F.col("count"))
+    return allowed.select("request_id", "user.user_id", "timestamp")
 
 
 def rate_limit(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
@@ -79,11 +95,15 @@ def rate_limit(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame
     return requests.join(allowed, "request_id", "left").fillna({"allowed": False})
 
 
-def mark_late(requests: DataFrame, cuts: Cuts | None = None) -> DataFrame:
-    """Add `late`: whether a request of the same user with a lower id has a greater timestamp."""
-    return (
-        Series(requests, ["user_id"], ["request_id"], cuts)
-        .running(newest=highest("timestamp"))
-        .withColumn("late", F.col("timestamp") < F.col("newest"))
-        .drop("newest")
-    )
+def _hand_on_slots(limit: RateLimit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each block's `counts` of offered requests into those of the allowed ones."""
+    current, slots = None, None
+    for batch in batches:
+        offered, granted = batch["counts"], []
+        seconds, amounts = (field.to_numpy() for field in offered.values.flatten())
+        bounds = pairwise(offered.offsets.to_pylist())
+        for user, (start, end) in zip(batch["user"].to_pylist(), bounds):
+            if user != current:
+                current, slots = user, Slots(limit)
+            granted.append(slots.admit(seconds[start:end].tolist(), amounts[start:end].tolist()))
+        yield batch.drop_columns("counts").append_column("counts", pa.array(granted, offered.type))

@@ -1,16 +1,12 @@
 """Greedy decisions along a series, where each one depends on the decisions before it.
 
 No window function can express these. They are computed by streaming the sorted rows through a
-small rule. A hot key is still split, in one of two ways that give the same results:
-
-- If the rule has few states, every block first works out where each of them would lead, the blocks
-  are chained, and each then runs from its true state.
-- Otherwise the key is cut wherever it pauses for so long that the rule is back in its first state.
+small rule. A hot key is still split: every block first works out where each of the rule's states
+would lead, the blocks are chained, and each then runs from its true state.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -20,12 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.plans.cuts import BLOCK, IS_CUT, Cuts
-from tickloom.plans.series import Series, Span, highest
+from tickloom.plans.series import Series
 
 State = tuple[int, ...]
 
-# Trying more states than this per block would cost more than it saves.
-_MAX_STATES = 1024
 _CACHED_STEPS = 65_536
 
 
@@ -41,36 +35,23 @@ class Rule(Protocol):
     def advance(self, state: State, distance: int) -> State:
         """The state that the next row meets, `distance` positions further on."""
 
-    def memory(self, amount: Column) -> Column:
-        """The distance after a row from which on the first state holds, whatever came before."""
-
 
 def apply_rule(
     frame: DataFrame, keys: Sequence[str], rule: Rule, cuts: Cuts | None = None
 ) -> DataFrame:
     """Add the rule's `result` to rows that have an `amount` and a `position` unique per key."""
-    states = list(islice(rule.states(), _MAX_STATES + 1))
+    states = list(rule.states())
     entry = F.lit(list(states[0])).cast("array<bigint>")
     series = Series(frame, keys, ["position"], cuts)
     rows, groups = frame, list(keys)
-    if series.is_split and len(states) <= _MAX_STATES:
+    if series.is_split:
         rows = series.cuts.attach(series.rows, _entry_states(series, rule, states))
         entry, groups = F.coalesce("_entry", entry), series.groups
-    elif series.is_split:
-        rows, groups = _with_stretches(series, rule), [*keys, "_stretch"]
     schema = StructType([*frame.schema, StructField("result", LongType())])
     ordered = _in_order(rows, groups, entry).select(*frame.columns, "_header")
     return ordered.mapInArrow(partial(_run, rule), schema)
 
 
-def _with_stretches(series: Series, rule: Rule) -> DataFrame:
-    """Add `_stretch`: the last position, up to the row's own, that a long enough pause precedes."""
-    position = F.col("position")
-    rows = series.running(_busy=highest(position + rule.memory(F.col("amount")), Span.BEFORE))
-    last_pause = highest(F.when(position >= F.col("_busy"), position))
-    return Series(rows, series.keys, ["position"], series.cuts).running(_stretch=last_pause)
-
-
 def _in_order(rows: DataFrame, groups: Sequence[str], header: Column) -> DataFrame:
     """Lay each group's rows out together and by position; only its first row has a `_header`."""
     is_first = F.row_number().over(Window.partitionBy(*groups).orderBy("position")) == 1
