@@ -11,7 +11,7 @@ from tests.builders import rows
 from tickloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tickloom.sources.stores import AppendLog, Snapshots
 from tickloom.sources.tables import local_frame
-from tickloom.streaming.state import StateTable
+from tickloom.streaming.state import CarriedRows
 
 SCHEMA = "symbol string, n int, value double"
 
@@ -71,26 +71,19 @@ def test_a_stop_between_the_two_renames_of_a_swap_loses_nothing(spark, tmp_path,
     assert rows(spark.read.parquet(snapshots.folder)) == [("a", 1, 2.0)]
 
 
-@pytest.mark.parametrize("keys", [["symbol"], []])
-def test_state_keeps_few_folders_however_often_it_is_written(
-    spark, tmp_path, frame, monkeypatch, keys
-):
-    monkeypatch.setattr(StateTable, "FAN_IN", 2)
-    state, expected = StateTable(spark, str(tmp_path), SCHEMA, keys), {}
-    for number in range(1, 12):
-        symbol = (None, "a", "b")[number % 3]
-        written = {symbol: [(symbol, n, float(number)) for n in range(1 + number % 2)]}
-        expected = expected | written if keys else written
-        state.put(frame(*written[symbol]), str(number))
-        assert len(list(tmp_path.rglob("version=*"))) == (number.bit_count() if keys else 1)
-    state.put(frame(("replayed", 0, 0.0)), "11")
-    assert set(rows(state.read())) == {row for group in expected.values() for row in group}
+def test_carried_rows_keep_one_folder_however_often_they_are_written(spark, tmp_path, frame):
+    carried = CarriedRows(spark, str(tmp_path), SCHEMA)
+    for number in range(1, 5):
+        carried.replace(frame((None, number, 1.0)), str(number))
+        assert len(list(tmp_path.rglob("version=*"))) == 1
+    carried.replace(frame(("replayed", 0, 0.0)), "4")
+    assert rows(carried.read()) == [(None, 4, 1.0)]
     assert not any(path for hidden in tmp_path.glob("_*") for path in hidden.iterdir())
 
 
 def test_state_that_an_earlier_run_wrote_is_set_aside_and_not_removed(spark, tmp_path, frame):
     for tag in ("1", "2"):
-        StateTable(spark, str(tmp_path), SCHEMA).put(frame((tag, 1, 1.0)), tag)
+        CarriedRows(spark, str(tmp_path), SCHEMA).replace(frame((tag, 1, 1.0)), tag)
     (kept,) = (tmp_path / "_superseded").iterdir()
     assert rows(spark.read.parquet(str(kept))) == [("1", 1, 1.0)]
 

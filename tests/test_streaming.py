@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import count
 from math import nan
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tests.builders import at, flat_candles, json_lines, part_files, rows
 from tickloom.jobs.training import SavedModels, train_feed_model
 from tickloom.models.forest import ForestSettings, fit_forest
 from tickloom.models.samples import candle_samples
+from tickloom.operators.admission import RateLimit
 from tickloom.schemas import CANDLE_VALUES
 from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
@@ -19,6 +21,7 @@ from tickloom.streaming.candles import CandleFeatures, CandleScores
 from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
 from tickloom.streaming.polls import FetchHealth, LatestPrices, TickIngest
 from tickloom.streaming.signals import FeedSignals
+from tickloom.streaming.state import earliest_rows
 
 
 class Harness:
@@ -45,6 +48,11 @@ class Harness:
         self.report = job.run(str(self.landing))
         return rows(job.result())
 
+    def state(self):
+        """What Spark's state store holds for the job."""
+        reader = self.spark.read.format("statestore")
+        return reader.load(str(self.output / "checkpoint")).select("value.groupState.*")
+
     def run_after_a_crash(self):
         """Withdraw the last commit, as if the job had stopped right after writing its output."""
         commits = self.output / "checkpoint/commits"
@@ -94,6 +102,23 @@ def test_each_failure_is_logged_once_and_the_third_loses_the_poll(harness):
     ]
 
 
+def test_polls_are_remembered_as_bits_and_a_flood_of_copies_counts_once(harness):
+    stream, request_id = harness(TickIngest), 2**62 + 1
+    failed = (request_id, "A", 2, 503, None, at(0))
+    stream.land(*[failed] * 25_000, (request_id, "B", 1, 200, '{"price": 5}', at(0)))
+    assert stream.report.figures["failed_attempts"] == stream.report.figures["ticks"] == 1
+    assert rows(stream.new_job().failures(), "request_id") == [(request_id,)]
+    polls = stream.state().selectExpr("inline(arrays_zip(symbols, request_ids, spent))")
+    assert rows(polls) == [("A", request_id, 0b010), ("B", request_id, 0b111)]
+
+
+def test_thinning_keeps_each_keys_earliest_rows(spark):
+    table = [(key, order) for order in (5, 3, 9, 4) for key in (None, "a")] + [("b", 7)]
+    frame = local_frame(spark, table, "key string, n long").coalesce(1)
+    thinned = earliest_rows(frame, ["key"], "n", count=2)
+    assert rows(thinned) == [(None, 3), (None, 4), ("a", 3), ("a", 4), ("b", 7)]
+
+
 def test_an_attempt_that_lands_days_late_is_counted(harness):
     stream = harness(FetchHealth)
     for request_id, hour in enumerate([0, 48, 49, 0]):
@@ -173,14 +198,14 @@ def test_a_file_that_lands_out_of_order_repeats_no_closed_group(harness, job):
     assert len(list((stream.output / "open").glob("version=*"))) == 1
 
 
-def test_a_long_running_job_keeps_few_state_folders(harness):
+def test_a_long_running_job_writes_only_changes_and_leaves_no_copies(harness):
     stream = harness(OpenGaps)
-    for number in range(9):
-        stream.add_file(("AB"[number % 2], number, at(0), 1.0, 1.0, at(0)))
+    for symbol, number in [("B", 1), ("B", 3), ("A", 0), ("A", 2), ("A", 1), ("A", 5)]:
+        stream.add_file((symbol, number, at(0), 1.0, 1.0, at(0)))
     stream.new_job().run(str(stream.landing), files_per_batch=1)
-    *_, newest = folders = sorted({path.parent for path in stream.output.glob("runs/**/part-*")})
-    assert len(folders) == 2 and stream.new_job().result().count() == 7
-    assert set(pq.read_table(newest, partitioning=None)["symbol"].to_pylist()) == {"A"}
+    assert rows(stream.new_job().result()) == [("A", 3, 4, 2), ("B", 2, 2, 1)]
+    stored = [pq.read_metadata(path).num_rows for path in stream.output.glob("runs/**/part-*")]
+    assert sum(stored) == 4
 
 
 def test_feed_signals_continue_the_stored_closes_across_restarts(spark, harness, tmp_path):
@@ -239,6 +264,24 @@ def test_admissions_are_remembered_and_late_requests_use_up_nothing(harness):
     assert [row[-1][0] for row in decisions] == list("aaarrlara")
 
 
+@pytest.mark.parametrize("limit", [RateLimit(), RateLimit(100, 60)], ids=str)
+def test_a_user_who_never_pauses_is_decided_as_by_a_plain_loop(spark, harness, limit):
+    random, newest, admitted, decided = Random(5), {}, {}, []
+    for number in range(6000):
+        user = random.choice(["hot", "hot", "hot", None, f"rare{number % 40}"])
+        second = number // 25 - 100 - (random.random() < 0.05)
+        newest[user], earlier = max(newest.get(user, second), second), admitted.setdefault(user, [])
+        is_full = sum(one > second - limit.window_seconds for one in earlier) >= limit.max_requests
+        decision = "late" if second < newest[user] else "rejected" if is_full else "allowed"
+        earlier += [second] * (decision == "allowed")
+        decided.append((2**62 + number, user, second, decision))
+    stream = harness(Admissions, limit)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        for batch in (decided[:2510], decided[2510:]):
+            result = stream.land(*(row[:3] for row in random.sample(batch, len(batch))))
+    assert result == decided
+
+
 def test_streamed_scores_equal_batch_scores(spark, harness, tmp_path):
     candles = flat_candles(spark, {"A": {hour: 1.0 + hour % 3 for hour in range(60)}})
     model = fit_forest(candle_samples(candles), CANDLE_VALUES, ForestSettings(trees=5, max_depth=2))

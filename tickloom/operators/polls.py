@@ -5,7 +5,7 @@ body. A bad answer is never mended by a later attempt: a missing reading is acce
 one is not. Bodies are parsed where they are read, so only a few numbers per attempt are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.documents import is_json, string_value, with_object
@@ -99,35 +99,12 @@ def lost_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("reason").isNotNull()).select(*POLL_KEY, "started_at", "reason")
 
 
-def counted_attempts(responses: DataFrame, known: DataFrame) -> DataFrame:
-    """The ticker attempts that are new and arrive before their poll has an answer, once each.
-
-    One gives a tick unless it has a `reason`. `poll_lost` marks a bad answer and a poll's last
-    possible failure. `spent` has a bit for each attempt number that can no longer count; `known`
-    holds it for the polls seen before, and the attempt that `is_latest` has a poll's new value.
-    """
+def judged_attempts(responses: DataFrame) -> DataFrame:
+    """The `ticker_attempts` within the limit, each with the `reason` why it can give no tick."""
     attempts = ticker_attempts(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)))
-    own_bit = F.call_function("shiftleft", F.lit(1), F.col("attempt") - 1)
-    earlier, every_bit = F.coalesce("spent", F.lit(0)), 2**MAX_ATTEMPTS - 1
-    arrival = Window.partitionBy(*POLL_KEY).orderBy("fetched_at", "attempt")
-    spends = F.when(F.col("answers"), every_bit).otherwise(own_bit.bitwiseOR(earlier))
-    is_over = F.col("spent") == every_bit
-    return (
-        attempts.distinct()
-        .join(known, list(POLL_KEY), "left")
-        .where(earlier.bitwiseAND(own_bit) == 0)
-        .withColumn("spent", F.bit_or(spends).over(arrival))
-        .withColumns(
-            {
-                "counts": ~F.lag(is_over, default=False).over(arrival),
-                "is_latest": is_over | F.lead("attempt").over(arrival).isNull(),
-                "reason": F.coalesce(failure_reason(F.col("answers")), _price_fault()),
-            }
-        )
-        .where("counts")
-        .withColumn("poll_lost", is_over & F.col("reason").isNotNull())
-        .drop("counts", "answers", "status")
-    )
+    reason = F.coalesce(failure_reason(F.col("answers")), _price_fault())
+    judged = attempts.withColumns({"reason": reason, "answers": F.col("answers").eqNullSafe(True)})
+    return judged.drop("status")
 
 
 def daily_outcomes(polls: DataFrame) -> DataFrame:

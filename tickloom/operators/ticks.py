@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import union_all
 from tickloom.functions.numbers import is_finite, is_price, null_non_finite, relative_change
 from tickloom.functions.times import (
     DAY,
@@ -51,11 +50,10 @@ def compact(ticks: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def latest_prices(ticks: DataFrame, *earlier: DataFrame) -> DataFrame:
-    """Each symbol's newest reading by exchange time and its tick count, on top of `earlier`."""
-    counted = union_all([priced(ticks).withColumn("ticks", F.lit(1)), *earlier])
+def latest_prices(ticks: DataFrame) -> DataFrame:
+    """Each symbol's newest reading by exchange time and its tick count, of a table or a stream."""
     newest = F.max(F.struct("timestamp", "fetched_at", "price")).alias("newest")
-    per_symbol = counted.groupBy("symbol").agg(newest, F.sum("ticks").alias("ticks"))
+    per_symbol = priced(ticks).groupBy("symbol").agg(newest, F.count("*").alias("ticks"))
     return per_symbol.select("symbol", "newest.*", "ticks")
 
 

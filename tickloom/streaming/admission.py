@@ -1,28 +1,38 @@
 """Rate limiting of requests as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions.columns import join_null_safe
-from tickloom.operators.admission import RateLimit, allowed_requests, mark_late
-from tickloom.plans.cuts import find_cuts
+from tickloom.operators.admission import RateLimit, Slots
 from tickloom.schemas import API_REQUESTS
-from tickloom.sources.scratch import cached
 from tickloom.sources.stores import AppendLog
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.state import StateTable
+from tickloom.streaming.state import earliest_rows
 
 _DECISIONS = f"{API_REQUESTS}, decision string"
-_MEMORY = "user_id string, recent array<struct<request_id bigint, timestamp bigint>>"
+_STATE = "newest bigint, seconds array<bigint>, counts array<bigint>"
+# For a user's second, the last request ids that are allowed, if any is, and that are not late.
+_RULINGS = (
+    "user_id string, timestamp bigint, allows boolean, last_allowed bigint, last_timely bigint"
+)
+_BIGINT = np.iinfo(np.int64)
 
 
 class Admissions(StreamJob):
     """Appends one final `decision` per request: allowed, rejected, or late.
 
-    A request is late if it is older than one of its user's that arrived before it. The few
-    requests of a user that can still matter are kept in a table and put in front of the next
-    batch, so the batch operators decide, and split a hot user as they do on a table.
+    A request is late if it is older than one of its user's that arrived before it. Spark's state
+    store holds each user's newest second and taken slots. Only the first few requests of a second
+    go to that state, which rules on the second as a whole. All requests then join these rulings,
+    so a flood from one user is never gathered in one task.
     """
 
     input_schema = API_REQUESTS
@@ -32,43 +42,60 @@ class Admissions(StreamJob):
         super().__init__(spark, output)
         self._limit = limit
         self._decisions = AppendLog(spark, f"{output}/decisions", _DECISIONS)
-        self._memory = StateTable(spark, f"{output}/recent", _MEMORY, ["user_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._by_batch(stream, self._decide)
+        limit, second = self._limit, ["user_id", "timestamp"]
+        by_user = earliest_rows(stream, second, "request_id", limit.max_requests).groupBy("user_id")
+        rulings = by_user.applyInPandasWithState(
+            partial(_rule, limit), _RULINGS, _STATE, "append", GroupStateTimeout.NoTimeout
+        )
+        both = stream.unionByName(rulings, allowMissingColumns=True)
+        return self._by_staged_batch(both, self._decide)
 
     def result(self) -> DataFrame:
         return self._decisions.read()
 
-    def _decide(self, batch: DataFrame, tag: str) -> None:
-        # The memory is written last, so its tag marks a batch as wholly done.
-        if self._memory.last_tag() == tag:
-            return
-        users = batch.select("user_id").distinct()
-        known = join_null_safe(self._memory.read(), users, ["user_id"], "left_semi")
-        requests = batch.withColumn("is_new", F.lit(True)).unionByName(
-            known.select("user_id", F.inline("recent")), allowMissingColumns=True
-        )
-        by_arrival = find_cuts(batch, ["user_id"], ["request_id"])
-        by_time = find_cuts(batch, ["user_id"], ["timestamp"])
-        with cached(mark_late(requests, by_arrival)) as marked:
-            allowed = allowed_requests(marked.where(~F.col("late")), self._limit, by_time)
-            verdicts = allowed.select("request_id", F.lit("allowed").alias("decision"))
-            decision = F.coalesce("decision", F.when(F.col("late"), "late").otherwise("rejected"))
-            decided = marked.join(verdicts, "request_id", "left").withColumn("decision", decision)
-            with cached(decided):
-                self._decisions.append(decided.where("is_new"), tag)
-                self._memory.put(self._worth_remembering(decided), tag)
-
-    def _worth_remembering(self, decided: DataFrame) -> DataFrame:
-        """Per user, the last allowed requests, and the last timely one to tell late ones by."""
-        newest_first = Window.partitionBy("user_id", "decision").orderBy(F.desc("request_id"))
-        request = F.struct("request_id", "timestamp")
-        allowed = F.collect_list(F.when(F.col("decision") == "allowed", request))
-        return (
-            decided.where(~F.col("late"))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= self._limit.max_requests)
-            .groupBy("user_id")
-            .agg(F.array_union(allowed, F.array(F.max(request))).alias("recent"))
+    def _decide(self, both: DataFrame, tag: str) -> None:
+        request_id = F.col("request_id")
+        requests = both.where(request_id.isNotNull()).select(request_id, "user_id", "timestamp")
+        rulings = both.where(request_id.isNull()).drop("request_id")
+        decision = (
+            F.when(F.col("allows") & (request_id <= F.col("last_allowed")), "allowed")
+            .when(request_id <= F.col("last_timely"), "rejected")
+            .otherwise("late")
         )
+        ruled = join_null_safe(requests, rulings, ["user_id", "timestamp"], "left")
+        self._decisions.append(ruled.withColumn("decision", decision), tag)
+
+
+def _rule(
+    limit: RateLimit, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A user's rulings on each second that has a timely request."""
+    newest, *taken = state.getOption or (_BIGINT.min, [], [])
+    ids, times = _contenders(chunks, limit.max_requests)
+    is_timely = times >= np.maximum(np.maximum.accumulate(times), newest)
+    if not is_timely.any():
+        return
+    ids, slots = ids[is_timely], Slots(limit, zip(*taken))
+    seconds, firsts, amounts = np.unique(times[is_timely], return_index=True, return_counts=True)
+    grants = dict(slots.admit(seconds.tolist(), amounts.tolist()))
+    allowed = np.array([grants.get(second, 0) for second in seconds.tolist()])
+    state.update((int(seconds[-1]), *map(list, zip(*slots.taken))))
+    yield pd.DataFrame({
+        "user_id": [key[0]] * len(seconds),
+        "timestamp": seconds,
+        "allows": allowed > 0,
+        "last_allowed": ids[firsts + allowed - 1],
+        "last_timely": np.append(ids[firsts[1:]] - 1, _BIGINT.max),
+    })
+
+
+def _contenders(chunks: Iterator[pd.DataFrame], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and times of the requests in order of arrival, thinned as more chunks come in."""
+    rows = next(chunks)
+    for chunk in chunks:
+        rows = pd.concat([rows, chunk]).sort_values("request_id").groupby("timestamp").head(count)
+    ids = rows["request_id"].to_numpy()
+    arrival = np.argsort(ids)
+    return ids[arrival], rows["timestamp"].to_numpy()[arrival]

@@ -13,7 +13,7 @@ from tickloom.schemas import CANDLE_FEATURES, CANDLE_KEY, CANDLE_VALUES, CANDLES
 from tickloom.sources.scratch import cached
 from tickloom.sources.stores import AppendLog
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.state import StateTable
+from tickloom.streaming.state import CarriedRows
 
 
 class RecentCloses:
@@ -23,27 +23,26 @@ class RecentCloses:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "symbol string, time timestamp, close double"
-        self._closes = StateTable(spark, path, schema, ["symbol"])
+        self._closes = CarriedRows(spark, path, "symbol string, time timestamp, close double")
 
     def begin_with(self, past: DataFrame) -> None:
         """Remember the last closes of stored candles, unless anything is remembered already."""
         if self._closes.last_tag() is None:
-            self._closes.put(newest_rows(past.where(is_price("close")), LOOKBACK), "past")
+            self._closes.replace(newest_rows(past.where(is_price("close")), LOOKBACK), "past")
 
     def extend(
         self, candles: DataFrame, emit: Callable[[DataFrame, str], object], tag: str
     ) -> None:
         """Hand the features of a micro-batch's candles to `emit`, then remember their closes."""
         # The closes are written last, so their tag marks a batch as wholly done.
-        if self._closes.last_tag() == tag:
+        if self._closes.last_tag() == tag or candles.isEmpty():
             return
         new = candles.where(is_price("close")).select(*CANDLE_KEY, "close", "volume")
-        known = self._closes.read().join(new.select("symbol").distinct(), "symbol", "left_semi")
+        known = self._closes.read()
         closes = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
         with cached(closes):
             emit(feature_table(closes, keep=["is_new"]).where("is_new"), tag)
-            self._closes.put(newest_rows(closes, LOOKBACK), tag)
+            self._closes.replace(newest_rows(closes, LOOKBACK), tag)
 
 
 class CandleFeatures(StreamJob):

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.jobs.reports import Report, report
 from tickloom.session import using_settings
 from tickloom.sources.formats import PARQUET
+from tickloom.sources.keyed import KeyedTable
+from tickloom.sources.scratch import staged
 
 _SETTINGS = {
     # State lives on the executors' disks rather than their heaps, and a commit uploads only what
@@ -91,3 +93,23 @@ class StreamJob(ABC):
     ) -> DataStreamWriter:
         """Hand each micro-batch to `write` with a tag that stays the same if it is replayed."""
         return stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"{number:010d}"))
+
+    def _by_staged_batch(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object]
+    ) -> DataStreamWriter:
+        """Like `_by_batch`, but hand over a stored copy that belongs to the job's own session.
+
+        It can be read often without running the stateful step again. Its joins are also adaptive,
+        and so split hot keys, which Spark does not allow inside a stateful stream.
+        """
+
+        def write_copy(batch: DataFrame, tag: str) -> None:
+            with staged(self.spark, batch, self.output) as rows:
+                write(rows, tag)
+
+        return self._by_batch(stream, write_copy)
+
+    def _upserting(self, aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+        """Keep a table equal to a streaming aggregate. A replayed batch finds nothing to change."""
+        writer = self._by_staged_batch(aggregate, lambda changed, _: table.upsert(changed))
+        return writer.outputMode("update")

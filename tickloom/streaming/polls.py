@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import HOUR, floor_time, time_range
+from tickloom.functions.times import HOUR, floor_time
 from tickloom.jobs.ingest import tick_history
-from tickloom.operators import polls
 from tickloom.operators.attempts import status_counts
 from tickloom.operators.ticks import latest_prices
 from tickloom.schemas import POLL_FAILURES, POLL_RESPONSES, TICKS
 from tickloom.sources.formats import JSON_LINES
+from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.scratch import cached
 from tickloom.sources.stores import AppendLog
+from tickloom.streaming.attempts import counted_attempts
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.state import StateTable
+from tickloom.streaming.state import earliest_rows
 
-_POLLS = "symbol string, request_id bigint, spent int"
-_ATTEMPTS = "hour_start timestamp, request_id bigint, attempt int, status int"
 _HEALTH = (
     "hour_start timestamp, attempts bigint, answered bigint, throttled bigint, "
     "transport_errors bigint, other_errors bigint"
@@ -29,8 +28,7 @@ class TickIngest(StreamJob):
     """Adds the tick of each poll's first arriving answer to a JSON-lines history, exactly once.
 
     Every attempt that gives no tick goes to a log of `failures`, and a run reports the polls that
-    it lost. A response may be landed again at any later time, so each poll's key is kept for good,
-    in a table of which a batch reads only its own range of request ids.
+    it lost.
     """
 
     input_schema = POLL_RESPONSES
@@ -40,11 +38,10 @@ class TickIngest(StreamJob):
         super().__init__(spark, output)
         self._ticks = tick_history(spark, f"{output}/ticks")
         self._failures = AppendLog(spark, f"{output}/failures", POLL_FAILURES, JSON_LINES)
-        self._polls = StateTable(spark, f"{output}/polls", _POLLS, polls.POLL_KEY)
         self.figures.update(ticks=0, failed_attempts=0, lost_polls=0)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._by_batch(stream, self._ingest)
+        return self._by_batch(counted_attempts(stream), self._ingest)
 
     def result(self) -> DataFrame:
         return self._ticks.read()
@@ -53,14 +50,9 @@ class TickIngest(StreamJob):
         """The attempts that gave no tick, each with its `reason` and whether its poll is lost."""
         return self._failures.read()
 
-    def _ingest(self, responses: DataFrame, tag: str) -> None:
-        # The polls are written last, so their tag marks a batch as wholly done.
-        if self._polls.last_tag() == tag:
-            return
-        ids = responses.agg(F.min("request_id"), F.max("request_id")).first()
-        known = self._polls.read().where(F.col("request_id").between(*ids))
+    def _ingest(self, counted: DataFrame, tag: str) -> None:
         failed = F.col("reason").isNotNull()
-        with cached(polls.counted_attempts(responses, known)) as counted:
+        with cached(counted):
             totals = counted.agg(
                 F.count_if(~failed).alias("ticks"),
                 F.count_if(failed).alias("failed_attempts"),
@@ -70,15 +62,13 @@ class TickIngest(StreamJob):
                 self._ticks.append(counted.where(~failed), tag)
             if totals.failed_attempts:
                 self._failures.append(counted.where(failed), tag)
-            self._polls.put(counted.where("is_latest"), tag)
         self.figures.update(totals.asDict())
 
 
 class FetchHealth(StreamJob):
     """Keeps hourly counts of answered, throttled and failed attempts, the open hour included.
 
-    The distinct attempts are stored, and a batch recounts the hours that it touches. So an attempt
-    counts exactly once, however late or often it lands.
+    Spark remembers each attempt's key for good, so it counts once, however late or often it lands.
     """
 
     input_schema = POLL_RESPONSES
@@ -86,23 +76,17 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        attempt_key = ["hour_start", "request_id", "attempt"]
-        self._attempts = StateTable(spark, f"{output}/attempts", _ATTEMPTS, attempt_key)
-        self._health = StateTable(spark, f"{output}/health", _HEALTH, ["hour_start"])
+        self._health = KeyedTable(spark, f"{output}/health", _HEALTH, ["hour_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hour = floor_time("fetched_at", HOUR).alias("hour_start")
-        return self._by_batch(stream.select(hour, "request_id", "attempt", "status"), self._recount)
+        key = ["symbol", "request_id", "attempt"]
+        attempts = earliest_rows(stream.drop("body"), key, "fetched_at").dropDuplicates(key)
+        hourly = attempts.groupBy(floor_time("fetched_at", HOUR).alias("hour_start"))
+        return self._upserting(hourly.agg(*status_counts()), self._health)
 
     def result(self) -> DataFrame:
         return self._health.read()
 
-    def _recount(self, attempts: DataFrame, tag: str) -> None:
-        self._attempts.put(attempts.distinct(), tag)
-        in_range = F.col("hour_start").between(*time_range(attempts, "hour_start"))
-        counts = self._attempts.read().where(in_range).groupBy("hour_start").agg(*status_counts())
-        self._health.put(counts, tag)
-
 
 class LatestPrices(StreamJob):
     """Keeps each symbol's current price. A stale reading that arrives late never replaces it."""
@@ -111,14 +95,10 @@ class LatestPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._prices = StateTable(spark, f"{output}/prices", _PRICES, ["symbol"])
+        self._prices = KeyedTable(spark, f"{output}/prices", _PRICES, ["symbol"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._by_batch(stream, self._absorb)
+        return self._upserting(latest_prices(stream), self._prices)
 
     def result(self) -> DataFrame:
         return self._prices.read()
-
-    def _absorb(self, ticks: DataFrame, tag: str) -> None:
-        known = self._prices.read().join(ticks.select("symbol").distinct(), "symbol", "left_semi")
-        self._prices.put(latest_prices(ticks, known), tag)

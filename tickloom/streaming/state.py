@@ -1,30 +1,42 @@
-"""What a streaming job remembers between micro-batches, as Parquet tables of few folders."""
+"""What a streaming job remembers between micro-batches.
 
-from collections.abc import Sequence
+Whatever is remembered per key lives in Spark's state store. Its operators have no map-side step,
+so `earliest_rows` provides one, lest a flood of one key's rows reach a single task.
+"""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import join_null_safe
 from tickloom.sources.formats import PARQUET
-from tickloom.sources.stores import Version, Versions
+from tickloom.sources.stores import Versions
 from tickloom.sources.tables import local_frame
 
 
-class StateTable:
-    """A table in which a write replaces all rows of the `keys` that it has; without keys, all rows.
+def earliest_rows(stream: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
+    """Thin a stream without a shuffle. Each key's first `count` rows by `order` always remain."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [pc.dictionary_encode(batch[key], "encode").indices.to_numpy() for key in keys]
+            in_order = np.lexsort([batch[order].to_numpy(), *codes])
+            by_key = np.stack(codes)[:, in_order]
+            is_early = np.ones(len(batch), bool)
+            is_early[count:] = (by_key[:, count:] != by_key[:, :-count]).any(axis=0)
+            yield batch.take(in_order[is_early])
+
+    return stream.mapInArrow(thin, stream.schema.toNullable())
 
-    A write adds a folder with only its own rows. Every `FAN_IN`th takes in the folders since the
-    last such, every `FAN_IN`th of those likewise, and so on. After n writes there are thus about
-    log n folders, and a row has been copied about log n times.
-    """
 
-    FAN_IN = 8
+class CarriedRows:
+    """A few rows per symbol, such as its open candles, that each micro-batch hands to the next."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
-        self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._versions, self._columns = Versions(spark, path), StructType.fromDDL(schema).names
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._schema, self._versions = spark, schema, Versions(spark, path)
 
     def last_tag(self) -> str | None:
         """The tag of the last write, which is the only one that a restart can repeat."""
@@ -32,40 +44,14 @@ class StateTable:
         return latest.tag if latest else None
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on keys reach the files, whose statistics then skip most."""
-        return self._merged(self._live(self._versions.all()))
+        """The rows of the last write."""
+        if latest := self._versions.latest():
+            return PARQUET.read(self._spark, latest.folder, self._schema)
+        return local_frame(self._spark, [], self._schema)
 
-    def put(self, rows: DataFrame, tag: str) -> None:
+    def replace(self, rows: DataFrame, tag: str) -> None:
         """Store `rows` under the tag of their micro-batch, unless the last write already did."""
-        rows, number = rows.select(*self._columns), self._versions.next_number()
-        live = self._live(self._versions.all()) if self._keys else []
-        if taken_in := [version for version in live if version.number > self._before(number)]:
-            rows = join_null_safe(self._merged(taken_in), rows, self._keys, "left_anti").union(rows)
+        rows = rows.select(*StructType.fromDDL(self._schema).names)
         self._versions.add(lambda folder: PARQUET.write(rows, folder), tag)
-        versions = self._versions.all()
-        for superseded in set(versions) - set(self._live(versions)):
+        for superseded in self._versions.all()[:-1]:
             self._versions.retire(superseded)
-
-    def _before(self, number: int) -> int:
-        """The last write whose rows the numbered one does not take in."""
-        span = 1
-        while number % (span * self.FAN_IN) == 0:
-            span *= self.FAN_IN
-        return number - span if self._keys else 0
-
-    def _live(self, versions: list[Version]) -> list[Version]:
-        live = versions[-1:]
-        for version in reversed(versions):
-            if version.number == self._before(live[-1].number):
-                live.append(version)
-        return live
-
-    def _merged(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return local_frame(self._spark, [], self._schema)
-        if len(versions) == 1:
-            return PARQUET.read(self._spark, versions[0].folder, self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, version string")
-        rows = reader.option("basePath", self._path).parquet(*(one.folder for one in versions))
-        newest = rows.groupBy(*self._keys).agg(F.max("version").alias("version"))
-        return join_null_safe(rows, newest, [*self._keys, "version"], "left_semi").drop("version")
