@@ -12,11 +12,13 @@ from tickloom.cli import options
 from tickloom.cli.options import CANDLES, HISTORY, OUTPUT, Command, Option, read_candles
 from tickloom.functions.times import instant
 from tickloom.jobs import backfill, history_files, signals
+from tickloom.jobs.candle_history import CandleSources, publish_candles
 from tickloom.jobs.reports import Report
 from tickloom.operators.backfill import Backfill, Paging, new_runs, plan_pages
 from tickloom.operators.candles import repair_runs
 from tickloom.sources.formats import PARQUET
 from tickloom.sources.http import Pacing
+from tickloom.sources.tables import read_table
 
 
 def start_runs(spark: SparkSession, args: Namespace) -> Report:
@@ -78,6 +80,14 @@ def rewrite_history(spark: SparkSession, args: Namespace) -> Report:
     return backfill.rewrite_history(landed, args.history, args.output, not args.skip_partial)
 
 
+def publish(spark: SparkSession, args: Namespace) -> Report:
+    """Fetch the runs, and publish one validated history of theirs, stored and archived candles."""
+    sources = CandleSources(*(read_table(spark, args.data, name) for name in CandleSources._fields))
+    exchange = options.read_source(args, backfill.PAGE_PARAMETERS)
+    paging, pacing = Paging(days_back=args.days_back), options.read_pacing(args, Pacing())
+    return publish_candles(sources, exchange, args.output, paging, pacing)
+
+
 def refresh_signals(spark: SparkSession, args: Namespace) -> Report:
     """Merge the runs into the history, retrain, and publish the current signals."""
     return signals.refresh_signals(_backfill(spark, args), args.history, args.output)
@@ -130,6 +140,7 @@ COMMANDS = (
     Command("store-history", store_history, [*CANDLES, HISTORY]),
     Command("upsert-history", upsert_history, [*_LANDED, HISTORY]),
     Command("rewrite-history", rewrite_history, [*_LANDED, HISTORY, OUTPUT, _SKIP_PARTIAL]),
+    Command("publish-candles", publish, [options.DATA, _DAYS_BACK, *options.ENDPOINT, OUTPUT]),
     Command("refresh-signals", refresh_signals, [*_LANDED, HISTORY, OUTPUT]),
     Command("load-candles", load_candles, options.LOADING),
     Command("export", export, [*CANDLES, OUTPUT]),

@@ -2,20 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import union_all
 from tickloom.functions.numbers import is_price
 from tickloom.jobs.reports import Report, report
 from tickloom.operators import lines, polls, ticks
-from tickloom.schemas import TICK_COLUMNS, TICKS
-from tickloom.sources.formats import JSON_LINES
+from tickloom.schemas import SET_ASIDE, TICK_COLUMNS, TICKS
+from tickloom.sources.formats import JSON_LINES, as_json
 from tickloom.sources.scratch import materialize
 from tickloom.sources.stores import Snapshots
 
 PRICE_HISTORY = f"{TICKS}, source string, copies bigint"
-SET_ASIDE = "source string, reason string, record string"
 
 
 class PriceSources(NamedTuple):
@@ -48,7 +47,7 @@ def publish_prices(sources: PriceSources, output: str) -> Report:
     readings = materialize(ticks.compact(records.where(reason.isNull()), ["source"]).drop("day"))
     spikes = materialize(ticks.price_spikes(readings).select(*key))
 
-    wrong = readings.join(spikes, key).select("source", F.lit("spike"), _as_json(*TICK_COLUMNS))
+    wrong = readings.join(spikes, key).select("source", F.lit("spike"), as_json(*TICK_COLUMNS))
     unusable = records.where(reason.isNotNull()).select("source", reason, "record")
     quarantine = price_quarantine(spark, output)
     quarantine.replace(unusable.union(wrong))
@@ -64,7 +63,7 @@ def publish_prices(sources: PriceSources, output: str) -> Report:
 
 def _records(sources: PriceSources) -> DataFrame:
     """Every source's rows as ticks, or with the `reason` why they give none and their `record`."""
-    lost_poll = _as_json(*polls.POLL_KEY, "started_at")
+    lost_poll = as_json(*polls.POLL_KEY, "started_at")
     spot = polls.spot_polls(sources.spot_responses).withColumns(
         {"record": lost_poll, "timestamp": F.col("fetched_at"), "symbol": F.col("market")}
     )
@@ -74,17 +73,13 @@ def _records(sources: PriceSources) -> DataFrame:
     by_source = {
         "spot": spot,
         "file": lines.with_file_symbols(parsed).withColumns(
-            {"reason": line_fault, "record": _as_json("file_id", "line_no", "line")}
+            {"reason": line_fault, "record": as_json("file_id", "line_no", "line")}
         ),
         "history": sources.tick_history.withColumns(
-            {"reason": price_fault, "record": _as_json(*TICK_COLUMNS)}
+            {"reason": price_fault, "record": as_json(*TICK_COLUMNS)}
         ),
         "ticker": polls.ticker_polls(sources.ticker_responses).withColumn("record", lost_poll),
     }
     together = union_all(rows.withColumn("source", F.lit(name)) for name, rows in by_source.items())
     record = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
     return together.select(*TICK_COLUMNS, "source", "reason", record)
-
-
-def _as_json(*names: str) -> Column:
-    return F.to_json(F.struct(*names), JSON_LINES.write_options)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import any_of, explode_range
-from tickloom.functions.numbers import all_finite, floor_div, is_finite, null_non_finite
+from tickloom.functions.numbers import all_finite, finite, floor_div, is_finite, null_non_finite
 from tickloom.functions.times import (
     DAY,
     HOUR,
@@ -64,22 +64,25 @@ def close_series(candles: DataFrame) -> DataFrame:
 
 def broken_rules(candles: DataFrame) -> DataFrame:
     """One row per hourly candle and `rule` that it breaks. A missing value fails no comparison."""
-    low, high = F.col("low"), F.col("high")
-    rules = {
-        "missing_value": any_of(F.isnull(name) for name in CANDLE_VALUES),
-        "non_positive_price": F.least(*PRICE_COLUMNS) <= 0,
+    unsound = candles.where(any_of(_rules().values()))
+    return unsound.select(*CANDLE_KEY, F.explode(rules_broken()).alias("rule"))
+
+
+def rules_broken() -> Column:
+    """The names of the rules that an hourly candle breaks; none if it is sound."""
+    return F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in _rules().items())))
+
+
+def _rules() -> dict[str, Column]:
+    opening, high, low, close, volume = values = [finite(name) for name in CANDLE_VALUES]
+    return {
+        "missing_value": any_of(map(F.isnull, values)),
+        "non_positive_price": F.least(opening, high, low, close) <= 0,
         "low_above_high": low > high,
-        "outside_range": (F.least("open", "close") < low) | (F.greatest("open", "close") > high),
-        "negative_volume": F.col("volume") < 0,
+        "outside_range": (F.least(opening, close) < low) | (F.greatest(opening, close) > high),
+        "negative_volume": volume < 0,
         "off_hour": F.col("time") != floor_time("time", HOUR),
     }
-    verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    return (
-        null_non_finite(candles, CANDLE_VALUES)
-        .where(any_of(rules.values()))
-        .select(*CANDLE_KEY, F.explode(verdicts).alias("rule"))
-        .where(F.isnotnull("rule"))
-    )
 
 
 def missing_hours(candles: DataFrame) -> DataFrame:
@@ -108,9 +111,6 @@ class _PageCover:
     def advance(self, state: State, distance: int) -> State:
         return (max(state[0] - distance, 0),)
 
-    def memory(self, amount: Column) -> Column:
-        return amount + self.size
-
 
 def plan_gap_repair(candles: DataFrame, page_candles: int = Paging.page_candles) -> DataFrame:
     """The fewest requests that cover each symbol's missing hours, numbered from the newest.

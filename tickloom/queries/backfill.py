@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import backfill as jobs
+from tickloom.jobs.candle_history import CandleSources, publish_candles, published_candles
 from tickloom.operators.backfill import PAGE_KEY, Backfill, plan_pages, revisions
 from tickloom.sources.http import UNPACED, replay_source, with_recordings
 from tickloom.sources.scratch import scratch_folder
@@ -73,8 +74,8 @@ def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history and merge all runs' closed candles into it; each row has its `action`."""
     path = scratch_folder(spark, "history")
     jobs.store_history(read_table(spark, data_dir, "candle_history"), path)
-    jobs.upsert_history(_backfill(spark, data_dir), path)
-    return jobs.candle_history(spark, path).read_with_action().drop("run_id")
+    jobs.upsert_history(_backfill(spark, data_dir), path, tag="all-runs")
+    return jobs.candle_history(spark, path).read_with_action("all-runs").drop("run_id")
 
 
 def rewrite_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,21 @@ def rewrite_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.candle_history(spark, f"{folder}/candles").read()
 
 
+def publish_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validated history from the replayed backfills, the stored candles and the old files."""
+    sources = CandleSources(*(read_table(spark, data_dir, name) for name in CandleSources._fields))
+    recorded = read_table(spark, data_dir, "candle_responses")
+    output = scratch_folder(spark, "history")
+    publish_candles(
+        sources,
+        replay_source,
+        output,
+        pacing=UNPACED,
+        prepare=lambda pages: with_recordings(pages, recorded, PAGE_KEY),
+    )
+    return published_candles(spark, output).read()
+
+
 def _backfill(spark: SparkSession, data_dir: str) -> Backfill:
     runs = read_table(spark, data_dir, "backfill_runs")
     return Backfill(runs, read_table(spark, data_dir, "candle_responses"))

@@ -1,7 +1,10 @@
 """The backfill queries in DuckDB SQL."""
 
+from tickloom.queries.files_sql import GOOD_CANDLE_LINES
 from tickloom.queries.shared_sql import (
+    COMPLETE,
     FINITE_OHLCV,
+    HOUR_MICROS,
     OHLCV,
     VALUES,
     document,
@@ -122,3 +125,15 @@ SELECT symbol, time, {OHLCV}, run_id FROM candles
 QUALIFY rank() OVER (PARTITION BY symbol ORDER BY as_of DESC, run_id DESC) = 1
 UNION ALL
 SELECT symbol, time, {OHLCV}, NULL FROM kept WHERE symbol NOT IN (SELECT symbol FROM candles)"""
+
+PUBLISH_CANDLE_HISTORY = f"""{_RUNS},
+records AS (
+    SELECT time, symbol, {OHLCV}, 1 AS source, as_of, run_id FROM closed
+    UNION ALL BY NAME SELECT *, 2 AS source FROM candle_history
+    UNION ALL BY NAME SELECT *, 3 AS source FROM ({GOOD_CANDLE_LINES}))
+SELECT time, symbol, {OHLCV} FROM records
+WHERE {COMPLETE} AND low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+      AND volume >= 0 AND epoch_us(time) % {HOUR_MICROS} = 0
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, time
+    ORDER BY source, as_of DESC, run_id DESC, file_id DESC, line_no DESC) = 1"""

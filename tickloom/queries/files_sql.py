@@ -33,11 +33,14 @@ SELECT file_id, count(*) AS line_count, count(*) FILTER (verdict = 'good') AS go
        min(line_no) FILTER (verdict IN ('corrupt', 'invalid')) AS first_bad_line
 FROM judged GROUP BY file_id"""
 
-LOAD_CANDLE_FILES = f"""
-SELECT {instant("doc->>'$.time'")} AS time, doc->>'$.symbol' AS symbol, {_numbers(*VALUES)}
-FROM (SELECT {document("line")} AS doc FROM candle_lines)
+GOOD_CANDLE_LINES = f"""
+SELECT {instant("doc->>'$.time'")} AS time, doc->>'$.symbol' AS symbol, {_numbers(*VALUES)},
+       file_id, line_no
+FROM (SELECT *, {document("line")} AS doc FROM candle_lines)
 WHERE time IS NOT NULL AND json_type(doc, '$.symbol') = 'VARCHAR'"""
 
+LOAD_CANDLE_FILES = f"SELECT * EXCLUDE (file_id, line_no) FROM ({GOOD_CANDLE_LINES})"
+
 EXPORT_CANDLE_FILES = f"""
 SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY time) AS place,
        replace(strftime(make_timestamp(epoch_us(time)), '%Y-%m-%dT%H:%M:%S.%f+00:00'),
