@@ -9,7 +9,7 @@ from tickloom.cli import main
 from tickloom.jobs.backfill import candle_history
 from tickloom.jobs.features import stored_features
 from tickloom.jobs.signals import served_signals
-from tickloom.schemas import FEED_DELIVERIES
+from tickloom.schemas import ARCHIVED_LINES, BACKFILL_RUNS, FEED_DELIVERIES
 from tickloom.sources.tables import local_frame
 
 
@@ -136,3 +136,19 @@ def test_a_query_result_is_saved_whole(run, spark, sample_dir, tmp_path):
     assert run(f"query rate_limit --data {sample_dir} --save ~/result")[0] == 0
     requests = spark.read.parquet(f"{sample_dir}/api_requests.parquet")
     assert spark.read.parquet(str(tmp_path / "result")).count() == requests.count()
+
+
+def test_a_published_candle_history_is_checked_for_drift(run, spark, tmp_path):
+    stored = {hour: 100.0 + hour % 2 * (1 if hour < 216 else 30) for hour in range(239)}
+    tables = {
+        "candle_history": flat_candles(spark, {"AAA": stored}),
+        "backfill_runs": local_frame(spark, [(1, "AAA", at(240), 1)], BACKFILL_RUNS),
+        "candle_lines": local_frame(spark, [], ARCHIVED_LINES),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    (tmp_path / "AAA.json").write_text(json.dumps([[at(239).timestamp(), 130, 130, 130, 130, 1]]))
+    code, outcome = run("publish-candles --data ~ --url file://~/{symbol}.json# --output ~/out")
+    assert (code, outcome["candles"]) == (0, 240)
+    code, drift = run("check-drift --candles ~/out/candles --trained-until 2024-01-09 --output ~/d")
+    assert code == 1 and "volatility_24" in drift["drifted"] and "volume" not in drift["drifted"]

@@ -16,6 +16,7 @@ ORDERED = [
     "build_training_set",
     "exponential_average",
     "export_candle_files",
+    "feature_drift",
     "feed_delivery_audit",
     "feed_outages",
     "feed_sessions",

@@ -1,11 +1,14 @@
 """Commands for features, models and the ready-made queries."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.cli.options import CANDLES, DATA, MODELS, OUTPUT, Command, Option, read_candles
-from tickloom.jobs import features, signals, training
+from tickloom.functions.times import parse_instant
+from tickloom.jobs import drift, features, signals, training
 from tickloom.jobs.reports import Report
 from tickloom.models.samples import feature_samples
 from tickloom.queries.catalog import all_queries
@@ -55,6 +58,13 @@ def retrain(spark: SparkSession, args: Namespace) -> Report:
     return training.ModelRegistry(spark, args.models).retrain(samples)
 
 
+def check_drift(spark: SparkSession, args: Namespace) -> Report:
+    """Measure each day's feature drift, and fail if the newest day calls for retraining."""
+    samples, day = feature_samples(read_candles(spark, args)), args.trained_until
+    cutoff = parse_instant(F.lit(f"{day}T00:00:00Z")) if day else None
+    return drift.check_drift(samples, args.output, cutoff, args.max_distance)
+
+
 def serve_signals(spark: SparkSession, args: Namespace) -> Report:
     """Publish the current signals of the model that `retrain` promoted last."""
     registry = training.ModelRegistry(spark, args.models)
@@ -66,6 +76,10 @@ _QUERY = (
     DATA,
     Option("--save", "new folder for the whole result as Parquet", default=None),
 )
+_DRIFT = (
+    Option("--trained-until", "first UTC day not learned", type=date.fromisoformat, default=None),
+    Option("--max-distance", "tolerated drift, 0 to 1", type=float, default=drift.MAX_DISTANCE),
+)
 
 COMMANDS = (
     Command("build-features", build_features, [*CANDLES, OUTPUT]),
@@ -74,6 +88,7 @@ COMMANDS = (
     Command("train-feed-model", train_feed_model, [*CANDLES, MODELS]),
     Command("tune", tune, [*CANDLES, OUTPUT]),
     Command("retrain", retrain, [*CANDLES, MODELS]),
+    Command("check-drift", check_drift, [*CANDLES, OUTPUT, *_DRIFT]),
     Command("serve-signals", serve_signals, [*CANDLES, MODELS, OUTPUT]),
     Command("query", query, _QUERY),
 )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import splits
+from tickloom.models.drift import daily_drift
+from tickloom.models.samples import feature_samples
 from tickloom.operators import labels
 from tickloom.operators.labels import DIRECTION, NEXT_CLOSE
 from tickloom.operators.profiles import profile, profile_approx
@@ -50,3 +52,9 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples split 80/20 by time, so that no training label reaches into the test period."""
     examples = labels.examples(read_table(spark, data_dir, "candle_history"))
     return splits.time_split(materialize(examples.select(*CANDLE_KEY, "label_time", DIRECTION)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the latest fifth, how far every feature lies from its training values."""
+    samples = feature_samples(read_table(spark, data_dir, "candle_history"))
+    return daily_drift(*splits.past_and_future(samples, splits.time_cutoff(samples)))

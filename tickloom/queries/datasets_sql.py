@@ -1,6 +1,7 @@
 """The training data queries in DuckDB SQL."""
 
-from tickloom.queries.shared_sql import COMPLETE, OHLCV, VALUES, finite
+from tickloom.queries.features_sql import FEATURES
+from tickloom.queries.shared_sql import COMPLETE, OHLCV, VALUES, finite, utc_date
 
 _LABELLED = f"""
 labelled AS (
@@ -45,3 +46,31 @@ SELECT symbol, time, label_time, target_up,
        CASE WHEN time >= (FROM cutoff) THEN 'test' WHEN label_time < (FROM cutoff) THEN 'train'
             ELSE 'purged' END AS split
 FROM complete"""
+
+FEATURE_DRIFT = f"""
+WITH {FEATURES},
+samples AS (
+    SELECT time, label_time, return_1, close / average_24 - 1 AS average_gap, volatility_24, volume
+    FROM features WHERE volume + volatility_24 + target_up IS NOT NULL),
+cutoff AS (
+    SELECT time FROM samples
+    QUALIFY row_number() OVER (ORDER BY time DESC) = (count(*) OVER () + 4) // 5),
+cells AS (
+    SELECT time, label_time, feature, round(value, 9) AS x
+    FROM (UNPIVOT samples ON return_1, average_gap, volatility_24, volume
+          INTO NAME feature VALUE value)),
+later AS (SELECT feature, {utc_date("time")} AS day, x FROM cells WHERE time >= (FROM cutoff)),
+sides AS (
+    SELECT *, 0 AS a, 1 AS b FROM later
+    UNION ALL
+    SELECT feature, day, x, 1, 0
+    FROM cells JOIN (SELECT DISTINCT feature, day FROM later) USING (feature)
+    WHERE label_time < (FROM cutoff)),
+shares AS (
+    SELECT *, sum(a) OVER up_to / sum(a) OVER whole - sum(b) OVER up_to / sum(b) OVER whole AS gap,
+           x NOT BETWEEN min(x) FILTER (a = 1) OVER whole AND max(x) FILTER (a = 1) OVER whole AS off
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature, day), up_to AS (PARTITION BY feature, day ORDER BY x))
+SELECT feature, day, sum(a)::BIGINT AS train_rows, sum(b)::BIGINT AS test_rows,
+       max(abs(gap)) AS distance, count(*) FILTER (off) AS out_of_range
+FROM shares GROUP BY feature, day HAVING train_rows > 0"""

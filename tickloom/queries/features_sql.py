@@ -2,7 +2,7 @@
 
 from tickloom.queries.shared_sql import finite, is_price, utc_date
 
-_CLOSES = f"""
+FEATURES = f"""
 closes AS (
     SELECT symbol, time, close, {finite("volume")} AS volume, row_number() OVER w AS place,
            close / lag(close) OVER w AS ratio_1, close / lag(close, 24) OVER w AS ratio_24,
@@ -17,17 +17,17 @@ features AS (
 _TABLE = "symbol, time, close, volume, return_1, average_24, volatility_24, target_up"
 
 ROLLING_RETURNS = f"""
-WITH {_CLOSES}
+WITH {FEATURES}
 SELECT symbol, time, close, ratio_1 - 1 AS return_1, ln(ratio_1) AS log_return_1,
        ratio_24 - 1 AS return_24, ln(ratio_24) AS log_return_24
 FROM closes"""
 
-MOVING_AVERAGE = f"WITH {_CLOSES} SELECT symbol, time, close, average_24 FROM features"
+MOVING_AVERAGE = f"WITH {FEATURES} SELECT symbol, time, close, average_24 FROM features"
 
-ROLLING_VOLATILITY = f"WITH {_CLOSES} SELECT symbol, time, volatility_24 FROM features"
+ROLLING_VOLATILITY = f"WITH {FEATURES} SELECT symbol, time, volatility_24 FROM features"
 
 EXPONENTIAL_AVERAGE = f"""
-WITH RECURSIVE {_CLOSES},
+WITH RECURSIVE {FEATURES},
 averages AS (
     SELECT symbol, time, close, close AS ema_24, place FROM closes WHERE place = 1
     UNION ALL
@@ -35,10 +35,10 @@ averages AS (
     FROM averages a JOIN closes c ON c.symbol = a.symbol AND c.place = a.place + 1)
 SELECT symbol, time, close, ema_24 FROM averages"""
 
-BUILD_FEATURE_TABLE = f"WITH {_CLOSES} SELECT {_TABLE} FROM features"
+BUILD_FEATURE_TABLE = f"WITH {FEATURES} SELECT {_TABLE} FROM features"
 
 UPDATE_FEATURE_TABLE = f"""
-WITH {_CLOSES}, newest AS (SELECT {utc_date("max(time)")} FROM candle_history)
+WITH {FEATURES}, newest AS (SELECT {utc_date("max(time)")} FROM candle_history)
 SELECT {_TABLE}, CASE WHEN {utc_date("time")} = (FROM newest) THEN 'inserted'
                       WHEN {utc_date("label_time")} = (FROM newest) THEN 'updated'
                       ELSE 'unchanged' END AS action
