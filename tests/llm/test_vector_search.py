@@ -9,34 +9,43 @@ from tests.builders import rows
 from tests.comparison import assert_same_table
 from tests.llm.corpus import run_sql, with_clashing_columns
 from tickloom.llm import queries, queries_sql
-from tickloom.llm.vector_search import ApproximationFile, build_index, top_k
+from tickloom.llm.approximations import ApproximationFile, BoundScan
+from tickloom.llm.vector_search import build_index, top_k
+from tickloom.llm.waves import WAVE_BYTES_SETTING
+from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
 
 
 @pytest.mark.parametrize("bits", [1, 4, 8])
 @pytest.mark.parametrize("kind", [np.int64, np.float64])
-def test_a_block_finds_the_true_best_among_ties(bits, kind):
+def test_the_cells_bound_every_score_and_keep_the_true_best_among_ties(bits, kind):
     random = np.random.default_rng(bits)
     vectors = (random.normal(size=(300, 6)) * 3).astype(kind)[random.integers(300, size=900)]
-    ids = random.permutation(900)
-    found = ApproximationFile.build(ids, vectors, bits).search(vectors[:40], 7)
-    for query, (best, _, _) in zip(vectors, found):
-        assert list(best) == list(ids[np.lexsort((ids, -(vectors * query).sum(axis=1)))[:7]])
+    ids, scan = random.permutation(900), BoundScan(vectors[:40], 7)
+    for block in np.split(np.arange(900), [3, 400]):
+        scan.read(ApproximationFile.build(ids[block], vectors[block], bits))
+    scores = (vectors[:40, None] * vectors[np.argsort(ids)]).sum(axis=2)
+    numbers, found, low, high = scan.found
+    assert (low <= scores[numbers, found]).all() and (scores[numbers, found] <= high).all()
+    for number, own in enumerate(scores):
+        assert set(np.argsort(-own, kind="stable")[:7]) <= set(found[numbers == number])
 
 
-def test_few_exact_vectors_are_read():
+def test_few_exact_vectors_are_left_to_read():
     vectors = np.random.default_rng(0).normal(size=(8000, 32))
-    found = ApproximationFile.build(np.arange(8000), vectors, 6).search(vectors[:50], 10)
-    assert max(read for _, _, read in found) < 160
+    scan = BoundScan(np.vstack([vectors[:50], np.zeros(32)]), 10)
+    scan.read(ApproximationFile.build(np.arange(8000), vectors, 8))
+    assert np.bincount(scan.found.queries).max() < 160
 
 
-def test_scores_beyond_64_bits_are_refused():
-    vectors = np.array([[2**40]])
-    with pytest.raises(OverflowError):
-        next(ApproximationFile.build(np.arange(1), vectors, 6).search(vectors, 1))
+def test_a_vector_whose_scores_overflow_takes_no_part_and_spares_the_others(spark):
+    table = [(1, [3 * 10**9, 1]), (2, [3 * 10**9, 2]), (3, [3 * 10**9, 3]), (4, [2**63 - 1, 0])]
+    frame = local_frame(spark, table, "vec_id long, embedding array<long>")
+    best = [(1, 1, 3, 9 * 10**18 + 3), (2, 1, 3, 9 * 10**18 + 6), (3, 1, 2, 9 * 10**18 + 6)]
+    assert rows(top_k(build_index(frame.union(frame)), frame, 1)) == best
 
 
-def test_many_blocks_and_a_hot_vector(spark):
+def test_many_blocks_and_waves_and_a_hot_vector(spark):
     vectors = np.random.default_rng(1).integers(-(2**28), 2**28, (600, 8))
     vectors[::3] = vectors[0]
     frame = local_frame(spark, list(enumerate(vectors)), "vec_id long, embedding array<long>")
@@ -48,7 +57,8 @@ def test_many_blocks_and_a_hot_vector(spark):
             sorted((-s, i) for i, s in enumerate(vectors @ vectors[query]) if i != query)[:5], 1
         )
     ]
-    assert rows(top_k(index, frame.where("vec_id < 30"), 5, block_queries=8)) == expected
+    with using_settings(spark, {WAVE_BYTES_SETTING: "4000"}):
+        assert rows(top_k(index, frame.where("vec_id < 30"), 5)) == expected
 
 
 def test_odd_rows(spark):

@@ -1,165 +1,139 @@
-"""Exact top-k search by inner product over vector-approximation files (Weber et al., 1998).
+"""Exact top-k search by inner product, in two phases over vector-approximation files.
 
-Each dimension is cut into cells that hold equally many vectors, and a vector is approximated by
-its cell numbers. Scanning those gives a bound on every score. Exact vectors are then read in order
-of that bound, until the next bound cannot beat the kth result.
+1. The queries travel to the approximation files in bounded waves. Scanning the cells, an eighth of
+   the vectors' bytes, bounds every score and leaves each query a few candidates.
+2. Exact vectors, which are stored apart, are read for the k candidates with the best bounds, and
+   then only for those whose bound can still beat the kth of these scores.
+
+The index is never shuffled for a query, so what is shuffled grows in proportion to the data.
 """
 
-import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tickloom.llm.approximations import ApproximationFile, BoundScan
 from tickloom.llm.frames import slices, store
-from tickloom.session import shuffle_partitions
-
-_BOUNDS_AT_ONCE = 1 << 20
-_ROUNDING_SLACK = 1e-9
-
-
-class ApproximationFile(NamedTuple):
-    """One block of vectors: their `cells`, and each cell's `low` and `high` end by dimension."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    cells: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> "ApproximationFile":
-        """Quantise every dimension into at most `2 ** bits` cells."""
-        cells = np.zeros(vectors.shape, np.uint8)
-        low, high = np.zeros((2, 1 << bits, vectors.shape[1]))
-        for dimension, values in enumerate(vectors.T):
-            ordered = np.sort(values)
-            marks = np.unique(ordered[(np.arange(1 << bits) * len(ordered)) >> bits])
-            ends = [*np.searchsorted(ordered, marks[1:]) - 1, -1]
-            cells[:, dimension] = np.searchsorted(marks, values, "right") - 1
-            low[: len(marks), dimension], high[: len(marks), dimension] = marks, ordered[ends]
-        return cls(ids, vectors, cells, low, high)
-
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each query the ids and scores of the best `k`, and how many vectors were read."""
-        queries = _with_width(queries, self.vectors.shape[1])
-        corners = np.hstack([np.take_along_axis(e, self.cells, 0) for e in (self.high, self.low)])
-        largest = np.abs(queries.astype(float)) @ np.maximum(self.high, -self.low).max(axis=0)
-        if queries.dtype.kind == "i" and largest.max(initial=0) >= 2.0**63:
-            raise OverflowError("these inner products may not fit in 64 bits")
-        step = max(1, _BOUNDS_AT_ONCE // len(self.ids))
-        for start in range(0, len(queries), step):
-            some = queries[start : start + step]
-            # A cell's best score is at its high end for a positive component, else at its low end.
-            bounds = np.hstack([some.clip(min=0), some.clip(max=0)]).astype(float) @ corners.T
-            bounds += _ROUNDING_SLACK * largest[start : start + step, None]
-            for query, own_bounds in zip(some, bounds):
-                yield self._refine(query, own_bounds, k)
-
-    def _refine(
-        self, query: np.ndarray, bounds: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Read vectors from the best bound down, in growing batches, until the rest cannot win."""
-        k = min(k, len(bounds))
-        read = np.argpartition(bounds, -k)[-k:]
-        scores = self._scores(read, query)
-        bounds[read] = -np.inf
-        waiting = np.flatnonzero(bounds >= scores.min())
-        waiting = waiting[np.argsort(-bounds[waiting])]
-        while len(waiting):
-            batch, waiting = waiting[: len(read)], waiting[len(read) :]
-            read, scores = np.append(read, batch), np.append(scores, self._scores(batch, query))
-            # An equal score may still win by its smaller id.
-            waiting = waiting[bounds[waiting] >= np.partition(scores, -k)[-k]]
-        best = np.lexsort((self.ids[read], -scores))[:k]
-        return self.ids[read[best]], scores[best], len(read)
-
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
-        return (self.vectors[rows] * query).sum(axis=1)
-
-
-def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 1 << 19) -> DataFrame:
-    """Approximation files for all rows of `vec_id` and `embedding`, one row per block.
-
-    A block holds about `block_values` components. Building takes no shuffle, and the blocks are
-    written to the shared folder, so they stay the same whatever task is run again. Rows with a
-    null id, a null vector or a null or non-finite component take no part.
+from tickloom.llm.screens import screened_join
+from tickloom.llm.waves import scan_in_waves
+
+_FILES = "ids binary, cells binary, centres binary, errors binary"
+_FILE_TYPES = (np.int64, np.uint8, np.float64, np.float64)
+_CANDIDATES = "query_id long, first_id long, low double, high double"
+# The greater of two standings is the better result.
+_STANDING = "struct<score: double, earliness: long>"
+# No inner product exceeds the larger of two squared norms, so below these none can overflow.
+_MAX_SQUARED_NORM = {"long": 9.2e18, "double": 1e300}
+
+
+class VectorIndex(NamedTuple):
+    """Three stored tables. Equal vectors are searched once, under the `first_id` among them.
+
+    `files` has the approximation file of each block of distinct vectors, `vectors` their exact
+    values with a `digest`, and `members` the digest of every `vec_id`.
+    """
+
+    files: DataFrame
+    vectors: DataFrame
+    members: DataFrame
+
+
+def build_index(vectors: DataFrame, bits: int = 8, block_values: int = 1 << 19) -> VectorIndex:
+    """Index all rows of `vec_id` and `embedding`, in blocks of about `block_values` components.
+
+    Rows with a null id, a null vector or a null or non-finite component take no part. Nor does a
+    vector so huge that its score with itself would overflow: for integers, beyond 9.2e18. Repeated
+    rows count once, and an id with several vectors is found once for each.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
 
-    def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, matrix in _blocks(batches, block_values):
-            yield _as_row(**ApproximationFile.build(ids, matrix, bits)._asdict())
+            file = ApproximationFile.build(ids, matrix, bits)
+            yield pa.record_batch([[array.tobytes()] for array in file], list(file._fields))
 
-    columns = "cells binary, low array<double>, high array<double>"
-    return store(_usable(vectors).mapInArrow(build_blocks, f"{_block_schema(vectors)}, {columns}"))
+    digest = F.unhex(F.sha2(F.col("embedding").cast("string"), 256))
+    rows = _usable(vectors).withColumn("digest", digest)
+    distinct = store(rows.groupBy("digest", "embedding").agg(F.min("vec_id").alias("first_id")))
+    files = distinct.select("first_id", "embedding").mapInArrow(build_files, _FILES)
+    return VectorIndex(store(files), distinct, store(rows.select("digest", "vec_id").distinct()))
 
 
-def top_k(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int,
-    exclude_own_id: bool = True,
-    block_queries: int = 1024,
-) -> DataFrame:
+def top_k(index: VectorIndex, queries: DataFrame, k: int, exclude_own_id: bool = True) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `queries` has the columns, the component type and the rules of the indexed vectors; one row
     counts for each id. Integer vectors have exact integer scores. Ties go to the smaller id, a
     shorter vector is continued with zeros, and an empty index or query table gives no rows.
-
-    Every block of queries meets every block of the index in a task of bounded size, which passes
-    on only its best `k` per query, however many vectors are equal.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    distinct = store(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    groups = max(1, math.ceil(distinct.count() / block_queries))
-    tasks = shuffle_partitions(index.sparkSession)
-
-    def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        matrix = _as_matrix(rows["embedding"].combine_chunks())
-        block = pa.table(_as_row(ids=rows["vec_id"].to_numpy(), vectors=matrix))
-        return block.append_column("group", pa.array([key[0]]))
-
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, asked in zip(map(_from_row, batch["block"]), map(_from_row, batch["asked"])):
-                found = ApproximationFile(**block).search(asked["vectors"], k + exclude_own_id)
-                ids, scores, _ = zip(*found)
-                columns = [asked["ids"].repeat(len(ids[0])), np.hstack(ids), np.hstack(scores)]
-                yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
-
-    # Few query groups would make few tasks, so each is repeated for several lanes of the index.
-    lanes = math.ceil(4 * tasks / groups)
-    asked = (
-        distinct.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group"))
-        .applyInArrow(pack, f"{_block_schema(queries)}, group long")
-        .select("group", F.struct("width", "ids", "vectors").alias("asked"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("long"))))
-    )
-    blocks = index.select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1).cast("long"))).alias("group"),
-        F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(lanes)).alias("lane"),
-        F.struct("width", *ApproximationFile._fields).alias("block"),
-    )
-    keys = ["group", "lane"]
-    found = (
-        blocks.repartition(tasks, *keys)
-        .join(asked.repartition(tasks, *keys), keys)
-        .mapInArrow(search_blocks, f"query_id long, vec_id long, score {_component_type(queries)}")
-    )
+    wanted, one_each = k + exclude_own_id, F.min("embedding").alias("query")
+    asked = store(_usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(one_each))
+    candidates = scan_in_waves(index.files, asked, partial(_scan_cells, wanted), _CANDIDATES)
+    best = _refine(candidates, index.vectors, asked, wanted)
+
+    # However many copies a vector has, only its smallest ids can be among the results.
+    members = _first(index.members, wanted, "digest", "vec_id").drop("rank")
+    found = best.select("query_id", "digest", "score").join(store(members), "digest")
     if exclude_own_id:
         found = found.where(F.col("query_id") != F.col("vec_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = _first(found, k, "query_id", F.desc("score"), "vec_id")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _scan_cells(
+    k: int, wave: pa.Table, files: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    scan = BoundScan(_as_matrix(wave["query"].combine_chunks()), k)
+    for row in (row for batch in files for row in batch.to_pylist()):
+        ids, cells, centres, errors = map(np.frombuffer, row.values(), _FILE_TYPES)
+        cells = cells.reshape(len(ids), -1)
+        scan.read(ApproximationFile(ids, cells, centres.reshape(-1, cells.shape[1]), errors))
+    numbers, *found = scan.found
+    names = ["query_id", "first_id", "low", "high"]
+    yield pa.record_batch([wave["query_id"].to_numpy()[numbers], *found], names)
+
+
+def _refine(candidates: DataFrame, vectors: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Each query's k best distinct vectors, with their `digest` and exact `score`."""
+    zero = F.lit(0).cast(_component_type(vectors))
+    products = F.zip_with("query", "embedding", lambda a, b: F.coalesce(a * b, zero))
+    score = F.aggregate(products, zero, lambda total, product: total + product).alias("score")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        read = screened_join(vectors, pairs.select("query_id", "first_id"), "first_id")
+        return read.join(asked, "query_id").select("query_id", "first_id", "digest", score)
+
+    def standing(value: str) -> Column:
+        return F.struct(F.col(value).cast("double"), F.bitwise_not("first_id")).cast(_STANDING)
+
+    by_query, is_first = Window.partitionBy("query_id"), F.col("turn") <= k
+    turn = F.row_number().over(by_query.orderBy(F.desc("high"), "first_id"))
+    certain = F.nth_value(standing("low"), k).over(by_query.orderBy(F.desc("low"), "first_id"))
+    in_turn = store(
+        candidates.withColumns({"turn": turn, "certain": certain})
+        .where(F.isnull("certain") | (standing("high") >= F.col("certain")))
+        .drop("certain")
+    )
+    first = store(scored(in_turn.where(is_first)))
+    kth = first.groupBy("query_id").agg(F.min(standing("score")).alias("kth"))
+    rest = in_turn.where(~is_first).join(kth, "query_id").where(standing("high") > F.col("kth"))
+    return _first(first.union(scored(store(rest))), k, "query_id", F.desc("score"), "first_id")
+
+
+def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    """Each group's first rows with their `rank`. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _component_type(vectors: DataFrame) -> str:
@@ -167,22 +141,19 @@ def _component_type(vectors: DataFrame) -> str:
     return "long" if is_integer else "double"
 
 
-def _block_schema(vectors: DataFrame) -> str:
-    return f"width long, ids array<long>, vectors array<{_component_type(vectors)}>"
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
-    embedding = F.col("embedding").cast(f"array<{_component_type(vectors)}>")
-    is_finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), embedding)
+    kind, components = _component_type(vectors), F.col("embedding").cast("array<double>")
+    # A null, NaN or infinite component fails this test as well.
+    squared_norm = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
+    usable = vectors.where(F.isnotnull("vec_id") & (squared_norm <= _MAX_SQUARED_NORM[kind]))
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
 
 
 def _blocks(
     batches: Iterator[pa.RecordBatch], block_values: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        ids = batch["vec_id"].to_numpy()
+        ids = batch["first_id"].to_numpy()
         for embeddings in slices(batch["embedding"], block_values):
             yield ids[: len(embeddings)], _as_matrix(embeddings)
             ids = ids[len(embeddings) :]
@@ -193,23 +164,3 @@ def _as_matrix(embeddings: pa.ListArray) -> np.ndarray:
     matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
-
-
-def _with_width(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix[:, :width], ((0, 0), (0, max(0, width - matrix.shape[1]))))
-
-
-def _as_row(**arrays: np.ndarray) -> pa.RecordBatch:
-    """One row with the `width` of the vectors and each array flattened."""
-    flat = {name: [a.tobytes() if name == "cells" else a.ravel()] for name, a in arrays.items()}
-    return pa.record_batch({"width": [arrays["vectors"].shape[1]], **flat})
-
-
-def _from_row(row: pa.StructScalar) -> dict[str, np.ndarray]:
-    """The arrays that `_as_row` flattened."""
-    arrays, width = {"ids": row["ids"].values.to_numpy()}, row["width"].as_py()
-    for name in row.keys() - {"ids", "width"}:
-        field = row[name]
-        flat = np.frombuffer(field.as_buffer(), np.uint8) if name == "cells" else field.values
-        arrays[name] = np.asarray(flat).reshape(-1, width)
-    return arrays
