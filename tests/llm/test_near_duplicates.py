@@ -17,9 +17,10 @@ from tests.llm.corpus import (
     run_sql,
     with_clashing_columns,
 )
-from tickloom.llm import queries, queries_sql
+from tickloom.llm import near_duplicates, queries, queries_sql
 from tickloom.llm.linking import LinkTest, connected_components, spanning_links
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tickloom.llm.prefix_filter import divide_by_rarest
 from tickloom.llm.sketches import MinHash
 from tickloom.sources.tables import local_frame
 
@@ -78,6 +79,25 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert rows(near_duplicate_classes(documents(spark, texts))) == classes_of_all_pairs(texts)
 
 
+def test_crowds_are_divided_without_losing_a_link(spark, monkeypatch):
+    def in_tiny_blocks(of_pair, of_block, block_rows):
+        return LinkTest(of_pair, of_block, block_rows=32)
+
+    monkeypatch.setattr(near_duplicates, "LinkTest", in_tiny_blocks)
+    texts = [f"{prose(80, 'template')} {prose(9 + seed % 25, seed)}" for seed in range(200)]
+    texts += [f"{text} end" for text in texts[::7]]
+    assert rows(near_duplicate_classes(documents(spark, texts))) == classes_of_all_pairs(texts)
+
+
+def test_a_template_just_under_the_threshold_leaves_only_true_twins_together(spark):
+    pages = [[*range(-85, 0), *range(100 * page, 100 * page + 15)] for page in range(300)]
+    table = [(0, number, page) for number, page in enumerate([*pages, pages[7][1:], pages[9][2:]])]
+    sets = local_frame(spark, table, "group long, id long, value array<long>")
+    parts = divide_by_rarest(sets, min_percent=75)
+    groups = parts.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert rows(groups, "ids") == [([7, 300],), ([9, 301],)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     table = [(None, "a"), (3, "a"), (3, "a"), (4, "A"), (5, None), (6, None)]
     docs = with_clashing_columns(local_frame(spark, table, "doc_id long, text string"))

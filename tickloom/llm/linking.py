@@ -25,7 +25,12 @@ class LinkTest:
     block_values: int = 1 << 19
 
 
-def spanning_links(members: DataFrame, values: DataFrame, test: LinkTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    values: DataFrame,
+    test: LinkTest,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (`a`, `b`) that connect the same ids as all the linked pairs within each group would.
 
     `members` has a `group`, an `id`, the `size` of its `value` in `values`, and a `centrality`.
@@ -33,6 +38,9 @@ def spanning_links(members: DataFrame, values: DataFrame, test: LinkTest) -> Dat
     connected and need no test among themselves, so a huge group of near copies costs one test per
     member. Only the strays that fail meet the whole group, in blocks of bounded size, and each
     pair of blocks reports a spanning forest instead of its pairs.
+
+    That takes linear time while a group's strays fit one block. The members of groups with more,
+    each with its `anchor` and `value`, are left to `link_crowds` if it is given.
     """
     central = F.struct("centrality", F.bitwise_not("id"))
     blocks = F.ceil(F.greatest(F.count("*") / test.block_rows, F.sum("size") / test.block_values))
@@ -54,9 +62,12 @@ def spanning_links(members: DataFrame, values: DataFrame, test: LinkTest) -> Dat
 
     members = members.join(anchored, ["id", "anchor"], "left").fillna({"is_stray": True})
     open_groups = store(members.where("is_stray").groupBy("group").agg(blocks.alias("rows")))
-    if open_groups.isEmpty():
-        return links
-    return links.union(_stray_links(members.join(open_groups, "group").join(values, "id"), test))
+    is_crowd = (F.col("rows") > 1) & F.lit(link_crowds is not None)
+    crowds, others = open_groups.agg(F.count_if(is_crowd), F.count_if(~is_crowd)).first()
+    unsettled = members.join(open_groups, "group").join(values, "id")
+    if crowds:
+        links = links.union(link_crowds(unsettled.where(is_crowd)))
+    return links.union(_stray_links(unsettled.where(~is_crowd), test)) if others else links
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@
    Texts with the same set go on as one.
 2. Within each band bucket, the population count of two sketches' XOR verifies a candidate pair.
    Verified pairs connect the texts into clusters.
-3. The shingle sets of clustered texts are read once, and links are confirmed on them.
+3. The shingle sets of clustered texts are read once, and links are confirmed on them. A crowd of
+   texts that merely share a template is first divided by its rarest shingles.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from tickloom.llm.frames import look_up, slices, store, text_or_empty, with_computed
 from tickloom.llm.linking import LinkTest, connected_components, spanning_links
+from tickloom.llm.prefix_filter import divide_by_rarest
 from tickloom.llm.sketches import MinHash
 
 _SLICE = 1 << 20
@@ -42,7 +45,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     buckets = store(_shared_buckets(distinct, minhash))
     odd_sketches = distinct.select("id", F.col("sketch").alias("value"))
-    clusters = connected_components(spanning_links(buckets, odd_sketches, _sketch_test(minhash)))
+    verified = spanning_links(buckets, odd_sketches, _sketch_test(minhash), _keep_together)
+    clusters = connected_components(verified)
 
     centralities = buckets.groupBy("id").agg(F.max("centrality").alias("centrality"))
     clustered = store(clusters.withColumnRenamed("component", "group").join(centralities, "id"))
@@ -51,7 +55,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
         .withColumn("size", F.size("value"))
         .drop("text")
     )
-    links = spanning_links(sets.drop("value"), sets.select("id", "value"), _set_test(minhash))
+    members, values = sets.drop("value"), sets.select("id", "value")
+    links = spanning_links(members, values, _set_test(minhash), partial(_link_parts, minhash))
 
     components = store(connected_components(links))
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
@@ -110,6 +115,18 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _keep_together(crowds: DataFrame) -> DataFrame:
+    """Sketches cannot divide a crowd without testing all its pairs, so the full sets have to."""
+    return crowds.select(F.col("id").alias("a"), F.col("anchor").alias("b"))
+
+
+def _link_parts(minhash: MinHash, crowds: DataFrame) -> DataFrame:
+    """The links within crowds, looked for only where the rarest shingles allow any."""
+    sets = store(crowds.select("group", "id", "size", "centrality", "value"))
+    parts = store(divide_by_rarest(sets, minhash.min_percent).join(sets.drop("group"), "id"))
+    return spanning_links(parts.drop("value"), parts.select("id", "value"), _set_test(minhash))
+
+
 def _sketch_test(minhash: MinHash) -> LinkTest:
     """Whether two odd sketches differ in few enough bits for their texts to be linked."""
     limit = minhash.max_odd_bits
