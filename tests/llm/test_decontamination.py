@@ -13,14 +13,10 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tickloom.llm import frames, queries
-from tickloom.llm.decontamination import (
-    SimHash,
-    drop_contaminated,
-    find_leaks,
-    fingerprints_within_radius,
-    flag_contaminated,
-)
+from tickloom.llm import queries, screens
+from tickloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from tickloom.llm.frames import read_corpus_table
+from tickloom.llm.simhash import SimHash, nearby_fingerprints
 from tickloom.sources.tables import local_frame
 
 
@@ -29,34 +25,44 @@ def benchmark(spark, texts):
 
 
 def best_similarity(text, item):
-    def shingles(words):
-        return {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    def runs(words, width):
+        return {" ".join(words[i : i + width]) for i in range(max(1, len(words) - width + 1))}
 
-    words, wanted = (re.findall(r"\w+", one.lower()) for one in (text, item))
-    starts, theirs = range(max(1, len(words) - len(wanted) + 1)), shingles(wanted)
-    windows = (shingles(words[start : start + len(wanted)]) for start in starts)
-    return max(sum(map(len, ours & theirs)) / sum(map(len, ours | theirs)) for ours in windows)
-
-
-@pytest.mark.parametrize("radius", [4, 12, 19])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius):
-    random = Random(radius)
-    indexed = [random.getrandbits(60) for _ in range(30)]
-    asked = [
-        fingerprint ^ sum(1 << bit for bit in random.sample(range(60), flips))
-        for fingerprint in indexed
-        for flips in (radius - 1, *[radius] * 8, radius + 1)
-    ]
-    schema = "size int, fingerprint long"
-    tables = (local_frame(spark, [(1, one) for one in side], schema) for side in (asked, indexed))
-    assert rows(fingerprints_within_radius(*tables, SimHash(radius=radius))) == sorted(
-        {(1, a, b) for a in asked for b in indexed if (a ^ b).bit_count() <= radius}
-    )
+    def weight(shingles):
+        return sum(map(len, shingles))
 
-
-@pytest.mark.parametrize("max_broadcast", [0, frames.MAX_BROADCAST_ENTRIES])
-def test_leaks_equal_those_of_trying_every_window(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", max_broadcast)
+    words, wanted = (re.findall(r"\w+", one.lower()) for one in (text, item))
+    if not runs(words, 5) & runs(wanted, 5):
+        return 0
+    starts, theirs = range(max(1, len(words) - len(wanted) + 1)), runs(wanted, 2)
+    windows = (runs(words[start : start + len(wanted)], 2) for start in starts)
+    return max(weight(ours & theirs) / max(weight(ours), weight(theirs)) for ours in windows)
+
+
+@pytest.mark.parametrize("reach", [0, 1, 2])
+def test_the_index_finds_all_fingerprints_within_the_radius_and_few_others(spark, reach):
+    random, simhash = Random(reach), SimHash(reach=reach)
+    indexed, radius = [random.getrandbits(180) for _ in range(60)], simhash.radius
+    # The hardest case: all blocks but one are just out of reach.
+    spread = sum(2 ** (reach + 1) - 1 << 18 * block for block in range(10)) ^ 1
+    flips = [spread, *(sum(1 << at for at in random.sample(range(180), radius)) for _ in range(8))]
+    asked = [fingerprint ^ flipped for fingerprint in indexed for flipped in flips]
+
+    def blocks(fingerprint):
+        return [fingerprint >> 18 * block & 2**18 - 1 for block in range(10)]
+
+    schema, sides = "size int, fingerprint array<int>", (asked, indexed)
+    tables = (local_frame(spark, [(1, blocks(one)) for one in side], schema) for side in sides)
+    found = rows(nearby_fingerprints(*tables, simhash))
+    pairs = [(1, blocks(a), blocks(b), (a ^ b).bit_count()) for a in asked for b in indexed]
+    within = sorted(pair for pair in pairs if pair[-1] <= radius)
+    assert [pair for pair in found if pair[-1] <= radius] == within
+    assert len(within) == len(asked) and len(found) - len(within) < len(pairs) / 100
+
+
+@pytest.mark.parametrize("screen_bits", [1, screens._WORD_BITS], ids=["full screens", "usual"])
+def test_leaks_equal_those_of_trying_every_window(spark, monkeypatch, screen_bits):
+    monkeypatch.setattr(screens, "_WORD_BITS", screen_bits)
     random, items, texts = Random(0), [prose(size, size) for size in (5, 6, 14, 37, 60, 90)], []
     for seed in range(150):
         words = random.choice(items).split()
@@ -72,7 +78,7 @@ def test_leaks_equal_those_of_trying_every_window(spark, monkeypatch, max_broadc
         if (similarity := best_similarity(text, item)) >= 0.75
     ]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
-    assert rows(leaks, "doc_id", "item_id", "similarity") == expected and 60 < len(expected) < 120
+    assert rows(leaks, "doc_id", "item_id", "similarity") == expected and 100 < len(expected) < 140
 
 
 @pytest.mark.parametrize("sizes", [(1, 2, 3, 4, 5, 20), (3,)])
@@ -86,6 +92,34 @@ def test_an_item_shorter_than_a_shingle_is_found_wherever_it_is_quoted(spark, si
     assert rows(find_leaks(documents(spark, texts), benchmark(spark, items))) == expected
 
 
+def test_items_that_overlap_nest_or_follow_each_other_are_all_found(spark):
+    words = prose(300, "passage").split()
+    spans = [(0, 40), (20, 60), (25, 45), (40, 140), (140, 170), (170, 177), (150, 300)]
+    items = benchmark(spark, [" ".join(words[start:end]) for start, end in spans])
+    leaks = find_leaks(documents(spark, [" ".join(words)]), items)
+    assert rows(leaks) == [(0, number, 1.0, start) for number, (start, _) in enumerate(spans)]
+
+
+def test_sample_items_with_one_word_changed_inserted_or_dropped_are_found(spark, sample_dir):
+    random, items, texts = Random(1), sample_rows(sample_dir, "benchmark"), []
+    for removed, added in [(1, 1), (0, 1), (1, 0)]:
+        for item in items:
+            words = item["text"].split()
+            at = random.randrange(len(words))
+            words[at : at + removed] = ["edited"] * added
+            texts.append(" ".join([prose(30, len(texts)), *words, prose(30, -len(texts))]))
+    asked = read_corpus_table(spark, sample_dir, "benchmark")
+    found = rows(find_leaks(documents(spark, texts), asked), "doc_id", "item_id")
+    assert all(items[doc_id % len(items)]["item_id"] == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.98 * len(texts)
+
+
+def test_a_screen_passes_every_key_and_hardly_any_other(spark):
+    screen, numbers = screens.Screen(spark.range(0, 200_000, 2), "id"), spark.range(200_000)
+    assert screen.failing(numbers, "id").where("id % 2 = 0").isEmpty()
+    assert screen.passing(numbers, "id").count() < 100_020
+
+
 def test_odd_rows(spark):
     item, other = prose(20, "item"), prose(30, "other")
     items = with_clashing_columns(benchmark(spark, [None, "", "?", "yes no", item, item, other]))

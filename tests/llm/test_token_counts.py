@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.builders import rows
 from tests.llm.corpus import documents, sample_rows, with_clashing_columns
-from tickloom.llm import frames, queries
+from tickloom.llm import queries
 from tickloom.llm.token_counts import TokenCounter, count_tokens
 from tickloom.sources.tables import local_frame
 
@@ -49,8 +49,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypa
     assert counts([]) == ([], 4)
 
 
-def test_null_and_repeated_ids_with_too_many_misses_to_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", 0)
+def test_null_and_repeated_ids(spark, tmp_path):
     table = [(None, "a"), (None, "a b"), (1, "a b c"), (1, "a b c")]
     docs = local_frame(spark, table, "doc_id long, text string")
     counted = count_tokens(docs, TokenCounter.from_file(WORDWISE), str(tmp_path))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import small_side, text_or_empty, with_computed
+from tickloom.llm.frames import text_or_empty, with_computed
+from tickloom.llm.screens import Screen
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
@@ -170,26 +171,24 @@ def audit(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFram
     together from parts, so unlike `render` this holds each conversation in one row. One that ends
     within its first part is digested where it lies, and only the longer ones' texts are gathered.
     """
-    # Unlike the id itself, a struct around it joins even if the id is null.
-    conversation, formatted = F.struct("conv_id").alias("conversation"), F.col("formatted")
-    continued = parts.where(F.col("part") != 0).select(conversation, F.lit(True).alias("is_long"))
-    marked = parts.select(conversation, "part", "formatted", "loss_spans").join(
-        small_side(continued.distinct()), "conversation", "left"
-    )
+    # A short conversation that passes the screen by chance is gathered too, with the same result.
+    continued, formatted = Screen(parts.where(F.col("part") != 0), "conv_id"), F.col("formatted")
+    own_columns = parts.select("conv_id", "part", "formatted", "loss_spans")
+    marked = continued.marked(own_columns, "is_long", "conv_id")
     loss = template.loss_text(formatted, F.col("loss_spans"))
-    in_place = F.when(F.col("is_long").isNull(), _digests(F.col("turns"), F.col("loss")))
+    in_place = F.when(~F.col("is_long"), _digests(F.col("turns"), F.col("loss")))
     to_gather = F.when(F.col("is_long"), F.struct("part", "turns", "loss"))
     gathered = _digests(F.flatten("parts.turns"), F.array_join("parts.loss", ""))
     return (
         with_computed(marked, turns=template.parse(formatted), loss=loss)
-        .groupBy("conversation")
+        .groupBy("conv_id")
         .agg(
             F.first(in_place).alias("digests"),
             F.sort_array(F.collect_list(to_gather)).alias("parts"),
             F.sum(F.length(formatted)).alias("formatted_chars"),
         )
         .transform(with_computed, digests=F.coalesce("digests", gathered))
-        .select("conversation.conv_id", "digests.*", "formatted_chars")
+        .select("conv_id", "digests.*", "formatted_chars")
     )
 
 

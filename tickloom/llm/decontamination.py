@@ -1,86 +1,50 @@
 """Benchmark decontamination by SimHash fingerprints of item-sized windows.
 
-Windows of as many words as a benchmark item are fingerprinted, a multi-index over the items'
-fingerprints finds every item within a Hamming radius, and the exact weighted similarity of their
-shingles decides. Everything is built from Spark's own functions.
+1. A corpus has a window for every word and every item size, far too many to fingerprint. A Bloom
+   filter, which knows neither items nor sizes, marks the stretches that may be quotations.
+2. The item-sized windows around those stretches are fingerprinted.
+3. A multi-index over the items' fingerprints names the items that a window may leak.
+4. The exact weighted similarity of their shingles decides.
 
-A corpus has a window for every word and every item size. Nearly all of them hold too few of the
-benchmark's shingles to reach the threshold with any item, and are skipped unfingerprinted.
+Everything is built from Spark's own functions. Only texts with such a stretch are shuffled.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import bind, look_up, small_side, store, text_or_empty, with_computed
+from tickloom.llm.frames import look_up, store, text_or_empty, with_computed
+from tickloom.llm.screens import Screen, screened_join
+from tickloom.llm.simhash import SimHash, nearby_fingerprints
 
-_WHOLE = 1_000_000
+# Items whose word counts lie within this factor have one `size`, and share their windows.
+_SIZE_STEP = 1.1
+# How many words beyond a stretch the best window may begin or end.
+_SLIDE = 4
+# Unrelated fingerprints differ in half of their bits, and those at the threshold in a quarter.
+_UNRELATED_SHARE = 0.37
+_ANYWHERE, _OPENS, _CLOSES = range(3)
 
 
 @dataclass(frozen=True)
-class SimHash:
-    """What counts as a leak, and how leaks are found.
-
-    Words are the runs of letters and digits, in lower case. A shingle is `shingle_words` words, or
-    all of a shorter text, and weighs its characters, as long words say more than short ones. A
-    window leaks an item if the shingles that they share weigh `min_similarity` of those in either.
-    An item shorter than a shingle is thus leaked by every text that has its words in a row.
-
-    A fingerprint has `blocks` blocks of `block_bits` bits. Two that are within `radius` bits are
-    within `radius // blocks` in some block, so the index finds them all. With the defaults, a
-    verbatim leak is always found, and about 1 in 500 of those just at the threshold is too far.
+class LeakRule:
+    """What counts as a leak. Words are the runs of letters and digits, in lower case.
+
+    A window of as many words as an item leaks it if their similarity reaches `min_similarity`,
+    which allows about one edit in eight words. It is looked for around every stretch that begins
+    and ends with `run_words` words in a row from the benchmark, has such runs at a third of its
+    places, and is `min_stretch` of the item's length. A verbatim leak is always found. An item
+    shorter than a run is leaked by exactly the texts that have its words in a row.
     """
 
-    shingle_words: int = 5
     min_similarity: float = 0.75
-    blocks: int = 5
-    block_bits: int = 12
-    radius: int = 19
-
-    def __post_init__(self):
-        if self.blocks * self.block_bits > 63:
-            raise ValueError("a fingerprint has at most 63 bits")
-
-    def shingle_starts(self, words: Column) -> Column:
-        """The position of each shingle's first word."""
-        return F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - self.shingle_words))
-
-    def shingle_at(self, words: Column, start: Column) -> Column:
-        """The shingle that begins at `start`, its words joined by spaces."""
-        return F.concat_ws(" ", *(F.get(words, start + i) for i in range(self.shingle_words)))
-
-    def shingles(self, words: Column) -> Column:
-        """The distinct shingles of an array of words."""
-        starts = self.shingle_starts(words)
-        return F.array_distinct(F.transform(starts, lambda start: self.shingle_at(words, start)))
-
-    def fingerprint(self, words: Column) -> Column:
-        """Each bit is set if the shingles whose hashes have it outweigh the others."""
-
-        def majority(votes: Column, total: Column, bit: Column) -> Column:
-            ayes = F.aggregate(votes, F.lit(0), lambda n, v: n + F.getbit(v.hash, bit) * v.weight)
-            return (2 * ayes > total).cast("int")
-
-        def tally(votes: Column, total: Column) -> Column:
-            bits = F.sequence(F.lit(0), F.lit(self.blocks * self.block_bits - 1))
-            none = F.lit(0).cast("long")
-            return F.aggregate(bits, none, lambda n, b: 2 * n + majority(votes, total, b))
-
-        votes = F.transform(
-            self.shingles(words),
-            lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("weight")),
-        )
-        return bind(votes, lambda v: bind(_sum(v.weight), lambda total: tally(v, total)))
+    run_words: int = 5
+    min_stretch: float = 0.6
+    simhash: SimHash = SimHash()
 
-    def block_values(self, fingerprint: Column) -> Column:
-        """A fingerprint cut into its blocks."""
-        shifts = range(0, self.blocks * self.block_bits, self.block_bits)
-        mask = (1 << self.block_bits) - 1
-        return F.array(*(F.shiftright(fingerprint, shift).bitwiseAND(mask) for shift in shifts))
 
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The best window for each document and item that it leaks.
 
     The columns are `doc_id`, `item_id`, `similarity` and the window's `first_word`, from 0; of
@@ -88,48 +52,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, simhash: SimHash = SimHash
     Null and wordless texts match nothing. Items with the same words count once, under the smallest
     id. Rows with the same id, or a null one, are one document. Other columns are ignored.
     """
-    words = F.col("words")
+    words, simhash = F.col("words"), rule.simhash
     items = store(
         with_computed(benchmark.select("item_id", "text"), words=_words())
         .where(F.size(words) > 0)
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
-        .withColumns({"size": F.size(words), "fingerprint": simhash.fingerprint(words)})
+        .withColumn("size", _size(F.size(words)))
+        .transform(_with_fingerprint, simhash)
     )
+    # One row for each step of size: a hundred and fifty cover items of up to a million words.
+    lengths = sorted(n for _, n in items.groupBy("size").agg(F.mode(F.size(words), True)).collect())
+
     # Unlike the id itself, a struct around it joins even if the id is null.
     texts = docs.select(F.struct("doc_id").alias("doc"), "text")
-    viable = small_side(_viable_windows(texts, items, simhash), entries=F.size("ranges"))
-    windows = store(
-        with_computed(texts.join(viable, "doc"), words=_words())
-        .select("doc", "words", F.inline("ranges"))
-        .withColumn("first_word", F.explode(F.sequence("first", "last")))
-        .withColumn("words", F.slice(words, F.col("first_word") + 1, F.col("size")))
-        .select("doc", "first_word", "size", "words")
-        .withColumn("fingerprint", simhash.fingerprint(words))
-    )
-
-    keys = ["size", "fingerprint"]
-    nearby = fingerprints_within_radius(windows.select(*keys), items.select(*keys), simhash)
-    indexed = items.select(
-        "size", F.col("fingerprint").alias("indexed"), "item_id", words.alias("item_words")
-    )
-    candidates = with_computed(
-        look_up(windows, nearby, keys).join(indexed, ["size", "indexed"]),
-        ours=simhash.shingles(words),
-        theirs=simhash.shingles(F.col("item_words")),
+    excerpts = store(_excerpts(texts, _stretches(texts, items, lengths, rule), rule))
+    windows = _with_fingerprint(_windows(excerpts, lengths, rule), simhash)
+    windows = store(windows.select("excerpt", "size", "fingerprint"))
+
+    nearby = nearby_fingerprints(windows, items, simhash)
+    related = nearby.where(F.col("distance") <= _UNRELATED_SHARE * simhash.bits)
+    indexed = items.withColumnRenamed("fingerprint", "indexed").withColumn("n", F.size(words))
+    candidates = (
+        look_up(windows, related, ["size", "fingerprint"])
+        .select("excerpt", "size", "indexed")
+        .distinct()
+        .join(indexed, ["size", "indexed"])
+        .join(excerpts, "excerpt")
     )
-    shared, either = F.array_intersect("ours", "theirs"), F.array_union("ours", "theirs")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
-        with_computed(candidates, similarity=_weight(shared) / _weight(either))
-        .where(F.col("similarity") >= simhash.min_similarity)
+        _slide(candidates, simhash)
+        .where(F.col("similarity") >= rule.min_similarity)
         .groupBy("doc.doc_id", "item_id")
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
     )
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, simhash: SimHash = SimHash()
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """For every row: `doc_id`, whether it is `contaminated`, and its `n_items` leaked items.
 
@@ -138,7 +99,7 @@ def flag_contaminated(
     """
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id")
     leaks = (
-        find_leaks(docs, benchmark, simhash)
+        find_leaks(docs, benchmark, rule)
         .groupBy(F.struct("doc_id").alias("doc"))
         .agg(F.count("*").alias("n_items"), closest, F.max("similarity").alias("similarity"))
     )
@@ -152,84 +113,139 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, simhash: SimHash = SimHash()
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    leaking = small_side(find_leaks(docs, benchmark, simhash).select("doc_id").distinct())
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    leaking = store(find_leaks(docs, benchmark, rule).select("doc_id").distinct())
+    screen, is_same = Screen(leaking, "doc_id"), docs["doc_id"].eqNullSafe(leaking["doc_id"])
+    cleared = screen.passing(docs, "doc_id").join(leaking.hint("merge"), is_same, "left_anti")
+    return screen.failing(docs, "doc_id").union(cleared)
+
+
+def _runs(texts: DataFrame, items: DataFrame, lengths: list[int], rule: LeakRule) -> DataFrame:
+    """Where a `doc` seems to have `width` words of an item, and whether they open or close it."""
+    words, position, width = F.col("words"), F.col("position"), F.col("width")
+    in_run = (F.when(width > i, F.get(words, position + i)) for i in range(rule.run_words))
+    run, last = F.xxhash64(*in_run).alias("run"), F.size(words) - width
+    positions = F.explode(F.sequence(F.lit(0), last))
+
+    at_edges = F.when(position == 0, _OPENS), F.when(position == last, _CLOSES)
+    roles = F.array(F.lit(_ANYWHERE), *at_edges)
+    known = (
+        items.withColumn("width", F.least(F.size(words), F.lit(rule.run_words)))
+        .withColumn("position", positions)
+        .select(run, F.explode(F.array_compact(roles)).alias("role"))
+    )
+    screen = Screen(known, "run", "role")
+    # A short item is one short run, so the texts are also cut into runs of its length.
+    widths = sorted({rule.run_words, *(n for n in lengths if n < rule.run_words)})
+    runs = (
+        with_computed(texts, words=_words())
+        .withColumn("width", F.explode(F.lit(widths)))
+        .where(last >= 0)
+        .withColumn("position", positions)
+        .select("doc", "width", "position", run)
+    )
+    runs = screen.passing(runs, "run", F.lit(_ANYWHERE))
+    runs = screen.marked(runs, "opens", "run", F.lit(_OPENS))
+    return screen.marked(runs, "closes", "run", F.lit(_CLOSES)).drop("run").distinct()
 
 
-def fingerprints_within_radius(asked: DataFrame, indexed: DataFrame, simhash: SimHash) -> DataFrame:
-    """Pair each asked `fingerprint` with every `indexed` one of its `size` within the radius.
+def _stretches(texts: DataFrame, items: DataFrame, lengths: list[int], rule: LeakRule) -> DataFrame:
+    """Per `doc`, `all` the stretches that the rule describes, with their `first` word and `length`.
 
-    Multi-index hashing (Norouzi, Punjani and Fleet, 2012): each block of an indexed fingerprint is
-    entered under all the values near it, so an asked one needs a single lookup per block.
+    One begins where runs begin or an item opens, and ends likewise, so that items which overlap or
+    follow each other are told apart. Edits leave gaps within it.
     """
-    reach = simhash.radius // simhash.blocks
-    every_mask = F.sequence(F.lit(0), F.lit((1 << simhash.block_bits) - 1))
-    masks = F.filter(every_mask, lambda mask: F.bit_count(mask) <= reach)
-    blocks = F.posexplode(simhash.block_values(F.col("fingerprint"))).alias("block", "value")
-    entries = (
-        with_computed(indexed.distinct(), masks=masks)
-        .select("size", F.col("fingerprint").alias("indexed"), "masks", blocks)
-        .withColumn("mask", F.explode("masks"))
-        .select("size", "indexed", "block", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
+    position, in_text = F.col("position"), Window.partitionBy("doc", "width").orderBy("position")
+    follows = F.lag(position).over(in_text).eqNullSafe(position - 1)
+    continues = F.lead(position).over(in_text).eqNullSafe(position + 1)
+    edges = _runs(texts, items, lengths, rule).withColumns({
+        "number": F.row_number().over(in_text),
+        "opens": F.col("opens") | ~follows,
+        "closes": F.col("closes") | ~continues,
+    })
+    ahead = in_text.rangeBetween(0, int(max(lengths, default=0) * _SIZE_STEP**3))
+    ends = F.collect_list(F.when(F.col("closes"), F.struct(position, "number"))).over(ahead)
+    places, runs = F.col("end.position") - position + 1, F.col("end.number") - F.col("number") + 1
+    length = places + F.col("width") - 1
+    return (
+        edges.where(F.col("opens") | F.col("closes"))
+        .withColumn("ends", ends)
+        .where("opens")
+        .withColumn("end", F.explode("ends"))
+        .where((3 * runs >= places) & (F.size(_lengths_around(length, lengths, rule)) > 0))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct(position.alias("first"), length.alias("length"))).alias("all"))
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
+
+
+def _excerpts(texts: DataFrame, stretches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each stretch as a numbered `excerpt`, whose `context` of words begins at word `offset`."""
+    first, length = F.col("first"), F.col("length")
+    margin = F.ceil(length * (_SIZE_STEP / rule.min_stretch - 1)).cast("int") + _SLIDE
+    offset = F.greatest(F.lit(0), first - margin)
     return (
-        asked.distinct()
-        .select("size", "fingerprint", blocks)
-        .join(entries, ["size", "block", "value"])
-        .where(distance <= simhash.radius)
-        .select("size", "fingerprint", "indexed")
-        .distinct()
+        with_computed(screened_join(texts, store(stretches), "doc"), words=_words())
+        .select("doc", "words", F.inline("all"))
+        .select(
+            F.monotonically_increasing_id().alias("excerpt"),
+            "doc",
+            offset.alias("offset"),
+            (first - offset).alias("first"),
+            length,
+            F.slice("words", offset + 1, first - offset + length + margin).alias("context"),
+        )
     )
 
 
-def _viable_windows(texts: DataFrame, items: DataFrame, simhash: SimHash) -> DataFrame:
-    """For each `doc`, the `ranges` of starts (`size`, `first`, `last`) of windows that could leak.
+def _windows(excerpts: DataFrame, lengths: list[int], rule: LeakRule) -> DataFrame:
+    """The stretch itself, and for each size of item that it may be part of, one window per end."""
+    first, length = F.col("first"), F.col("length")
 
-    A shingle's `share` is the most that it weighs within any item of a size. A window whose shares
-    add up to less than the threshold cannot reach it with any of those items.
-    """
-    words, size, position = F.col("words"), F.col("size"), F.col("position")
-    shares = small_side(
-        with_computed(items, shingles=simhash.shingles(words))
-        .transform(with_computed, weight=_weight(F.col("shingles")))
-        .withColumn("shingle", F.explode("shingles"))
-        .groupBy(F.xxhash64("shingle").alias("hash"), "size")
-        .agg(F.max(F.ceil(F.length("shingle") / F.col("weight") * _WHOLE)).alias("share"))
-    )
-    # A short item is one short shingle, so the texts are also cut into shingles of its size.
-    short = items.where(size < simhash.shingle_words).select("size").distinct().collect()
-    cuts = [*(replace(simhash, shingle_words=n) for (n,) in sorted(short)), simhash]
-    hashes = [F.xxhash64(cut.shingle_at(words, position)) for cut in cuts]
-    hits = (
-        with_computed(texts, words=_words())
-        .withColumn("position", F.explode(cuts[0].shingle_starts(words)))
-        .withColumn("hash", F.explode(F.array_distinct(F.array(*hashes))) if short else hashes[0])
-        .select("doc", "position", "hash", F.size(words).alias("n_words"))
-        .join(shares, "hash")
-    )
+    def at_both_ends(n: Column) -> Column:
+        return F.array(F.array(first, n), F.array(F.greatest(F.lit(0), first + length - n), n))
 
-    # Sweep over the starts: a shingle's share counts from when it enters a window until it leaves.
-    enters = F.greatest(F.lit(0), position + simhash.shingle_words - size)
-    leaves = F.least(position, F.greatest(F.lit(0), F.col("n_words") - size)) + 1
-    changes = F.array(
-        F.struct(F.least(enters, position).alias("first"), F.col("share").alias("change")),
-        F.struct(leaves.alias("first"), (-F.col("share")).alias("change")),
-    )
-    sweep = Window.partitionBy("doc", "size").orderBy("first")
+    sized = F.flatten(F.transform(_lengths_around(length, lengths, rule), at_both_ends))
+    start, n = F.col("window")[0], F.col("window")[1]
+    every_window = F.explode(F.array_union(sized, F.array(F.array(first, length))))
+    windows = excerpts.withColumn("window", every_window)
+    return with_computed(windows, size=_size(n), words=F.slice("context", start + 1, n))
+
+
+def _slide(candidates: DataFrame, simhash: SimHash) -> DataFrame:
+    """The `similarity` of an item of `n` words with every such window along the stretch."""
+    n, start = F.col("n"), F.col("start")
+    at_ends = F.col("first"), F.col("first") + F.col("length") - n
+
+    def within_text(place: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(place, F.size("context") - n))
+
+    lowest, highest = F.least(*at_ends) - _SLIDE, F.greatest(*at_ends) + _SLIDE
     return (
-        hits.select("doc", "size", F.inline(changes))
-        .withColumns({"held": F.sum("change").over(sweep), "last": F.lead("first").over(sweep) - 1})
-        .where(F.col("held") >= int(simhash.min_similarity * _WHOLE))
-        .where(F.col("first") <= F.col("last"))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("size", "first", "last")).alias("ranges"))
+        candidates.withColumn("start", F.explode(F.sequence(*map(within_text, (lowest, highest)))))
+        .transform(with_computed, words=F.slice("context", start + 1, n))
+        .transform(with_computed, ours=simhash.shingles(F.col("words")))
+        .transform(with_computed, similarity=simhash.similarity(F.col("ours"), F.col("shingles")))
+        .withColumn("first_word", F.col("offset") + start)
     )
 
 
+def _lengths_around(stretch: Column, lengths: list[int], rule: LeakRule) -> Column:
+    """The items' usual lengths that suit a stretch, which insertions may have made longer."""
+    known = F.lit(lengths).cast("array<int>")
+    return F.filter(known, lambda n: stretch.between(rule.min_stretch * n, _SIZE_STEP**2 * n))
+
+
+def _with_fingerprint(rows: DataFrame, simhash: SimHash) -> DataFrame:
+    shingled = with_computed(rows, shingles=simhash.shingles(F.col("words")))
+    return shingled.withColumn("fingerprint", simhash.fingerprint(F.col("shingles")))
+
+
+def _size(words: Column) -> Column:
+    return F.floor(F.log(_SIZE_STEP, words)).cast("int")
+
+
 def _words() -> Column:
     word = F.lit(r"[\p{L}\p{M}\p{N}]+")
     return F.regexp_extract_all(F.lower(text_or_empty("text")), word, 0)

@@ -13,9 +13,6 @@ from tickloom.session import using_settings
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import materialize
 
-# Entries of a few numbers each: about 100 MB as a hash table.
-MAX_BROADCAST_ENTRIES = 1_000_000
-
 # Spark's default lets a batch of texts reach 64 MB, of which both sides hold several copies.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
 
@@ -74,16 +71,6 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(store(table), list(on), how)
 
 
-def small_side(table: DataFrame, entries: Column | int = 1) -> DataFrame:
-    """Store a table of a few numbers per entry, to be broadcast if it proves small, else shuffled.
-
-    `entries` is their number in each row. A broadcast spares the other side, the texts, a shuffle.
-    """
-    stored = store(table)
-    total = stored.agg(F.sum(F.lit(entries))).first()[0] or 0
-    return stored.hint("broadcast" if total <= MAX_BROADCAST_ENTRIES else "merge")
-
-
 def bounded_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
     """One row for each of the `max_rows` keys that hash lowest. Only keys are ranked."""
     chosen = frame.select(key).orderBy(F.xxhash64(key), key).limit(max_rows)

@@ -16,7 +16,8 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import look_up, slices, small_side, store, text_or_empty, with_computed
+from tickloom.llm.frames import look_up, slices, store, text_or_empty, with_computed
+from tickloom.llm.screens import screened_join
 from tickloom.sources.stores import AppendLog
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
@@ -118,11 +119,11 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_path: str) -> Dat
     rows = store(docs.select("doc_id", n_bytes, _digest(content)))
     wanted = rows.groupBy("content_digest").agg(F.min(source).alias("source"))
     uncached = wanted.join(cache.read(), "content_digest", "left_anti")
-    misses = small_side(uncached.select("source").distinct())
+    misses = store(uncached.select("source").distinct())
     if not misses.isEmpty():
         # Joining by id rather than by digest spreads the copies of a text evenly over the tasks.
-        missed = with_computed(docs.select(source, "text").join(misses, "source"), text=content)
-        text = F.col("text")
+        missed = screened_join(docs.select(source, "text"), misses, "source")
+        missed, text = with_computed(missed, text=content), F.col("text")
         cache.append(missed.select(_digest(text), counter.count(text).alias("n_tokens")))
 
     counts = (
