@@ -5,8 +5,12 @@ The sentences, insults included, are made up for the tests.
 
 import math
 import os
+import re
+import zlib
 from collections import Counter
 from itertools import combinations
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -44,22 +48,45 @@ def scores(spark, model, texts):
     return [score for _, score in rows(scored)]
 
 
-def test_the_kernel_equals_its_definition():
-    kernel, words = SubsequenceKernel(), ["dimwit", "dimxwit", "banana", "a", "aaaaaa", "süß"]
+def subsequences(sentence, kernel):
+    """A sentence's feature vector, straight from the kernel's definition."""
+    weights = Counter()
+    for at, word in enumerate(sentence):
+        for gaps in range(kernel.max_gaps + 1):
+            for letters in combinations(word, len(word) - gaps) if gaps < len(word) else ():
+                weights["".join(letters)] += kernel.decay**gaps
+            if gaps and at + gaps < len(sentence):
+                weights["".join(sentence[at : at + gaps + 1])] += kernel.decay**gaps
+    return weights
 
-    def unit_vector(word):
-        padded, weights = f"<{word}>", Counter()
-        for places in combinations(range(len(padded)), kernel.length):
-            if (gaps := places[-1] - places[0] + 1 - kernel.length) <= kernel.max_gaps:
-                weights["".join(padded[place] for place in places)] += kernel.decay**gaps
-        norm = math.hypot(*weights.values())
-        return Counter({key: value / norm for key, value in weights.items()})
 
-    vectors, landmarks = list(map(unit_vector, words)), Landmarks(words, kernel)
-    expected = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
-    features = landmarks.similarities(words) @ landmarks.whitening()
-    assert landmarks.similarities(words) == pytest.approx(expected**kernel.power, abs=1e-5)
-    assert features @ features.T == pytest.approx(expected**kernel.power, abs=1e-4)
+def kernel_matrix(sentences, landmarks, kernel):
+    ours, theirs = ([subsequences(one, kernel) for one in side] for side in (sentences, landmarks))
+    return np.array([[sum(a[key] * b[key] for key in a) for b in theirs] for a in ours])
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(0.8, 2)], ids=str)
+def test_the_kernel_equals_its_definition(kernel):
+    texts = ["dimwit", "dimxwit", "a dim wit", "d imw it", "banana a", "aaaaaa aaaaa", "süß"]
+    sentences = [text.split() for text in texts]
+    landmarks, expected = Landmarks(sentences, kernel), kernel_matrix(sentences, sentences, kernel)
+    features = landmarks.similarities(sentences) @ landmarks.whitening()
+    assert landmarks.similarities(sentences) == pytest.approx(expected, rel=1e-5, abs=1e-5)
+    assert features @ features.T == pytest.approx(expected, rel=1e-5, abs=1e-4)
+
+
+def test_a_plain_loop_reproduces_the_score(spark, model):
+    texts = ["you dim wit. one block ahead", "blockxhead dimwi", "numbskul", "ablockhea nincompoo"]
+    expected = []
+    for text in texts:
+        sentences = [sentence.split() for sentence in text.split(".")]
+        kernels = kernel_matrix(sentences, model.landmarks.sentences, model.landmarks.kernel)
+        margins = [min(model.bias + sum(row * model.weights), 0.5) for row in kernels]
+        density = 100 * sum(max(margin + 0.5, 0) for margin in margins) / (len(text.split()) + 50)
+        (for_worst, for_density), intercept = model.calibration
+        log_odds = for_worst * max(-1, *margins) + for_density * math.log1p(density) + intercept
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    assert scores(spark, model, texts) == pytest.approx(expected)
 
 
 def test_texts_split_into_sentences_of_plain_words():
@@ -79,8 +106,11 @@ def test_calibration_recovers_a_logistic_curve():
 
 def test_gapped_and_padded_insults_are_still_recognised(spark, model):
     disguised = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "block_head", "nincommpoop", "numbzskull"]
+    disguised += [
+        word[:at] + extra + word[at:] for word in INSULTS for at in range(1, 6) for extra in "q "
+    ]
     assert min(scores(spark, model, [f"what utter {word}" for word in disguised])) >= TOXIC_FROM
-    assert max(scores(spark, model, ["one block ahead", "a numb skull", prose(500, 1)])) < 0.3
+    assert max(scores(spark, model, ["one block ahead", "a numb old skull", prose(500, 1)])) < 0.3
 
 
 def test_odd_rows(spark, model):
@@ -98,9 +128,37 @@ def test_without_both_classes_everything_is_clean(spark, labels):
     assert max(scores(spark, blank, ["dimwit", None])) < 0.1
 
 
-def test_held_out_accuracy_on_the_larger_sample(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    truth = {label["doc_id"]: label["toxic"] for label in sample_rows(data_dir, "labels")}
+@pytest.fixture(scope="module")
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def truth(data_dir):
+    return {label["doc_id"]: label["toxic"] for label in sample_rows(data_dir, "labels")}
+
+
+def test_held_out_texts_stay_toxic_with_a_letter_or_space_in_each_insult(spark, data_dir, truth):
+    texts = {row["doc_id"]: row["text"].lower() for row in sample_rows(data_dir, "documents")}
+    clean, toxic = uses = Counter(), Counter()
+    for doc_id, label in truth.items():
+        uses[label].update(set(re.findall(r"\w+", texts[doc_id])))
+    insults = {word for word, count in toxic.items() if count >= 5 and count > 2 * clean[word]}
+    held_out = [texts[n] for n, label in truth.items() if label and zlib.crc32(b"%d" % n) % 3 == 1]
+    random, fitted = Random(2), queries.toxicity_model(spark, data_dir)
+
+    def caught(extras):
+        def disguise(match):
+            word, at = match[0], random.randrange(1, len(match[0]))
+            return word[:at] + random.choice(extras) + word[at:] if word in insults else word
+
+        changed = [re.sub(r"\w\w+", disguise, text) for text in held_out]
+        return sum(score >= TOXIC_FROM for score in scores(spark, fitted, changed))
+
+    assert min(caught(ascii_lowercase), caught(" ")) >= 0.92 * caught([""]) > 100
+
+
+def test_held_out_accuracy_on_the_larger_sample(spark, data_dir, truth):
     scored = queries.toxicity_scores(spark, data_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in scored if row.held_out)

@@ -1,88 +1,30 @@
-"""A gap-weighted subsequence kernel (Lodhi et al., 2002) between words and between sentences.
+"""A gap-weighted subsequence kernel (Lodhi et al., 2002) between sentences.
 
-Two words are alike if they hold the same letters in the same order, also with others in between.
-The kernel of two sentences is the sum of that kernel over all pairs of their words.
+Two sentences are alike if they hold the same letters in the same order, also with other letters or
+with spaces in between. Subsequences of every length count, but only those that reach from the start
+of a word to the end of one. Short inner ones are shared by so many innocent words that they drown
+an insult with a letter put into it.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WORDS_AT_ONCE = 256
-_CODE_BITS = 46
+from tickloom.llm.ragged import offsets_of, owners, ranges
+
+_SENTENCES_AT_ONCE = 256
 _LONGEST_WORD = 32
 _LONGEST_SENTENCE = 32
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class SubsequenceKernel:
-    """Compares the subsequences of `length` letters, the edges of a word counting as letters.
-
-    Each skipped letter weighs a subsequence down by `decay`, and up to `max_gaps` may be skipped.
-    The normalised kernel is raised to `power`, which silences the chance likeness of other words.
-    """
-
-    length: int = 3
-    decay: float = 0.9
-    max_gaps: int = 2
-    power: int = 2
-
-    def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors for up to 2 ** 14 words, as (subsequence code, word, weight), by code."""
-        padded = [f"<{word}>".ljust(self.length, ">") for word in words]
-        letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        owners = np.repeat(np.arange(len(words), dtype=np.uint64), list(map(len, padded)))
-        occurrences = []
-        for rest in combinations(range(1, self.length + self.max_gaps), self.length - 1):
-            count, gaps = max(0, len(letters) - rest[-1]), rest[-1] + 1 - self.length
-            codes = np.uint64(0)
-            for offset in (0, *rest):
-                codes = (codes + letters[offset : offset + count]) * _GOLDEN_RATIO
-            # Code, word and gaps share one integer, so that a plain sort groups the occurrences.
-            keys = codes >> (64 - _CODE_BITS) << 18 | owners[:count] << 4 | gaps
-            occurrences.append(keys[owners[:count] == owners[rest[-1] :]])
-        keys = np.sort(np.concatenate(occurrences))
-        firsts = np.flatnonzero(np.diff(keys >> 4, prepend=~keys[:1]))
-        weights = np.add.reduceat((self.decay ** np.arange(16)).take(keys & 15), firsts)
-        codes, rows = keys[firsts] >> 18, (keys[firsts] >> 4 & 0x3FFF).astype(np.intp)
-        return codes, rows, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-
-class Landmarks:
-    """Words against which the kernel is evaluated for a Nyström approximation."""
-
-    def __init__(self, words: list[str], kernel: SubsequenceKernel):
-        self.words, self.kernel = words, kernel
-        self._codes, self._columns, self._weights = kernel.features(words)
-
-    def project(self, words: list[str], weights: np.ndarray) -> np.ndarray:
-        """For any number of words, the weighted sum of their kernels with the landmarks."""
-        result, weights = np.zeros(len(words)), weights.astype(np.float32)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = slice(start, start + _WORDS_AT_ONCE)
-            result[some] = self.similarities(words[some]) @ weights
-        return result
-
-    def whitening(self) -> np.ndarray:
-        """The projection after which inner products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.similarities(self.words).astype(float))
-        return vectors / np.sqrt(values.clip(min=1e-3))
-
-    def similarities(self, words: list[str]) -> np.ndarray:
-        """The kernel between each of a few thousand words and each landmark."""
-        codes, rows, weights = self.kernel.features(words)
-        first, end = (np.searchsorted(codes, self._codes, side) for side in ("left", "right"))
-        theirs, ours = _ranges(first, end - first)
-        shape = (len(words), len(self.words))
-        cells = rows[ours] * shape[1] + self._columns[theirs]
-        cosines = np.bincount(cells, weights[ours] * self._weights[theirs], shape[0] * shape[1])
-        return math.prod([cosines.astype(np.float32).reshape(shape)] * self.kernel.power)
+# A subsequence's code is its letters as the digits of a number to this base, modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = np.array([pow(_BASE, n, 2**64) for n in range(2 * _LONGEST_WORD)], np.uint64)
 
 
 class Sentences(NamedTuple):
@@ -136,9 +78,121 @@ class Sentences(NamedTuple):
         """The number of words of each sentence."""
         return np.diff(self.starts, append=len(self.word_ids))
 
-    def add_up(self, word_values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum of its words' values."""
-        return np.add.reduceat(word_values[self.word_ids], self.starts, dtype=float)
+    @classmethod
+    def of(cls, sentences: list[list[str]]) -> "Sentences":
+        """Sentences that are already lists of words, each as a text of its own."""
+        words = [word for sentence in sentences for word in sentence]
+        starts = offsets_of(list(map(len, sentences)))[:-1]
+        return cls(words, np.arange(len(words)), starts, np.arange(len(sentences)))
+
+
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """Each skipped letter or space weighs a subsequence down by `decay`.
+
+    One may skip up to `max_gaps` letters of a word, or as many spaces between whole words.
+    """
+
+    decay: float = 0.3
+    max_gaps: int = 1
+
+    def within_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length: the words' places, a row of codes for each, and the columns' weights.
+
+        The first column is the whole word.
+        """
+        lengths = np.fromiter(map(len, words), np.intp, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        starts = offsets_of(lengths)
+        for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
+            places = np.flatnonzero(lengths == length)
+            digits, gaps = _omissions(length, self.max_gaps)
+            spelled = letters[starts[places, None] + np.arange(length)]
+            yield places, spelled @ digits, self.decay**gaps
+
+    def across_spaces(
+        self, sentences: Sentences, word_codes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """By spaces skipped: the subsequences' starts in `word_ids`, their codes and weight."""
+        lengths = np.fromiter(map(len, sentences.words), np.intp, len(sentences.words))
+        own, shifts = word_codes[sentences.word_ids], _POWERS[lengths][sentences.word_ids]
+        sentence_of, joined = owners(offsets_of(sentences.sizes())), own
+        for gaps in range(1, self.max_gaps + 1):
+            joined = joined[:-1] * shifts[gaps:] + own[gaps:]
+            places = np.flatnonzero(sentence_of[:-gaps] == sentence_of[gaps:])
+            yield places, joined[places], self.decay**gaps
+
+    def features(self, sentences: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sentence, code and weight of every occurrence of a subsequence."""
+        table = Sentences.of(sentences)
+        sentence_of = owners(offsets_of(table.sizes()))
+        whole = np.zeros(len(table.words), np.uint64)
+        parts = [(sentence_of[:0], whole[:0], np.zeros(0))]
+        for places, codes, weights in self.within_words(table.words):
+            whole[places] = codes[:, 0]
+            parts.append(np.broadcast_arrays(sentence_of[places, None], codes, weights))
+        for places, codes, weight in self.across_spaces(table, whole):
+            parts.append(np.broadcast_arrays(sentence_of[places], codes, weight))
+        return tuple(np.concatenate(column, axis=None) for column in zip(*parts))
+
+
+class Landmarks:
+    """Sentences against which the kernel is evaluated for a Nyström approximation."""
+
+    def __init__(self, sentences: list[list[str]], kernel: SubsequenceKernel):
+        self.sentences, self.kernel = sentences, kernel
+        columns, codes, weights = kernel.features(sentences)
+        order, (self._codes, counts) = np.argsort(codes), np.unique(codes, return_counts=True)
+        # The occurrences of each code in the landmarks lie between two neighbouring offsets.
+        self._offsets = offsets_of(counts)
+        self._columns, self._weights = columns[order], weights[order]
+
+    def similarities(self, sentences: list[list[str]]) -> np.ndarray:
+        """The kernel between each sentence and each landmark."""
+        result = np.zeros((len(sentences), len(self.sentences)), np.float32)
+        index = pd.Index(self._codes)
+        for start in range(0, len(sentences), _SENTENCES_AT_ONCE):
+            rows, codes, weights = self.kernel.features(sentences[start:][:_SENTENCES_AT_ONCE])
+            found = index.get_indexer(codes)
+            counts = np.append(np.diff(self._offsets), 0)[found]
+            theirs = ranges(self._offsets[found], counts)
+            cells = start + rows.repeat(counts), self._columns[theirs]
+            np.add.at(result, cells, weights.repeat(counts) * self._weights[theirs])
+        return result
+
+    def whitening(self) -> np.ndarray:
+        """The projection after which inner products approximate the kernel."""
+        values, vectors = np.linalg.eigh(self.similarities(self.sentences).astype(float))
+        return vectors / np.sqrt(values.clip(min=1e-3))
+
+    def project(self, sentences: Sentences, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the kernels with all landmarks, as the part of each word in a text.
+
+        The landmarks are first added up into one weight per subsequence, so their number costs
+        nothing. A subsequence that crosses spaces counts for its first word.
+        """
+        terms, index = self._weights * weights[self._columns], pd.Index(self._codes)
+        # A code that no landmark has is found at -1, where there is a zero.
+        worth = np.bincount(owners(self._offsets), terms, len(self._codes) + 1)
+        whole, of_word = np.zeros(len(sentences.words), np.uint64), np.zeros(len(sentences.words))
+        for places, codes, decays in self.kernel.within_words(sentences.words):
+            whole[places] = codes[:, 0]
+            of_word[places] = worth[index.get_indexer(codes.ravel())].reshape(codes.shape) @ decays
+        parts = of_word[sentences.word_ids]
+        for places, codes, decay in self.kernel.across_spaces(sentences, whole):
+            parts[places] += decay * worth[index.get_indexer(codes)]
+        return parts
+
+
+@cache
+def _omissions(length: int, max_gaps: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column of digit values, 0 for a skipped letter, for each subsequence; and its gaps."""
+    sizes = range(length, max(length - max_gaps, 1) - 1, -1)
+    choices = [kept for size in sizes for kept in combinations(range(length), size)]
+    digits = np.zeros((length, len(choices)), np.uint64)
+    for column, kept in enumerate(choices):
+        digits[list(reversed(kept)), column] = _POWERS[: len(kept)]
+    return digits, np.array([length - len(kept) for kept in choices])
 
 
 def _pieces(word: str) -> list[str]:
@@ -148,5 +202,4 @@ def _pieces(word: str) -> list[str]:
 
 def _ranges(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranges laid end to end: the range that each element belongs to, and the element."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) + (firsts - np.cumsum(counts) + counts)[owners]
+    return owners(offsets_of(counts)), ranges(firsts, counts)

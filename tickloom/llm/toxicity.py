@@ -1,32 +1,31 @@
 """Toxicity scores from a support vector machine over a subsequence string kernel.
 
-The machine judges sentences, through Nyström landmarks. As the kernel skips letters, a known insult
-is still recognised with characters put into it. A text's score follows from the margin of its worst
-sentence and from how densely toxic sentences stand in it.
+The machine judges sentences, through Nyström landmarks. As the kernel skips letters and spaces, a
+known insult is still recognised with characters put into it. A text's score follows from the margin
+of its worst sentence and from how densely toxic sentences stand in it.
 """
 
 import math
 import random
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
 from tickloom.llm.calibration import Calibration, calibrate
 from tickloom.llm.frames import slices, store, text_or_empty
+from tickloom.llm.ragged import places_in_runs
 from tickloom.llm.string_kernel import Landmarks, Sentences, SubsequenceKernel
 
 TOXIC_FROM = 0.7
 
 _SLICE = 1 << 21
-_REMEMBERED_WORDS = 300_000
-# The margin of a sentence that resembles no landmark. It is not learned: the unknown is clean.
-_BIAS = -1.2
 _CLEAN_MARGIN = -1.0
 _DOUBTFUL_MARGIN, _CERTAIN_MARGIN = -0.5, 0.5
 
@@ -38,25 +37,26 @@ class ToxicitySettings:
     """How the machine is fitted.
 
     It learns from at most `max_examples` labelled texts, chosen by a hash of their ids, and from up
-    to `toxic_sentences` sentences of each toxic one. Up to half of the `landmarks` are the words
-    that most mark toxic texts, and the others are the clean words most often mistaken for them.
-    `cost` weighs training errors against a wide margin.
+    to `toxic_sentences` sentences of each toxic one. The landmarks are up to `suspects` words that
+    most mark toxic texts, a sentence of the shortened forms of each, and up to as many clean words
+    that are most often mistaken for them. `cost` weighs training errors against a wide margin.
     """
 
     max_examples: int = 10_000
     toxic_sentences: int = 4
-    landmarks: int = 512
-    cost: float = 0.3
+    suspects: int = 256
+    cost: float = 100.0
     passes: int = 2
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is a bias plus the `weights` times its kernel with the `landmarks`."""
+    """A sentence's margin is the `bias` plus the `weights` times its kernel with the landmarks."""
 
     landmarks: Landmarks
     weights: np.ndarray
+    bias: float = _CLEAN_MARGIN
     calibration: Calibration = Calibration((4.0, 0.0), 0.0)
 
     def score(self, text: ColumnOrName) -> Column:
@@ -78,46 +78,42 @@ class ToxicityModel:
         return pool_texts(text_or_empty(text))
 
     def worst_sentences(self, text: ColumnOrName, limit: int) -> Column:
-        """A text's `limit` worst sentences, each with its `margin` and its `words`, worst first."""
+        """A text's `limit` worst sentences, each with its `margin`, `words` and `worst` word."""
 
-        @F.arrow_udf("array<struct<margin: double, words: array<string>>>")
+        @F.arrow_udf("array<struct<margin: double, words: array<string>, worst: long>>")
         def find_worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kind = pa.list_(pa.struct({"margin": pa.float64(), "words": pa.list_(pa.string())}))
-            for count, sentences, word_margins in self._weigh_words(batches):
-                margins, text_ids = _BIAS + sentences.add_up(word_margins), sentences.text_ids
-                places = np.arange(len(text_ids)) - np.searchsorted(text_ids, text_ids)
-                found, sizes = [[] for _ in range(count)], sentences.sizes()
-                for i in np.lexsort((-margins, text_ids))[places < limit]:
-                    ids = sentences.word_ids[sentences.starts[i] :][: sizes[i]]
-                    words = [sentences.words[w] for w in ids[np.argsort(-word_margins[ids])]]
-                    found[text_ids[i]].append((margins[i], words))
-                yield pa.array(found, kind)
+            fields = {"margin": pa.float64(), "words": pa.list_(pa.string()), "worst": pa.int64()}
+            for count, sentences, parts, margins in self._weigh(batches):
+                text_ids, sizes = sentences.text_ids, sentences.sizes()
+                found = [[] for _ in range(count)]
+                for i in np.lexsort((-margins, text_ids))[places_in_runs(text_ids) < limit]:
+                    span = slice(sentences.starts[i], sentences.starts[i] + sizes[i])
+                    words = [sentences.words[word] for word in sentences.word_ids[span]]
+                    found[text_ids[i]].append((margins[i], words, parts[span].argmax()))
+                yield pa.array(found, pa.list_(pa.struct(fields)))
 
         return find_worst(text_or_empty(text))
 
     def _pool(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        for count, sentences, word_margins in self._weigh_words(batches):
-            margins, worst = _BIAS + sentences.add_up(word_margins), np.full(count, _CLEAN_MARGIN)
+        for count, sentences, _, margins in self._weigh(batches):
+            worst = np.full(count, _CLEAN_MARGIN)
             np.maximum.at(worst, sentences.text_ids, margins.clip(max=_CERTAIN_MARGIN))
-            beyond_doubt = margins.clip(_DOUBTFUL_MARGIN, 1) - _DOUBTFUL_MARGIN
+            beyond_doubt = margins.clip(_DOUBTFUL_MARGIN, _CERTAIN_MARGIN) - _DOUBTFUL_MARGIN
             excess = np.bincount(sentences.text_ids, beyond_doubt, count)
             words = np.bincount(sentences.text_ids, sentences.sizes(), count)
             # Fifty more words keep one doubtful word from making a very short text look dense.
             yield np.column_stack([worst, np.log1p(100 * excess / (words + 50))])
 
-    def _weigh_words(
+    def _weigh(
         self, batches: Iterator[pa.Array]
-    ) -> Iterator[tuple[int, Sentences, np.ndarray]]:
-        """The margin is a sum over words, so the kernel is evaluated once per distinct word."""
-        known: dict[str, float] = {}
+    ) -> Iterator[tuple[int, Sentences, np.ndarray, np.ndarray]]:
+        """A count of texts, their sentences, each word's part in a margin, and the margins."""
         for batch in batches:
             for texts in slices(batch, _SLICE):
                 sentences = Sentences.split(texts)
-                if len(known) > _REMEMBERED_WORDS:
-                    known.clear()
-                new = [word for word in sentences.words if word not in known]
-                known.update(zip(new, self.landmarks.project(new, self.weights).tolist()))
-                yield len(texts), sentences, np.fromiter(map(known.get, sentences.words), float)
+                parts = self.landmarks.project(sentences, self.weights)
+                margins = self.bias + np.add.reduceat(parts, sentences.starts)
+                yield len(texts), sentences, parts, margins
 
 
 def fit_toxicity_model(
@@ -126,8 +122,8 @@ def fit_toxicity_model(
     """Fit on the `text` of those `docs` whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
     The machine is trained on labelled sentences. A text may be just one. In a longer text the
-    label belongs to the worst sentences, so each pass picks those by the model so far and fits
-    again (Andrews, Tsochantaridis and Hofmann, 2002). Only these sentences leave the executors.
+    label belongs to the worst sentences (Andrews, Tsochantaridis and Hofmann, 2002). Each pass adds
+    the clean ones that the model so far likes least. Only these sentences leave the executors.
 
     Null labels and ids are ignored, repeated rows count once, and a text with both labels is toxic.
     If no word marks the toxic texts, as when one class is missing, every text is found clean.
@@ -146,22 +142,23 @@ def fit_toxicity_model(
         .groupBy("doc_id", "toxic")
         .agg(F.max(text_or_empty("text")).alias("text"))
     )
-    evidence = _suspect_words(examples, settings.landmarks // 2)
-    suspects = Landmarks(list(evidence), settings.kernel)
-    if not evidence:
-        return ToxicityModel(suspects, np.zeros(0))
-
-    # The first model only ranks sentences: each suspect word weighs by the evidence against it.
-    whitening = suspects.whitening()
-    model = ToxicityModel(suspects, whitening @ whitening.T @ np.log1p(list(evidence.values())))
-    clean: list[Sentence] = []
+    suspects = _suspect_words(examples, settings.suspects)
+    # The first model only picks sentences, by the suspect words as they are spelled.
+    verbatim = Landmarks([[word] for word in suspects], replace(settings.kernel, max_gaps=0))
+    model = ToxicityModel(verbatim, 1 + np.log1p(list(suspects.values())))
+    if not suspects:
+        return model
+
+    toxic, clean = _labelled_sentences(examples.where("toxic"), model, settings.toxic_sentences), []
+    toxic = _with_disguises([row for row in toxic if row.margin > _DOUBTFUL_MARGIN])
     for _ in range(settings.passes):
-        toxic, hardest_clean = _labelled_sentences(examples, model, settings.toxic_sentences)
-        clean += hardest_clean
-        mistaken = Counter(words[0] for words in clean if words[0] not in evidence)
-        look_alikes = dict(mistaken.most_common(min(settings.landmarks // 2, 2 * len(evidence))))
-        landmarks = Landmarks([*evidence, *look_alikes], settings.kernel)
-        model = _fit_machine(landmarks, toxic + _disguised(toxic), clean, settings.cost)
+        hardest = _labelled_sentences(examples.where(~F.col("toxic")), model, 1)
+        # A lone insult in a clean text is for the calibration to weigh, not for the machine.
+        clean += [row for row in hardest if suspects.keys().isdisjoint(row.words)]
+        mistaken = Counter(row.words[row.worst] for row in clean if row.margin > _DOUBTFUL_MARGIN)
+        words = [[word] for word in (*suspects, *dict(mistaken.most_common(settings.suspects)))]
+        landmarks = Landmarks([*words, *map(_shortened, suspects)], settings.kernel)
+        model = _fit_machine(landmarks, toxic, [row.words for row in clean], settings.cost)
 
     pooled = sorted(examples.select(model.evidence("text"), "toxic").collect())
     rows, is_toxic = (np.array(column, float) for column in zip(*pooled))
@@ -203,47 +200,45 @@ def _suspect_words(examples: DataFrame, limit: int) -> dict[str, float]:
     return dict(marked.orderBy(evidence.desc(), "word").select("word", evidence).take(limit))
 
 
-def _labelled_sentences(
-    examples: DataFrame, model: ToxicityModel, per_toxic_text: int
-) -> tuple[list[Sentence], list[Sentence]]:
-    """The toxic texts' worst sentences that do not look clean, and each clean text's worst."""
-    worst = F.posexplode(model.worst_sentences("text", per_toxic_text)).alias("place", "sentence")
-    looks_toxic = F.col("sentence.margin") > _DOUBTFUL_MARGIN
-    chosen = examples.select("doc_id", "toxic", worst).where(
-        F.when(F.col("toxic"), looks_toxic).otherwise(F.col("place") == 0)
-    )
-    rows = sorted(chosen.select("doc_id", "place", "toxic", "sentence.words").collect())
-    return [row.words for row in rows if row.toxic], [row.words for row in rows if not row.toxic]
+def _labelled_sentences(examples: DataFrame, model: ToxicityModel, per_text: int) -> list[Row]:
+    """The worst sentences of each text, in an order that no partitioning changes."""
+    worst = F.posexplode(model.worst_sentences("text", per_text)).alias("place", "sentence")
+    return [row.sentence for row in sorted(examples.select("doc_id", worst).collect())]
+
+
+def _shortened(word: str) -> Sentence:
+    """The word without each of its letters. Beside it, this tells an added from a missing one."""
+    return [word[:at] + word[at + 1 :] or word for at in range(len(word))]
 
 
-def _disguised(sentences: list[Sentence]) -> list[Sentence]:
-    """A random half of the sentences with a letter put into their worst word: still toxic."""
-    draws, disguised = random.Random(0), []
-    for word, *others in draws.sample(sentences, len(sentences) // 2):
-        at = draws.randrange(1, max(2, len(word)))
-        disguised.append([word[:at] + draws.choice([word[at - 1], "x"]) + word[at:], *others])
-    return disguised
+def _with_disguises(sentences: list[Row]) -> list[Sentence]:
+    """The sentences, and their worst words with a space or a random letter at each inner place."""
+    draws, letters = random.Random(0), "".join(word for row in sentences for word in row.words)
+    return [row.words for row in sentences] + [
+        f"{word[:at]}{inserted}{word[at:]}".split()
+        for word in sorted({row.words[row.worst] for row in sentences})
+        for at in range(1, len(word))
+        for inserted in (" ", draws.choice(letters), draws.choice(string.ascii_lowercase))
+    ]
 
 
 def _fit_machine(
     landmarks: Landmarks, toxic: list[Sentence], clean: list[Sentence], cost: float
 ) -> ToxicityModel:
-    """A squared-hinge machine on Nyström features, by Newton's method in the primal."""
+    """A squared-hinge machine on Nyström features and a bias, by Newton's method in the primal."""
     whitening, sentences = landmarks.whitening(), toxic + clean
-    features = np.empty((len(sentences), len(whitening)), np.float32)
-    for start in range(0, len(sentences), 128):
-        some = sentences[start : start + 128]
-        kernels = landmarks.similarities([word for words in some for word in words])
-        firsts = np.cumsum([0, *map(len, some[:-1])])
-        features[start : start + len(some)] = np.add.reduceat(kernels, firsts) @ whitening
+    features = np.ones((len(sentences), len(whitening) + 1), np.float32)
+    for start in range(0, len(sentences), 1024):
+        some = slice(start, start + 1024)
+        features[some, :-1] = landmarks.similarities(sentences[some]) @ whitening.astype(np.float32)
     signs = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
 
-    penalty = np.eye(len(whitening)) / (2 * cost)
+    penalty = np.eye(features.shape[1]) / (2 * cost)
     inside = np.ones(len(signs), bool)
     for _ in range(30):
-        support, targets = features[inside], signs[inside] - _BIAS
-        plane = np.linalg.solve(support.T @ support + penalty, support.T @ targets)
-        before, inside = inside, signs * (features @ plane.astype(np.float32) + _BIAS) < 1
+        support = features[inside]
+        plane = np.linalg.solve(support.T @ support + penalty, support.T @ signs[inside])
+        before, inside = inside, signs * (features @ plane.astype(np.float32)) < 1
         if (before == inside).all():
             break
-    return ToxicityModel(landmarks, whitening @ plane)
+    return ToxicityModel(landmarks, whitening @ plane[:-1], float(plane[-1]))
