@@ -9,14 +9,17 @@ import numpy as np
 import pytest
 
 from tests.builders import rows
-from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import keeps_clashing_columns, prose, sample_rows, with_clashing_columns
+from tickloom.llm import queries
 from tickloom.llm.frames import read_corpus_table
 from tickloom.llm.html_extraction import extract_main_text, fit_extraction_model, label_by_markup
+from tickloom.llm.page_layouts import MadeUpPage
 from tickloom.llm.page_tree import PageTree
 from tickloom.llm.tree_field import Forest, edge_marginals
 from tickloom.sources.tables import local_frame
 
 LABELLED = "page_id long, html string, text string"
+PAGES = "page_id long, url string, html string"
 
 
 def made_up_page(seed):
@@ -32,6 +35,12 @@ def made_up_page(seed):
     return seed, page, "\n".join([title, *paragraphs])
 
 
+def article_of(page):
+    article = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    blocks = (" ".join(html.unescape(block).split()) for block in article)
+    return "\n".join(filter(None, blocks))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, "<p>a", "a"), (-1, "<p>b", None), (-2, None, "")]
@@ -47,6 +56,9 @@ def model(spark):
         ("<div hidden><div>a</div>b</div>c<i style='display: none'>d</i>", ["c"]),
         ("<div><button>a</div><svg><title>b</title></svg>1 < 2", ["1 < 2"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
+        ("<p>a<p hidden>x<p>b<span hidden>y<h2>c</h2>", ["a", "b", "c"]),
+        ("<ul><li hidden>x<ul><li>y</ul>z<li>a</ul><table><tr hidden><td>x<tr><td>b", ["a", "b"]),
+        ("<p>a <time-ago>b</time-ago> c</p><my-box>d</my-box><my-box>e", ["a b c", "d", "e"]),
         ("<![bogus]><p>a</x><a href", ["a"]),
     ],
 )
@@ -91,6 +103,64 @@ def test_sample_pages_label_themselves_and_are_then_extracted_exactly(spark, sam
     pages = read_corpus_table(spark, sample_dir, "pages")
     fitted = fit_extraction_model(label_by_markup(pages.where("page_id % 2 = 0")))
     for page, text in rows(extract_main_text(pages, fitted), "html", "text"):
-        article = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        blocks = (" ".join(html.unescape(block).split()) for block in article)
-        assert text == "\n".join(filter(None, blocks))
+        assert text == article_of(page)
+
+
+BLOCKS = {
+    "h": "The old harbour reopens",
+    "a": "After two winters of repairs, the first boats came back to the harbour on Monday night.",
+    "b": "The new wall is a metre higher than the old one, and should last for a hundred years.",
+}
+REMARK = "I have lived here all my life, and I never thought that they would finish it on time."
+# Articles whose names mention furniture, and furniture whose names mention the article.
+MISLEADING_NAMES = [
+    '<article class="post tag-social category-legal"><h1>{h}</h1><p>{a}<p>{b}</article>',
+    '<article><h1>{h}</h1><div class="article-body with-sidebar"><p>{a}<p>{b}</div></article>',
+    '<article><h1>{h}</h1><p>{a}</p><section id="discussion"><p>{b}</p></section></article>',
+    '<article><h1>{h}</h1><p>{a}</p><section id="related-work"><p>{b}</p></section></article>',
+    "<article><h1>{h}</h1><p>{a}<p hidden>{x}<p>{b}</article>",
+    '<main class="longread newsletter-archive"><h1>{h}</h1><p>{a}<p>{b}</main>',
+    '<div class="storyText allowComments showAds"><h1>{h}</h1><p>{a}<p>{b}</div>',
+    '<h1>{h}</h1><div class="entry-content beside-menu under-banner"><p>{a}<p>{b}</div>',
+    '<article><h1>{h}</h1><p>{a}</p><div class="article-promo"><p>{x}</div><p>{b}</article>',
+    '<article><h1>{h}</h1><p>{a}<p>{b}</p><div class="post-comments"><p>{x}<p>{x}</div></article>',
+    '<article><h1>{h}</h1><p>{a}<p>{b}</p><section id="comments"><p>{x}</section></article>',
+]
+UNSEEN_SEEDS = range(10_000, 10_500)
+
+
+@pytest.fixture(scope="module")
+def extracted(spark, sample_dir, tmp_path_factory):
+    """Each HTML with the query's text: misleading names, unseen layouts and the sample pages."""
+    around = "<nav><a href=/>Home</a></nav>{}<footer>&copy; The Made-up Times</footer>"
+    htmls = [around.format(body.format(**BLOCKS, x=REMARK)) for body in MISLEADING_NAMES]
+    htmls += [MadeUpPage(seed).build()[0] for seed in UNSEEN_SEEDS]
+    htmls += [None, *(page["html"] for page in sample_rows(sample_dir, "pages"))]
+    folder = tmp_path_factory.mktemp("pages")
+    table = [(number, None, page) for number, page in enumerate(htmls)]
+    local_frame(spark, table, PAGES).write.parquet(f"{folder}/pages.parquet")
+    result = rows(queries.main_texts(spark, str(folder)))
+    assert all(n_chars == len(text) for *_, text, n_chars in result)
+    return [(page, row[2]) for page, row in zip(htmls, result, strict=True)]
+
+
+@pytest.mark.parametrize("number", range(len(MISLEADING_NAMES)))
+def test_no_single_word_of_a_name_decides(extracted, number):
+    assert extracted[number][1] == "\n".join(BLOCKS.values())
+
+
+def test_most_blocks_of_unseen_layouts_are_judged_rightly(extracted):
+    built, text_of = [MadeUpPage(seed).build() for seed in UNSEEN_SEEDS], dict(extracted)
+    found = {(page, line) for page, _ in built for line in text_of[page].splitlines()}
+    wanted = {(page, line) for page, text in built for line in text.splitlines()}
+    assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
+
+
+def test_the_query_gives_every_sample_page_exactly_its_article(extracted, sample_dir):
+    pages, text_of = [page["html"] for page in sample_rows(sample_dir, "pages")], dict(extracted)
+    assert [text_of[page] for page in (None, *pages)] == ["", *map(article_of, pages)]
+
+
+def test_the_query_on_an_empty_table(spark, tmp_path):
+    local_frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert queries.main_texts(spark, str(tmp_path)).collect() == []

@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import bounded_sample, slices, text_or_empty, with_computed
+from tickloom.llm.frames import bounded_sample, slices, store, text_or_empty, with_computed
 from tickloom.llm.page_features import FEATURE_SPACE, FEATURES_PER_NODE, page_forest
+from tickloom.llm.page_layouts import MadeUpPage
 from tickloom.llm.page_tree import HEADINGS, TEXT, PageTree
 from tickloom.llm.tree_field import Forest, edge_marginals, fit_weights
+from tickloom.sources.tables import local_frame
 
 WRAPPER, CONTENT, BOILERPLATE = range(3)
 
@@ -88,6 +90,17 @@ def fit_extraction_model(labelled: DataFrame, max_pages: int = 2000) -> Extracti
     return ExtractionModel(fit_weights(examples, initial))
 
 
+def fit_without_labels(
+    pages: DataFrame, marked_pages: int = 300, made_up_pages: int = 1500
+) -> ExtractionModel:
+    """Fit on made-up layouts, and on up to `marked_pages` of `pages` that their markup labels."""
+    marked = label_by_markup(bounded_sample(pages, "page_id", marked_pages))
+    made_up = [(-1 - seed, *MadeUpPage(seed).build()) for seed in range(made_up_pages)]
+    labelled = local_frame(pages.sparkSession, made_up, "page_id long, html string, text string")
+    own = store(marked.select("page_id", F.col("html").cast("string"), "text"))
+    return fit_extraction_model(labelled.union(own), marked_pages + made_up_pages)
+
+
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add, or replace, `text` with the main text of pages whose markup leaves no doubt, else null.
 
@@ -120,7 +133,7 @@ def _marked_text(page: PageTree) -> str | None:
     inside = {articles[0]: page.nodes[articles[0]]}
     for i, node in enumerate(page.nodes):
         if node.parent in inside:
-            if node.names or node.tag not in _PROSE_TAGS:
+            if node.classes or node.other_names or node.tag not in _PROSE_TAGS:
                 return None
             inside[i] = node
     text = "\n".join(node.text for node in inside.values() if node.text)

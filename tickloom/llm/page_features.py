@@ -6,29 +6,17 @@ from collections import Counter
 
 import numpy as np
 
+from tickloom.llm.page_names import FURNITURE, name_signs
 from tickloom.llm.page_tree import HEADINGS, TEXT, Node, PageTree
 from tickloom.llm.tree_field import Forest
 
-FEATURES_PER_NODE = 19
+FEATURES_PER_NODE = 24
 FEATURE_SPACE = FEATURES_PER_NODE << 10
 
 _PROSE_CHARS = 80
-# Elements and words by which sites commonly mark the furniture around an article, or the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
-    "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond responses search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar "
-    "topbar widget".split()
-)
-_ARTICLE_NAMES = frozenset("article body content entry main post prose story text".split())
 # Phrases of notices, adverts and footers.
 _FURNITURE_TEXT = re.compile("©|advertisement|all rights reserved|cookies|sponsored|subscribe")
 
-_UNNAMED, _NAMED, _ARTICLE, _FURNITURE = range(4)
-
 
 class _Subtrees:
     """For each node, figures about it and all that lies below it.
@@ -63,7 +51,8 @@ class _Subtrees:
 def page_forest(page: PageTree) -> Forest:
     """The page as a one-tree forest, each node described by `FEATURES_PER_NODE` categories."""
     nodes, headline = page.nodes, _headline(page)
-    marks = list(map(_mark, nodes))
+    signs = [name_signs(node.tag, node.classes, node.other_names) for node in nodes]
+    marks = [own.mark for own in signs]
     in_furniture = _in_furniture(nodes, marks, headline)
     below = _Subtrees(nodes, in_furniture)
     following = range(headline + 1, len(nodes))
@@ -82,10 +71,11 @@ def page_forest(page: PageTree) -> Forest:
             (
                 0 if node.text else 1 + (blocks > 1),
                 zlib.crc32(tag.encode()) % 331,
-                marks[i],
+                *signs[i],
                 in_furniture[i],
                 4 * marks[i] + to_headline,
                 4 * marks[i] + 2 * (tag == "div") + is_main_kind,
+                4 * marks[i] + 3 * below.prose[i] // (below.free[i] or 1),
                 chars.bit_length(),
                 blocks.bit_length(),
                 (chars // (blocks or 1)).bit_length(),
@@ -127,7 +117,7 @@ def _in_furniture(nodes: list[Node], marks: list[int], headline: int) -> list[bo
     while headline > 0:
         around_headline.add(headline := nodes[headline].parent)
     for i in range(1, len(nodes)):
-        is_marked = marks[i] == _FURNITURE and i not in around_headline
+        is_marked = marks[i] == FURNITURE and i not in around_headline
         inside.append(is_marked or inside[nodes[i].parent])
     return inside
 
@@ -138,13 +128,4 @@ def _relation(first: int, last: int, other: int) -> int:
 
 
 def _kind(node: Node) -> tuple[int, str, str]:
-    return node.parent, node.tag, node.names
-
-
-def _mark(node: Node) -> int:
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", node.names)}
-    if node.tag in _FURNITURE_TAGS or words & _FURNITURE_NAMES:
-        return _FURNITURE
-    if node.tag in ("article", "main") or words & _ARTICLE_NAMES:
-        return _ARTICLE
-    return _NAMED if node.names else _UNNAMED
+    return node.parent, node.tag, node.classes

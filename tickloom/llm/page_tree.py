@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements that break the flow of text. Custom elements, which have a hyphen, do so too.
+# Elements that break the flow of text. So do custom ones, with a hyphen, outside running text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre search section "
@@ -30,18 +30,21 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Inside one of these, items and cells are its own and close none further out.
+_CONTAINERS = ("dl", "menu", "ol", "table", "ul")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Node:
-    """An element with the `names` of its class, id and role, or a block of `text`."""
+    """An element with its `classes` and `other_names`, such as its id, or a block of `text`."""
 
     tag: str
     parent: int
     depth: int
-    names: str = ""
+    classes: str = ""
+    other_names: str = ""
     text: str = ""
     link_chars: int = 0
     controls: int = 0
@@ -67,18 +70,19 @@ class PageTree(HTMLParser):
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen:
+        if self._unseen and not self._ends_unseen(tag):
             self._unseen_tags[tag] += 1
             return
+        self._unseen = ""
         given = {name: value or "" for name, value in attrs}
         if tag in _CONTROLS:
             self.nodes[self._open[-1]].controls += 1
         is_hidden = given and ("hidden" in given or _INVISIBLE_STYLE.search(given.get("style", "")))
         if tag in _UNSEEN or is_hidden and tag not in _VOID and tag not in ("html", "body"):
             self._unseen, self._unseen_tags = tag, Counter([tag])
-        elif tag in _BLOCKS or "-" in tag:
-            names = (given[key] for key in ("class", "id", "role", "itemprop") if key in given)
-            self._open_element(tag, " ".join(names) if given else "")
+        elif tag in _BLOCKS or "-" in tag and not self._in_running_text():
+            names = (given[key] for key in ("id", "role", "itemprop") if key in given)
+            self._open_element(tag, given.get("class", ""), " ".join(names) if given else "")
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "a" and "href" in given:
@@ -111,12 +115,23 @@ class PageTree(HTMLParser):
         """Skip `<![...>` as browsers do, where the standard parser would raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def _open_element(self, tag: str, names: str) -> None:
+    def _ends_unseen(self, tag: str) -> bool:
+        """Whether a start tag implies the end of the hidden element, or of its paragraph."""
+        if self._unseen in _UNSEEN or any(self._unseen_tags[name] for name in _CONTAINERS):
+            return False
+        hidden = self._unseen if self._unseen in _BLOCKS else self.nodes[self._open[-1]].tag
+        return tag in _BLOCKS if hidden == "p" else hidden in _CLOSES.get(tag, ())
+
+    def _in_running_text(self) -> bool:
+        innermost = self.nodes[self._open[-1]].tag
+        return innermost == "p" or innermost in HEADINGS or any(map(str.strip, self._parts))
+
+    def _open_element(self, tag: str, classes: str, other_names: str) -> None:
         self._end_block()
         closed = HEADINGS if tag == "p" or tag in HEADINGS else _CLOSES.get(tag, ())
         while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in closed:
             self._close_element()
-        self.nodes.append(Node(tag, self._open[-1], len(self._open), names))
+        self.nodes.append(Node(tag, self._open[-1], len(self._open), classes, other_names))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
@@ -132,5 +147,5 @@ class PageTree(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             linked = min(self._link_chars, len(text))
-            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), "", text, linked))
+            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), "", "", text, linked))
         self._parts, self._link_chars = [], 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import (
     bpe,
     decontamination,
+    html_extraction,
     lexical_search,
     line_dedup,
     near_duplicates,
@@ -80,6 +81,13 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without the menus, adverts, comments and markup around it."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.fit_without_labels(pages))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest integer inner product."""
 
