@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import rows
+from tests.builders import all_files, rows
+from tickloom.sources.formats import JSON_LINES, PARQUET
 from tickloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tickloom.sources.stores import AppendLog, Snapshots
 from tickloom.sources.tables import local_frame
@@ -64,6 +65,18 @@ def test_any_reader_finds_only_the_newest_snapshot(spark, tmp_path, frame):
         assert rows(spark.read.parquet(path), "symbol") == [("b",)]
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES], ids=lambda one: one.name)
+def test_the_same_rows_again_leave_a_snapshot_as_it_is(spark, tmp_path, frame, file_format):
+    snapshots = Snapshots(spark, str(tmp_path), SCHEMA, file_format)
+    one, other = ("a", 1, None), (None, 2, 0.1)
+    snapshots.replace(frame(one, one, other))
+    written = all_files(tmp_path)
+    snapshots.replace(frame(other, one, one))
+    assert all_files(tmp_path) == written
+    snapshots.replace(frame(other, other, one))
+    assert rows(snapshots.read()) == [other, other, one]
+
+
 def test_a_stop_between_the_two_renames_of_a_swap_loses_nothing(spark, tmp_path, frame):
     snapshots = Snapshots(spark, str(tmp_path), SCHEMA)
     Path(snapshots.replace(frame(("a", 1, 1.0)))).rename(tmp_path / "_next")

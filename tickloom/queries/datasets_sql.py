@@ -68,7 +68,7 @@ sides AS (
     WHERE label_time < (FROM cutoff)),
 shares AS (
     SELECT *, sum(a) OVER up_to / sum(a) OVER whole - sum(b) OVER up_to / sum(b) OVER whole AS gap,
-           x NOT BETWEEN min(x) FILTER (a = 1) OVER whole AND max(x) FILTER (a = 1) OVER whole AS off
+           x < min(x) FILTER (a = 1) OVER whole OR x > max(x) FILTER (a = 1) OVER whole AS off
     FROM sides
     WINDOW whole AS (PARTITION BY feature, day), up_to AS (PARTITION BY feature, day ORDER BY x))
 SELECT feature, day, sum(a)::BIGINT AS train_rows, sum(b)::BIGINT AS test_rows,

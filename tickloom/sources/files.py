@@ -127,7 +127,7 @@ class FileSwap:
         return all(name.startswith("_") for name in self._table.names())
 
     def swap(self, old: Sequence[str], write: FolderWriter) -> None:
-        """Replace the `old` files by those that `write` makes, and add what it has in `_changes`."""
+        """Replace the `old` files by those that `write` makes, along with its `_changes`."""
         waiting = OwnFolder(self._spark, self._path, write)
         for name in old:
             waiting.entry(f"_old/{name}").create()

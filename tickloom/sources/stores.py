@@ -48,7 +48,8 @@ class Snapshots:
     """A table that every write replaces as a whole.
 
     The rows always lie in `folder`, which is `<path>/snapshot=current`, so any reader finds them
-    there, and Spark also under `path` itself. Earlier ones are kept under `_superseded`.
+    there, and Spark also under `path` itself. Earlier ones are kept under `_superseded`, so writing
+    the same rows again leaves the table as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: Format = PARQUET):
@@ -62,8 +63,11 @@ class Snapshots:
             self._spark, self._path, lambda folder: self._format.write(rows, folder, partition_by)
         )
         self._swap_in_next()
-        written.move_to(Folder(self._spark, f"{self._path}/_next"))
-        self._swap_in_next()
+        if self.exists() and self._has_rows_of(written):
+            written.remove()
+        else:
+            written.move_to(Folder(self._spark, f"{self._path}/_next"))
+            self._swap_in_next()
         return self.folder
 
     def exists(self) -> bool:
@@ -76,6 +80,10 @@ class Snapshots:
             return self._format.read(self._spark, newest, self._schema)
         return local_frame(self._spark, [], self._schema)
 
+    def _has_rows_of(self, folder: Folder) -> bool:
+        current, other = self.read(), self._format.read(self._spark, str(folder), self._schema)
+        return current.count() == other.count() and other.exceptAll(current).isEmpty()
+
     def _newest(self) -> str | None:
         folders = (f"{self._path}/_next", self.folder)
         return next((path for path in folders if Folder(self._spark, path).exists()), None)
