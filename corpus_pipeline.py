@@ -2,7 +2,11 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder, which
 also holds the `labels` and `benchmark` tables. All but the last return the columns they were given.
-A null or empty text passes every stage and has no tokens, and an empty table stays empty.
+A null or empty text passes every stage and has no tokens, and an empty table stays empty. Texts of
+any length are taken whole. Among copies the smallest id stays, and repeated rows end as one.
+
+A stage sees only its own input. A near copy that has lost its shared lines may thus no longer be
+one when near copies are looked for, and then stays with the lines that are its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -45,6 +45,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
 
     tokens = rows(corpus_pipeline.tokenize(spark, docs, folder), "doc_id", "text", "round_trips")
     assert tokens == [(doc_id, text or "", True) for doc_id, text in (texts | {105: "b"}).items()]
+    assert rows(corpus_pipeline.run(spark, folder), "doc_id", "text", "round_trips") == tokens
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
