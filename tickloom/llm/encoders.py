@@ -9,7 +9,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ from tickloom.llm.segments import MAY_BE_CUT, SPACE_MARK, Segments
 from tickloom.llm.token_counts import drops_white_space
 from tickloom.llm.transducers import is_plain_byte_level, spelled_bytes
 from tickloom.llm.word_merges import WordMerges
+from tickloom.llm.workers import worker_cache
 
 _IDS = pa.list_(pa.int32())
 # A library's result takes over a hundred times the memory of its input.
@@ -147,7 +148,7 @@ class TokenizerFile:
 
     def encoder(self) -> Encoder:
         """The loaded tokenizer, which a worker keeps from task to task."""
-        return _load(self)
+        return _load(self.suffix, self.model, self.plain_specials)
 
 
 def after_space(texts: pa.Array) -> pa.Array:
@@ -156,11 +157,11 @@ def after_space(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
 
 
-@lru_cache(maxsize=2)
-def _load(file: TokenizerFile) -> Encoder:
-    if file.suffix == ".model":
-        return _SentencePieceEncoder(file.model)
-    return _TokenizersEncoder(file.model, file.plain_specials)
+@worker_cache(2)
+def _load(suffix: str, model: bytes, plain_specials: bool) -> Encoder:
+    if suffix == ".model":
+        return _SentencePieceEncoder(model)
+    return _TokenizersEncoder(model, plain_specials)
 
 
 def _splits_off_letters(settings: dict) -> bool:

@@ -6,9 +6,10 @@ article. So the model sees which words there are, and where in the names they st
 
 import re
 import zlib
-from functools import lru_cache
 from typing import NamedTuple
 
+from tickloom.llm.workers import worker_cache
+
 # Elements and words by which sites commonly mark the article, or the furniture around it.
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -37,7 +38,7 @@ class NameSigns(NamedTuple):
     arrangement: int
 
 
-@lru_cache(1 << 14)
+@worker_cache(1 << 14)
 def name_signs(tag: str, classes: str, other_names: str) -> NameSigns:
     """The signs of an element with that `class` attribute, and that id, role and so on."""
     n_classes = len(classes.split())

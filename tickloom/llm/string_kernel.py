@@ -8,7 +8,6 @@ an insult with a letter put into it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -18,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickloom.llm.ragged import offsets_of, owners, ranges
+from tickloom.llm.workers import worker_cache
 
 _SENTENCES_AT_ONCE = 256
 _LONGEST_WORD = 32
@@ -184,7 +184,7 @@ class Landmarks:
         return parts
 
 
-@cache
+@worker_cache(4 * _LONGEST_WORD)
 def _omissions(length: int, max_gaps: int) -> tuple[np.ndarray, np.ndarray]:
     """A column of digit values, 0 for a skipped letter, for each subsequence; and its gaps."""
     sizes = range(length, max(length - max_gaps, 1) - 1, -1)

@@ -6,7 +6,7 @@ tells which tokens of side A stand for a token of side B.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from tickloom.llm.galloping import Alignment, Tokens
 from tickloom.llm.ragged import as_binary, as_lists, bytes_of, offsets_of
 from tickloom.llm.segments import Segments
 from tickloom.llm.waves import scan_in_waves
+from tickloom.llm.workers import worker_cache
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 OUTPUTS = {
@@ -148,7 +149,7 @@ def _spell(ids: pa.ListArray, table: pa.Array) -> pa.Array:
     return as_binary(offsets[ids.offsets.to_numpy()], data)
 
 
-@lru_cache(maxsize=1)
+@worker_cache(1)
 def _ids_with_signs(bits: int) -> pa.Array:
     return pa.array([f"{number}{sign}" for number in range(2**bits) for sign in _SIGNS])
 
