@@ -96,7 +96,9 @@ def test_a_failed_write_changes_nothing(table, plain_read):
 
 
 @pytest.mark.parametrize("renames", [1, 2, 5, 7])
-def test_a_write_stopped_among_its_swaps_is_completed(table, reopen, frame, monkeypatch, renames):
+def test_a_write_that_stops_among_its_swaps_counts_and_is_completed(
+    tmp_path, table, reopen, frame, plain_read, monkeypatch, renames
+):
     allowed, move_to = iter(range(renames)), Folder.move_to
 
     def move_or_stop(folder, target):
@@ -108,5 +110,18 @@ def test_a_write_stopped_among_its_swaps_is_completed(table, reopen, frame, monk
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "move_to", move_or_stop)
         table.upsert(frame(*incoming), tag="stopped")
-    assert rows(reopen().read()) == incoming + STORED[3:]
-    assert reopen().changes("stopped").count() == 3
+    as_stopped = all_files(tmp_path)
+    assert rows(reopen().read()) == incoming + STORED[3:] and all_files(tmp_path) == as_stopped
+    assert not reopen().upsert(frame(*incoming), tag="stopped")
+    assert plain_read() == incoming + STORED[3:] and reopen().changes("stopped").count() == 3
+
+
+def test_a_table_can_be_emptied_and_filled_again(table, frame):
+    assert table.replace(frame()) == {"deleted": 12} and rows(table.read()) == []
+    assert table.upsert(frame(*STORED)) == {"inserted": 12} and rows(table.read()) == STORED
+
+
+def test_a_folder_with_other_content_is_refused(tmp_path, reopen, frame):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(ValueError):
+        reopen().replace(frame(*STORED))

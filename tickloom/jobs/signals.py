@@ -44,6 +44,7 @@ def refresh_signals(
     """
     spark = backfill.runs.sparkSession
     history, models = candle_history(spark, history_path), SavedModels(spark, f"{output}/models")
+    history.recover()
     skipped = []
 
     # Rows of one attempt are copies of each other, so the bodies need not be read.

@@ -108,23 +108,23 @@ class FileSwap:
     """Exchanges some of a table's files for new ones, so that a stop at any moment loses no row.
 
     The new files and the names of the old ones first appear as `_next`, by one rename. From then on
-    the exchange counts: whoever uses the table next finishes it. An old file is removed if this
-    object wrote it, and else kept under `_superseded`.
+    the exchange counts, and after a stop the next writer finishes it. An old file is removed if
+    this object wrote it, and else kept under `_superseded`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path, self._table = spark, path, Folder(spark, path)
         self._own: dict[str, OwnFolder] = {}
 
+    def is_under_way(self) -> bool:
+        """Whether an exchange counts already, but has not been finished."""
+        return self._table.entry("_next").exists()
+
     def current(self) -> list[str]:
-        """The relative paths of the table's files."""
-        self.finish()
-        return self._table.part_files()
-
-    def is_empty(self) -> bool:
-        """Whether the table has neither a file nor a partition."""
-        self.finish()
-        return all(name.startswith("_") for name in self._table.names())
+        """The relative paths of the files that make up the table, wherever they lie just now."""
+        waiting = self._table.entry("_next")
+        staying = set(self._table.part_files()) - set(waiting.entry("_old").part_files())
+        return [*sorted(staying), *(f"_next/{name}" for name in waiting.part_files())]
 
     def swap(self, old: Sequence[str], write: FolderWriter) -> None:
         """Replace the `old` files by those that `write` makes, along with its `_changes`."""

@@ -47,7 +47,7 @@ class KeyedTable:
 
     def read(self, since: Column | None = None, before: Column | None = None) -> DataFrame:
         """The current rows. A table `by_month` can give a range of times, skipping the rest."""
-        rows = self._stored()
+        rows = self._rows_of(self.files()) if self._files.is_under_way() else self._stored()
         if since is not None:
             rows = rows.where((F.col("month") >= utc_month(since)) & (F.col("time") >= since))
         if before is not None:
@@ -58,6 +58,7 @@ class KeyedTable:
         self, rows: DataFrame, compare: Sequence[str] | None = None, tag: str | None = None
     ) -> Counter[str]:
         """Store those of `rows` that are new or differ in a `compare` column, by default in any."""
+        self.recover()
         stored = self._stored()
         if self._by_month:
             months = rows.select(F.unix_date(utc_month("time"))).distinct().collect()
@@ -68,14 +69,18 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, within: DataFrame | None = None) -> Counter[str]:
         """Make `rows` the whole table, or all of it that agrees with a row of `within`."""
+        self.recover()
         stored = self._stored()
         if within is not None:
             stored = stored.join(within, within.columns, "left_semi")
         return self._write(rows, stored, self._values)
 
-    def has_written(self, tag: str) -> bool:
-        """Whether a write with this tag has been completed."""
+    def recover(self) -> None:
+        """Finish a stopped write. Every write begins so; reads never change the table."""
         self._files.finish()
+
+    def has_written(self, tag: str) -> bool:
+        """Whether a write with this tag has been finished."""
         return Folder(self._spark, f"{self._path}/{_log(tag)}").exists()
 
     def changes(self, tag: str) -> DataFrame:
@@ -91,9 +96,15 @@ class KeyedTable:
         """The names of the table's files, which change whenever its content does."""
         return self._files.current()
 
+    def _is_new(self) -> bool:
+        names = [name for name in Folder(self._spark, self._path).names() if name[0] not in "_."]
+        if not all(name.startswith("month=" if self._by_month else "part-") for name in names):
+            raise ValueError(f"{self._path} holds something other than this table")
+        return not names
+
     def _stored(self) -> DataFrame:
         """The rows with their `month` and the name of their `file` below the table's folder."""
-        if self._files.is_empty():
+        if self._is_new():
             return local_frame(self._spark, [], f"{self._schema}, month date, file string")
         schema = f"{self._schema}, month date" if self._by_month else self._schema
         name = F.substring_index("_metadata.file_path", "/", -2 if self._by_month else -1)
@@ -103,7 +114,7 @@ class KeyedTable:
         self, rows: DataFrame, stored: DataFrame, compare: Sequence[str], tag: str | None = None
     ) -> Counter[str]:
         """Put `rows` in the place of some `stored` ones."""
-        if self._files.is_empty() and not tag:
+        if self._is_new() and not tag:
             self._files.swap([], lambda folder: self._write_files(rows, folder))
             return +Counter(inserted=self.read().count())
 
@@ -118,7 +129,7 @@ class KeyedTable:
                 kept = self._rows_of(replaced).join(changes, self._keys, "left_anti")
                 fresh = changes.where(F.col("action") != "deleted").select(*self._columns)
                 if counts:
-                    self._write_files(fresh.unionByName(kept), folder)
+                    self._write_files(fresh.union(kept.select(*self._columns)), folder)
                 if records:
                     PARQUET.write(changes.select(*self._keys, "action"), f"{folder}/{_log(tag)}")
 
@@ -141,12 +152,16 @@ class KeyedTable:
 
     def _rows_of(self, files: list[str]) -> DataFrame:
         if not files:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{f}" for f in files))
+            return local_frame(self._spark, [], self._schema).withColumns(self._partition())
+        paths = [f"{self._path}/{file}" for file in files]
+        return PARQUET.read(self._spark, paths, self._schema).withColumns(self._partition())
+
+    def _partition(self) -> dict[str, Column]:
+        return {"month": utc_month("time")} if self._by_month else {}
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         """Ranges keep a symbol's rows in few files, and still split a symbol with very many."""
-        months = {"month": utc_month("time")} if self._by_month else {}
+        months = self._partition()
         order = [*months, *self._keys]
         rows = rows.select(*self._columns).withColumns(months).repartitionByRange(*order)
         file_rows = self._spark.conf.get(FILE_ROWS_SETTING, str(FILE_ROWS))
