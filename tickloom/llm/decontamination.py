@@ -1,7 +1,8 @@
 """Benchmark decontamination by SimHash fingerprints of item-sized windows.
 
-1. A corpus has a window for every word and every item size, far too many to fingerprint. A Bloom
-   filter, which knows neither items nor sizes, marks the stretches that may be quotations.
+1. A corpus has a window for every word and every item size, far too many to fingerprint. The
+   benchmark's runs of words, behind a Bloom filter, mark the stretches that may be quotations.
+   They tell neither the item nor its size.
 2. The item-sized windows around those stretches are fingerprinted.
 3. A multi-index over the items' fingerprints names the items that a window may leak.
 4. The exact weighted similarity of their shingles decides.
@@ -24,7 +25,6 @@ _SIZE_STEP = 1.1
 _SLIDE = 4
 # Unrelated fingerprints differ in half of their bits, and those at the threshold in a quarter.
 _UNRELATED_SHARE = 0.37
-_ANYWHERE, _OPENS, _CLOSES = range(3)
 
 
 @dataclass(frozen=True)
@@ -123,20 +123,19 @@ def drop_contaminated(
 
 
 def _runs(texts: DataFrame, items: DataFrame, lengths: list[int], rule: LeakRule) -> DataFrame:
-    """Where a `doc` seems to have `width` words of an item, and whether they open or close it."""
+    """Where a `doc` has `width` words of an item, and whether they open or close it."""
     words, position, width = F.col("words"), F.col("position"), F.col("width")
     in_run = (F.when(width > i, F.get(words, position + i)) for i in range(rule.run_words))
     run, last = F.xxhash64(*in_run).alias("run"), F.size(words) - width
     positions = F.explode(F.sequence(F.lit(0), last))
 
-    at_edges = F.when(position == 0, _OPENS), F.when(position == last, _CLOSES)
-    roles = F.array(F.lit(_ANYWHERE), *at_edges)
-    known = (
+    at_edges = F.bool_or(position == 0).alias("opens"), F.bool_or(position == last).alias("closes")
+    known = store(
         items.withColumn("width", F.least(F.size(words), F.lit(rule.run_words)))
         .withColumn("position", positions)
-        .select(run, F.explode(F.array_compact(roles)).alias("role"))
+        .groupBy(run)
+        .agg(*at_edges)
     )
-    screen = Screen(known, "run", "role")
     # A short item is one short run, so the texts are also cut into runs of its length.
     widths = sorted({rule.run_words, *(n for n in lengths if n < rule.run_words)})
     runs = (
@@ -146,9 +145,7 @@ def _runs(texts: DataFrame, items: DataFrame, lengths: list[int], rule: LeakRule
         .withColumn("position", positions)
         .select("doc", "width", "position", run)
     )
-    runs = screen.passing(runs, "run", F.lit(_ANYWHERE))
-    runs = screen.marked(runs, "opens", "run", F.lit(_OPENS))
-    return screen.marked(runs, "closes", "run", F.lit(_CLOSES)).drop("run").distinct()
+    return screened_join(runs, known, "run").drop("run").distinct()
 
 
 def _stretches(texts: DataFrame, items: DataFrame, lengths: list[int], rule: LeakRule) -> DataFrame:
