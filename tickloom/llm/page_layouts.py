@@ -78,7 +78,7 @@ class MadeUpPage:
             heading = f"<{tag}{self._pick('', '', ' class=title')}>{title}</{tag}>"
             if self._style in ("semantic", "both") and self._chance(0.15):
                 heading = f"<header>{heading}</header>"
-        shape = self._pick("flat", "flat", "flat", "flat", "body", "body", "sections", "chapters")
+        shape = self._pick(*["flat"] * 4, "body", "body", "sections", "chapters", "chapters")
         if shape == "chapters":
             prose = self._some(0.6, self._prose) + self._chapter()
             prose += self._some(0.4, *[self._chapter] * 3)
@@ -94,8 +94,9 @@ class MadeUpPage:
         return self._part("article", inner) if self._chance(0.88) else inner
 
     def _chapter(self) -> str:
-        heading = f"<h2>{self._kept(1, 4)}</h2>" if self._chance(0.8) else ""
-        return f"<section id={self._pick(*_SECTIONS)}>{heading}{self._prose()}</section>"
+        heading = f"<h2>{self._kept(1, 4)}</h2>" if self._chance(0.5) else ""
+        prose = self._prose() if self._chance(0.5) else f"<p>{self._kept(8, 120)}</p>"
+        return f"<section id={self._pick(*_SECTIONS)}>{heading}{prose}</section>"
 
     def _prose(self) -> str:
         paragraph = self._pick(*["<p>{}</p>"] * 6, "<p>{}", "<div>{}</div>", "{}<br><br>")

@@ -57,10 +57,13 @@ def fit_weights(
     rate: float = 0.5,
     penalty: float = 0.003,
 ) -> np.ndarray:
-    """Maximise the likelihood of each tree's node states by AdaGrad, from the `initial` weights."""
-    weights, history = initial.copy(), np.full(initial.shape, 0.1)
+    """Maximise the likelihood of each tree's node states by AdaGrad, from the `initial` weights.
+
+    The result is the mean over the second half of the steps, which no single batch can sway.
+    """
+    weights, mean, history = initial.copy(), initial.copy(), np.full(initial.shape, 0.1)
     draws = np.random.default_rng(0)
-    for _ in range(steps if examples else 0):
+    for step in range(steps if examples else 0):
         batch = draws.integers(len(examples), size=batch_trees)
         forests, labels = zip(*(examples[i] for i in batch))
         forest, states = Forest.join(forests), np.append(np.concatenate(labels), 0)
@@ -73,4 +76,5 @@ def fit_weights(
         gradient = np.tensordot(carries, errors, (0, 0)) - penalty * (weights - initial)[used]
         history[used] += gradient**2
         weights[used] += rate * gradient / np.sqrt(history[used])
-    return weights
+        mean += (weights - mean) / max(1, step + 1 - steps // 2)
+    return mean
