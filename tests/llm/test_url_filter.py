@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+import xxhash
 
 from tests.builders import rows
 from tests.llm.corpus import keeps_clashing_columns, made_up_words, with_clashing_columns
 from tickloom.llm import queries
-from tickloom.llm.url_filter import Rule, apply_rules, filter_urls, fit_url_model
+from tickloom.llm.url_filter import RULES, Rule, apply_rules, filter_urls, fit_url_model
+from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
 
 
@@ -64,6 +66,76 @@ def test_the_longest_fitting_rule_decides(spark):
     assert rows(tied, "verdict") == [("block",)]
 
 
+def test_a_shuffled_table_of_rules_equals_a_plain_loop(spark):
+    random = Random(3)
+
+    def place():
+        host = ".".join(random.choices(["a", "ba", "c", "é"], k=random.randint(2, 5)))
+        path = "/" + "".join(random.choices("xy/😀", k=random.randint(2, 9)))
+        return "busy.a" if random.random() < 1 / 3 else host, path
+
+    rules = [(random.choice(["allow", "block"]), *place()) for _ in range(3000)]
+    places = [place() for _ in range(500)] + [("a." * 50_000 + "busy.a", "/xy")]
+
+    def ruling(host, path):
+        fitting = [
+            (len(ending + prefix), verdict, ending + prefix)
+            for verdict, ending, prefix in rules
+            if path.startswith(prefix) and f".{host}".endswith(f".{ending}")
+        ]
+        return max(fitting, default=(0, None, None))[1:]
+
+    table = local_frame(spark, [*rules, ("block", None, "/"), ("block", "a", None)], RULES)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ruled = apply_rules(pages(spark, [f"x://{host}{path}" for host, path in places]), table)
+        found = {row.page_id: (row.verdict, row.rule) for row in ruled.collect()}
+    assert found == {number: ruling(*where) for number, where in enumerate(places)}
+    assert {verdict for verdict, _ in found.values()} == {"allow", "block", None}
+
+
+@pytest.mark.parametrize("verdict", ["deny", None])
+def test_an_unknown_verdict_is_refused(spark, verdict):
+    with pytest.raises(ValueError, match="verdict"):
+        apply_rules(pages(spark, []), [Rule(verdict, "a")])
+
+
+def test_calibrated_verdicts_of_repeated_urls_equal_a_plain_loop(spark):
+    labelled = [
+        (url.replace(".invalid", ".good.invalid" if accepted else ".bad.invalid"), accepted)
+        for number, (url, accepted) in enumerate(made_up_urls(150, 4))
+        for _ in range(1 + number % 3)
+    ]
+    unruled = [url for url, _ in made_up_urls(40, 5)]
+
+    def log_ratio(examples):
+        good, bad = (mean_log_likelihood([u for u, y in examples if y == side]) for side in (1, 0))
+        return lambda url: good(url) - bad(url)
+
+    def chance(ratio):
+        return 1 / (1 + math.exp(-slope * ratio - intercept))
+
+    def is_held_out(url):
+        return int.from_bytes(xxhash.xxh64(url.encode(), seed=42).digest(), signed=True) % 5 == 0
+
+    trial = log_ratio([(url, y) for url, y in labelled if not is_held_out(url)])
+    points = [(round(trial(url), 3), y) for url, y in labelled if is_held_out(url)]
+    sizes = Counter(y for _, y in points)
+    targets = {True: (sizes[True] + 1) / (sizes[True] + 2), False: 1 / (sizes[False] + 2)}
+    slope = intercept = 0.0
+    for _ in range(5000):
+        errors = [(ratio, targets[y] - chance(ratio)) for ratio, y in points]
+        slope += 0.02 * (sum(ratio * error for ratio, error in errors) - 0.05 * slope)
+        intercept += 0.02 * (sum(error for _, error in errors) - 0.05 * intercept)
+
+    rules = [Rule("allow", "good.invalid"), Rule("block", "bad.invalid")]
+    judged = filter_urls(pages(spark, unruled + [url for url, _ in labelled]), rules).collect()
+    learned = sorted(row for row in judged if row.rule is None)
+    expected = list(map(chance, map(log_ratio(labelled), unruled)))
+    assert len(judged) == len(unruled) + len(labelled)
+    assert [row.accept_probability for row in learned] == pytest.approx(expected, abs=1e-6)
+    assert [row.verdict == "allow" for row in learned] == [p >= 0.5 for p in expected]
+
+
 def test_ratios_equal_a_plain_loop_and_separate_held_out_urls(spark):
     labelled, held_out = made_up_urls(400, 1), [*made_up_urls(100, 2), ("😀", None), ("", None)]
     model = fit_url_model(local_frame(spark, labelled, "url string, accepted boolean"))

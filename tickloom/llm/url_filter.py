@@ -1,7 +1,7 @@
 """URL filtering: explicit rules first, then a ratio of two character language models.
 
 One Markov model is counted from accepted URLs and one from rejected ones. Counting, smoothing and
-scoring are joins and aggregates of Spark's own functions, and the counts are a table of any size.
+scoring are joins and aggregates of Spark's own functions. Rules and counts are tables of any size.
 """
 
 import string
@@ -10,13 +10,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.calibration import Calibration, calibrate
 from tickloom.llm.frames import look_up, store, text_or_empty, with_computed
+from tickloom.sources.tables import local_frame
+
+RULES = "verdict string, host string, path string"
 
 _CLASSES = ("accepted", "rejected")
+_RULING = ("host", "path", "rule", "verdict")
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHANCE = 1 / 256
 _CALIBRATION_FOLDS = 5
@@ -55,20 +59,18 @@ class UrlModel:
         `log_ratio` is the log likelihood under the accepted model less that under the rejected
         one, per character, the end counting as one. A null URL is empty.
         """
-        url_hash = F.xxhash64(text_or_empty("url")).alias("url_hash")
-        grams = rows.select(url_hash, F.explode(_grams(self.settings.order)).alias("gram"))
+        return _with_url_columns(rows, self.scores_by_digest(rows))
+
+    def scores_by_digest(self, rows: DataFrame) -> DataFrame:
+        """The `log_ratio` and `accept_probability` of each distinct URL, by its `digest`."""
+        urls = rows.select(_digest(), "url")
+        grams = urls.select("digest", F.explode(_grams(self.settings.order)).alias("gram"))
         ratios = look_up(grams, self._gram_ratios(grams.select("gram").distinct()), ["gram"])
         # A decimal mean does not depend on the order in which partitions are added up.
         mean = F.avg(F.col("ratio").cast("decimal(18, 12)")).cast("double").alias("log_ratio")
-        scored = look_up(
-            rows.select(url_hash, F.struct("*").alias("row")),
-            ratios.groupBy("url_hash").agg(mean),
-            ["url_hash"],
-        )
         log_odds = self.calibration.slopes[0] * F.col("log_ratio") + self.calibration.intercept
-        row = F.col("row").withField("log_ratio", F.col("log_ratio"))
-        row = row.withField("accept_probability", 1 / (1 + F.exp(-log_odds)))
-        return scored.select(row.alias("row")).select("row.*")
+        means = ratios.groupBy("digest").agg(mean)
+        return means.withColumn("accept_probability", 1 / (1 + F.exp(-log_odds)))
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         """The log ratio of the chances of each gram's last character, given those before it."""
@@ -106,57 +108,25 @@ def fit_url_model(labelled: DataFrame, settings: MarkovSettings = MarkovSettings
     The calibration comes from a fifth of the URLs, scored by models counted without them. Only a
     histogram of those scores is gathered. Without labelled URLs, every probability is one half.
     """
-    labelled = labelled.select("url", "accepted").where(F.col("accepted").isNotNull())
-    held_out = F.pmod(F.xxhash64(text_or_empty("url")), F.lit(_CALIBRATION_FOLDS)) == 0
-    tallies = [
-        F.count_if(F.col("accepted")).alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-    ]
-    grams = store(
-        labelled.select(
-            held_out.alias("held_out"), "accepted", F.explode(_grams(settings.order)).alias("gram")
-        )
-        .groupBy("held_out", "gram")
-        .agg(*tallies)
-    )
-    trial = UrlModel(_count_strings(grams.where(~F.col("held_out")), settings.order), settings)
-    histogram = trial.score(labelled.where(held_out)).groupBy(F.round("log_ratio", 3)).agg(*tallies)
-    bins = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3)
-    calibration = calibrate(bins[:, :1], bins[:, 1], bins[:, 2])
-    return UrlModel(_count_strings(grams, settings.order), settings, calibration)
+    return _fit(labelled.select("url", "accepted", F.lit(1).alias("copies")), settings)
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: DataFrame | Sequence[Rule]) -> DataFrame:
     """Add, or replace, the `host` and `path` of each `url`, and its `rule` and `verdict` or null.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case. The path runs
     on up to `?` or `#`. Both are empty for a null URL or one without `://`. Of the rules that fit,
     the longest wins, and of equally long ones a block.
+
+    `rules` may be a table of `RULES` of any size, such as a public blocklist. Repeated rules count
+    once, one with a null host or path fits nothing, and an unknown verdict is a `ValueError`.
     """
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("a rule's verdict is 'allow' or 'block'")
-    url, address = text_or_empty("url"), r"://([^/?#]*)([^?#]*)"
-    host = F.regexp_extract(url, address, 1)
-    located = with_computed(
-        pages,
-        host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
-        path=F.regexp_extract(url, address, 2),
-    )
-    dotted_host = F.concat(F.lit("."), "host")
-    fitting = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
-        )
-        for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r), reverse=True)
-    ]
-    winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    return with_computed(located, rule=winner[0], verdict=winner[1])
+    return _with_url_columns(pages, _rulings(pages, rules).select(_digest(), *_RULING))
 
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: DataFrame | Sequence[Rule],
     model: UrlModel | None = None,
     min_accept_probability: float = 0.5,
 ) -> DataFrame:
@@ -164,14 +134,95 @@ def filter_urls(
 
     Where no rule fits, a URL is allowed if its `accept_probability` reaches the minimum. Unless a
     `model` is given, one is fitted on all the URLs that the rules decide, which extends the rules
-    to similar URLs. Repeated rows count as often as they come, and each gets its verdict.
+    to similar URLs. Repeated rows count as often as they come, and each gets its verdict, but a
+    URL is matched and scored only once.
     """
-    ruled = apply_rules(pages, rules)
-    accepted = (F.col("verdict") == "allow").alias("accepted")
-    model = model or fit_url_model(ruled.select("url", accepted))
+    ruled = store(_rulings(pages, rules))
+    labelled = ruled.select("url", "copies", (F.col("verdict") == "allow").alias("accepted"))
+    model = model or _fit(labelled, MarkovSettings())
     is_likely = F.col("accept_probability") >= min_accept_probability
-    learned = F.when(is_likely, "allow").otherwise("block")
-    return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learned))
+    verdict = F.coalesce("verdict", F.when(is_likely, "allow").otherwise("block"))
+    scored = ruled.select(_digest(), *_RULING).join(model.scores_by_digest(ruled), "digest")
+    return _with_url_columns(pages, scored.withColumn("verdict", verdict))
+
+
+def _fit(labelled: DataFrame, settings: MarkovSettings) -> UrlModel:
+    """As `fit_url_model`, with each row standing for its number of `copies`."""
+    accepted = F.col("accepted")
+    labelled = labelled.where(accepted.isNotNull())
+    held_out = F.pmod(F.xxhash64(text_or_empty("url")), F.lit(_CALIBRATION_FOLDS)) == 0
+    tallies = [
+        F.sum(F.when(is_member, F.col("copies")).otherwise(0)).alias(name)
+        for name, is_member in zip(_CLASSES, (accepted, ~accepted))
+    ]
+    grams = store(
+        labelled.withColumn("held_out", held_out)
+        .withColumn("gram", F.explode(_grams(settings.order)))
+        .groupBy("held_out", "gram")
+        .agg(*tallies)
+    )
+    trial = UrlModel(_count_strings(grams.where(~F.col("held_out")), settings.order), settings)
+    histogram = trial.score(labelled.where(held_out)).groupBy(F.round("log_ratio", 3)).agg(*tallies)
+    bins = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3)
+    calibration = calibrate(bins[:, :1], bins[:, 1], bins[:, 2])
+    return UrlModel(_count_strings(grams, settings.order), settings, calibration)
+
+
+def _rulings(pages: DataFrame, rules: DataFrame | Sequence[Rule]) -> DataFrame:
+    """Each distinct `url` with its number of `copies` and the columns of `apply_rules`.
+
+    The endings of a host first fetch the lengths of their rules' paths. The URL's path, cut to each
+    length, then completes an exact key, so a URL never meets all the rules of a busy host.
+    """
+    rules, depths = _checked(pages.sparkSession, rules)
+    lengths = rules.groupBy("ending").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    address = r"://([^/?#]*)([^?#]*)"
+    host = F.regexp_extract("url", address, 1)
+    urls = with_computed(
+        pages.groupBy(text_or_empty("url").alias("url")).agg(F.count("*").alias("copies")),
+        host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
+        path=F.regexp_extract("url", address, 2),
+    )
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in depths)))
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    by_host = look_up(urls.withColumn("ending", F.explode(endings)), lengths, ["ending"], "left")
+    keys = by_host.withColumn("prefix", F.explode_outer(prefixes))
+
+    rule = F.concat("ending", "prefix").alias("rule")
+    fitting = F.when(F.isnotnull("verdict"), F.struct(F.length(rule), "verdict", rule))
+    return (
+        keys.join(rules, ["ending", "prefix"], "left")
+        .groupBy(*urls.columns)
+        .agg(F.max(fitting).alias("winner"))
+        .select(*urls.columns, "winner.rule", "winner.verdict")
+    )
+
+
+def _checked(spark: SparkSession, rules: DataFrame | Sequence[Rule]) -> tuple[DataFrame, list[int]]:
+    """One stored `verdict` per host `ending` and path `prefix`, and the hosts' label counts."""
+    table = rules if isinstance(rules, DataFrame) else local_frame(spark, rules, RULES)
+    is_unknown = ~F.col("verdict").isin("allow", "block").eqNullSafe(True)
+    depth = F.array_size(F.split("host", r"\."))
+    unknown, depths = table.agg(F.count_if(is_unknown), F.collect_set(depth)).first()
+    if unknown:
+        raise ValueError("a rule's verdict is 'allow' or 'block'")
+    by_place = table.groupBy(F.col("host").alias("ending"), F.col("path").alias("prefix"))
+    return store(by_place.agg(F.max("verdict").alias("verdict"))), sorted(depths) or [1]
+
+
+def _digest() -> Column:
+    """128 bits that stand for the `url`, too many for two URLs of any crawl to share."""
+    return F.unhex(F.sha2(text_or_empty("url"), 256).substr(1, 32)).alias("digest")
+
+
+def _with_url_columns(rows: DataFrame, by_digest: DataFrame) -> DataFrame:
+    """Add to each row, or replace in it, the columns that a table holds for its URL's `digest`."""
+    joined = look_up(rows.select(_digest(), F.struct("*").alias("row")), by_digest, ["digest"])
+    row = F.col("row")
+    for name in by_digest.drop("digest").columns:
+        row = row.withField(name, F.col(name))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _grams(order: int) -> Column:
