@@ -49,6 +49,15 @@ def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return potentials
 
 
+def sum_by_feature(features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct feature ids, and for each the sum of the `values` of the nodes that have it."""
+    ordered = np.sort(features, axis=1)
+    nodes, columns = np.nonzero(np.diff(ordered, axis=1, prepend=-1))
+    used, places = np.unique(ordered[nodes, columns], return_inverse=True)
+    sums = [np.bincount(places, cell[nodes]) for cell in values.reshape(len(values), -1).T]
+    return used, np.stack(sums, axis=1).reshape(-1, *values.shape[1:])
+
+
 def fit_weights(
     examples: Sequence[tuple[Forest, np.ndarray]],
     initial: np.ndarray,
@@ -70,10 +79,8 @@ def fit_weights(
         # The gradient is what was observed on each edge less what the model expects there.
         errors = -edge_marginals(forest, weights)
         errors[np.arange(len(errors)), states[forest.parents], states[:-1]] += 1
-        used, places = np.unique(forest.features, return_inverse=True)
-        carries = np.zeros((len(errors), len(used)))
-        np.put_along_axis(carries, places, 1, axis=1)
-        gradient = np.tensordot(carries, errors, (0, 0)) - penalty * (weights - initial)[used]
+        used, totals = sum_by_feature(forest.features, errors)
+        gradient = totals - penalty * (weights[used] - initial[used])
         history[used] += gradient**2
         weights[used] += rate * gradient / np.sqrt(history[used])
         mean += (weights - mean) / max(1, step + 1 - steps // 2)
