@@ -1,9 +1,11 @@
 """Line deduplication against a plain loop. All texts are made up."""
 
-from itertools import combinations_with_replacement
+import re
+from itertools import accumulate, combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.builders import rows
@@ -107,11 +109,36 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypat
     assert cleaned(spark, texts) == texts
 
 
+def chunks_in_a_loop(own_lines):
+    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own_lines]
+    rolled = [(before << 1 | before >> 63) ^ own for before, own in pairwise(hashes)]
+    gap = {number: (value + 2**63) % 2**64 - 2**63 for number, value in enumerate(rolled, 1)}
+    cuts = [n for n in range(2, len(own_lines) - 1) if gap[n] < min(gap[n - 1], gap[n + 1])]
+    for start, end in pairwise([0, *cuts, len(own_lines)]):
+        filled = [line for line in own_lines[start:end] if re.search(r"(?a)\S", line)]
+        if len(filled) >= 2 and len("\n".join(own_lines[start:end])) >= 32:
+            yield start, end - start
+
+
+def passages_in_a_loop(own_lines):
+    words = [len(re.findall(r"(?a)\S+", line)) for line in own_lines]
+    filled = [number for number, count in enumerate(words) if count]
+    for place, own in enumerate(filled):
+        for walk in (filled[place:], filled[place::-1]):
+            totals = accumulate(words[number] for number in walk)
+            other = next((number for number, total in zip(walk, totals) if total > 50), None)
+            if other is not None:
+                yield min(own, other), abs(own - other) + 1
+    for own, after in pairwise(filled):
+        if words[own] > 50 and after > own + 1:
+            yield own, after - own + 1
+
+
 def test_the_sample_documents_lose_what_a_loop_would_remove(spark, sample_dir):
     seen, expected = set(), []
-    for doc_id, own_lines, spans in chunked(read_corpus_table(spark, sample_dir, "documents")):
-        removed = set()
-        for start, size in sorted(spans):
+    for doc_id, text in rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"):
+        own_lines, removed = text.split("\n"), set()
+        for start, size in sorted({*chunks_in_a_loop(own_lines), *passages_in_a_loop(own_lines)}):
             chunk = tuple(own_lines[start : start + size])
             removed.update(range(start, start + size) if chunk in seen else ())
             seen.add(chunk)
