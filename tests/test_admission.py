@@ -3,6 +3,7 @@
 from collections import defaultdict
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tickloom.operators.admission import RateLimit, Slots, allowed_requests, rat
 from tickloom.schemas import API_REQUESTS
 from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
+from tickloom.streaming.admission import contenders
 
 
 def decide_in_a_loop(requests, limit):
@@ -80,3 +82,22 @@ def test_the_sequential_work_follows_the_allowed_requests():
 def test_a_limit_must_allow_something():
     with pytest.raises(ValueError):
         RateLimit(max_requests=0)
+
+
+@pytest.mark.parametrize("count, chunk_rows", [(1, 7), (3, 1), (3, 100), (500, 64), (3, 10_000)])
+def test_the_first_requests_of_each_second_contend_however_they_are_chunked(count, chunk_rows):
+    random = Random(count)
+    requests = [(2**62 + number, random.randrange(-20, 20)) for number in range(400)]
+    by_second = defaultdict(list)
+    for request in requests:
+        by_second[request[1]].append(request)
+    expected = sorted(request for own in by_second.values() for request in own[:count])
+
+    table = pd.DataFrame(random.sample(requests, 400), columns=["request_id", "timestamp"])
+    chunks = (table[start : start + chunk_rows] for start in range(0, 400, chunk_rows))
+    assert list(zip(*contenders(chunks, count))) == expected
+
+
+def test_slots_taken_under_a_higher_limit_must_expire_first():
+    slots = Slots(RateLimit(2, 5), taken=[(0, 1), (1, 2), (2, 1)])
+    assert slots.admit([3, 5, 6, 7, 8], [9] * 5) == [(6, 1), (7, 1)]

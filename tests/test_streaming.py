@@ -290,3 +290,13 @@ def test_streamed_scores_equal_batch_scores(spark, harness, tmp_path):
     stream.land(*table[30:])
     scores = stream.land(*table[:30])
     assert scores == rows(model.score(candles), "symbol", "time", "close", "prob_up")
+
+
+def test_a_restart_under_a_lower_limit_counts_the_requests_allowed_before(harness):
+    stream = harness(Admissions, RateLimit(3, 5))
+    stream.land((1, "u", 0), (2, "u", 0), (3, "u", 0))
+    job = Admissions(stream.spark, str(stream.output), RateLimit(1, 5))
+    stream.new_job = lambda: job
+    decided = stream.land((4, "u", 1), (5, "u", 5), (6, "u", 5), (7, "u", 4))
+    assert [row[-1] for row in decided[3:]] == ["rejected", "allowed", "rejected", "late"]
+    assert job.figures == {"allowed": 1, "rejected": 2, "late": 1}

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.cli.options import CANDLES, LANDING, MODELS, OUTPUT, Command, Option, read_candles
 from tickloom.jobs.reports import Report
+from tickloom.operators.admission import RateLimit
 from tickloom.streaming.admission import Admissions
 from tickloom.streaming.candles import CandleFeatures, CandleScores
 from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
@@ -30,6 +31,12 @@ def stream(spark: SparkSession, args: Namespace) -> Report:
     return _JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch, args.every)
 
 
+def stream_admissions(spark: SparkSession, args: Namespace) -> Report:
+    """Allow or reject the newly landed requests, under a limit per user that you choose."""
+    job = Admissions(spark, args.output, RateLimit(args.max_requests, args.window_seconds))
+    return job.run(args.landing, args.files_per_batch, args.every)
+
+
 def stream_scores(spark: SparkSession, args: Namespace) -> Report:
     """Score the newly landed candles with the newest model that `refresh-signals` saved."""
     job = CandleScores(spark, args.output, args.models)
@@ -49,9 +56,14 @@ _RUNNING = (
     Option("--files-per-batch", "limit on a micro-batch", type=int, default=None),
     Option("--every", "keep running at an interval such as '30 seconds'", default=None),
 )
+_LIMIT = (
+    Option("--max-requests", "requests per user in a window", type=int),
+    Option("--window-seconds", "length of the sliding window", type=int),
+)
 
 COMMANDS = (
     Command("stream", stream, [Option("job", "which job to run", choices=_JOBS), *_RUNNING]),
+    Command("stream-admissions", stream_admissions, [*_LIMIT, *_RUNNING]),
     Command("stream-scores", stream_scores, [MODELS, *_RUNNING]),
     Command("stream-signals", stream_signals, [*CANDLES, MODELS, *_RUNNING]),
 )

@@ -33,7 +33,10 @@ class RateLimit:
 
 
 class Slots:
-    """One user's slots. `taken` lists the seconds that still occupy any, and how many each."""
+    """One user's slots. `taken` lists the seconds that still occupy any, and how many each.
+
+    Slots taken under a higher limit stay taken, so none is free until enough of them have expired.
+    """
 
     def __init__(self, limit: RateLimit, taken: Iterable[tuple[int, int]] = ()):
         self.taken, self._window = deque(taken), limit.window_seconds
@@ -49,7 +52,7 @@ class Slots:
         while at < len(seconds):
             while taken and taken[0][0] + window <= seconds[at]:
                 free += taken.popleft()[1]
-            if free:
+            if free > 0:
                 grant = seconds[at], min(free, amounts[at])
                 taken.append(grant)
                 granted.append(grant)

@@ -1,6 +1,6 @@
 """Rate limiting of requests as they arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,6 +33,9 @@ class Admissions(StreamJob):
     store holds each user's newest second and taken slots. Only the first few requests of a second
     go to that state, which rules on the second as a whole. All requests then join these rulings,
     so a flood from one user is never gathered in one task.
+
+    A restart may change `max_requests`. Requests allowed before then count against the new limit.
+    A run reports how many requests got each decision.
     """
 
     input_schema = API_REQUESTS
@@ -42,6 +45,7 @@ class Admissions(StreamJob):
         super().__init__(spark, output)
         self._limit = limit
         self._decisions = AppendLog(spark, f"{output}/decisions", _DECISIONS)
+        self.figures.update(allowed=0, rejected=0, late=0)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         limit, second = self._limit, ["user_id", "timestamp"]
@@ -66,6 +70,7 @@ class Admissions(StreamJob):
         )
         ruled = join_null_safe(requests, rulings, ["user_id", "timestamp"], "left")
         self._decisions.append(ruled.withColumn("decision", decision), tag)
+        self.figures.update(dict(self._decisions.read(tag).groupBy("decision").count().collect()))
 
 
 def _rule(
@@ -73,7 +78,7 @@ def _rule(
 ) -> Iterator[pd.DataFrame]:
     """A user's rulings on each second that has a timely request."""
     newest, *taken = state.getOption or (_BIGINT.min, [], [])
-    ids, times = _contenders(chunks, limit.max_requests)
+    ids, times = contenders(chunks, limit.max_requests)
     is_timely = times >= np.maximum(np.maximum.accumulate(times), newest)
     if not is_timely.any():
         return
@@ -91,11 +96,28 @@ def _rule(
     })
 
 
-def _contenders(chunks: Iterator[pd.DataFrame], count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and times of the requests in order of arrival, thinned as more chunks come in."""
-    rows = next(chunks)
+def contenders(chunks: Iterable[pd.DataFrame], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and times of each second's first `count` requests, in order of arrival.
+
+    Chunks wait until they outnumber the rows kept so far. Memory thus stays within about twice the
+    result, and a busy user's rows are not sorted anew for every chunk.
+    """
+    kept, waiting, waiting_rows = np.empty((0, 2), np.int64), [], 0
     for chunk in chunks:
-        rows = pd.concat([rows, chunk]).sort_values("request_id").groupby("timestamp").head(count)
-    ids = rows["request_id"].to_numpy()
-    arrival = np.argsort(ids)
-    return ids[arrival], rows["timestamp"].to_numpy()[arrival]
+        waiting.append(np.column_stack([chunk["request_id"], chunk["timestamp"]]))
+        waiting_rows += len(chunk)
+        if waiting_rows >= len(kept):
+            kept, waiting, waiting_rows = _first_of_seconds([kept, *waiting], count), [], 0
+    if waiting:
+        kept = _first_of_seconds([kept, *waiting], count)
+    ids, times = kept[np.argsort(kept[:, 0])].T
+    return ids, times
+
+
+def _first_of_seconds(parts: list[np.ndarray], count: int) -> np.ndarray:
+    """Of rows of an id and a time, those with the `count` lowest ids at their time."""
+    rows = np.concatenate(parts)
+    rows = rows[np.lexsort(rows.T)]
+    is_early = np.ones(len(rows), bool)
+    is_early[count:] = rows[count:, 1] != rows[:-count, 1]
+    return rows[is_early]
