@@ -9,7 +9,7 @@ from tickloom.cli import main
 from tickloom.jobs.backfill import candle_history
 from tickloom.jobs.features import stored_features
 from tickloom.jobs.signals import served_signals
-from tickloom.schemas import ARCHIVED_LINES, BACKFILL_RUNS, FEED_DELIVERIES
+from tickloom.schemas import API_REQUESTS, ARCHIVED_LINES, BACKFILL_RUNS, FEED_DELIVERIES
 from tickloom.sources.tables import local_frame
 
 
@@ -152,3 +152,12 @@ def test_a_published_candle_history_is_checked_for_drift(run, spark, tmp_path):
     assert (code, outcome["candles"]) == (0, 240)
     code, drift = run("check-drift --candles ~/out/candles --trained-until 2024-01-09 --output ~/d")
     assert code == 1 and "volatility_24" in drift["drifted"] and "volume" not in drift["drifted"]
+
+
+def test_requests_are_decided_under_the_given_limit(run, spark, tmp_path):
+    requests = [(1, "u", 0), (2, "u", 59), (3, "u", 60), (4, "u", 30)]
+    local_frame(spark, requests, API_REQUESTS).write.parquet(f"{tmp_path}/landed")
+    command = "stream-admissions --max-requests 1 --window-seconds 60 --landing ~/landed"
+    for expected in ([2, 1, 1], [0, 0, 0]):
+        code, outcome = run(f"{command} --output ~/out")
+        assert (code, [outcome[name] for name in ("allowed", "rejected", "late")]) == (0, expected)
