@@ -246,11 +246,3 @@ def _size(words: Column) -> Column:
 def _words() -> Column:
     word = F.lit(r"[\p{L}\p{M}\p{N}]+")
     return F.regexp_extract_all(F.lower(text_or_empty("text")), word, 0)
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
-def _weight(shingles: Column) -> Column:
-    return _sum(F.transform(shingles, F.length))
