@@ -107,6 +107,36 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
+def test_copies_are_found_before_and_after_they_lose_lines(spark):
+    story, other, tail = (prose(100, name) for name in ("story", "other", "tail"))
+    before_and_after = {
+        1: (story, story),
+        2: (f"{story}\nsecond", "second"),
+        3: (f"{prose(90, 3)}\nsecond", "second"),
+        # The first of this class is gone, so the next one stays.
+        5: (f"{other}\nfifth", "fifth"),
+        6: (f"{other}\nsixth", "sixth"),
+        # These two are alike only after the cut.
+        7: (f"{prose(90, 7)}\n{tail}", tail),
+        8: (f"{prose(90, 8)}\n{tail} end", f"{tail} end"),
+        # None of these is known to be what is left of a copy.
+        9: (story, "quite another text"),
+        10: (f"{story}\n", ""),
+        11: (story, None),
+        None: (story, story),
+    }
+    uncut, docs = (
+        [(doc_id, both[side]) for doc_id, both in before_and_after.items()] * 2 for side in (0, 1)
+    )
+    uncut, docs = (
+        with_clashing_columns(local_frame(spark, table, "doc_id long, text string"))
+        for table in ([*uncut, (4, other)], [*docs, (12, "new")])
+    )
+    kept = drop_near_duplicates(docs, uncut=uncut)
+    assert rows(kept, "doc_id") == [(None,), (1,), (5,), (7,), (9,), (10,), (11,), (12,)]
+    assert kept.columns == docs.columns and keeps_clashing_columns(kept)
+
+
 def test_a_group_of_many_blocks_loses_no_link_and_lists_few(spark):
     numbers = Random(1).choices(range(400), k=200) + [1000] * 400
 

@@ -71,13 +71,54 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     )
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The kept row of each class, with all its columns. Of rows equal in id and text, one stays."""
-    dropped = store(near_duplicate_classes(docs, minhash).where(~F.col("kept")).select("doc_id"))
+def drop_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The kept row of each class, with all its columns. Of rows equal in id and text, one stays.
+
+    Removing repeated lines disguises a near copy, for it loses just what it shared. Given the
+    `uncut` corpus from before that step, documents that were in one class there still are. The
+    smallest id among `docs` stays, so a class that has lost its first document keeps another. An
+    uncut text speaks only for a document that has its id, some words, and no line that it lacks.
+    """
+    copies = near_duplicate_classes(docs, minhash).where(~F.col("kept"))
+    dropped = store(copies.select("doc_id", "component_id"))
+    if uncut is not None:
+        links = dropped.union(_former_copies(docs, uncut, minhash)).toDF("a", "b")
+        merged = connected_components(store(links)).select("id", "component")
+        dropped = store(_later_members(merged.toDF("doc_id", "component_id")))
     kept = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+def _former_copies(docs: DataFrame, uncut: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `_later_members` of the uncut classes, as far as they are left in `docs`."""
+    lines = F.transform(F.split(text_or_empty("text"), "\n"), lambda line: F.xxhash64(line))
+
+    def line_hashes(texts: DataFrame, name: str) -> DataFrame:
+        by_id = texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        return by_id.agg(F.min(lines).alias(name)).hint("merge")
+
+    remnants = (
+        line_hashes(docs.where(text_or_empty("text").rlike(r"\S")), "left")
+        .join(line_hashes(uncut, "whole"), "doc_id")
+        .where(F.size(F.array_except("left", "whole")) == 0)
+    )
+    classes = near_duplicate_classes(uncut, minhash).select("doc_id", "component_id").distinct()
+    return _later_members(classes.join(remnants.hint("merge"), "doc_id", "left_semi"))
+
+
+def _later_members(classes: DataFrame) -> DataFrame:
+    """Each `doc_id` but the smallest of its class, with that one as its `component_id`."""
+    members, first = store(classes), F.min("doc_id").alias("first")
+    firsts = members.groupBy("component_id").agg(first, F.count("*").alias("n"))
+    return (
+        look_up(members, firsts.where(F.col("n") > 1), ["component_id"])
+        .where(F.col("doc_id") != F.col("first"))
+        .select("doc_id", F.col("first").alias("component_id"))
+    )
+
+
 def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """The band buckets in which each text has to be compared, as members for `spanning_links`.
 
