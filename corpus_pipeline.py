@@ -5,8 +5,8 @@ also holds the `labels` and `benchmark` tables. All but the last return the colu
 A null or empty text passes every stage and has no tokens, and an empty table stays empty. Texts of
 any length are taken whole. Among copies the smallest id stays, and repeated rows end as one.
 
-A stage sees only its own input. A near copy that has lost its shared lines may thus no longer be
-one when near copies are looked for, and then stays with the lines that are its own.
+A near copy that has lost its shared lines no longer looks like one. The documents that are left are
+therefore compared both as they stand and as they stood in the folder's `documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep the smallest id of each group of copies, exact or near, before or after losing lines."""
+    uncut = read_corpus_table(spark, sf_dir, "documents")
+    return near_duplicates.drop_near_duplicates(docs, uncut=uncut)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

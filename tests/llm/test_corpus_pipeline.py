@@ -24,9 +24,11 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     item, poem = prose(25, "item"), "\n".join(prose(8, ("verse", n)) for n in range(3))
     texts = {number: prose(30, number) for number in range(100)}
     texts |= {100: None, 101: "", 102: poem, 103: prose(50_000, "long")}
-    texts |= {104: f"a\n{prose(60, 'p')}", 105: f"b\n{prose(60, 'p')}"}
+    texts |= {104: f"{prose(40, 'a')}\n{prose(60, 'p')}", 105: f"b\n{prose(60, 'p')}"}
+    # The second near copy has only its last line left by the time that copies are looked for.
+    near = {301: f"{texts[0].upper()} end", 303: f"{texts[104]}\nposted again"}
     toxic = {number: f"{prose(9, number)} dimwit. Such a blockhead!" for number in range(200, 240)}
-    unwanted = [toxic, {300: poem}, {301: f"{texts[0].upper()} end"}, {302: f"Answer: {item}."}]
+    unwanted = [toxic, {300: poem}, near, {302: f"Answer: {item}."}]
     table = [
         (doc_id, text, None, None, None if text is None else len(text))
         for part in (texts, {1: texts[1]}, *unwanted)
