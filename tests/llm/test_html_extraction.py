@@ -12,7 +12,12 @@ from tests.builders import rows
 from tests.llm.corpus import keeps_clashing_columns, prose, sample_rows, with_clashing_columns
 from tickloom.llm import queries
 from tickloom.llm.frames import read_corpus_table
-from tickloom.llm.html_extraction import extract_main_text, fit_extraction_model, label_by_markup
+from tickloom.llm.html_extraction import (
+    extract_main_text,
+    fit_extraction_model,
+    fit_without_labels,
+    label_by_markup,
+)
 from tickloom.llm.page_layouts import MadeUpPage
 from tickloom.llm.page_tree import PageTree
 from tickloom.llm.tree_field import Forest, edge_marginals
@@ -149,6 +154,20 @@ def test_no_single_word_of_a_name_decides(extracted, number):
     assert extracted[number][1] == "\n".join(BLOCKS.values())
 
 
+@pytest.mark.parametrize("made_up_pages", [1400, 1500, 1600])
+def test_short_articles_come_out_whole_whichever_pages_were_learned(spark, made_up_pages):
+    names = "article-body article__copy prose bodyText rich-text post_content".split()
+    mentions = "with-sidebar has-ads comments-open no-share social-embeds".split()
+    bodies = [f'<div class="{a} {b}"><p>{{a}}<p>{{b}}</div>' for a, b in product(names, mentions)]
+    furniture = "article-share article__comments comment-body story-newsletter modal-body".split()
+    bodies += [f'<p>{{a}}<p>{{b}}</p><div class="{name}"><p>{{x}}</div>' for name in furniture]
+    around = "<nav><a href=/>Home</a></nav><article><h1>{h}</h1>%s</article>"
+    table = [(n, None, (around % body).format(**BLOCKS, x=REMARK)) for n, body in enumerate(bodies)]
+    pages = local_frame(spark, table, PAGES)
+    fitted = fit_without_labels(pages, made_up_pages=made_up_pages)
+    assert set(rows(extract_main_text(pages, fitted), "text")) == {("\n".join(BLOCKS.values()),)}
+
+
 def test_most_blocks_of_unseen_layouts_are_judged_rightly(extracted):
     built, text_of = [MadeUpPage(seed).build() for seed in UNSEEN_SEEDS], dict(extracted)
     found = {(page, line) for page, _ in built for line in text_of[page].splitlines()}

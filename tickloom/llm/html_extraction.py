@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.frames import bounded_sample, slices, store, text_or_empty, with_computed
 from tickloom.llm.page_features import FEATURE_SPACE, FEATURES_PER_NODE, page_forest
-from tickloom.llm.page_layouts import MadeUpPage
+from tickloom.llm.page_layouts import training_page
 from tickloom.llm.page_tree import HEADINGS, TEXT, PageTree
 from tickloom.llm.tree_field import Forest, edge_marginals, fit_weights
 from tickloom.sources.tables import local_frame
@@ -95,7 +95,7 @@ def fit_without_labels(
 ) -> ExtractionModel:
     """Fit on made-up layouts, and on up to `marked_pages` of `pages` that their markup labels."""
     marked = label_by_markup(bounded_sample(pages, "page_id", marked_pages))
-    made_up = [(-1 - seed, *MadeUpPage(seed).build()) for seed in range(made_up_pages)]
+    made_up = [(-1 - seed, *training_page(seed)) for seed in range(made_up_pages)]
     labelled = local_frame(pages.sparkSession, made_up, "page_id long, html string, text string")
     own = store(marked.select("page_id", F.col("html").cast("string"), "text"))
     return fit_extraction_model(labelled.union(own), marked_pages + made_up_pages)

@@ -30,6 +30,13 @@ _AROUND_ARTICLE = ("wrapper", "main", "article", "body")
 # How names mention what an element has or is about, rather than what it is.
 _MENTIONS = "{} tag-{} category-{} topic-{} has-{} with-{} no-{} is-{} {}-free {}-enabled".split()
 _SECTIONS = ("intro", "background", "methods", "results", *TOPIC_WORDS)
+_BRIEF_EVERY = 5
+
+
+def training_page(seed: int) -> tuple[str, str]:
+    """The HTML and the main text of a page: mostly a full layout, and now and then a brief one."""
+    page = MadeUpPage(seed)
+    return page.build() if seed % _BRIEF_EVERY else page.build_brief()
 
 
 class MadeUpPage:
@@ -70,6 +77,17 @@ class MadeUpPage:
             html = self._pick(*fragments)()
         return html, "\n".join(self._main_text)
 
+    def build_brief(self) -> tuple[str, str]:
+        """Like `build`, for a short note with mixed names, where length cannot show the article."""
+        self._style, self._mixes_names = self._pick("semantic", "both", "named"), True
+        heading = f"<h1>{self._kept(2, 3)}</h1>"
+        paragraphs = "".join(f"<p>{self._kept(8, 60)}</p>" for _ in range(self._count(1, 4)))
+        inner = heading + self._part("body", paragraphs)
+        inner += self._some(0.25, self._advert, self._comments, self._sidebar)
+        article = self._part("article", inner)
+        html = self._some(0.7, self._menu) + article + self._some(0.7, self._footer)
+        return html, "\n".join(self._main_text)
+
     def _article(self, title: str) -> str:
         heading = ""
         if self._chance(0.75):
