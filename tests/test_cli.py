@@ -1,6 +1,7 @@
 """The commands end to end, with local files standing in for a made-up exchange."""
 
 import json
+import shlex
 
 import pytest
 
@@ -18,7 +19,7 @@ def run(spark, tmp_path, capsys):
     """Run a command line in which `~` is the test's folder; return its exit code and report."""
 
     def run_command(line):
-        code = main([word.replace("~", str(tmp_path)) for word in line.split()])
+        code = main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
         return code, json.loads(capsys.readouterr().out.splitlines()[-1])
 
     return run_command
@@ -36,6 +37,8 @@ def test_from_polling_to_a_compacted_history(run, tmp_path):
     assert [line["price"] for line in json_lines(tmp_path / "h")] == [12.5]
     assert run("stream ticks --landing ~/landed --output ~/live")[0] == 0
     assert json_lines(tmp_path / "live/ticks") == json_lines(tmp_path / "h")
+    assert run("stream-ticks --horizon '1 day' --landing ~/landed --output ~/bounded")[0] == 0
+    assert json_lines(tmp_path / "bounded/ticks") == json_lines(tmp_path / "h")
     assert run("compact-ticks --history ~/h --output ~/compact")[0] == 0
     assert run("load-ticks --files ~/h --output ~/loaded --quarantine ~/bad")[1]["good"] == 1
 

@@ -112,6 +112,20 @@ def test_polls_are_remembered_as_bits_and_a_flood_of_copies_counts_once(harness)
     assert rows(polls) == [("A", request_id, 0b010), ("B", request_id, 0b111)]
 
 
+def test_a_horizon_bounds_the_state_and_still_lets_no_repeat_count(harness):
+    def answer(request_id, hour):
+        return (request_id, "A", 1, 200, f'{{"price": {hour + 1}}}', at(hour))
+
+    stream, old, new = harness(TickIngest, "1 day"), answer(1, 0), answer(90_000, 48)
+    stream.land(old)
+    stream.land(new)
+    assert rows(stream.state(), "request_ids") == [([90_000],)]
+    ticks = stream.land(old, new, answer(50_000, 30))
+    assert [tick[3] for tick in ticks] == [1, 31, 49]
+    assert stream.report.figures["too_late"] == stream.report.figures["ticks"] == 1
+    assert stream.run_after_a_crash() == ticks
+
+
 def test_thinning_keeps_each_keys_earliest_rows(spark):
     table = [(key, order) for order in (5, 3, 9, 4) for key in (None, "a")] + [("b", 7)]
     frame = local_frame(spark, table, "key string, n long").coalesce(1)

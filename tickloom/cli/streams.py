@@ -31,6 +31,12 @@ def stream(spark: SparkSession, args: Namespace) -> Report:
     return _JOBS[args.job](spark, args.output).run(args.landing, args.files_per_batch, args.every)
 
 
+def stream_ticks(spark: SparkSession, args: Namespace) -> Report:
+    """Ingest the newly landed ticker responses, remembering each poll for a limited time."""
+    job = TickIngest(spark, args.output, args.horizon)
+    return job.run(args.landing, args.files_per_batch, args.every)
+
+
 def stream_admissions(spark: SparkSession, args: Namespace) -> Report:
     """Allow or reject the newly landed requests, under a limit per user that you choose."""
     job = Admissions(spark, args.output, RateLimit(args.max_requests, args.window_seconds))
@@ -56,6 +62,7 @@ _RUNNING = (
     Option("--files-per-batch", "limit on a micro-batch", type=int, default=None),
     Option("--every", "keep running at an interval such as '30 seconds'", default=None),
 )
+_HORIZON = Option("--horizon", "how late a response may land, such as '7 days'")
 _LIMIT = (
     Option("--max-requests", "requests per user in a window", type=int),
     Option("--window-seconds", "length of the sliding window", type=int),
@@ -63,6 +70,7 @@ _LIMIT = (
 
 COMMANDS = (
     Command("stream", stream, [Option("job", "which job to run", choices=_JOBS), *_RUNNING]),
+    Command("stream-ticks", stream_ticks, [_HORIZON, *_RUNNING]),
     Command("stream-admissions", stream_admissions, [*_LIMIT, *_RUNNING]),
     Command("stream-scores", stream_scores, [MODELS, *_RUNNING]),
     Command("stream-signals", stream_signals, [*CANDLES, MODELS, *_RUNNING]),

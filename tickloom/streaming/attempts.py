@@ -1,10 +1,12 @@
 """Telling which arriving poll attempts count, with three bits per poll in Spark's state store.
 
 A bit is set for each attempt number that is spent: it has arrived, or the poll has its answer. A
-response may land again at any later time, so the bits are kept for good.
+response may land again at any later time, so by default the bits are kept for good. With a horizon,
+Spark's watermark retires them, and the state follows the polling rate instead of the job's age.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,16 +20,17 @@ from tickloom.streaming.state import earliest_rows
 # A state entry holds the polls of neighbouring request ids and a share of the symbols. A batch thus
 # reads few entries, all of them recent, and a hot symbol is spread over many.
 _RANGE_BITS, _SYMBOL_SHARES = 12, 8
-_STATE = "symbols array<string>, request_ids array<bigint>, spent array<tinyint>"
+_STATE = "symbols array<string>, request_ids array<bigint>, spent array<tinyint>, newest bigint"
 _ALL_SPENT = 2**MAX_ATTEMPTS - 1
 _ATTEMPT_KEY = [*POLL_KEY, "attempt"]
 
 
-def counted_attempts(responses: DataFrame) -> DataFrame:
+def counted_attempts(responses: DataFrame, horizon: str | None = None) -> DataFrame:
     """A stream's ticker attempts that arrive before their poll has an answer, once each.
 
     One gives a tick unless it has a `reason`. `poll_lost` marks a bad answer and a poll's last
-    possible failure.
+    possible failure. Given a `horizon` such as "7 days", attempts fetched that long before the
+    newest one are forgotten, and are refused if they land afterwards.
     """
     # Times cross to pandas as integers, out of reach of time zones and its nanosecond limits.
     times = ("timestamp", "fetched_at")
@@ -38,18 +41,27 @@ def counted_attempts(responses: DataFrame) -> DataFrame:
     }
     placed = earliest_rows(attempts, _ATTEMPT_KEY, "fetched_at").withColumns(entry)
     schema = placed.schema.toNullable().add("ends_poll", "boolean")
+    timeout = GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout
+    if horizon:
+        clocked = placed.withColumn("clock", F.timestamp_micros("fetched_at"))
+        placed = clocked.withWatermark("clock", horizon)
     return (
         placed.groupBy(*entry)
-        .applyInPandasWithState(_spend, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(partial(_spend, bool(horizon)), schema, _STATE, "append", timeout)
         .withColumns({name: F.timestamp_micros(name) for name in times})
         .withColumn("poll_lost", F.col("ends_poll") & F.isnotnull("reason"))
         .drop(*entry, "answers", "ends_poll")
     )
 
 
-def _spend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _spend(
+    expires: bool, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """One entry's attempts that count. At most one row per attempt is held between chunks."""
-    symbols, request_ids, bits = state.getOption or ([], [], [])
+    if state.hasTimedOut:
+        state.remove()
+        return
+    symbols, request_ids, bits, newest = state.getOption or ([], [], [], 0)
     spent, rows = dict(zip(zip(symbols, request_ids), bits)), None
     for chunk in chunks:
         rows = pd.concat([rows, chunk]).sort_values(["fetched_at", "attempt"])
@@ -62,6 +74,12 @@ def _spend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if not spent.get(poll, 0) & own_bit:
             spent[poll] = _ALL_SPENT if answers else spent.get(poll, 0) | own_bit
             ends_poll[place] = spent[poll] == _ALL_SPENT
+
+    # Ignored attempts prolong the entry too, or their repeats would count once it is gone.
+    newest = max(newest, int(rows["fetched_at"].max()))
+    state.update((*map(list, zip(*spent)), list(spent.values()), newest))
+    if expires:
+        state.setTimeoutTimestamp(max(newest // 1000, state.getCurrentWatermarkMs()) + 1)
     if ends_poll:
-        state.update((*map(list, zip(*spent)), list(spent.values())))
-        yield rows.take(list(ends_poll)).assign(ends_poll=list(ends_poll.values()))
+        counted = rows.take(list(ends_poll)).drop(columns="clock", errors="ignore")
+        yield counted.assign(ends_poll=list(ends_poll.values()))

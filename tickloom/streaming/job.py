@@ -50,6 +50,8 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if too_late := _refused_by_watermark(query):
+            self.figures.update(too_late=too_late)
         return report(f"stream {type(self).__name__}", folder=self.output, **self.figures)
 
     def read(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -113,3 +115,9 @@ class StreamJob(ABC):
         """Keep a table equal to a streaming aggregate. A replayed batch finds nothing to change."""
         writer = self._by_staged_batch(aggregate, lambda changed, _: table.upsert(changed))
         return writer.outputMode("update")
+
+
+def _refused_by_watermark(query: StreamingQuery) -> int:
+    """The late rows of the batches whose progress Spark retains, by default the last hundred."""
+    steps = (step for progress in query.recentProgress for step in progress.stateOperators)
+    return sum(step.numRowsDroppedByWatermark for step in steps)

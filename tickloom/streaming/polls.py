@@ -29,19 +29,25 @@ class TickIngest(StreamJob):
 
     Every attempt that gives no tick goes to a log of `failures`, and a run reports the polls that
     it lost.
+
+    Polls are remembered for good unless a `horizon` such as "7 days" bounds the state. A response
+    that lands more than that behind the newest `fetched_at` is then refused, since it may be a
+    repeat, and the run reports it as `too_late`. The horizon must exceed the time that a poll's
+    retries take, and the collectors' clocks must not run that far ahead.
     """
 
     input_schema = POLL_RESPONSES
     arrival_order = "fetched_at"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None):
         super().__init__(spark, output)
+        self._horizon = horizon
         self._ticks = tick_history(spark, f"{output}/ticks")
         self._failures = AppendLog(spark, f"{output}/failures", POLL_FAILURES, JSON_LINES)
         self.figures.update(ticks=0, failed_attempts=0, lost_polls=0)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._by_batch(counted_attempts(stream), self._ingest)
+        return self._by_batch(counted_attempts(stream, self._horizon), self._ingest)
 
     def result(self) -> DataFrame:
         return self._ticks.read()
