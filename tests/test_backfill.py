@@ -258,3 +258,18 @@ def test_runs_use_the_allowed_rate_and_never_exceed_it(spark, tmp_path, days):
     landed = jobs.fetch_runs(runs, lambda *_: Reply(200, "[0]"), str(tmp_path), PAGING, pacing)
     sent = [time.timestamp() for (time,) in rows(landed.responses, "fetched_at")]
     assert len(sent) == 30 and 28 <= (sent[-1] - sent[0]) / pacing.request_pause <= 2 * 29
+
+
+def test_the_newest_candle_of_many_runs_is_found_without_sorting_candles(spark, hot_keys, capsys):
+    runs = [(run, "A", at(24, seconds=-(run // 2)), 1) for run in range(150)]
+    responses = [
+        (run, 0, 1, 200, json.dumps([element(20, -1), element(20, run)]), at(24))
+        for run in [*range(150), 1]
+    ]
+    newest = Backfill(
+        local_frame(spark, runs, BACKFILL_RUNS), local_frame(spark, responses, PAGE_RESPONSES)
+    ).newest_candles()
+    newest.explain()
+    after_decoding, _, _ = capsys.readouterr().out.partition("Generate posexplode")
+    assert "HashAggregate" in after_decoding and "Sort" not in after_decoding
+    assert rows(newest, "time", "close", "run_id") == [(at(20), 1, 1)]

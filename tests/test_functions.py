@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tickloom.functions.columns import explode_range
-from tickloom.functions.documents import is_json, number_rows, with_object
+from tickloom.functions.documents import bare_number_rows, is_json, number_rows, with_object
 from tickloom.functions.numbers import floor_div, parse_number
 from tickloom.functions.times import iso_text, parse_instant, utc_date
 from tickloom.sources.tables import local_frame
@@ -93,6 +93,24 @@ def test_a_bad_cell_or_element_does_not_spoil_its_array(spark):
     ]
 
 
+def test_a_quoted_or_worthless_cell_does_not_cost_an_array_its_direct_parse(spark):
+    texts = ['[[1, "2.5"], ["1e2", "n/a"]]', '[{"a": "}"}, "[1]", [3]]', r'[["x\"1", "7"]]']
+    assert apply(spark, bare_number_rows, texts) == [
+        [[1, 2.5], [100, None]],
+        [None, None, [3]],
+        [[None, 7]],
+    ]
+
+
+def test_unusually_written_decimals_keep_their_values(spark):
+    texts = ['[[" +1.", "007", "-.5", "1d", "4"]]', r'[["\u0031", "2"]]', '["5", ["6", {"7": 8}]]']
+    assert apply(spark, number_rows, texts) == [
+        [[1, 7, -0.5, None, 4]],
+        [[1, 2]],
+        [None, [6, None]],
+    ]
+
+
 def test_ranges_of_any_length_are_exploded_whole(spark):
     counts = local_frame(spark, [(n,) for n in (-1, 0, 1, 4096, 4097, 10_000)], "n int")
     exploded = explode_range(counts, F.col("n"), "i")

@@ -125,3 +125,20 @@ def test_a_folder_with_other_content_is_refused(tmp_path, reopen, frame):
     (tmp_path / "notes").mkdir()
     with pytest.raises(ValueError):
         reopen().replace(frame(*STORED))
+
+
+def test_few_revisions_among_many_new_keys_need_no_shuffle_to_meet_the_stored_rows(
+    spark, table, frame, monkeypatch, capsys
+):
+    write_files = KeyedTable._write_files
+
+    def explain_and_write(self, written, folder):
+        written.explain()
+        write_files(self, written, folder)
+
+    monkeypatch.setattr(KeyedTable, "_write_files", explain_and_write)
+    revised, new = ("a", at(0), 2.0), [("e", at(0, minute), 1.0) for minute in range(2000)]
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert table.upsert(frame(revised, *new)) == {"updated": 1, "inserted": 2000}
+    assert re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out) == ["BroadcastHashJoin"]
+    assert rows(table.read()) == [revised, *STORED[1:], *new]
