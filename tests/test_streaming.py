@@ -12,10 +12,12 @@ from tests.builders import at, flat_candles, json_lines, part_files, rows
 from tickloom.jobs.training import SavedModels, train_feed_model
 from tickloom.models.forest import ForestSettings, fit_forest
 from tickloom.models.samples import candle_samples
+from tickloom.operators import trades
 from tickloom.operators.admission import RateLimit
-from tickloom.schemas import CANDLE_VALUES
+from tickloom.schemas import CANDLE_VALUES, FEED_DELIVERIES
 from tickloom.session import using_settings
 from tickloom.sources.tables import local_frame
+from tickloom.streaming import deliveries
 from tickloom.streaming.admission import Admissions
 from tickloom.streaming.candles import CandleFeatures, CandleScores
 from tickloom.streaming.feed import ClosedCandles, EndedSessions, OpenGaps, TradeLanding
@@ -193,6 +195,40 @@ def test_the_first_of_a_flood_of_repeats_is_landed(harness):
     assert [row[3] for row in harness(TradeLanding).land(*flood)] == [1.0]
 
 
+def test_many_symbols_share_state_entries_but_not_their_sequence_numbers(harness):
+    stream, symbols = harness(TradeLanding), [None, *(f"S{number:04}" for number in range(3000))]
+
+    def messages(price, parity):
+        return [(s, (n + parity) % 2, at(0), price, 1.0, at(price)) for n, s in enumerate(symbols)]
+
+    stream.land(*messages(1.0, 0))
+    landed = stream.land(*messages(2.0, 0), *messages(3.0, 1))
+    assert len(landed) == 2 * len(symbols)
+    assert {row[:-1] for row in landed} == {*messages(1.0, 0), *messages(3.0, 1)}
+    assert stream.state().count() <= 1024
+
+
+def test_the_first_delivery_wins_across_parcels(spark, harness, monkeypatch):
+    monkeypatch.setattr(deliveries, "_CHUNK_ROWS", 7)
+    flood = [trade(late % 5, at(0), 1.0 + late, at(0, late)) for late in reversed(range(100))]
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert [row[3] for row in harness(TradeLanding).land(*flood)] == [1, 2, 3, 4, 5]
+
+
+def test_the_first_hour_is_found_from_the_opening_of_the_feed(spark, monkeypatch):
+    sizes, messages = [], trades.messages
+    monkeypatch.setattr(trades, "messages", lambda fed: sizes.append(fed.count()) or messages(fed))
+
+    def first_hour(*table):
+        hour = ClosedCandles.first_hour(local_frame(spark, table, FEED_DELIVERIES))
+        return rows(spark.range(1).select(hour.alias("hour")))[0][0]
+
+    later = [trade(hour, at(hour, 30)) for hour in range(5, 50)]
+    assert first_hour(trade(0, at(0), received_at=at(2)), *later) == at(5) and sizes == [2]
+    assert first_hour(trade(0, at(0), nan), trade(0, at(0), 1.0, at(0, 1)), *later) == at(5)
+    assert first_hour(trade(0, at(0), nan)) is None
+
+
 def test_a_closed_candle_never_changes(harness):
     stream = harness(ClosedCandles)
     assert stream.land(trade(1, at(0, 10), 10.0), trade(3, at(0, 50), 12.0)) == []
