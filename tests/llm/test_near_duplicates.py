@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -51,6 +52,16 @@ def edited(words, edits, seed):
     return " ".join(f"edit{seed}" if place in places else word for place, word in enumerate(words))
 
 
+def count_jobs(spark, action):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.mark.parametrize(("shared", "tolerance"), [(300, 0.04), (380, 0.02), (400, 1e-9)])
 def test_odd_sketches_estimate_high_similarities_closely(shared, tolerance):
     minhash, errors = MinHash(), []
@@ -137,6 +148,28 @@ def test_copies_are_found_before_and_after_they_lose_lines(spark):
     assert kept.columns == docs.columns and keeps_clashing_columns(kept)
 
 
+def test_both_versions_give_the_classes_of_all_their_own_pairs(spark):
+    chain, random = made_up_words(700, "chain"), Random(3)
+    # Neighbouring passages are linked, but not if one stands only before and one only after.
+    passages = [" ".join(chain[start : start + 100]) for start in range(0, 600, 10)]
+    pairs = []
+    for seed, passage in enumerate(random.sample(passages + passages[::4], 75)):
+        own, end = prose(80, seed), f"end{seed}"
+        ways = [(passage, passage), (f"{own}\n{passage}", passage), (f"{passage}\n{end}", end)]
+        pairs.append(random.choice(ways))
+    before, after = zip(*pairs)
+    links = [(row[0], row[2]) for texts in (before, after) for row in classes_of_all_pairs(texts)]
+    kept = drop_near_duplicates(documents(spark, after), uncut=documents(spark, before))
+    assert rows(kept, "doc_id") == sorted(set(zip(smallest_reachable(len(pairs), links))))
+
+
+def test_the_uncut_corpus_takes_no_search_of_its_own(spark):
+    base = made_up_words(100, "base")
+    docs = documents(spark, [edited(base, 1, seed) for seed in range(20)])
+    alone = count_jobs(spark, lambda: drop_near_duplicates(docs).collect())
+    assert count_jobs(spark, lambda: drop_near_duplicates(docs, uncut=docs).collect()) < 1.5 * alone
+
+
 def test_a_group_of_many_blocks_loses_no_link_and_lists_few(spark):
     numbers = Random(1).choices(range(400), k=200) + [1000] * 400
 
@@ -159,6 +192,25 @@ def test_a_long_chain_is_one_component(spark):
     assert sorted(tuple(row[1:]) for row in sizes.collect()) == [(0, 100), (100, 101)]
 
 
+@pytest.mark.parametrize("block_links", [0, 20, 1000])
+def test_components_are_the_same_wherever_contraction_stops(spark, block_links):
+    random = Random(4)
+    links = [(random.randrange(300), random.randrange(300)) for _ in range(200)]
+    table, expected = local_frame(spark, links, "a int, b int"), smallest_reachable(300, links)
+    labels = dict(rows(connected_components(table, block_links)))
+    assert labels.keys() == {end for a, b in links if a != b for end in (a, b)}
+    assert all(expected[label] == expected[end] for end, label in labels.items())
+    assert len(set(labels.values())) == len({expected[end] for end in labels})
+
+
+def test_the_last_few_links_take_no_steps_of_their_own(spark):
+    def jobs(length):
+        chain = spark.range(length).selectExpr("id AS a", "id + 1 AS b")
+        return count_jobs(spark, lambda: connected_components(chain).collect())
+
+    assert jobs(500) < 1.5 * jobs(1)
+
+
 def test_the_sample_documents_match_sql(spark, sample_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, sample_dir, "documents")
     assert_same_table(queries.near_duplicate_classes(spark, sample_dir).toArrow(), expected)

@@ -1,6 +1,6 @@
 """Joining similar rows into classes without ever listing the pairs of a group."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,28 +70,25 @@ def spanning_links(
     return links.union(_stray_links(unsettled.where(~is_crowd), test)) if others else links
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = 1 << 16) -> DataFrame:
     """A `component` label for each `id` that a link (`a`, `b`) connects with another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each id merges into the neighbour
-    that hashes lowest, until no link is left. The number of steps grows with the logarithm of the
-    largest component, even along a chain. A label is one of the component's ids.
+    that hashes lowest. The number of steps grows with the logarithm of the largest component, even
+    along a chain. A step costs several jobs however few links it has, so once one leaves at most
+    `block_links`, a task resolves that rest. A label is one of the component's ids.
     """
     a, b = F.col("a"), F.col("b")
-    merges = []
-    while True:
-        ordered = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        links = store(ordered.where(a != b).distinct())
-        if links.isEmpty():
-            break
+    links, merges = _distinct_links(links), []
+    while not merges or links.count() > block_links:
         # An order is kept for two steps, which is enough to finish any star.
         seed = F.lit(len(merges) // 2)
         lowest = F.least(*(F.array(F.xxhash64(end, seed), end) for end in (a, b)))
         ends = links.select(F.explode(F.array(a, b)).alias("id"), lowest.alias("lowest"))
         merges.append(store(ends.groupBy("id").agg(F.min("lowest")[1].alias("component"))))
-        links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
+        links = _distinct_links(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1]))
 
-    labels = merges.pop() if merges else links.toDF("id", "component")
+    labels = store(links.coalesce(1).mapInArrow(_label_block, links.toDF("id", "component").schema))
     for step, earlier in enumerate(reversed(merges), 1):
         labels = _relabel(earlier, "component", labels)
         if step % 8 == 0:
@@ -99,6 +96,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _distinct_links(links: DataFrame) -> DataFrame:
+    a, b = F.col("a"), F.col("b")
+    ordered = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return store(ordered.where(a != b).distinct())
+
+
+def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id in a block of links, with the smallest one that they connect it with."""
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if not ends:
+        return
+    ids, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
+    (a, b), roots = places.reshape(2, -1), np.arange(len(ids))
+    while (a != b).any():
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        a, b = roots[a], roots[b]
+    yield pa.record_batch({"id": ids, "component": ids[roots]})
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("id").alias(column), F.col("component").alias("label"))
     relabelled = rows.join(renamed, column, "left").withColumn(column, F.coalesce("label", column))

@@ -20,9 +20,11 @@ from xxhash import xxh3_128_digest
 from tickloom.llm.frames import look_up, slices, store, text_or_empty, with_computed
 from tickloom.llm.linking import LinkTest, connected_components, spanning_links
 from tickloom.llm.prefix_filter import divide_by_rarest
+from tickloom.llm.screens import screened_join
 from tickloom.llm.sketches import MinHash
 
 _SLICE = 1 << 20
+_VERSIONS = _CUT, _UNCUT = 0, 1
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -43,22 +45,10 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     firsts = store(sketches.where(linkable).groupBy("digest").agg(F.min("id").alias("id")))
     distinct = sketches.join(firsts.hint("merge"), ["id", "digest"], "left_semi")
 
-    buckets = store(_shared_buckets(distinct, minhash))
-    odd_sketches = distinct.select("id", F.col("sketch").alias("value"))
-    verified = spanning_links(buckets, odd_sketches, _sketch_test(minhash), _keep_together)
-    clusters = connected_components(verified)
-
-    centralities = buckets.groupBy("id").agg(F.max("centrality").alias("centrality"))
-    clustered = store(clusters.withColumnRenamed("component", "group").join(centralities, "id"))
-    sets = store(
-        with_computed(texts.join(clustered.hint("merge"), "id"), value=_shingle_set(minhash))
-        .withColumn("size", F.size("value"))
-        .drop("text")
-    )
-    members, values = sets.drop("value"), sets.select("id", "value")
-    links = spanning_links(members, values, _set_test(minhash), partial(_link_parts, minhash))
+    clustered = store(_clusters(distinct, minhash, has_pair=F.count("*") > 1))
+    sets = _as_sets(texts.join(clustered.hint("merge"), "id"), minhash)
+    components = _confirmed_components(sets, minhash)
 
-    components = store(connected_components(links))
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
     classes = firsts.join(look_up(components, smallest, ["component"]), "id", "left")
     classes = classes.select("digest", F.coalesce("smallest", "id").alias("class"))
@@ -81,18 +71,17 @@ def drop_near_duplicates(
     smallest id among `docs` stays, so a class that has lost its first document keeps another. An
     uncut text speaks only for a document that has its id, some words, and no line that it lacks.
     """
-    copies = near_duplicate_classes(docs, minhash).where(~F.col("kept"))
-    dropped = store(copies.select("doc_id", "component_id"))
-    if uncut is not None:
-        links = dropped.union(_former_copies(docs, uncut, minhash)).toDF("a", "b")
-        merged = connected_components(store(links)).select("id", "component")
-        dropped = store(_later_members(merged.toDF("doc_id", "component_id")))
+    if uncut is None:
+        copies = near_duplicate_classes(docs, minhash).where(~F.col("kept"))
+    else:
+        copies = _present_or_former_copies(docs, uncut, minhash)
+    dropped = store(copies.select("doc_id"))
     kept = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
-def _former_copies(docs: DataFrame, uncut: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `_later_members` of the uncut classes, as far as they are left in `docs`."""
+def _present_or_former_copies(docs: DataFrame, uncut: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `_later_members` of the classes in `docs`, merged by what is left of the uncut ones."""
     lines = F.transform(F.split(text_or_empty("text"), "\n"), lambda line: F.xxhash64(line))
 
     def line_hashes(texts: DataFrame, name: str) -> DataFrame:
@@ -103,9 +92,58 @@ def _former_copies(docs: DataFrame, uncut: DataFrame, minhash: MinHash) -> DataF
         line_hashes(docs.where(text_or_empty("text").rlike(r"\S")), "left")
         .join(line_hashes(uncut, "whole"), "doc_id")
         .where(F.size(F.array_except("left", "whole")) == 0)
+        .select("doc_id", F.lit(True).alias("is_remnant"))
+    )
+    classes = (
+        _classes_by_version(docs, uncut, minhash)
+        .join(remnants.hint("merge"), "doc_id", "left")
+        .where((F.col("version") == _CUT) | F.col("is_remnant"))
+        .select("doc_id", "component_id")
+    )
+    merged = connected_components(_later_members(classes).toDF("a", "b"))
+    return _later_members(merged.select("id", "component").toDF("doc_id", "component_id"))
+
+
+def _classes_by_version(cut: DataFrame, uncut: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `doc_id`, `version` and class label, `component_id`, of each row with an id and words.
+
+    No class spans both versions, yet they share one search, in which a shingle set that stands in
+    both takes part once. Only the confirmation on full sets tells them apart.
+    """
+
+    def texts_of(docs: DataFrame, version: int) -> DataFrame:
+        doc_id = F.col("doc_id").cast("long").alias("doc_id")
+        return docs.select(doc_id, F.lit(version).alias("version"), "text").dropna(subset="doc_id")
+
+    def in_version(name: str) -> Column:
+        return (F.col(name) * len(_VERSIONS) + F.col("version")).alias(name)
+
+    texts, key = texts_of(cut, _CUT).union(texts_of(uncut, _UNCUT)), ["doc_id", "version"]
+    number = F.monotonically_increasing_id().alias("id")
+    sketches = store(with_computed(texts, s=_sketch(minhash)).select(number, *key, "s.*"))
+    sketches = sketches.where(F.col("size") > 0)
+    firsts = store(
+        sketches.groupBy("digest")
+        .agg(F.min(F.struct("id", *key)).alias("first"), F.collect_set("version").alias("versions"))
+        .select("digest", "first.*", "versions")
+    )
+    distinct = sketches.join(firsts.select("id", "versions").hint("merge"), "id")
+
+    counts = (F.count_if(F.array_contains("versions", version)) for version in _VERSIONS)
+    clusters = _clusters(distinct, minhash, has_pair=F.greatest(*counts) > 1)
+    clustered = store(clusters.join(firsts.drop("digest"), "id"))
+    sets = (
+        _as_sets(screened_join(texts, clustered, *key), minhash)
+        .withColumn("version", F.explode("versions"))
+        .select(in_version("id"), in_version("group"), "centrality", "size", "value")
+    )
+    return (
+        sketches.select(*key, "digest")
+        .join(firsts.select("digest", "id"), "digest")
+        .select(*key, in_version("id"))
+        .join(_confirmed_components(sets, minhash), "id", "left")
+        .select(*key, F.coalesce("component", "id").alias("component_id"))
     )
-    classes = near_duplicate_classes(uncut, minhash).select("doc_id", "component_id").distinct()
-    return _later_members(classes.join(remnants.hint("merge"), "doc_id", "left_semi"))
 
 
 def _later_members(classes: DataFrame) -> DataFrame:
@@ -119,7 +157,32 @@ def _later_members(classes: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def _clusters(sketches: DataFrame, minhash: MinHash, has_pair: Column) -> DataFrame:
+    """The cluster, as `group`, and the `centrality` of each `id` that a verified pair holds.
+
+    `has_pair` is an aggregate that says whether a band bucket has two texts to compare.
+    """
+    buckets = store(_shared_buckets(sketches, minhash, has_pair))
+    odd_sketches = sketches.select("id", F.col("sketch").alias("value"))
+    verified = spanning_links(buckets, odd_sketches, _sketch_test(minhash), _keep_together)
+    clusters = connected_components(verified).withColumnRenamed("component", "group")
+    return clusters.join(buckets.groupBy("id").agg(F.max("centrality").alias("centrality")), "id")
+
+
+def _as_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The rows, stored with their shingle set as `value` and its `size` in place of their text."""
+    sets = with_computed(texts, value=_shingle_set(minhash))
+    return store(sets.withColumn("size", F.size("value")).drop("text"))
+
+
+def _confirmed_components(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `component` of each `id` whose set is linked with another of its `group`."""
+    members, values = sets.drop("value"), sets.select("id", "value")
+    links = spanning_links(members, values, _set_test(minhash), partial(_link_parts, minhash))
+    return store(connected_components(links))
+
+
+def _shared_buckets(sketches: DataFrame, minhash: MinHash, has_pair: Column) -> DataFrame:
     """The band buckets in which each text has to be compared, as members for `spanning_links`.
 
     A pair that shares `min_shared_bands` buckets still meets if each text skips one fewer than
@@ -127,15 +190,16 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     that it makes. Buckets with the same members are one group, and a text is the more central the
     fuller its buckets are.
     """
-    entries = sketches.select("id", F.explode("bands").alias("band"))
+    entries = sketches.withColumn("band", F.explode("bands"))
     shared = (
         entries.groupBy("band")
         .agg(
             F.count("*").alias("members"),
             F.sum(F.shiftright(F.xxhash64("id"), 32)).alias("high"),
             F.bit_xor(F.xxhash64("id")).alias("parity"),
+            has_pair.alias("has_pair"),
         )
-        .where(F.col("members") > 1)
+        .where("has_pair")
         .select("band", "members", F.xxhash64("members", "high", "parity").alias("group"))
     )
     visits = F.size("buckets") - minhash.min_shared_bands + 1

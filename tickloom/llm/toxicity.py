@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName
 from tickloom.llm.calibration import Calibration, calibrate
 from tickloom.llm.frames import slices, store, text_or_empty
+from tickloom.llm.memory import releasing_memory
 from tickloom.llm.ragged import places_in_runs
 from tickloom.llm.string_kernel import Landmarks, Sentences, SubsequenceKernel
 
@@ -116,6 +117,7 @@ class ToxicityModel:
                 yield len(texts), sentences, parts, margins
 
 
+@releasing_memory
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -238,6 +240,8 @@ def _fit_machine(
     for _ in range(30):
         support = features[inside]
         plane = np.linalg.solve(support.T @ support + penalty, support.T @ signs[inside])
+        # This copy can be as large as the features, so it goes before the next one is made.
+        del support
         before, inside = inside, signs * (features @ plane.astype(np.float32)) < 1
         if (before == inside).all():
             break

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 
+from tickloom.llm.memory import releasing_memory
+
 TOKEN_ID = np.dtype("<u4")
 
 _NO_MERGE = 1 << 30
@@ -46,6 +48,7 @@ class Vocabulary:
     lookahead: int
 
     @classmethod
+    @releasing_memory
     def from_file(cls, path: str) -> "Vocabulary":
         """Read a `tokenizers` file. Anything but plain byte-level BPE raises ValueError."""
         settings = json.loads(tokenizers.Tokenizer.from_file(path).to_str())
